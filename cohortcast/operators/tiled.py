@@ -1,0 +1,281 @@
+"""Penalised fits whose moments are too large for one task.
+
+The features are cut into blocks, and one scan of the rows gives every split's correlation matrix
+as a table of tiles. The coefficients of all targets and penalties are a table of blocks. They are
+improved together by accelerated proximal gradient steps (Beck and Teboulle, 2009) with restarts
+(O'Donoghue and Candès, 2015). A step is one join and one aggregate, whatever the number of rows.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cohortcast.errors import FitError
+from cohortcast.numerics.arrays import list_array
+from cohortcast.operators.design import Design
+from cohortcast.operators.moments import Split, for_each_split, summarize
+from cohortcast.operators.recipes import FixedGrid, Recipe
+from cohortcast.operators.sampling import ALL_ROWS, Folds
+from cohortcast.session import materialize, scratch_path
+
+# The search ends when no gradient is further from optimal than this share of the largest slope.
+TOLERANCE = 1e-8
+MAX_STEPS = 20_000
+
+_TILES = "split int, block int, other int, fitted binary, judged binary, facts binary"
+_BLOCKS = "split int, block int, arrays binary"
+_STATE = f"{_BLOCKS}, unsettled double, uphill double"
+_PIECES = (
+    "target string, split int, lambda_idx int, lambda_value double, n_rows long, mse double,"
+    " label_mean double, intercept double, block int, positions array<int>, coefs array<double>"
+)
+
+Arrays = dict[str, np.ndarray]
+
+
+def tiled_fits(
+    training: Design,
+    name: str,
+    recipe: Recipe,
+    columns: np.ndarray,
+    folds: Folds | None,
+    task_cells: int,
+) -> DataFrame:
+    """The fit table of one recipe, with no task holding more than ``task_cells`` moments."""
+    if recipe.family not in ("lasso", "ridge", "joint"):
+        raise FitError(f"{len(columns)} features are too many to fit without a penalty")
+    spark = training.rows.sparkSession
+    blocks = np.array_split(columns, math.ceil(len(columns) / max(1, math.isqrt(task_cells) // 2)))
+    tiles = materialize(_cut_tiles(training, blocks, folds))
+    facts = tiles.where("block = other").select("split", "block", F.col("facts").alias("arrays"))
+    search = _Search.prepare(training, recipe, blocks, facts)
+
+    n_tasks = min(tiles.count(), spark.sparkContext.defaultParallelism) or 1
+    fitted = tiles.select("split", "block", "other", F.col("fitted").alias("tile"))
+    fitted = fitted.repartition(n_tasks, "split", "block", "other").persist()
+    state = _per_block(facts, search.start, _STATE)
+    folder, run_up = scratch_path(spark, "coefficients"), 0
+    try:
+        for step in range(MAX_STEPS):
+            momentum = run_up / (run_up + 3)
+            pulled = _with_products(state, fitted, len(blocks), partial(search.gradient, momentum))
+            # Each state is written over the one before last, which cuts the lineage.
+            path = f"{folder}/{step % 2}"
+            improved = _per_block(pulled, partial(search.improve, momentum), _STATE)
+            improved.write.parquet(path, mode="overwrite")
+            state = spark.read.schema(_STATE).parquet(path)
+            unsettled, uphill = state.agg(F.max("unsettled"), F.sum("uphill")).first()
+            if not unsettled or not TOLERANCE < unsettled < math.inf:
+                break
+            run_up = 0 if uphill > 0 else run_up + 1
+    finally:
+        fitted.unpersist()
+    if unsettled and not unsettled <= TOLERANCE:
+        raise FitError(f"the {recipe.family} fit did not converge in {step + 1} steps")
+
+    judged = tiles.select("split", "block", "other", F.col("judged").alias("tile"))
+    pulled = _with_products(state, judged, len(blocks), search.error_terms).unionByName(facts)
+    return _assemble(_per_block(pulled, search.describe, _PIECES), name, recipe)
+
+
+def _cut_tiles(training: Design, blocks: list[np.ndarray], folds: Folds | None) -> DataFrame:
+    """Each split's second moments of standardised features, on its fitted and its judged rows."""
+    pairs = list(combinations_with_replacement(range(len(blocks)), 2))
+    n_labels = len(training.targets)
+
+    def cut(split: Split) -> Iterator[pa.RecordBatch]:
+        (first, second), train, judged = pairs[split.panel], split.train, split.held_out or split.train
+        spread, size = np.sqrt(train.squares / train.count), len(blocks[first])
+        unit = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
+        unit[-n_labels:] = 1.0
+        sides = {}
+        for side, moments in (("fitted", train), ("judged", judged)):
+            shift = moments.distance_from(train)
+            products = moments.products(np.arange(len(unit))) / moments.count + np.outer(shift, shift)
+            sides[side] = products * np.outer(unit, unit)
+        if first == second:
+            tile = {s: _pack(tile=m[:size, :size], slopes=m[size:, :size], spread=spread[size:]) for s, m in sides.items()}
+            facts = _pack(
+                unit=unit[:size],
+                mean=train.mean,
+                slopes=sides["fitted"][size:, :size],
+                null_error=sides["judged"].diagonal()[size:],
+                n_rows=judged.count,
+            )
+            yield _row(split.number, first, other=np.int32(first), **tile, facts=facts)
+            return
+        for block, other, turn in ((first, second, np.transpose), (second, first, np.asarray)):
+            tile = {s: _pack(tile=turn(m[:size, size:-n_labels])) for s, m in sides.items()}
+            yield _row(split.number, block, other=np.int32(other), **tile, facts=b"")
+
+    panels = [np.union1d(blocks[first], blocks[second]) for first, second in pairs]
+    summaries = summarize(training, panels, folds)
+    return for_each_split(summaries, cut, _TILES, folds, n_labels, n_panels=len(panels))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The arithmetic on one tile or block. Coefficients are indexed [target, penalty, feature]."""
+
+    recipe: Recipe
+    blocks: list[np.ndarray]
+    targets: tuple[str, ...]
+    penalties: np.ndarray
+    largest_slopes: np.ndarray
+
+    @classmethod
+    def prepare(
+        cls, training: Design, recipe: Recipe, blocks: list[np.ndarray], facts: DataFrame
+    ) -> _Search:
+        """Settle the penalties, from one slope per target and feature."""
+        on_all_rows = facts.where(F.col("split") == ALL_ROWS).orderBy("block").collect()
+        if not on_all_rows:
+            raise FitError("there is no complete training row")
+        known = [_unpack(row.arrays) for row in on_all_rows]
+        slopes = np.hstack([block["slopes"] for block in known])
+        slopes *= _allowed(recipe, np.concatenate(blocks), ALL_ROWS, training.targets)
+
+        def grid(own_slopes: np.ndarray) -> np.ndarray:
+            if isinstance(recipe.grid, FixedGrid):
+                return np.array(recipe.grid.values, dtype=float)
+            basis = slopes if recipe.family == "joint" else own_slopes[None]
+            return recipe.grid.penalties(recipe.family, basis, known[0]["n_rows"], len(training.terms))
+
+        penalties = np.array([grid(row) for row in slopes])[:, :, None]
+        largest = np.abs(slopes).max(axis=1)[:, None, None]
+        return cls(recipe, blocks, training.targets, penalties, np.where(largest > 0, largest, 1.0))
+
+    def start(self, split: int, block: int, _: Arrays) -> Iterator[pa.RecordBatch]:
+        """All coefficients start at 0."""
+        zeros = np.zeros((*self.penalties.shape[:2], len(self.blocks[block])))
+        yield _row(split, block, arrays=_pack(coefs=zeros, last_move=0.0), unsettled=1.0, uphill=0.0)
+
+    def gradient(self, momentum: float, tile: Arrays, state: Arrays) -> Arrays:
+        """A tile's share of the gradient, and of a bound on the curvature, a little way ahead."""
+        ahead = state["coefs"] + momentum * state["last_move"]
+        gradient, curvature = ahead @ tile["tile"] - tile["slopes"], np.abs(tile["tile"]).sum(axis=0)
+        if self.recipe.family == "ridge" and "spread" in tile:
+            shrinkage = self.penalties / np.where(tile["spread"] > 0, tile["spread"], 1)[:, None, None]
+            gradient, curvature = gradient + shrinkage * ahead, curvature + shrinkage
+        return {"gradient": gradient, "curvature": curvature}
+
+    def improve(
+        self, momentum: float, split: int, block: int, known: Arrays
+    ) -> Iterator[pa.RecordBatch]:
+        """Step against the gradient, then shrink towards 0 as the penalty asks."""
+        ahead = known["coefs"] + momentum * known["last_move"]
+        curvature = np.maximum(known["curvature"], 1.0)
+        coefs = ahead - known["gradient"] / curvature
+        coefs *= _allowed(self.recipe, self.blocks[block], split, self.targets)[:, None]
+        if self.recipe.family != "ridge":
+            sizes = np.linalg.norm(coefs, axis=0) if self.recipe.family == "joint" else np.abs(coefs)
+            coefs *= np.maximum(sizes - self.penalties / curvature, 0) / np.maximum(sizes, 1e-300)
+        pull, move = (ahead - coefs) * curvature / self.largest_slopes, coefs - known["coefs"]
+        progress = {"unsettled": np.abs(pull).max(), "uphill": (pull * move / self.largest_slopes).sum()}
+        yield _row(split, block, arrays=_pack(coefs=coefs, last_move=move), **progress)
+
+    @staticmethod
+    def error_terms(tile: Arrays, state: Arrays) -> Arrays:
+        """A tile's share of what each coefficient, times itself, adds to the squared error."""
+        return {"error_terms": state["coefs"] @ tile["tile"] - 2 * tile["slopes"]}
+
+    def describe(self, split: int, block: int, known: Arrays) -> Iterator[pa.RecordBatch]:
+        """A block's coefficients in original units, and its share of intercepts and errors."""
+        positions, size = self.blocks[block], self.penalties.shape[1]
+        feature_means, label_means = np.split(known["mean"], [len(positions)])
+        errors = (known["coefs"] * known["error_terms"]).sum(axis=2)
+        for place, path in enumerate(known["coefs"] * known["unit"]):
+            yield pa.record_batch(
+                {
+                    "target": pa.repeat(self.targets[place], size),
+                    "split": np.full(size, split, np.int32),
+                    "lambda_idx": np.arange(size, dtype=np.int32),
+                    "lambda_value": self.penalties[place, :, 0],
+                    "n_rows": np.full(size, int(known["n_rows"])),
+                    "mse": errors[place] + (block == 0) * known["null_error"][place],
+                    "label_mean": np.full(size, (block == 0) * label_means[place]),
+                    "intercept": (block == 0) * label_means[place] - path @ feature_means,
+                    "block": np.full(size, block, np.int32),
+                    "positions": list_array(np.broadcast_to(positions, path.shape), pa.int32(), path != 0),
+                    "coefs": list_array(path, pa.float64(), path != 0),
+                }
+            )
+
+
+def _allowed(recipe: Recipe, columns: np.ndarray, split: int, targets: Iterable[str]) -> np.ndarray:
+    """For each target and each of ``columns``, whether the recipe lets it be used."""
+    places = np.arange(len(columns))
+    return np.array([np.isin(places, recipe.allowed(columns, split, name)) for name in targets])
+
+
+def _with_products(
+    state: DataFrame, tiles: DataFrame, n_blocks: int, multiply: Callable[[Arrays, Arrays], Arrays]
+) -> DataFrame:
+    """The state's blocks, and beside each the product of every tile in its row with the state."""
+
+    def multiply_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            product = multiply(_unpack(row["tile"]), _unpack(row["arrays"]))
+            yield _row(row["split"], row["block"], arrays=_pack(**product))
+
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
+    copies = state.select("split", F.col("block").alias("other"), "arrays", every_block)
+    met = tiles.join(copies.hint("shuffle_hash"), ["split", "block", "other"])
+    products = met.mapInArrow(multiply_tiles, _BLOCKS)
+    return products.unionByName(state.select(*products.columns))
+
+
+def _per_block(
+    rows: DataFrame, work: Callable[[int, int, Arrays], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Add up the arrays of the same name within each split and block, and pass them to ``work``."""
+
+    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: Arrays = defaultdict(float)
+        for packed in (packed for batch in batches for packed in batch["arrays"].to_pylist()):
+            for name, array in _unpack(packed).items():
+                totals[name] = totals[name] + array
+        yield from work(key[0].as_py(), key[1].as_py(), totals)
+
+    return rows.groupBy("split", "block").applyInArrow(add_up, schema)
+
+
+def _assemble(pieces: DataFrame, name: str, recipe: Recipe) -> DataFrame:
+    """Join the blocks' pieces into one row per fit."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "positions", "coefs")))
+    fits = pieces.groupBy("target", "split", "lambda_idx", "lambda_value", "n_rows").agg(
+        F.greatest(F.sum("mse"), F.lit(0.0)).alias("mse"),
+        F.sum("label_mean").alias("label_mean"),
+        F.sum("intercept").alias("intercept"),
+        F.flatten(in_order["positions"]).alias("positions"),
+        F.flatten(in_order["coefs"]).alias("coefs"),
+    )
+    all_targets = F.sum("mse").over(Window.partitionBy("split", "lambda_idx"))
+    loss = all_targets if recipe.family == "joint" else F.col("mse")
+    return fits.withColumns({"recipe": F.lit(name), "loss": loss})
+
+
+def _row(split: int, block: int, **values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"split": np.int32(split), "block": np.int32(block), **values}])
+
+
+def _pack(**arrays) -> bytes:
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    return buffer.getvalue()
+
+
+def _unpack(packed: bytes) -> Arrays:
+    """The named arrays of :func:`_pack`; a name that was not packed reads as 0."""
+    return defaultdict(float, np.load(io.BytesIO(packed)))
