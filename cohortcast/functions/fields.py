@@ -20,9 +20,9 @@ _WHOLE = r"[+-]?+[0-9]++"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _MARK = "|".join(mark for mark in MISSING_MARKS if mark)
 _FIELD = rf"{_PAD}(?:{_NUMBER}|{_MARK})?+{_PAD}"
-# A run of digits and commas holds only valid fields, so it is passed over in one step. The
-# possessive repetition keeps Java's matcher from recursing once per field.
-_VALID_FIELDS = rf"\A(?:[0-9,]*,|{_FIELD},)*+"
+# Plain decimals and whole runs of digits and commas are tried first, as they are by far the most
+# common. The possessive repetition keeps Java's matcher from recursing once per field.
+_VALID_FIELDS = rf"\A(?:[0-9]++\.[0-9]++,|[0-9,]*,|{_FIELD},)*+"
 
 
 def field_count(cells: Column) -> Column:
@@ -33,7 +33,13 @@ def field_count(cells: Column) -> Column:
 
 def is_well_formed(cells: Column, width: int) -> Column:
     """Whether ``cells`` is exactly ``width`` numbers or missing marks; never null."""
-    return (field_count(cells) == width) & cells.rlike(rf"{_VALID_FIELDS}{_FIELD}\z")
+    # Every line passes through here, so both checks take a short cut. Looking for a junk field
+    # that is put at the end counts the commas in one loop over the bytes, and runs of zeros,
+    # which are valid anyway, are cut out before the pattern sees them.
+    place_of_end = F.find_in_set(F.lit("x"), F.concat(cells, F.lit(",x")))
+    shortened = F.replace(cells, F.lit(",0" * 32 + ","), F.lit(","))
+    is_valid = shortened.rlike(rf"{_VALID_FIELDS}{_FIELD}\z")
+    return cells.isNotNull() & (place_of_end == width + 1) & is_valid
 
 
 def first_bad_field(cells: Column) -> Column:

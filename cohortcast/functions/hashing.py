@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortcast.functions.values import quoted
+
 HASH_RANGE = 2**32
 
 
-def key_hash(key: Column, seed: int) -> Column:
+def key_hash(key: str, seed: int) -> Column:
     """The first eight hex digits of the MD5 of ``"<seed>:<key>"``, as a number below 2^32.
 
     Unlike ``rand``, it is the same after repartitioning, in a retried task and in other engines.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    digest = f"md5('{seed:d}:' || string({quoted(key)}))"
+    return F.expr(f"bigint(conv(substring({digest}, 1, 8), 16, 10))")

@@ -15,6 +15,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_sql(text: str) -> str:
+    """``text`` as a SQL literal. It is spelled in hex, so no character needs escaping."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def finite_sql(value: str) -> str:
+    """:func:`finite_or_null` as SQL, for expressions over many columns."""
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+
+
 def is_present(value: Column) -> Column:
     """True for a finite number and false otherwise, never null."""
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))
@@ -32,12 +42,13 @@ def pack(names: Sequence[str]) -> Column:
 
 def pack_finite(names: Sequence[str]) -> Column:
     """The named numeric columns as one array of doubles, null where a value is missing."""
-    return F.transform(pack(names), finite_or_null)
+    values = (finite_sql(quoted(name)) for name in names)
+    return F.expr(f"cast(array({', '.join(values)}) as array<double>)")
 
 
-def unpack(array: str, names: Sequence[str]) -> list[Column]:
-    """One named column for each element of the array column ``array``."""
-    return [F.expr(f"{quoted(array)}[{i}] AS {quoted(name)}") for i, name in enumerate(names)]
+def unpack(array: str, names: Sequence[str]) -> list[str]:
+    """SQL for one named column per element of the array column ``array``."""
+    return [f"{quoted(array)}[{place}] AS {quoted(name)}" for place, name in enumerate(names)]
 
 
 def has_gap(array: Column) -> Column:

@@ -6,64 +6,15 @@ falling sequence of penalties. It returns coefficients indexed ``[label, penalty
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 
 from cohortcast.errors import FitError
-from cohortcast.numerics.summaries import Moments
+from cohortcast.numerics.lasso import lasso_path
+from cohortcast.numerics.standardized import DEPENDENT, Standardized
 
-# A feature is a combination of others when they leave less than this share of its variance.
-DEPENDENT = 1e-11
-# Gradients are compared with these shares of the penalty at which the first feature enters.
-NOISE = 1e-12
+# The joint lasso stops when no coefficient moves by more than this share of the largest penalty.
 JOINT_TOLERANCE = 1e-10
-LASSO_TOLERANCE = 1e-6
 JOINT_MAX_STEPS = 100_000
-PREFETCHED_ROWS = 24
-# Factored moments are multiplied out up to this width; beyond it, only the rows that are needed.
-MAX_EXPANDED_WIDTH = 6_000
-
-
-class Standardized:
-    """The non-constant ones among ``candidates``, each scaled to a deviation of 1."""
-
-    def __init__(self, moments: Moments, candidates: np.ndarray) -> None:
-        self.moments = moments
-        self.columns = candidates[moments.squares[candidates] > 0]
-        self.scale = np.sqrt(moments.squares[self.columns] / moments.count)
-        self.max_rank = min(len(self.columns), moments.count - 1)
-
-    def slopes(self, labels: np.ndarray) -> np.ndarray:
-        """The covariance of each of the columns ``labels`` with every standardised feature."""
-        products = self.moments.products(labels).take(self.columns, axis=1)
-        return products / (self.moments.count * self.scale)
-
-    def correlations(self, features: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The rows ``features`` of the correlation matrix."""
-        width = len(self.columns)
-        if self.moments.is_factored and width > min(10 * self.moments.count, MAX_EXPANDED_WIDTH):
-            return self.slopes(self.columns[features]) / self.scale[features, None]
-        return self._all_correlations[features]
-
-    @cached_property
-    def _all_correlations(self) -> np.ndarray:
-        products = self.moments.products_among(self.columns)
-        products /= self.moments.count * self.scale
-        products /= self.scale[:, None]
-        return products
-
-    @cached_property
-    def spectrum(self) -> tuple[np.ndarray, np.ndarray]:
-        """The non-zero eigenvalues of the correlation matrix, and their vectors as columns."""
-        if self.moments.is_factored:
-            factor = self.moments.matrix[:, self.columns] / self.scale
-            vectors, roots, _ = np.linalg.svd(factor.T, full_matrices=False)
-            values = roots**2 / self.moments.count
-        else:
-            values, vectors = np.linalg.eigh(self.correlations())
-        kept = values > 1e-15 * values.max(initial=0.0)
-        return values[kept], vectors[:, kept]
 
 
 def mean_only(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
@@ -73,7 +24,8 @@ def mean_only(problem: Standardized, labels: np.ndarray, penalties: np.ndarray)
 
 def least_squares(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Ordinary least squares. A feature that earlier ones explain fully is left out, as NaN."""
-    correlations = problem.correlations()
+    features = np.arange(len(problem.columns))
+    correlations = problem.correlations(features, features)
     factor, kept = np.zeros((problem.max_rank, len(correlations))), []
     for feature, row in enumerate(correlations):
         rest = row - factor[: len(kept), feature] @ factor[: len(kept)]
@@ -97,6 +49,11 @@ def ridge(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> n
     return coefs
 
 
+def lasso(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """A lasso of its own for each label."""
+    return np.array([lasso_path(problem, slopes, penalties) for slopes in problem.slopes(labels)])
+
+
 def joint_lasso(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """One lasso for all labels, which selects a feature for all of them or for none.
 
@@ -127,92 +84,3 @@ def joint_lasso(problem: Standardized, labels: np.ndarray, penalties: np.ndarray
     return path
 
 
-def lasso(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """An exact lasso path for each label, checked against the optimality conditions."""
-    paths = []
-    for slopes in problem.slopes(labels):
-        path = _follow_path(problem, slopes, penalties)
-        used = np.flatnonzero(path[-1])
-        gradient = slopes - path[-1, used] @ problem.correlations(used)
-        excess = np.abs(gradient) - penalties[-1]
-        excess[used] = np.abs(excess[used])
-        if not np.all(excess <= LASSO_TOLERANCE * np.abs(slopes).max(initial=0.0)):
-            raise FitError(f"the lasso did not converge at penalty {penalties[-1]:g}")
-        paths.append(path)
-    return np.array(paths)
-
-
-def _follow_path(problem: Standardized, slopes: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Lower the penalty from knot to knot of the piecewise linear path (Osborne et al., 2000).
-
-    Between knots, ``level - penalty * rate`` is the coefficient of a feature in the model and the
-    gradient of one outside it. A knot is where a coefficient reaches 0 or a gradient the penalty.
-    """
-    width = len(slopes)
-    path, done = np.zeros((len(penalties), width)), 0
-    if not slopes.any():
-        return path
-    level, rate, signs, outside = slopes.copy(), np.zeros(width), np.zeros(width), np.ones(width)
-    noise, size, swept = NOISE * np.abs(slopes).max(), 0, _SweptRows(problem)
-    for _ in range(50 * (width + 1)):
-        heading, distance = np.sign(level), np.abs(level)
-        distance *= (heading != signs) & (distance > noise)
-        knots = distance / np.maximum(outside + heading * rate, NOISE)
-        feature = int(knots.argmax())
-        while penalties[done] >= knots[feature]:
-            path[done] = np.where(outside, 0.0, level - penalties[done] * rate)
-            done += 1
-            if done == len(penalties):
-                return path
-        row, enters = swept.take(feature, knots), bool(outside[feature])
-        pivot = row[feature] if enters else row[feature] - 2
-        if enters and (pivot < DEPENDENT or size == problem.max_rank):
-            level[feature] = 0.0
-            continue
-        turn, sign = (1, heading[feature]) if enters else (-1, 0.0)
-        level_step, rate_step = level[feature] / pivot, (rate[feature] + sign) / pivot
-        level -= level_step * row
-        rate -= rate_step * row
-        level[feature], rate[feature] = turn * level_step, turn * rate_step - signs[feature]
-        signs[feature], outside[feature], size = sign, not enters, size + turn
-        row[feature] = pivot - turn
-        swept.record(row, pivot)
-    raise FitError(f"the lasso did not converge at penalty {penalties[done]:g}")
-
-
-class _SweptRows:
-    """Rows of the correlation matrix after sweeping on the features that are in the model.
-
-    Each knot changes the matrix by one outer product. Those are only recorded, and applied in one
-    matrix product to the few rows that the next knots are likely to need. The diagonal entry of a
-    feature in the model comes out 2 too high.
-    """
-
-    def __init__(self, problem: Standardized) -> None:
-        self._problem = problem
-        self._changes = np.empty((2 * problem.max_rank, len(problem.columns)))
-        self._pivots = np.empty(len(self._changes))
-        self._count = 0
-        self._ready: dict[int, tuple[np.ndarray, int]] = {}
-
-    def take(self, feature: int, urgency: np.ndarray) -> np.ndarray:
-        """The current row of ``feature``; ``urgency`` ranks the rows to prepare along with it."""
-        if feature not in self._ready:
-            urgency[list(self._ready)], urgency[feature] = -1.0, np.inf
-            wanted = np.argsort(urgency)[-PREFETCHED_ROWS:]
-            rows = self._problem.correlations(wanted) - self._change_since(0, wanted)
-            self._ready.update((f, (row, self._count)) for f, row in zip(wanted.tolist(), rows))
-        row, applied = self._ready.pop(feature)
-        return row - self._change_since(applied, feature)
-
-    def record(self, change: np.ndarray, pivot: float) -> None:
-        """Note that ``outer(change, change) / pivot`` is subtracted from the matrix."""
-        if self._count == len(self._pivots):
-            self._changes = np.concatenate([self._changes, np.empty_like(self._changes)])
-            self._pivots = np.resize(self._pivots, len(self._changes))
-        self._changes[self._count], self._pivots[self._count] = change, pivot
-        self._count += 1
-
-    def _change_since(self, start: int, features: np.ndarray | int) -> np.ndarray:
-        changes = self._changes[start : self._count]
-        return (changes[:, features].T / self._pivots[start : self._count]) @ changes

@@ -103,18 +103,12 @@ class Moments(Summary):
             return self.matrix.take(columns, axis=1).T @ self.matrix
         return self.matrix[columns]
 
-    def products_among(self, columns: np.ndarray) -> np.ndarray:
-        """The cross-products of ``columns`` with each other, as a new matrix."""
-        if self.is_factored:
-            factor = self.matrix.take(columns, axis=1)
-            return factor.T @ factor
-        return self.matrix[np.ix_(columns, columns)]
-
     def sum_of_squares(self, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each row of ``weights``, the squared deviations of that mix of ``columns``."""
         if self.is_factored:
             return np.square(weights @ self.matrix.take(columns, axis=1).T).sum(axis=1)
-        return np.maximum(((weights @ self.products_among(columns)) * weights).sum(axis=1), 0.0)
+        inner = self.matrix[columns].take(columns, axis=1)
+        return np.maximum(((weights @ inner) * weights).sum(axis=1), 0.0)
 
     @staticmethod
     def _condense(deviations, n_labels):

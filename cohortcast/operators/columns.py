@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
-from cohortcast.functions.values import has_gap, pack, pack_finite, quoted, unpack
+from cohortcast.functions.values import finite_sql, has_gap, pack, pack_finite, quoted, unpack
 
 
 class Span(NamedTuple):
@@ -55,7 +55,7 @@ def drop_columns(frame: DataFrame, *selection: Selection) -> DataFrame:
     return frame.drop(*resolve(frame.columns, selection))
 
 
-def group_columns(frame: DataFrame, gaps_as_null: bool = False, **groups: Selection) -> DataFrame:
+def group_columns(frame: DataFrame, finite: bool = False, **groups: Selection) -> DataFrame:
     """Fold each group of numeric columns into one array, after the columns that are in no group.
 
     A column can be in one group only, so a label never ends up among the predictors.
@@ -64,7 +64,7 @@ def group_columns(frame: DataFrame, gaps_as_null: bool = False, **groups: Select
     grouped = [column for columns in members.values() for column in columns]
     if len(set(grouped)) < len(grouped):
         raise InputError(f"the groups {', '.join(groups)} select a column twice")
-    to_array = pack_finite if gaps_as_null else pack
+    to_array = pack_finite if finite else pack
     others = [quoted(name) for name in frame.columns if name not in grouped]
     arrays = [to_array(columns).alias(name) for name, columns in members.items()]
     return frame.select(*others, *arrays)
@@ -73,7 +73,7 @@ def group_columns(frame: DataFrame, gaps_as_null: bool = False, **groups: Select
 def spread_series(frame: DataFrame, array: str, prefix: str, first: int, count: int) -> DataFrame:
     """Replace an array of ``count`` elements by columns named ``prefix`` and a running number."""
     others = [quoted(name) for name in frame.columns if name != array]
-    return frame.select(*others, *unpack(array, name_series(prefix, first, first + count - 1)))
+    return frame.selectExpr(*others, *unpack(array, name_series(prefix, first, first + count - 1)))
 
 
 def filter_rows(
@@ -89,11 +89,20 @@ def filter_rows(
     return frame
 
 
+def gaps_as_null(frame: DataFrame) -> DataFrame:
+    """Turn NaN and infinity into null in every floating-point column."""
+
+    def cell(name: str, kind: str) -> str:
+        return f"{finite_sql(name)} AS {name}" if kind in ("double", "float") else name
+
+    return frame.selectExpr(*(cell(quoted(name), kind) for name, kind in frame.dtypes))
+
+
 def complete_cases(frame: DataFrame) -> DataFrame:
     """Drop the rows with a null, NaN or infinity in any column or inside any array of doubles."""
     numbers = [name for name, kind in frame.dtypes if kind in ("double", "float")]
     arrays = [F.col(quoted(name)) for name, kind in frame.dtypes if kind == "array<double>"]
-    frame = frame.dropna()
+    frame = frame.dropna(subset=[quoted(field.name) for field in frame.schema if field.nullable])
     for values in arrays + ([pack(numbers)] if numbers else []):
         frame = frame.where(~has_gap(values))
     return frame

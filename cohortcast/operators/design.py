@@ -2,76 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
 from cohortcast.functions.values import array_literal, has_gap, pack_finite, quoted
+from cohortcast.operators.categories import Levels, dummies, indicators
 from cohortcast.sources.blocks import Block
 
-MAX_LEVELS = 100_000
 # The position of an entry of 1 that every row lists, so that one aggregate can count rows too.
 ROW_MARKER = -1
+# Below this many features, finding the unused ones is not worth a scan.
+NARROW_DESIGN = 1_000
 
-Levels = Mapping[str, Sequence[str]]
 
+class Extent(NamedTuple):
+    """The sorted ``positions`` of the features that a fit has to look at, and a bound on its rows."""
 
-def level_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct non-null value of ``columns``, as text, with its number of rows."""
-    pairs = [
-        F.struct(
-            F.lit(name).alias("column_name"), F.col(quoted(name)).cast("string").alias("level")
-        )
-        for name in columns
-    ]
-    values = frame.select(F.inline(F.array(*pairs))).where(F.col("level").isNotNull())
-    return values.groupBy("column_name", "level").agg(F.count("*").alias("n_subjects"))
-
-
-def level_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The sorted levels of each category, with the name of the dummy that each one gets.
-
-    The first level is the baseline and has no dummy.
-    """
-    in_order = Window.partitionBy("column_name").orderBy(*_level_order(frame))
-    term = F.when(F.col("level_idx") > 0, F.concat("column_name", "level"))
-    return (
-        level_counts(frame, columns)
-        .withColumn("level_idx", F.row_number().over(in_order) - 1)
-        .select("column_name", "level", "level_idx", "n_subjects", term.alias("term"))
-    )
-
-
-def learn_levels(frame: DataFrame, columns: Sequence[str]) -> Levels:
-    """The sorted levels of each category, as lists from which any cohort can be encoded."""
-    found = level_counts(frame, columns).orderBy(*_level_order(frame)).take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise InputError(f"{', '.join(columns)} have over {MAX_LEVELS} values: not categories")
-    return {name: [row.level for row in found if row.column_name == name] for name in columns}
-
-
-def _level_order(frame: DataFrame) -> list[Column]:
-    """Text sorts by code point, and the levels of a numeric column as numbers."""
-    numeric = [name for name, kind in frame.dtypes if kind != "string"]
-    as_number = F.when(F.col("column_name").isin(numeric), F.col("level").try_cast("double"))
-    return [as_number, F.col("level")]
-
-
-def indicators(column: str, levels: Sequence[str]) -> Column:
-    """1 or 0 for whether ``column`` equals each of ``levels``; all null if it is null."""
-    value = F.col(quoted(column)).cast("string")
-    return F.transform(array_literal(levels, "string"), lambda one: (value == one).cast("double"))
-
-
-def _dummies(column: str, levels: Sequence[str]) -> Column:
-    """Indicators of all levels but the first. A value that is no level fails the job."""
-    value = F.col(quoted(column)).cast("string")
-    unknown = ~F.array_contains(array_literal(levels, "string"), value)
-    message = F.concat(F.lit(f"the levels of {column} lack the value '"), value, F.lit("'"))
-    return F.when(unknown, F.raise_error(message)).otherwise(indicators(column, levels[1:]))
+    positions: np.ndarray
+    max_rows: float
 
 
 @dataclass(frozen=True)
@@ -100,7 +56,7 @@ class Design:
     @classmethod
     def of_categories(cls, frame: DataFrame, levels: Levels, key: str = "id") -> Design:
         """Categories dummy-coded against their first level, named as in ``genderM``."""
-        features = F.concat(*(_dummies(column, known) for column, known in levels.items()))
+        features = F.concat(*(dummies(column, known) for column, known in levels.items()))
         terms = [column + level for column, known in levels.items() for level in known[1:]]
         return cls(frame.select(key, features.alias("features")), tuple(terms), key=key)
 
@@ -130,6 +86,15 @@ class Design:
         """The columns of ``rows`` that hold features."""
         return ["features", "sparse"] if self.n_sparse else ["features"]
 
+    @cached_property
+    def extent(self) -> Extent:
+        """What the labelled rows use. A feature that is always 0 has no effect on any fit."""
+        if len(self.terms) < NARROW_DESIGN:
+            return Extent(np.arange(len(self.terms)), math.inf)
+        counts = self.labelled().entries().where("value != 0").groupBy("position").count().toArrow()
+        positions = np.sort(counts["position"].to_numpy()).astype(int)
+        return Extent(positions[positions != ROW_MARKER], max(counts["count"].to_pylist(), default=0))
+
     def term_at(self, position: str) -> Column:
         """The name of the feature whose place is in the column ``position``, as ``term``."""
         return array_literal(self.terms, "string")[F.col(position)].alias("term")
@@ -146,12 +111,12 @@ class Design:
             "position", F.col("position") + self.n_dense
         )
 
-    def append(self, other: Design) -> Design:
-        """Widen by the features of ``other``, keeping the keys that both have."""
-        terms = self._extended(other.terms, other.n_sparse)
-        extra = other.rows.select(F.col(other.key).alias(self.key), F.col("features").alias("_more"))
-        rows = self.rows.join(extra, self.key).withColumn("features", F.concat("features", "_more"))
-        return replace(self, rows=rows.drop("_more"), terms=terms)
+    def append_numbers(self, frame: DataFrame, columns: Sequence[str]) -> Design:
+        """Widen by numeric ``columns`` of another table, keeping the keys that both have."""
+        terms = self._extended(tuple(columns))
+        rows = self._joined(frame, columns, "_more", "inner")
+        rows = rows.withColumn("features", F.concat("features", "_more")).drop("_more")
+        return replace(self, rows=rows, terms=terms)
 
     def append_block(self, block: Block) -> Design:
         """Widen by each key's current line in ``block``; keys without one are dropped.
@@ -170,8 +135,8 @@ class Design:
 
     def with_labels(self, outcomes: DataFrame, targets: Sequence[str], how: str = "inner") -> Design:
         """Attach ``targets`` by key. With ``how="left"``, other rows stay and get null labels."""
-        labels = outcomes.select(self.key, pack_finite(targets).alias("labels"))
-        return replace(self, rows=self.rows.join(labels, self.key, how), targets=tuple(targets))
+        rows = self._joined(outcomes, targets, "labels", how)
+        return replace(self, rows=rows, targets=tuple(targets))
 
     def with_column(self, name: str, value: Column) -> Design:
         """The design with a column added to its rows, or replaced."""
@@ -203,9 +168,21 @@ class Design:
         arrays += ["labels"] * bool(self.targets)
         return self.where(~has_gap(F.concat(*arrays)))
 
-    def _extended(self, more: tuple[str, ...], more_sparse: int = 0) -> tuple[str, ...]:
-        if self.n_sparse or more_sparse:
-            raise InputError("a wide block must be appended last, and from its lines")
-        if not set(self.terms).isdisjoint(more):
-            raise InputError("the appended features repeat a name of the design")
+    def _joined(self, frame: DataFrame, columns: Sequence[str], name: str, how: str) -> DataFrame:
+        """The rows with ``columns`` of ``frame`` as the array ``name``, null without a partner.
+
+        The array is made after the join. Spark takes any array for the size of one element, and
+        would judge a packed table fit to broadcast when it is a hundred times too large.
+        """
+        hidden = [f"_{place}" for place in range(len(columns))]
+        renamed = [f"{quoted(column)} AS {alias}" for column, alias in zip(columns, hidden)]
+        partners = frame.selectExpr(quoted(self.key), *renamed, "true AS _matched")
+        array = F.when(F.col("_matched"), pack_finite(hidden)).alias(name)
+        return self.rows.join(partners, self.key, how).select(*self.rows.columns, array)
+
+    def _extended(self, more: tuple[str, ...]) -> tuple[str, ...]:
+        if self.n_sparse:
+            raise InputError("a wide block must be appended last")
+        if not {self.key, *self.terms}.isdisjoint(more):
+            raise InputError("the appended features repeat the key or a name of the design")
         return self.terms + more

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.values import array_literal, pack
+from cohortcast.functions.values import array_literal, pack_finite
 from cohortcast.operators.design import Design
+from cohortcast.operators.joins import join
 from cohortcast.operators.scoring import per_target
 
 
@@ -26,8 +27,9 @@ def pair_by_key(
     predicted: DataFrame, actual: DataFrame, key: str, targets: Sequence[str]
 ) -> DataFrame:
     """Pair two tables that each have one row per key and a column per target."""
-    scores = predicted.select(key, pack(targets).alias("scores"))
-    return _unfold(Design(scores, (), key=key).with_labels(actual, targets).rows, targets, [key])
+    both = join(predicted.select(key, *targets), actual.select(key, *targets), key)
+    scores, labels = (pack_finite([f"{name}_{side}" for name in targets]) for side in "xy")
+    return _unfold(both.select(key, labels.alias("labels"), scores.alias("scores")), targets, [key])
 
 
 def _unfold(scored: DataFrame, targets: Sequence[str], keep: Sequence[str]) -> DataFrame:

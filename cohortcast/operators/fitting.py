@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
 from cohortcast.numerics.arrays import list_array
-from cohortcast.numerics.solvers import Standardized
+from cohortcast.numerics.standardized import Standardized
 from cohortcast.numerics.summaries import Moments
-from cohortcast.operators.design import ROW_MARKER, Design
+from cohortcast.operators.design import Design, Extent
 from cohortcast.operators.moments import Split, for_each_split, summarize
 from cohortcast.operators.paths import FIT_SCHEMA, Paths, collect_paths
 from cohortcast.operators.recipes import SOLVERS, FixedGrid, Recipe
@@ -26,8 +26,8 @@ from cohortcast.operators.tiled import tiled_fits
 # The most numbers that the moments of one split may hold (320 MB): about 6,300 features in use
 # for any number of rows. Larger problems are cut into tiles and solved across the cluster.
 TASK_CELLS = 40_000_000
-# From this many features on, a path takes long enough to be worth smaller tasks.
-SLOW_PATH_WIDTH = 1_000
+# Fewer multiplications than this are not worth a task of their own.
+WORK_PER_TASK = 1e9
 
 
 @dataclass(frozen=True)
@@ -59,44 +59,31 @@ def fit_many(
     if not training.targets:
         raise InputError("the design has no labels to fit")
     chosen = FitOptions(folds, **options)
-    fits = _fits(training, recipes, *features_in_use(training), chosen)
+    if chosen.rows_per_target and any(recipe.family == "joint" for recipe in recipes.values()):
+        raise InputError("a joint model needs the same rows for all its targets")
+    fits = _fits(training, dict(recipes), training.extent, chosen)
     return collect_paths(fits, list(recipes), training, bool(folds), chosen.keep_fold_models)
 
 
 def fit_summaries(summaries: DataFrame, layout: Design, recipe: Recipe) -> Paths:
     """Fit without any rows, from stored moments of all the terms and targets of ``layout``."""
-    recipes = {recipe.family: recipe}
-    fits = _solve(summaries, layout, recipes, np.arange(len(layout.terms)), FitOptions())
-    return collect_paths(fits, list(recipes), layout, cross_validated=False)[recipe.family]
-
-
-def features_in_use(training: Design) -> tuple[np.ndarray, float]:
-    """The positions of the features that are not 0 throughout, and a bound on the rows.
-
-    A feature that is always 0 has no coefficient in any fit, so leaving it out changes nothing.
-    A narrow design is not worth that scan.
-    """
-    if len(training.terms) < SLOW_PATH_WIDTH:
-        return np.arange(len(training.terms)), math.inf
-    entries = training.labelled().entries().where(F.col("value") != 0)
-    counts = entries.groupBy("position").count().toArrow()
-    positions = np.sort(counts["position"].to_numpy()).astype(int)
-    return positions[positions != ROW_MARKER], counts["count"].to_numpy().max(initial=0)
+    name, n_terms = recipe.family, len(layout.terms)
+    solver = _SplitSolver({name: recipe}, np.arange(n_terms), n_terms, layout.targets, False)
+    fits = for_each_split(summaries, solver, FIT_SCHEMA, None, len(layout.targets))
+    return collect_paths(fits, [name], layout, cross_validated=False)[name]
 
 
 def _fits(
-    training: Design,
-    recipes: Mapping[str, Recipe],
-    in_use: np.ndarray,
-    n_rows: float,
-    options: FitOptions,
+    training: Design, recipes: dict[str, Recipe], extent: Extent, options: FitOptions
 ) -> DataFrame:
     """All fits, from one scan if their moments fit a task, else in pieces or from tiles."""
-    targets = training.targets
-    columns = reduce(np.union1d, (recipe.needed(in_use, targets) for recipe in recipes.values()))
-    if min(n_rows, len(columns)) * len(columns) <= options.task_cells:
-        summaries = summarize(training, [columns], options.folds, Moments, options.rows_per_target)
-        return _solve(summaries, training, recipes, columns, options)
+    targets, folds = training.targets, options.folds
+    columns = reduce(np.union1d, (one.needed(extent.positions, targets) for one in recipes.values()))
+    if min(extent.max_rows, len(columns)) * len(columns) <= options.task_cells:
+        summaries = summarize(training, [columns], folds, Moments, options.rows_per_target)
+        keep, shards = options.keep_fold_models, _shards(training, recipes, extent, folds)
+        solver = _SplitSolver(recipes, columns, len(training.terms), targets, keep)
+        return for_each_split(summaries, solver, FIT_SCHEMA, folds, len(targets), shards=shards)
     (name, recipe), *others = recipes.items()
     differs_by_target = options.rows_per_target or isinstance(recipe.candidates, Mapping)
     if others:
@@ -104,33 +91,23 @@ def _fits(
     elif differs_by_target and len(targets) > 1:
         pieces = [(training.for_targets(half), recipes) for half in (targets[::2], targets[1::2])]
     else:
-        return tiled_fits(training, name, recipe, columns, options.folds, options.task_cells)
-    first, second = (_fits(design, some, in_use, n_rows, options) for design, some in pieces)
+        return tiled_fits(training, name, recipe, columns, folds, options.task_cells)
+    first, second = (_fits(design, some, extent, options) for design, some in pieces)
     return first.unionByName(second)
 
 
-def _solve(
-    summaries: DataFrame,
-    layout: Design,
-    recipes: Mapping[str, Recipe],
-    columns: np.ndarray,
-    options: FitOptions,
-) -> DataFrame:
-    """Solve every split in parallel, with the targets spread over as many tasks as pays off."""
-    n_splits = 1 + (options.folds.count if options.folds else 0)
-    slots = summaries.sparkSession.sparkContext.defaultParallelism / n_splits
-    shards = math.ceil(2 * slots) if len(columns) >= SLOW_PATH_WIDTH else max(1, int(slots))
+def _shards(
+    training: Design, recipes: dict[str, Recipe], extent: Extent, folds: Folds | None
+) -> int:
+    """Over how many tasks to spread a split's targets. Each task needs a copy of the moments."""
     if any(recipe.family == "joint" for recipe in recipes.values()):
-        if options.rows_per_target:
-            raise InputError("a joint model needs the same rows for all its targets")
-        shards = 1
-    solver = _SplitSolver(
-        dict(recipes), columns, len(layout.terms), layout.targets, options.keep_fold_models
-    )
-    n_targets = len(layout.targets)
-    return for_each_split(
-        summaries, solver, FIT_SCHEMA, options.folds, n_targets, shards=min(shards, n_targets)
-    )
+        return 1
+    targets = training.targets
+    width = max(len(one.allowed(extent.positions, ALL_ROWS, targets[0])) for one in recipes.values())
+    work = len(targets) * width * min(extent.max_rows, width) ** 2
+    cores = training.rows.sparkSession.sparkContext.defaultParallelism
+    two_waves = 2 * cores / (1 + (folds.count if folds else 0))
+    return max(1, math.ceil(min(work / WORK_PER_TASK, two_waves, len(targets))))
 
 
 @dataclass(frozen=True)

@@ -53,15 +53,18 @@ def summarize(
     folds: Folds | None,
     kind: type[Summary] = Moments,
     rows_per_target: bool = False,
+    fitted: np.ndarray | None = None,
 ) -> DataFrame:
     """Summarise the labels and each panel of feature positions (sorted), per fold.
 
     Rows with a missing feature are left out. So are rows with a missing label, unless
     ``rows_per_target`` lets them count for the targets that they do have. Only those rows are
-    summarised once per target; the complete majority is still summarised once.
+    summarised once per target; the complete majority is still summarised once. Given ``fitted``
+    coefficients, a row per term and a column per target, residuals take the place of the labels.
     """
     columns = np.unique(np.concatenate(panels))
     n_dense, n_terms, n_labels = training.n_dense, len(training.terms), len(training.targets)
+    fitted = None if fitted is None else fitted[columns]
     label_places = len(columns) + np.arange(n_labels)
     picks = [np.concatenate([np.searchsorted(columns, panel), label_places]) for panel in panels]
 
@@ -69,6 +72,8 @@ def summarize(
         pools: dict[tuple, Pool] = defaultdict(Pool)
         for chunk, features, complete in feature_chunks(batches, columns, n_dense, n_terms):
             labels = to_matrix(chunk["labels"], n_labels)
+            if fitted is not None:
+                labels = labels - features @ fitted
             usable = np.isfinite(labels) & complete[:, None]
             for fold, part, rows in _row_groups(chunk["fold"].to_numpy(), usable, rows_per_target):
                 values = np.hstack([features[rows], labels[rows]])
@@ -94,13 +99,18 @@ def merge_summaries(
             pools[tuple(row[name] for name in SUMMARY_KEYS)].add(summary)
         yield from _drain(pools)
 
-    if lanes is None:
-        lanes = summaries.sparkSession.sparkContext.defaultParallelism // MERGE_FAN_IN
+    def merge_level(frame: DataFrame, n_lanes: int) -> DataFrame:
+        # With so few keys, plain hashing would often put several folds in the same task.
+        task = F.expr(f"int(pmod(hash(panel, part, lane) + fold, {cores}))")
+        salted = frame.withColumn("lane", F.expr(f"spark_partition_id() % {n_lanes}"))
+        groups = salted.withColumn("task", task).repartitionById(cores, "task")
+        return groups.groupBy("task", "lane", *SUMMARY_KEYS).applyInArrow(merge_group, SUMMARY_SCHEMA)
+
+    cores = summaries.sparkSession.sparkContext.defaultParallelism
+    lanes = cores // MERGE_FAN_IN if lanes is None else lanes
     while lanes > 1:
-        salted = summaries.withColumn("lane", F.spark_partition_id() % lanes)
-        summaries = salted.groupBy(*SUMMARY_KEYS, "lane").applyInArrow(merge_group, SUMMARY_SCHEMA)
-        lanes //= MERGE_FAN_IN
-    return summaries.groupBy(*SUMMARY_KEYS).applyInArrow(merge_group, SUMMARY_SCHEMA)
+        summaries, lanes = merge_level(summaries, lanes), lanes // MERGE_FAN_IN
+    return merge_level(summaries, 1)
 
 
 def for_each_split(
@@ -129,14 +139,10 @@ def for_each_split(
                     yield from work(Split(panel, number, sharing, train, held_out))
 
     per_panel = n_splits * shards
-    is_shared = F.col("part") == SHARED
-    tasks = F.sequence(
-        F.col("panel") * per_panel + F.when(is_shared, 0).otherwise(F.col("part") % shards),
-        (F.col("panel") + 1) * per_panel - 1,
-        F.when(is_shared, 1).otherwise(shards),
-    )
+    first = f"panel * {per_panel} + if(part = {SHARED}, 0, part % {shards})"
+    last, step = f"(panel + 1) * {per_panel} - 1", f"if(part = {SHARED}, 1, {shards})"
     return (
-        summaries.withColumn("task", F.explode(tasks))
+        summaries.withColumn("task", F.expr(f"explode(sequence({first}, {last}, {step}))"))
         .repartitionById(n_panels * per_panel, F.col("task").cast("int"))
         .sortWithinPartitions("part")
         .mapInArrow(run_task, schema)

@@ -27,6 +27,38 @@ RULES = ("min", "1se")
 # Errors within this share of the lowest count as tied, and the largest penalty wins.
 TIE = 1e-9
 
+# The folds of a point are ordered, so that they add up the same way in every run.
+_CHOOSE_PENALTIES = """
+    WITH weighted AS (
+        SELECT *, if(split = :all_rows, NULL, n_rows) AS n_held FROM {fits}
+    ), averaged AS (
+        SELECT *, count(n_held) OVER folds AS n_folds,
+               sum(n_held * loss) OVER folds / sum(n_held) OVER folds AS cvm,
+               sum(n_held * mse) OVER folds / sum(n_held) OVER folds AS target_cvm
+        FROM weighted
+        WINDOW folds AS (PARTITION BY recipe, target, lambda_idx ORDER BY split
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    ), spread AS (
+        SELECT *, sqrt(sum(n_held * pow(loss - cvm, 2)) OVER folds / n_rows
+                       / nullif(n_folds - 1, 0)) AS cvsd
+        FROM averaged
+        WINDOW folds AS (PARTITION BY recipe, target, lambda_idx)
+    ), curves AS (
+        SELECT *, min(cvm) OVER path AS lowest, max(lambda_idx) OVER path AS last_idx
+        FROM spread WHERE split = :all_rows
+        WINDOW path AS (PARTITION BY recipe, target)
+    ), best AS (
+        SELECT *, min(if(cvm <= lowest * (1 + :tie), struct(lambda_idx, cvm + cvsd AS high), NULL))
+                  OVER (PARTITION BY recipe, target) AS best
+        FROM curves
+    )
+    SELECT * EXCEPT (split, mse, loss, n_held, lowest, last_idx, best), mse AS train_mse,
+           lambda_idx = coalesce(best['lambda_idx'], last_idx) AS is_min,
+           lambda_idx = min(if(cvm <= best['high'], lambda_idx, last_idx))
+                        OVER (PARTITION BY recipe, target) AS is_1se
+    FROM best
+"""
+
 
 @dataclass(frozen=True)
 class Paths:
@@ -137,41 +169,9 @@ def n_nonzero() -> Column:
 
 def choose_penalties(fits: DataFrame) -> DataFrame:
     """Reduce a fit table to the points of :class:`Paths`, with one shuffle by recipe and target."""
-    path = Window.partitionBy("recipe", "target")
-    # Ordered, so that the folds are added up the same way in every run and for every target.
-    point = (
-        Window.partitionBy("recipe", "target", "lambda_idx")
-        .orderBy("split")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    held_out = F.when(F.col("split") != ALL_ROWS, F.col("n_rows"))
-
-    def over_folds(value: Column) -> Column:
-        return F.sum(held_out * value).over(point) / F.sum(held_out).over(point)
-
-    def is_first_within(limit: Column) -> Column:
-        first = F.min(F.when(F.col("cvm") <= limit, F.col("lambda_idx"))).over(path)
-        return F.col("lambda_idx") == F.coalesce(first, F.max("lambda_idx").over(path))
-
-    means = {
-        "n_folds": F.count(held_out).over(point),
-        "cvm": over_folds(F.col("loss")),
-        "target_cvm": over_folds(F.col("mse")),
-    }
-    spread = over_folds((F.col("loss") - F.col("cvm")) ** 2)
-    one_error_up = F.when(F.col("is_min"), F.col("cvm") + F.col("cvsd"))
-    return (
-        fits.repartition("recipe", "target")
-        .withColumns(means)
-        .withColumn("cvsd", F.sqrt(F.try_divide(spread, F.col("n_folds") - 1)))
-        .where(F.col("split") == ALL_ROWS)
-        .withColumn("limit", F.min("cvm").over(path) * (1 + TIE))
-        .withColumn("is_min", is_first_within(F.col("limit")))
-        .withColumn("limit", F.max(one_error_up).over(path))
-        .withColumn("is_1se", is_first_within(F.col("limit")))
-        .withColumnRenamed("mse", "train_mse")
-        .drop("split", "loss", "limit")
-    )
+    constants = {"all_rows": ALL_ROWS, "tie": TIE}
+    by_path = fits.repartition("recipe", "target")
+    return fits.sparkSession.sql(_CHOOSE_PENALTIES, constants, fits=by_path)
 
 
 def collect_paths(

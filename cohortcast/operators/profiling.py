@@ -20,27 +20,33 @@ SKETCH_BITS = 14
 def profile_table(frame: DataFrame) -> DataFrame:
     """One row per column: its place and type, the row count, and its nulls and non-finite values.
 
-    All counts come from a single aggregate without grouping.
+    Only the gaps are unfolded into rows and counted, which keeps the aggregate small for a table
+    of any width. A leading cell that is always null counts the rows.
     """
     names, kinds = zip(*frame.dtypes)
-    nulls = [f"count(*) - count({quoted(name)})" for name in names]
-    not_finite = [
-        f"count_if(abs({quoted(name)}) >= double('inf'))" if kind in ("double", "float") else "0L"
-        for name, kind in frame.dtypes
-    ]
-    counts = frame.selectExpr(
-        "count(*) AS n_rows",
-        f"array({', '.join(nulls)}) AS nulls",
-        f"array({', '.join(not_finite)}) AS not_finite",
+
+    def is_null_gap(name: str, kind: str) -> str:
+        not_finite = f"abs({name}) >= double('inf')" if kind in ("double", "float") else "false"
+        return f"CASE WHEN {name} IS NULL THEN true WHEN {not_finite} THEN false END"
+
+    cells = ", ".join(["true", *map(is_null_gap, map(quoted, names), kinds)])
+    flags = frame.selectExpr(f"array({cells}) AS flags")
+    gaps = flags.selectExpr("posexplode_outer(flags) AS (column_no, is_null)").dropna()
+    every_column = frame.sparkSession.range(0, len(names) + 1, 1, 1).selectExpr("int(id) column_no")
+    counts = (
+        gaps.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_no")
+        .agg(F.expr("count_if(is_null) AS n_null"), F.expr("count_if(NOT is_null) AS n_not_finite"))
+        .withColumn("n_rows", F.expr("max(n_null) OVER ()"))
     )
-    place = F.col("place")
-    return counts.select("*", F.posexplode("nulls").alias("place", "n_null")).select(
+    place = F.col("column_no") - 1
+    return counts.where(place >= 0).select(
         array_literal(names, "string")[place].alias("column_name"),
-        (place + 1).alias("column_no"),
+        "column_no",
         array_literal(kinds, "string")[place].alias("data_type"),
         "n_rows",
         "n_null",
-        F.col("not_finite")[place].alias("n_not_finite"),
+        "n_not_finite",
     )
 
 
@@ -59,7 +65,8 @@ def profile_distributions(
     """
     # Adding 0.0 makes the two zeros of floating point the same value.
     value = finite_or_null(F.col("value")) + 0.0
-    values = frame.select(F.posexplode(pack(columns)).alias("position", "value"))
+    packed = frame.select(pack(columns).alias("row"))
+    values = packed.select(F.posexplode_outer("row").alias("position", "value"))
     every_column = frame.sparkSession.range(0, len(columns), 1, 1).toDF("position")
     sketch = F.hll_sketch_agg(F.when(F.col("value").isNotNull(), F.xxhash64("value")), SKETCH_BITS)
     return (

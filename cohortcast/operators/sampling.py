@@ -33,11 +33,11 @@ class Folds:
 
     def of(self, key: str) -> Column:
         """A row's fold from its key alone: no shuffle, and only roughly equal sizes."""
-        return (key_hash(F.col(key), self.seed) % self.count).cast("int")
+        return (key_hash(key, self.seed) % self.count).cast("int")
 
     def balanced(self, frame: DataFrame, key: str) -> DataFrame:
         """Add ``fold`` with sizes that differ by at most one, by dealing in hash order."""
-        shuffled = with_row_numbers(frame, key_hash(F.col(key), self.seed), key)
+        shuffled = with_row_numbers(frame, key_hash(key, self.seed), key)
         fold = ((F.col(ROW_NUMBER) - 1) % self.count).cast("int")
         return shuffled.withColumn("fold", fold).drop(ROW_NUMBER)
 
@@ -50,7 +50,7 @@ def split_name(key: str, weights: Mapping[str, float] = HOLDOUT_WEIGHTS, seed: i
     total = sum(weights.values())
     if total <= 0 or min(weights.values()) < 0:
         raise InputError("split weights must not be negative, and one must be above 0")
-    draw = key_hash(F.col(key), seed) / HASH_RANGE
+    draw = key_hash(key, seed) / HASH_RANGE
     *edges, _ = accumulate(weights.values())
     limits = [edge / total for edge in edges] + [1.0]
     return F.coalesce(*(F.when(draw < limit, name) for name, limit in zip(weights, limits)))

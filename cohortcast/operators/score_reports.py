@@ -52,7 +52,7 @@ def _winners(reports: DataFrame, targets: Sequence[str]) -> DataFrame:
 def winning_scores(reports: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Per reported id, a column per target with the score of the report that counts."""
     scores = _winners(reports, targets).select("id", F.col("winners.score").alias("scores"))
-    return scores.select("id", *unpack("scores", targets))
+    return scores.selectExpr("id", *unpack("scores", targets))
 
 
 class ScoreBook:
@@ -77,16 +77,13 @@ class ScoreBook:
 
     def merge(self, reports: DataFrame) -> None:
         """Let the winning reports replace or add scores. Only reported subjects are rewritten."""
-        stored = self.table.read().withColumn("scores", pack(self.targets))
         newest = F.zip_with("reports", "winners", lambda old, new: F.greatest(old, new))
-        scores = F.zip_with("reports.score", "scores", lambda new, old: F.coalesce(new, old))
+        scores = [f"coalesce(reports[{n}].score, {t}) AS {t}" for n, t in enumerate(self.targets)]
         changed = (
             _winners(reports, self.targets)
-            .join(stored.drop(*self.targets), "id", "left")
+            .join(self.table.read(), "id", "left")
             .withColumn("reports", F.coalesce(newest, "winners"))
-            .withColumn("scores", F.coalesce(scores, "reports.score"))
-            .fillna(False, "is_original")
-            .select("id", *unpack("scores", self.targets), "is_original", "reports")
+            .selectExpr("id", *scores, "coalesce(is_original, false) AS is_original", "reports")
         )
         latest = self.table.latest_version()
         self.table.upsert(changed, 0 if latest is None else latest + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
-from cohortcast.functions.values import array_literal, quoted, unpack
+from cohortcast.functions.values import array_literal, finite_sql, quoted, unpack
 from cohortcast.numerics.arrays import feature_chunks, list_array
-from cohortcast.operators.design import Design, indicators
+from cohortcast.operators.categories import indicator_sql
+from cohortcast.operators.design import Design
 
 INTERCEPT = "(Intercept)"
 # A model has at most one coefficient per target and term. This is over twice the study's widest.
 MAX_COEFFICIENTS = 2_000_000
 
 
+class ModelMatrices(NamedTuple):
+    """A column per target. The intercept of a target that cannot be scored is NaN."""
+
+    intercepts: np.ndarray
+    coefs: np.ndarray
+    is_listed: np.ndarray
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """For each target, the coefficient of each term that it lists; other terms weigh 0."""
@@ -64,6 +74,15 @@ class LinearModel:
             and all(map(math.isfinite, weights.values()))
         }
 
+    def as_matrices(self, terms: Sequence[str]) -> ModelMatrices:
+        """The model laid out for features named ``terms``."""
+        row_of = {term: row for row, term in enumerate([INTERCEPT, *terms])}
+        coefs = np.full((len(row_of), len(self.targets)), np.nan)
+        for target, listed in self.usable(set(terms)).items():
+            weights = {INTERCEPT: 0.0, **listed}
+            coefs[[row_of[term] for term in weights], self.targets.index(target)] = [*weights.values()]
+        return ModelMatrices(coefs[0], np.nan_to_num(coefs[1:]), ~np.isnan(coefs[1:]))
+
 
 def predictions(design: Design, model: LinearModel, listed_only: bool = False) -> Column:
     """An array with the prediction for each of the model's targets.
@@ -82,7 +101,7 @@ def predictions_by(
     listed = set().union(*(model.terms for model in models.values()))
     columns = np.flatnonzero([term in listed for term in design.terms])
     terms = [design.terms[position] for position in columns]
-    matrices = {name: _as_matrices(model, terms) for name, model in models.items()}
+    matrices = {name: model.as_matrices(terms) for name, model in models.items()}
     names, n_dense, n_terms = ["choice", *design.feature_columns], design.n_dense, len(design.terms)
     n_targets = len(next(iter(models.values())).targets)
 
@@ -106,22 +125,10 @@ def predictions_by(
     return scorer(choice, *design.feature_columns)
 
 
-def _as_matrices(model: LinearModel, terms: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """Intercepts (NaN for a target that cannot be scored), coefficients, and which are listed."""
-    row_of = {term: row for row, term in enumerate([INTERCEPT, *terms])}
-    usable = model.usable(set(terms))
-    coefs = np.full((len(row_of), len(model.targets)), np.nan)
-    for place, target in enumerate(model.targets):
-        if target in usable:
-            weights = {INTERCEPT: 0.0, **usable[target]}
-            coefs[[row_of[term] for term in weights], place] = list(weights.values())
-    return coefs[0], np.nan_to_num(coefs[1:]), ~np.isnan(coefs[1:])
-
-
 def predict(design: Design, model: LinearModel, listed_only: bool = False) -> DataFrame:
     """One row per key, with a column of predictions per target."""
     scored = design.rows.select(design.key, predictions(design, model, listed_only).alias("scores"))
-    return scored.select(design.key, *unpack("scores", model.targets))
+    return scored.selectExpr(quoted(design.key), *unpack("scores", model.targets))
 
 
 def predict_long(design: Design, model: LinearModel, listed_only: bool = False) -> DataFrame:
@@ -153,26 +160,27 @@ def score_columns(
     The model becomes one sum per target, so Spark reads only the listed columns and no Python
     runs. A prediction is null if a term that it lists is unknown or missing.
     """
-    values = {name: quoted(name) for name in numbers}
-    dummies = {}
-    for category, levels in model.levels(categories).items():
-        dummies[f"_{category}"] = indicators(category, levels)
-        for place, level in enumerate(levels):
-            values.setdefault(category + level, f"{quoted('_' + category)}[{place}]")
+    values = {
+        category + level: indicator_sql(category, level)
+        for category, levels in model.levels(categories).items()
+        for level in levels
+    }
+    values |= {name: quoted(name) for name in numbers} | {INTERCEPT: "1D"}
     usable = model.usable(set(values))
-    values[INTERCEPT] = "1D"
-
-    def total(products: Sequence[str]) -> str:
-        half = len(products) // 2
-        return f"({total(products[:half])} + {total(products[half:])})" if half else products[0]
-
-    sums = [
-        total([f"{coef!r}D * {values[term]}" for term, coef in sorted(usable[target].items())])
-        if target in usable
-        else "double(null)"
-        for target in model.targets
-    ]
+
+    def total(target: str) -> str:
+        weights = sorted(usable.get(target, {}).items())
+        return _balanced_sum([f"{coef!r}D * {values[term]}" for term, coef in weights])
+
+    kept, names = list(map(quoted, keep)), list(map(quoted, model.targets))
+    sums = frame.selectExpr(*kept, *(f"{total(t)} AS {quoted(t)}" for t in model.targets))
     # A NaN or infinite value spoils its whole sum, so the sums are checked rather than each value.
-    checked = f"transform(array({', '.join(sums)}), s -> if(abs(s) < double('inf'), s, null))"
-    scored = frame.withColumns(dummies).select(*keep, F.expr(checked).alias("_scores"))
-    return scored.select(*keep, *unpack("_scores", model.targets))
+    return sums.selectExpr(*kept, *(f"{finite_sql(name)} AS {name}" for name in names))
+
+
+def _balanced_sum(terms: Sequence[str]) -> str:
+    """SQL for the sum of ``terms``, as a shallow tree however many they are; null for none."""
+    if len(terms) < 2:
+        return terms[0] if terms else "double(NULL)"
+    half = len(terms) // 2
+    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from cohortcast.errors import InputError
 from cohortcast.functions.values import lookup
 from cohortcast.operators.design import Design
-from cohortcast.operators.fitting import features_in_use, fit
+from cohortcast.operators.fitting import fit
 from cohortcast.operators.paths import Paths
 from cohortcast.operators.recipes import DerivedGrid, FixedGrid, Recipe
 from cohortcast.operators.sampling import ALL_ROWS, Folds
-from cohortcast.operators.scoring import predictions
 from cohortcast.operators.screening import marginal_fits, strongest
 
 FIRST_WORKING_SET = 200
@@ -29,9 +28,8 @@ def working_set_lasso(training: Design, share: float, first_size: int = FIRST_WO
     """
     if not 0 < share <= 1 or first_size < 1:
         raise InputError("the penalty's share must be in (0, 1], and the working set not empty")
-    columns, _ = features_in_use(training)
     working: dict[tuple[int, str], set[int]] = {(ALL_ROWS, t): set() for t in training.targets}
-    paths, suspects, size = None, marginal_fits(training, columns), first_size
+    paths, suspects, size = None, marginal_fits(training), first_size
     while True:
         n_before = sum(map(len, working.values()))
         for found in strongest(suspects, size, F.abs("slope")).collect():
@@ -41,17 +39,11 @@ def working_set_lasso(training: Design, share: float, first_size: int = FIRST_WO
         candidates = {key: sorted(positions) for key, positions in working.items()}
         paths = fit(training, Recipe("lasso", DerivedGrid(shares=(share,)), candidates))
         penalty = lookup({t: point.lambda_value for t, point in paths.picks().items()}, "target")
-        gradients = marginal_fits(_with_residuals(training, paths), columns)
+        gradients = marginal_fits(training, model=paths.model())
         suspects = gradients.where(F.abs("slope") > penalty * (1 + SLACK))
         size = 2 * max(size, *map(len, working.values()))
 
 
-def _with_residuals(training: Design, paths: Paths) -> Design:
-    """The design with each label replaced by what the model leaves unexplained."""
-    scored = training.with_column("scores", predictions(training, paths.model()))
-    return scored.with_column("labels", F.zip_with("labels", "scores", lambda y, fit: y - fit))
-
-
 def screened_lasso(training: Design, keep: int, grid: FixedGrid, folds: Folds) -> Paths:
     """Cross-validate a lasso on the dense features and the ``keep`` most correlated sparse ones.
 
@@ -60,8 +52,7 @@ def screened_lasso(training: Design, keep: int, grid: FixedGrid, folds: Folds) -
     """
     if keep < 0:
         raise InputError("the number of predictors kept cannot be negative")
-    columns, _ = features_in_use(training)
-    ranked = strongest(marginal_fits(training, columns[columns >= training.n_dense], folds), keep)
+    ranked = strongest(marginal_fits(training, folds, start=training.n_dense), keep)
     lists = ranked.groupBy("split", "target").agg(F.collect_list("position")).collect()
     kept = {(split, target): positions for split, target, positions in lists}
     candidates = {

@@ -105,7 +105,7 @@ def _cut_tiles(training: Design, blocks: list[np.ndarray], folds: Folds | None)
             products = moments.products(np.arange(len(unit))) / moments.count + np.outer(shift, shift)
             sides[side] = products * np.outer(unit, unit)
         if first == second:
-            tile = {s: _pack(tile=m[:size, :size], slopes=m[size:, :size], spread=spread[size:]) for s, m in sides.items()}
+            tile = {s: _pack(tile=m[:size, :size], slopes=m[size:, None, :size], spread=spread[size:]) for s, m in sides.items()}
             facts = _pack(
                 unit=unit[:size],
                 mean=train.mean,

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.values import array_literal, count_gaps, pack, unpack
+from cohortcast.functions.values import array_literal, count_gaps, pack
 from cohortcast.operators import joins
-from cohortcast.operators.columns import group_columns, spread_series
-from cohortcast.operators.design import Design, level_table
+from cohortcast.operators.categories import level_table
+from cohortcast.operators.columns import gaps_as_null, spread_series
+from cohortcast.operators.design import Design
 from cohortcast.operators.imputation import MeanFill
 from cohortcast.operators.profiling import profile_distributions, profile_features, profile_table
 from cohortcast.operators.sampling import HOLDOUT_WEIGHTS, Folds, split_name
@@ -89,9 +90,7 @@ def rename_series(
 def bind_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 scores beside the medium features, paired strictly one to one by subject."""
     study = Study(spark, data_dir)
-    labels = group_columns(study.outcome, gaps_as_null=True, labels=SCORES)
-    paired = joins.bind_columns(labels, study.design("medium").rows, KEY)
-    return paired.select(KEY, *unpack("labels", SCORES), "features")
+    return joins.bind_columns(gaps_as_null(study.outcome), study.design("medium").rows, KEY)
 
 
 def mean_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

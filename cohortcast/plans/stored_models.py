@@ -39,7 +39,7 @@ def score_wide_model(spark: SparkSession, data_dir: str, model_name: str = "wide
     model = study.stored_model(model_name)
     design = (
         Design.of_indicators(study.demo, model.levels(CATEGORIES), KEY)
-        .append(Design.of_numbers(study.pred, BASE_PREDICTORS, KEY))
+        .append_numbers(study.pred, BASE_PREDICTORS)
         .append_block(study.block("pred3_lines"))
     )
     return predict_long(design, model, listed_only=True)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
 from cohortcast.operators import joins
-from cohortcast.operators.design import Design, Levels, learn_levels
+from cohortcast.operators.categories import Levels, learn_levels
+from cohortcast.operators.design import Design
 from cohortcast.operators.recipes import DerivedGrid, FixedGrid, Recipe
 from cohortcast.operators.scoring import LinearModel
 from cohortcast.session import scratch_path, together
@@ -153,7 +154,7 @@ class Study:
     @cached_property
     def _base_design(self) -> Design:
         dummies = Design.of_categories(self.demo, self.levels, KEY)
-        return dummies.append(Design.of_numbers(self.pred, BASE_PREDICTORS, KEY))
+        return dummies.append_numbers(self.pred, BASE_PREDICTORS)
 
     def _widen(self, design: Design, feature_set: str) -> Design:
         if feature_set not in FEATURE_SETS:

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from cohortcast.sources.schemas import BASE_PREDICTORS, BLOCK_PREDICTORS, SCORES
 
 NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+PADDING = r"'[ \t\r]+(,|$)[ \t\r]*|(,|^)[ \t\r]+'"
 MARKS = "('', 'NA', 'NaN', 'Inf', '-Inf')"
-IS_JUNK = f"field NOT IN {MARKS} AND NOT regexp_full_match(field, {NUMBER})"
+IS_JUNK = f"field <> '0' AND field NOT IN {MARKS} AND NOT regexp_full_match(field, {NUMBER})"
 
 
 def as_list(names: Sequence[str]) -> str:
@@ -34,7 +35,7 @@ def split_lines(table: str) -> str:
     """Every line, with its trimmed ``fields``."""
     return f"""(
         SELECT line_no, id,
-               [trim(field, ' ' || chr(9) || chr(13)) FOR field IN string_split(cells, ',')] AS fields
+               string_split(regexp_replace(cells, {PADDING}, '\\1\\2', 'g'), ',') AS fields
         FROM {table})"""
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.functions.values import pack_finite
 from cohortcast.operators import columns, joins
 from cohortcast.operators.columns import Selection, Span
-from cohortcast.operators.design import Design
 from cohortcast.plans.outputs import Outputs
 from cohortcast.plans.study import Study
 from cohortcast.session import materialize
@@ -60,9 +60,10 @@ def anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed line of extra predictors, repeats included, after its subject's own."""
     study = Study(spark, data_dir)
-    block, base = study.block("pred2_lines"), Design.of_numbers(study.pred, BASE_PREDICTORS, KEY)
-    joined = joins.join_repeated(base.rows, block.accepted(), KEY, spread_by="line_no")
-    return joined.select("line_no", KEY, F.concat("features", block.readings()).alias("features"))
+    block = study.block("pred2_lines")
+    joined = joins.join_repeated(study.pred, block.accepted(), KEY, spread_by="line_no")
+    features = F.concat(pack_finite(BASE_PREDICTORS), block.readings())
+    return joined.select("line_no", KEY, features.alias("features"))
 
 
 def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def split_features_targets(
 ) -> DataFrame:
     """Separate the labelled table into key, categories, predictors and labels, gaps as null."""
     joined = _labelled_table(Study(spark, data_dir))
-    return columns.group_columns(joined, gaps_as_null=True, predictors=predictors, labels=labels)
+    return columns.group_columns(joined, finite=True, predictors=predictors, labels=labels)
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A row of the wide block takes up to 360 KB, too much for the default 4,096-row batches.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Lines compress about twentyfold, so even small files are worth splitting between cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Streaming state has a row per subject or report, which should not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
 from cohortcast.functions.values import quoted
+from cohortcast.operators.columns import gaps_as_null
 from cohortcast.operators.numbering import ROW_NUMBER, with_row_numbers
 from cohortcast.session import scratch_path
 from cohortcast.sources import storage
@@ -21,7 +22,8 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
     Doubles keep enough digits to read back unchanged. With ``single_file`` the path becomes one
     file instead; one task writes it, so ask for that only with results of a modest size.
     """
-    _write(_gaps_as_null(frame), path, single_file, escape='"')
+    rows = frame.repartition(1) if single_file else frame
+    _write(gaps_as_null(rows), path, single_file, escape='"')
 
 
 def write_numbered_csv(
@@ -36,15 +38,11 @@ def write_numbered_csv(
     values = [(name, kind) for name, kind in numbered.dtypes if name != ROW_NUMBER]
     if single_file:
         numbered = numbered.repartition(1).sortWithinPartitions(ROW_NUMBER)
-
-    def in_quotes(name: str):
-        doubled = F.replace(F.col(quoted(name)).cast("string"), F.lit('"'), F.lit('""'))
-        return F.concat(F.lit('"'), doubled, F.lit('"'))
-
-    cells = [in_quotes(name) if kind == "string" else quoted(name) for name, kind in values]
-    header = ['"' + name.replace('"', '""') + '"' for name, _ in values]
-    lines = _gaps_as_null(numbered).select(in_quotes(ROW_NUMBER), *cells).toDF('""', *header)
-    _write(lines, path, single_file, quote="", escapeQuotes=False)
+    cells = [_cell(quoted(name), kind) for name, kind in [(ROW_NUMBER, "string"), *values]]
+    header = ",".join(['""', *('"' + name.replace('"', '""') + '"' for name, _ in values)])
+    # Spark quotes all columns or none, so it is handed finished lines as one column to leave alone.
+    lines = gaps_as_null(numbered).selectExpr(f"concat_ws(',', {', '.join(cells)})").toDF(header)
+    _write(lines, path, single_file, sep="\x1f", quote="", escapeQuotes=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, numbered: bool = False) -> DataFrame:
@@ -59,15 +57,14 @@ def read_csv(spark: SparkSession, path: str, schema: str, numbered: bool = False
     )
 
 
-def _gaps_as_null(frame: DataFrame) -> DataFrame:
-    return frame.selectExpr(
-        *(
-            f"if(abs({name}) < double('inf'), {name}, null) AS {name}"
-            if kind in ("double", "float")
-            else name
-            for name, kind in ((quoted(name), kind) for name, kind in frame.dtypes)
-        )
-    )
+def _cell(name: str, kind: str) -> str:
+    """SQL for one value as it stands in a numbered file."""
+    text = f"string({name})"
+    if kind == "string":
+        in_quotes = f"""'"' || replace({text}, '"', '""') || '"'"""
+        refusal = "raise_error('text with a line break cannot go in a numbered file')"
+        text = f"if({text} RLIKE '[\\n\\r]', {refusal}, {in_quotes})"
+    return f"coalesce({text}, '{MISSING}')"
 
 
 def _write(frame: DataFrame, path: str, single_file: bool, **options) -> None:
@@ -79,6 +76,6 @@ def _write(frame: DataFrame, path: str, single_file: bool, **options) -> None:
     if storage.matching(spark, f"{path}/*"):
         raise InputError(f"{path} is a folder, so it cannot become a single file")
     staging = scratch_path(spark, "csv")
-    frame.repartition(1).write.csv(staging, **options)
+    frame.write.csv(staging, **options)
     (part,) = storage.matching(spark, f"{staging}/part-*")
     storage.copy_file(spark, part, path)

@@ -26,14 +26,12 @@ class ErrorMonitor(StreamingJob):
 
     def start(self, reports: DataFrame, predictions: DataFrame) -> StreamingQuery:
         """Compare the stream ``reports`` with static ``predictions``, a column per score."""
-        by_target = F.map_from_arrays(array_literal(SCORES, "string"), pack(SCORES))
-        predicted = predictions.select(KEY, by_target.alias("predicted"))
         table = self._table()
 
         def add_batch(new_reports: DataFrame, version: int) -> None:
             new_reports.persist()
             try:
-                sums = _error_sums(predicted, new_reports).unionByName(table.read(before=version))
+                sums = _error_sums(predictions, new_reports).unionByName(table.read(before=version))
                 totals = [F.sum(name).alias(name) for name in sums.columns if name not in _DAY]
                 table.replace(sums.groupBy(*_DAY).agg(*totals), version)
             finally:
@@ -51,10 +49,11 @@ class ErrorMonitor(StreamingJob):
         return VersionedTable(self.spark, f"{self.folder}/daily_errors", _SUMS, _DAY)
 
 
-def _error_sums(predicted: DataFrame, reports: DataFrame) -> DataFrame:
+def _error_sums(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     """What each report adds to the sums. One subject may hold most of a batch's reports."""
-    error = F.col("score") - F.col("predicted")[F.col("target")]
-    pairs = join_repeated(predicted, reports, KEY, spread_by="report_id")
+    place = F.array_position(array_literal(SCORES, "string"), F.col("target")) - 1
+    error = F.col("score") - pack(SCORES)[place]
+    pairs = join_repeated(predictions, reports, KEY, spread_by="report_id")
     return pairs.where(error.isNotNull()).select(
         utc_date(F.col("tested_at")).alias("test_day"),
         "target",

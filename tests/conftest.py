@@ -51,3 +51,18 @@ def empty_study_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "odd_study_dir"])
 def any_study_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
