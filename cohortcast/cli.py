@@ -41,7 +41,7 @@ _JOB_MODULES = (
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of ``plans`` that take a session and a data folder."""
+    """Every job by name: the public functions of ``plans`` that take a session and a folder."""
     return {
         name: function
         for module in _JOB_MODULES

@@ -10,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def name_series(prefix: str, first: int, last: int) -> tuple[str, ...]:
+    """Running names, such as ``v106`` to ``v304``."""
+    return tuple(f"{prefix}{number}" for number in range(first, last + 1))
+
+
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, so that dots and spaces in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"
@@ -37,13 +42,16 @@ def finite_or_null(value: Column) -> Column:
 
 def pack(names: Sequence[str]) -> Column:
     """The named numeric columns as one array of doubles, values unchanged."""
-    return F.expr(f"cast(array({', '.join(map(quoted, names))}) as array<double>)")
+    return F.expr(_pack_sql(names))
 
 
 def pack_finite(names: Sequence[str]) -> Column:
     """The named numeric columns as one array of doubles, null where a value is missing."""
-    values = (finite_sql(quoted(name)) for name in names)
-    return F.expr(f"cast(array({', '.join(values)}) as array<double>)")
+    return F.expr(f"transform({_pack_sql(names)}, x -> {finite_sql('x')})")
+
+
+def _pack_sql(names: Sequence[str]) -> str:
+    return f"cast(array({', '.join(map(quoted, names))}) AS array<double>)"
 
 
 def unpack(array: str, names: Sequence[str]) -> list[str]:

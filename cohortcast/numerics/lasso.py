@@ -16,6 +16,9 @@ from cohortcast.numerics.standardized import DEPENDENT, Standardized
 # Gradients are compared with these shares of the penalty at which the first feature enters.
 NOISE = 1e-12
 TOLERANCE = 1e-6
+# Knots this close are simultaneous and the earlier feature goes first. Of two identical features
+# the same one is then always chosen, whatever the order of the rows.
+TIE = 1e-11
 # How many features outside the model join a working set at least, and how many per knot.
 MIN_CANDIDATES = 256
 CANDIDATES_PER_KNOT = 3
@@ -34,7 +37,7 @@ def lasso_path(problem: Standardized, slopes: np.ndarray, penalties: np.ndarray)
             near, enough_knots = np.arange(len(slopes)), np.inf
         else:
             urgency[model] = np.inf
-            near = np.concatenate([model, np.argsort(-urgency)[len(model) :][:size]])
+            near = np.concatenate([model, np.sort(np.argsort(-urgency)[len(model) :][:size])])
             enough_knots = usual / CANDIDATES_PER_KNOT
         unpenalised = coefs[model] + inverse @ gradient[model]
         stretch = _Stretch(problem, near, slopes[near], inverse, signs, unpenalised)
@@ -97,7 +100,7 @@ class _Stretch:
             heading, distance, outside = np.sign(self.level), np.abs(self.level), self.signs == 0
             distance *= (heading != self.signs) & (distance > noise)
             knots = distance / np.maximum(outside + heading * self.rate, NOISE)
-            feature = int(knots.argmax())
+            feature = int((knots >= knots.max() * (1 - TIE)).argmax())
             while penalties[len(points)] >= knots[feature]:
                 values = self.level - penalties[len(points)] * self.rate
                 points.append(np.where(values * self.signs > noise, values, 0.0))

@@ -13,7 +13,7 @@ DEPENDENT = 1e-11
 
 
 class Standardized:
-    """The features that vary among ``candidates``; they are numbered by their place in ``columns``."""
+    """The features that vary among ``candidates``, numbered by their place in ``columns``."""
 
     def __init__(self, moments: Moments, candidates: np.ndarray) -> None:
         self.moments = moments

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
 from cohortcast.functions.values import quoted, text_sql
+from cohortcast.operators.numbering import ROW_NUMBER, with_row_numbers
+from cohortcast.session import materialize
 
 MAX_LEVELS = 100_000
 
@@ -20,14 +22,18 @@ def level_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The sorted levels of each category, with their sizes and the names of their dummies.
 
     Text sorts by code point, and the levels of a numeric column as numbers. The first level is
-    the baseline and has no dummy.
+    the baseline and has no dummy. Only one row per category is broadcast, so a column can have any
+    number of levels.
     """
-    in_order = Window.partitionBy("column_name").orderBy("number", "level")
-    term = F.when(F.col("level_idx") > 0, F.concat("column_name", "level"))
-    return (
-        _level_counts(frame, columns)
-        .withColumn("level_idx", F.row_number().over(in_order) - 1)
-        .select("column_name", "level", "level_idx", "n_subjects", term.alias("term"))
+    counts = materialize(_level_counts(frame, columns))
+    numbered = with_row_numbers(counts, "column_name", "number", "level")
+    baselines = numbered.groupBy("column_name").agg(F.min(ROW_NUMBER).alias("baseline"))
+    return numbered.join(F.broadcast(baselines), "column_name").selectExpr(
+        "column_name",
+        "level",
+        f"int({ROW_NUMBER} - baseline) AS level_idx",
+        "n_subjects",
+        f"if({ROW_NUMBER} > baseline, column_name || level, NULL) AS term",
     )
 
 
@@ -53,7 +59,7 @@ def _level_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def indicator_sql(column: str, level: str) -> str:
-    """SQL for 1 where ``column`` equals ``level``, 0 where it does not, and null where it is null."""
+    """SQL for 1 where ``column`` equals ``level``, 0 where not, and null where it is null."""
     return f"double(string({quoted(column)}) = {text_sql(level)})"
 
 

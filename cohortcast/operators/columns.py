@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
-from cohortcast.functions.values import finite_sql, has_gap, pack, pack_finite, quoted, unpack
+from cohortcast.functions.values import (
+    finite_sql,
+    has_gap,
+    name_series,
+    pack,
+    pack_finite,
+    quoted,
+    unpack,
+)
 
 
 class Span(NamedTuple):
@@ -23,11 +31,6 @@ class Span(NamedTuple):
 Selection = str | int | Span | Sequence["Selection"]
 
 
-def name_series(prefix: str, first: int, last: int) -> tuple[str, ...]:
-    """Running names, such as ``v106`` to ``v304``."""
-    return tuple(f"{prefix}{number}" for number in range(first, last + 1))
-
-
 def resolve(available: Sequence[str], selection: Selection) -> list[str]:
     """The names among ``available`` that ``selection`` stands for, in the order it gives."""
     if isinstance(selection, Span):
@@ -58,7 +61,8 @@ def drop_columns(frame: DataFrame, *selection: Selection) -> DataFrame:
 def group_columns(frame: DataFrame, finite: bool = False, **groups: Selection) -> DataFrame:
     """Fold each group of numeric columns into one array, after the columns that are in no group.
 
-    A column can be in one group only, so a label never ends up among the predictors.
+    With ``finite``, NaN and infinity become null. A column can be in one group only, so a label
+    never ends up among the predictors.
     """
     members = {name: resolve(frame.columns, selection) for name, selection in groups.items()}
     grouped = [column for columns in members.values() for column in columns]

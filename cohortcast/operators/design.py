@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
-from cohortcast.functions.values import array_literal, has_gap, pack_finite, quoted
+from cohortcast.functions.values import array_literal, has_gap, pack_finite
 from cohortcast.operators.categories import Levels, dummies, indicators
 from cohortcast.sources.blocks import Block
 
@@ -24,7 +24,7 @@ NARROW_DESIGN = 1_000
 
 
 class Extent(NamedTuple):
-    """The sorted ``positions`` of the features that a fit has to look at, and a bound on its rows."""
+    """The sorted ``positions`` of the features that matter to a fit, and a bound on its rows."""
 
     positions: np.ndarray
     max_rows: float
@@ -72,7 +72,8 @@ class Design:
         """Each id's current line as its features, in sparse form unless ``dense``."""
         lines = block.current()
         if dense:
-            return cls(lines.select("id", "line_no", block.readings().alias("features")), block.terms)
+            rows = lines.select("id", "line_no", block.readings().alias("features"))
+            return cls(rows, block.terms)
         arrays = {"features": array_literal([], "double"), "sparse": block.sparse_readings()}
         return cls(lines.withColumns(arrays).drop("cells"), block.terms, n_sparse=len(block.terms))
 
@@ -93,7 +94,8 @@ class Design:
             return Extent(np.arange(len(self.terms)), math.inf)
         counts = self.labelled().entries().where("value != 0").groupBy("position").count().toArrow()
         positions = np.sort(counts["position"].to_numpy()).astype(int)
-        return Extent(positions[positions != ROW_MARKER], max(counts["count"].to_pylist(), default=0))
+        n_rows = max(counts["count"].to_pylist(), default=0)
+        return Extent(positions[positions != ROW_MARKER], n_rows)
 
     def term_at(self, position: str) -> Column:
         """The name of the feature whose place is in the column ``position``, as ``term``."""
@@ -124,7 +126,7 @@ class Design:
         Lines are joined as text and converted afterwards, so only those in use are converted.
         """
         terms = self._extended(block.terms)
-        # Lines are many times larger than on disk, so Spark must not judge them fit to broadcast.
+        # Lines are many times larger than on disk, so Spark must not be left to broadcast them.
         lines = block.current().select(F.col("id").alias(self.key), "cells").hint("merge")
         rows = self.rows.join(lines, self.key)
         if block.is_wide:
@@ -133,7 +135,9 @@ class Design:
             rows, n_sparse = rows.withColumn("features", F.concat("features", block.readings())), 0
         return replace(self, rows=rows.drop("cells"), terms=terms, n_sparse=n_sparse)
 
-    def with_labels(self, outcomes: DataFrame, targets: Sequence[str], how: str = "inner") -> Design:
+    def with_labels(
+        self, outcomes: DataFrame, targets: Sequence[str], how: str = "inner"
+    ) -> Design:
         """Attach ``targets`` by key. With ``how="left"``, other rows stay and get null labels."""
         rows = self._joined(outcomes, targets, "labels", how)
         return replace(self, rows=rows, targets=tuple(targets))
@@ -172,12 +176,11 @@ class Design:
         """The rows with ``columns`` of ``frame`` as the array ``name``, null without a partner.
 
         The array is made after the join. Spark takes any array for the size of one element, and
-        would judge a packed table fit to broadcast when it is a hundred times too large.
+        would broadcast a packed table that is a hundred times too large for it.
         """
-        hidden = [f"_{place}" for place in range(len(columns))]
-        renamed = [f"{quoted(column)} AS {alias}" for column, alias in zip(columns, hidden)]
-        partners = frame.selectExpr(quoted(self.key), *renamed, "true AS _matched")
-        array = F.when(F.col("_matched"), pack_finite(hidden)).alias(name)
+        others = set(frame.columns) - {self.key, *columns}
+        partners = frame.drop(*others).withColumn("_matched", F.lit(True))
+        array = F.when(F.col("_matched"), pack_finite(columns)).alias(name)
         return self.rows.join(partners, self.key, how).select(*self.rows.columns, array)
 
     def _extended(self, more: tuple[str, ...]) -> tuple[str, ...]:

@@ -10,18 +10,16 @@ from functools import cache, lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
-from cohortcast.numerics.arrays import list_array
 from cohortcast.numerics.standardized import Standardized
 from cohortcast.numerics.summaries import Moments
 from cohortcast.operators.design import Design, Extent
 from cohortcast.operators.moments import Split, for_each_split, summarize
-from cohortcast.operators.paths import FIT_SCHEMA, Paths, collect_paths
+from cohortcast.operators.paths import FIT_SCHEMA, Paths, collect_paths, fit_rows
 from cohortcast.operators.recipes import SOLVERS, FixedGrid, Recipe
 from cohortcast.operators.sampling import ALL_ROWS, Folds
-from cohortcast.operators.tiled import tiled_fits
+from cohortcast.operators.tiled_fits import tiled_fits
 
 # The most numbers that the moments of one split may hold (320 MB): about 6,300 features in use
 # for any number of rows. Larger problems are cut into tiles and solved across the cluster.
@@ -78,7 +76,8 @@ def _fits(
 ) -> DataFrame:
     """All fits, from one scan if their moments fit a task, else in pieces or from tiles."""
     targets, folds = training.targets, options.folds
-    columns = reduce(np.union1d, (one.needed(extent.positions, targets) for one in recipes.values()))
+    needed = [recipe.needed(extent.positions, targets) for recipe in recipes.values()]
+    columns = reduce(np.union1d, needed)
     if min(extent.max_rows, len(columns)) * len(columns) <= options.task_cells:
         summaries = summarize(training, [columns], folds, Moments, options.rows_per_target)
         keep, shards = options.keep_fold_models, _shards(training, recipes, extent, folds)
@@ -102,8 +101,8 @@ def _shards(
     """Over how many tasks to spread a split's targets. Each task needs a copy of the moments."""
     if any(recipe.family == "joint" for recipe in recipes.values()):
         return 1
-    targets = training.targets
-    width = max(len(one.allowed(extent.positions, ALL_ROWS, targets[0])) for one in recipes.values())
+    targets, positions = training.targets, extent.positions
+    width = max(len(recipe.allowed(positions, ALL_ROWS, targets[0])) for recipe in recipes.values())
     work = len(targets) * width * min(extent.max_rows, width) ** 2
     cores = training.rows.sparkSession.sparkContext.defaultParallelism
     two_waves = 2 * cores / (1 + (folds.count if folds else 0))
@@ -149,31 +148,26 @@ class _SplitSolver:
                 yield from self._describe(name, split, labels, penalties, paths)
 
     def _describe(
-        self, recipe: str, split: Split, labels: np.ndarray, penalties: np.ndarray, paths: np.ndarray
+        self, name: str, split: Split, labels: np.ndarray, penalties: np.ndarray, paths: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
         """The rows of the fit table for labels that were fitted together."""
         features = np.flatnonzero((paths != 0).any(axis=(0, 1)))
-        paths, size = paths[:, :, features], len(penalties)
+        paths = paths[:, :, features]
         intercepts, errors = zip(*(_assess(split, features, *fit) for fit in zip(labels, paths)))
-        keep_models = self.keep_fold_models or split.number == ALL_ROWS
+        kept = slice(None if self.keep_fold_models or split.number == ALL_ROWS else 0)
         for label, path, intercept, error in zip(labels, paths, intercepts, errors):
-            listed = (path != 0) & keep_models
-            positions = np.broadcast_to(self.columns[features], path.shape)
-            yield pa.record_batch(
-                {
-                    "recipe": pa.repeat(recipe, size),
-                    "target": pa.repeat(self.targets[label - len(self.columns)], size),
-                    "split": np.full(size, split.number, np.int32),
-                    "lambda_idx": np.arange(size, dtype=np.int32),
-                    "lambda_value": penalties,
-                    "n_rows": np.full(size, (split.held_out or split.train).count),
-                    "mse": error,
-                    "loss": np.sum(errors, axis=0),
-                    "label_mean": np.full(size, split.train.mean[label]),
-                    "intercept": intercept,
-                    "positions": list_array(positions, pa.int32(), listed),
-                    "coefs": list_array(path, pa.float64(), listed),
-                }
+            yield fit_rows(
+                self.columns[features[kept]],
+                path[:, kept],
+                recipe=name,
+                target=self.targets[label - len(self.columns)],
+                split=split.number,
+                lambda_value=penalties,
+                n_rows=(split.held_out or split.train).count,
+                mse=error,
+                loss=np.sum(errors, axis=0),
+                label_mean=split.train.mean[label],
+                intercept=intercept,
             )
 
 

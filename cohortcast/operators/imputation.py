@@ -49,5 +49,7 @@ class MeanFill:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """Rows of ``term`` and ``fill_value``, to be saved beside a model."""
-        pairs = F.arrays_zip(array_literal(self.terms, "string"), array_literal(self.values, "double"))
+        pairs = F.arrays_zip(
+            array_literal(self.terms, "string"), array_literal(self.values, "double")
+        )
         return spark.range(0, 1, 1, 1).select(F.inline(pairs).alias("term", "fill_value"))

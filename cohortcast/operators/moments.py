@@ -103,8 +103,9 @@ def merge_summaries(
         # With so few keys, plain hashing would often put several folds in the same task.
         task = F.expr(f"int(pmod(hash(panel, part, lane) + fold, {cores}))")
         salted = frame.withColumn("lane", F.expr(f"spark_partition_id() % {n_lanes}"))
-        groups = salted.withColumn("task", task).repartitionById(cores, "task")
-        return groups.groupBy("task", "lane", *SUMMARY_KEYS).applyInArrow(merge_group, SUMMARY_SCHEMA)
+        placed = salted.withColumn("task", task).repartitionById(cores, "task")
+        groups = placed.groupBy("task", "lane", *SUMMARY_KEYS)
+        return groups.applyInArrow(merge_group, SUMMARY_SCHEMA)
 
     cores = summaries.sparkSession.sparkContext.defaultParallelism
     lanes = cores // MERGE_FAN_IN if lanes is None else lanes

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortcast.errors import FitError, InputError
 from cohortcast.functions.values import array_literal
+from cohortcast.numerics.arrays import list_array
 from cohortcast.operators.design import Design
 from cohortcast.operators.sampling import ALL_ROWS, MIN_FOLDS
 from cohortcast.operators.scoring import INTERCEPT, LinearModel
@@ -18,10 +21,20 @@ from cohortcast.session import materialize
 # One row per fit. n_rows and mse are about the held-out fold, or about the fitted rows when no
 # fold is held out. loss is mse summed over the targets that were fitted together. Coefficients
 # are in original units; zeros are not listed, and a feature left out as redundant has null.
+_FIT_FIGURES = {
+    "recipe": "string",
+    "target": "string",
+    "split": "long",
+    "lambda_value": "double",
+    "n_rows": "long",
+    "mse": "double",
+    "loss": "double",
+    "label_mean": "double",
+    "intercept": "double",
+}
 FIT_SCHEMA = (
-    "recipe string, target string, split int, lambda_idx int, lambda_value double, n_rows long,"
-    " mse double, loss double, label_mean double, intercept double,"
-    " positions array<int>, coefs array<double>"
+    "".join(f"{name} {kind}, " for name, kind in _FIT_FIGURES.items())
+    + "lambda_idx int, positions array<int>, coefs array<double>"
 )
 RULES = ("min", "1se")
 # Errors within this share of the lowest count as tied, and the largest penalty wins.
@@ -167,6 +180,18 @@ def n_nonzero() -> Column:
     return F.size(F.array_compact("coefs")).alias("n_nonzero")
 
 
+def fit_rows(positions: np.ndarray, path: np.ndarray, **figures) -> pa.RecordBatch:
+    """Rows of the fit table for a ``path`` of coefficients, a row per penalty, at ``positions``.
+
+    Each of the table's other ``figures`` is given once for the path or once per penalty.
+    """
+    columns = {name: np.broadcast_to(figures[name], len(path)).tolist() for name in _FIT_FIGURES}
+    columns["lambda_idx"] = np.arange(len(path), dtype=np.int32)
+    columns["positions"] = list_array(np.broadcast_to(positions, path.shape), pa.int32(), path != 0)
+    columns["coefs"] = list_array(path, pa.float64(), path != 0)
+    return pa.record_batch(columns)
+
+
 def choose_penalties(fits: DataFrame) -> DataFrame:
     """Reduce a fit table to the points of :class:`Paths`, with one shuffle by recipe and target."""
     constants = {"all_rows": ALL_ROWS, "tie": TIE}

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.values import array_literal, is_present, pack, unpack
+from cohortcast.functions.values import array_literal, is_present, unpack
 from cohortcast.sources.versioned import VersionedTable
 
 # Ordered so that the greatest report is the one that counts: the latest test, then the last word.
@@ -72,7 +72,9 @@ class ScoreBook:
         """Store ``outcomes`` as the first version, unless the book already has one."""
         if self.table.latest_version() is None:
             unreported = F.lit(None).cast(f"array<{_REPORT}>").alias("reports")
-            rows = outcomes.select("id", *self.targets, F.lit(True).alias("is_original"), unreported)
+            rows = outcomes.select(
+                "id", *self.targets, F.lit(True).alias("is_original"), unreported
+            )
             self.table.replace(rows, 0)
 
     def merge(self, reports: DataFrame) -> None:

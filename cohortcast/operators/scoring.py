@@ -80,7 +80,8 @@ class LinearModel:
         coefs = np.full((len(row_of), len(self.targets)), np.nan)
         for target, listed in self.usable(set(terms)).items():
             weights = {INTERCEPT: 0.0, **listed}
-            coefs[[row_of[term] for term in weights], self.targets.index(target)] = [*weights.values()]
+            rows = [row_of[term] for term in weights]
+            coefs[rows, self.targets.index(target)] = list(weights.values())
         return ModelMatrices(coefs[0], np.nan_to_num(coefs[1:]), ~np.isnan(coefs[1:]))
 
 

@@ -1 +1 @@
-"""The study's jobs. Each takes a session and the folder of input tables, and returns a DataFrame."""
+"""The study's jobs. Each takes a session and the input folder, and returns a DataFrame."""

@@ -20,7 +20,7 @@ from cohortcast.plans.outputs import Outputs
 from cohortcast.plans.study import Study
 from cohortcast.plans.tables import complete_cases
 from cohortcast.session import materialize
-from cohortcast.sources.schemas import BASE_PREDICTORS, CATEGORIES, KEY, SCORES
+from cohortcast.sources.schemas import BASE_PREDICTORS, CATEGORIES, KEY
 
 PROFILE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -35,7 +35,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_predictor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each base predictor's range, quantiles and distinct values, to spot outliers and constants."""
+    """Each base predictor's range, quantiles and distinct values, to spot odd columns."""
     return profile_distributions(Study(spark, data_dir).pred, BASE_PREDICTORS, PROFILE_QUANTILES)
 
 
@@ -58,7 +58,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_set: str = "base"
 ) -> DataFrame:
-    """Every subject's dummies and predictors as one array. Their names are reported as ``terms``."""
+    """Every subject's dummies and predictors as one array. Their names go in a report."""
     design = Study(spark, data_dir).design(feature_set)
     Outputs(spark, output_dir).report("terms", terms=design.terms)
     return design.rows

@@ -16,7 +16,8 @@ TABLE_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name, {place} AS column_no,
            '{kind}' AS data_type, count(*) AS n_rows, count(*) - count({name}) AS n_null,
-           count(*) FILTER ({f"NOT isfinite({name})" if kind == "double" else False}) AS n_not_finite
+           count(*) FILTER ({f"NOT isfinite({name})" if kind == "double" else False})
+               AS n_not_finite
     FROM {table}"""
     for table in ("demo", "pred", "outcome")
     for place, (name, kind) in enumerate(map(str.split, SCHEMAS[table].split(",")), start=1)

@@ -27,7 +27,8 @@ MOST_CORRELATED_WIDE_PREDICTORS = f"""
              SELECT id, readings, labels
              FROM ({COMPLETE_CASES}) JOIN {current_lines("pred3_lines")} USING (id)
              WHERE list_count(readings) = len(readings)),
-         xs AS (SELECT id, unnest(range(305, 45155)) AS number, unnest(readings) AS x FROM training),
+         xs AS (
+             SELECT id, unnest(range(305, 45155)) AS number, unnest(readings) AS x FROM training),
          ys AS (SELECT id, unnest({list(SCORES)}) AS target, unnest(labels) AS y FROM training),
          correlations AS (
              SELECT target, number, corr(x, y) AS correlation

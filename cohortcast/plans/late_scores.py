@@ -29,7 +29,8 @@ def withheld_outcome_grading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_late_scores(study: Study, outputs: Outputs) -> DataFrame:
-    book, reports = ScoreBook(study.spark, outputs.path("scores"), SCORES), study.table("late_scores")
+    book = ScoreBook(study.spark, outputs.path("scores"), SCORES)
+    reports = study.table("late_scores")
     together(
         study.spark,
         lambda: book.start_from(study.outcome),

@@ -9,7 +9,8 @@ USABLE_REPORTS = f"""
 
 WINNING_REPORTS = f"""
     SELECT id, target, score FROM ({USABLE_REPORTS})
-    QUALIFY row_number() OVER (PARTITION BY id, target ORDER BY tested_at DESC, report_id DESC) = 1"""
+    WINDOW latest AS (PARTITION BY id, target ORDER BY tested_at DESC, report_id DESC)
+    QUALIFY row_number() OVER latest = 1"""
 
 MERGED_SCORES = f"""
     WITH reported AS (

@@ -16,7 +16,7 @@ from cohortcast.session import scratch_path, together
 from cohortcast.sources import storage
 from cohortcast.sources.catalog import StagingArea
 from cohortcast.sources.csv_results import write_csv, write_numbered_csv
-from cohortcast.sources.schemas import KEY
+from cohortcast.sources.schemas import BLOCK_PREDICTORS, KEY
 
 log = logging.getLogger("cohortcast")
 
@@ -52,11 +52,13 @@ class Outputs:
 
     def write_tables(self, **frames: DataFrame) -> None:
         """Publish each frame as a Parquet table."""
-        together(self.spark, *(partial(self._store, f, f"tables/{n}") for n, f in frames.items()))
+        paths = {self.path(f"tables/{name}"): frame for name, frame in frames.items()}
+        together(self.spark, *(partial(storage.write_parquet, f, p) for p, f in paths.items()))
 
     def set_aside(self, name: str, rejected: DataFrame) -> DataFrame:
         """Keep the rejected rows of the input ``name`` for repair, and return them as stored."""
-        return self._store(rejected, f"quarantine/{name}")
+        width = len(BLOCK_PREDICTORS.get(name, ()))
+        return storage.write_parquet(rejected, self.path(f"quarantine/{name}"), width)
 
     def set_aside_lines(self, study: Study, names: Iterable[str]) -> list[DataFrame]:
         """Keep the malformed lines of the named predictor files, each with its reason."""
@@ -67,7 +69,3 @@ class Outputs:
         """Log a few figures and keep them as a JSON document."""
         log.info("%s: %s", name, figures)
         storage.write_json(self.spark, self.path(f"reports/{name}.json"), figures)
-
-    def _store(self, frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(self.path(name), mode="overwrite")
-        return self.spark.read.schema(frame.schema).parquet(self.path(name))

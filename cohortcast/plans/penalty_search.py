@@ -70,7 +70,9 @@ def glm_search_predict(
     )
     paths, fill = search(training)
     total = _lowest_errors(_history(paths)).where("target = 'total'").first()
-    outputs.report("penalty_search", total_train_deviance=total.min_deviance, total_cvm=total.min_cvm)
+    outputs.report(
+        "penalty_search", total_train_deviance=total.min_deviance, total_cvm=total.min_cvm
+    )
     return Forecast(feature_set, paths, fill.apply(waiting)).by_score()
 
 

@@ -60,7 +60,7 @@ class Forecast:
         )
 
     def figures(self) -> dict[str, float]:
-        """The size of the training set, and the cross-validation error of all scores and the first."""
+        """The number of training rows, and the error of all scores and of the first."""
         return {
             "n_rows": self.paths.n_rows,
             "total_cvm": self.paths.total_cvm(),

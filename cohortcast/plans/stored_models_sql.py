@@ -8,7 +8,8 @@ def _predictions(model: str, subjects: str, readings: str) -> str:
     return f"""
     WITH model AS (
              SELECT target, term, CASE WHEN isfinite(coef) THEN coef END AS coef
-             FROM {TARGETS} LEFT JOIN stored_models ON outcome_name = target AND model_name = '{model}'),
+             FROM {TARGETS}
+             LEFT JOIN stored_models ON outcome_name = target AND model_name = '{model}'),
          listed AS (
              SELECT id, gender, age, unnest((SELECT list(model) FROM model), recursive := true)
              FROM {subjects}),
@@ -24,7 +25,8 @@ def _predictions(model: str, subjects: str, readings: str) -> str:
 
 
 _BASE_READINGS = f"""
-    SELECT id, unnest({list(BASE_PREDICTORS)}) AS term, unnest({finite(PREDICTORS)}) AS x FROM pred"""
+    SELECT id, unnest({list(BASE_PREDICTORS)}) AS term, unnest({finite(PREDICTORS)}) AS x
+    FROM pred"""
 _WIDE_READINGS = f"""
     SELECT id, 'v' || unnest(range(305, 45155)) AS term, unnest(readings) AS x
     FROM {current_lines("pred3_lines")}"""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from cohortcast.sources.schemas import (
     CATEGORIES,
     KEY,
     SCORES,
+    conform,
     read_table,
     require_schema,
 )
@@ -53,6 +55,8 @@ class Study:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._built: dict[str, Any] = {}
+        self._locks: dict[str, Lock] = {}
 
     def locate(self, name: str) -> str:
         """The path that holds the table ``name``."""
@@ -66,26 +70,19 @@ class Study:
 
     def table(self, name: str) -> DataFrame:
         """The table ``name`` with its declared columns."""
-        path = self.locate(name)
-        if path.endswith(".parquet"):
-            return read_table(self.spark, name, path)
-        if path.endswith(".csv"):
-            return Block.from_csv(self.spark, path, BLOCK_PREDICTORS[name]).lines
-        stored = read_sqlite_table(self.spark, path, name)
-        require_schema(name, stored.schema)
-        return stored.toDF(*(column.lower() for column in stored.columns))
+        return self._once(name, lambda: self._read(name))
 
-    @cached_property
+    @property
     def demo(self) -> DataFrame:
         """Each subject's gender and age band."""
         return self.table("demo")
 
-    @cached_property
+    @property
     def pred(self) -> DataFrame:
         """Each subject's base predictors."""
         return self.table("pred")
 
-    @cached_property
+    @property
     def outcome(self) -> DataFrame:
         """The measured scores of the subjects that were tested."""
         return self.table("outcome")
@@ -116,10 +113,10 @@ class Study:
         together(self.spark, check_schemas, lambda: joins.require_unique_keys(tables, KEY))
         return self
 
-    @cached_property
+    @property
     def levels(self) -> Levels:
         """The levels of the categories in all of ``demo``, so every cohort has the same dummies."""
-        return learn_levels(self.demo, CATEGORIES)
+        return self._once("levels", lambda: learn_levels(self.demo, CATEGORIES))
 
     def cohorts(self, outcome: DataFrame | None = None) -> DataFrame:
         """Every subject that can be modelled, as ``idall`` if it has scores, else ``idmissing``."""
@@ -127,7 +124,7 @@ class Study:
 
     def design(self, feature_set: str = "base") -> Design:
         """The features of every subject that has all the sources of ``feature_set``."""
-        return self._widen(self._base_design, feature_set)
+        return self._widen(self._base_design(), feature_set)
 
     def subjects(
         self,
@@ -136,7 +133,7 @@ class Study:
         outcome: DataFrame | None = None,
     ) -> Design:
         """:meth:`design` with the scores ``targets`` as labels, null for untested subjects."""
-        labelled = self._base_design.with_labels(outcome or self.outcome, targets, "left")
+        labelled = self._base_design().with_labels(outcome or self.outcome, targets, "left")
         return self._widen(labelled, feature_set)
 
     def staged_subjects(self, feature_set: str = "base", targets: Sequence[str] = SCORES) -> Design:
@@ -151,7 +148,21 @@ class Study:
         save_design(subjects, path)
         return load_design(self.spark, path)
 
-    @cached_property
+    def _once(self, name: str, build: Callable[[], Any]) -> Any:
+        """Build something on first use, also when several stages ask for it at the same time."""
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
+
+    def _read(self, name: str) -> DataFrame:
+        path = self.locate(name)
+        if path.endswith(".parquet"):
+            return read_table(self.spark, name, path)
+        if path.endswith(".csv"):
+            return Block.from_csv(self.spark, path, BLOCK_PREDICTORS[name]).lines
+        return conform(name, read_sqlite_table(self.spark, path, name))
+
     def _base_design(self) -> Design:
         dummies = Design.of_categories(self.demo, self.levels, KEY)
         return dummies.append_numbers(self.pred, BASE_PREDICTORS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortcast.operators import columns
 from cohortcast.operators.evaluation import errors_by_target, pair_with_labels
 from cohortcast.operators.fitting import fit, fit_many
-from cohortcast.operators.paths import RULES, Paths, l1_norm, l2_penalty, n_nonzero
+from cohortcast.operators.paths import RULES, Paths, l1_norm, l2_penalty
 from cohortcast.operators.recipes import SOLVERS, Recipe
 from cohortcast.operators.sampling import TEN_FOLDS
 from cohortcast.operators.scoring import predictions, predictions_by
@@ -36,15 +36,12 @@ def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tune(spark, data_dir, Recipe("ridge")).points.select(*_CURVE)
 
 
-def joint_curve(paths: Paths) -> DataFrame:
-    """The one error curve of a joint model, with the number of features that it selects."""
-    n_selected = F.size(F.array_distinct(F.flatten(F.collect_list("positions"))))
-    return paths.points.groupBy(*_CURVE[1:]).agg(n_selected.alias("n_selected"))
-
-
 def multi_response_lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-fold error of one lasso that selects each predictor for all 18 scores or for none."""
-    return joint_curve(_tune(spark, data_dir, Recipe("joint")))
+    points = _tune(spark, data_dir, Recipe("joint")).points
+    shared = [F.max(name).alias(name) for name in ("lambda_value", "cvm", "cvsd")]
+    n_selected = F.size(F.array_distinct(F.flatten(F.collect_list("positions"))))
+    return points.groupBy("lambda_idx").agg(*shared, n_selected.alias("n_selected"))
 
 
 def cv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +211,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         return feature_set, fitted["with"].n_rows, len(subjects.terms), *totals
 
     rows = together(spark, partial(compare, "medium"), partial(compare, "wide"))
-    schema = "feature_set string, n_rows long, n_features int, total_cvm double, base_total_cvm double"
+    schema = (
+        "feature_set string, n_rows long, n_features int, total_cvm double, base_total_cvm double"
+    )
     ratio = F.try_divide("total_cvm", "base_total_cvm")
     return small_frame(spark, rows, schema).withColumn("error_ratio", ratio)

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from cohortcast.functions import fields
 from cohortcast.functions.values import array_literal
 from cohortcast.functions.wide_fields import parse_dense, parse_sparse
+from cohortcast.session import materialize, scratch_path
+from cohortcast.sources import storage
 
 # Lines with more readings than this are converted in Arrow batches and modelled in sparse form.
 WIDE_BLOCK = 2_000
+MAX_BROADCAST_SPLITS = 200_000
 
 
 @dataclass(frozen=True)
@@ -33,12 +36,12 @@ class Block:
     ) -> Block:
         """Read the file, or folder of files, at ``path``.
 
-        Lines are numbered from 1 in file order, and files in order of their names. That takes an
-        extra scan; pass ``numbered=False`` when it does not matter which line came last.
+        Lines are numbered from 1 in file order, and files in order of their names. That takes a
+        copy in scratch space; pass ``numbered=False`` when the order does not matter.
         """
         text = spark.read.text(path, lineSep="\n")
         if numbered:
-            text = _number_lines(text)
+            text = _number_lines(text, len(terms))
         else:
             text = text.withColumn("line_no", F.lit(None).cast("bigint"))
         halves = F.split("value", ",", 2)
@@ -129,19 +132,21 @@ class Block:
         return F.col("id").isNotNull() & fields.is_well_formed(F.col("cells"), len(self.terms))
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Add ``line_no`` to a text scan. Only one row per file split goes through the window."""
+def _number_lines(text: DataFrame, width: int) -> DataFrame:
+    """Add ``line_no`` to a text scan, from each line's place in its split and the splits' sizes.
+
+    The lines are stored first, as a second scan might split the files differently. Only one row per
+    split goes through the window.
+    """
     split = ["file_path", "file_block_start"]
-    located = text.select(
-        "value",
-        *(F.col("_metadata")[name].alias(name) for name in split),
-        F.monotonically_increasing_id().alias("serial"),
-    )
+    places = [F.col("_metadata")[name].alias(name) for name in split]
+    located = text.select("value", *places, F.monotonically_increasing_id().alias("serial"))
+    located = storage.write_parquet(located, scratch_path(text.sparkSession, "lines"), width)
     lines_so_far = F.sum("n_lines").over(Window.orderBy(*split))
-    shifts = (
+    shifts = materialize(
         located.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
         .select(*split, (lines_so_far - F.col("last")).alias("shift"))
     )
-    line_no = F.col("serial") + F.col("shift")
-    return located.join(shifts, split).select(line_no.alias("line_no"), "value")
+    shifts = shifts.hint("broadcast" if shifts.count() <= MAX_BROADCAST_SPLITS else "shuffle_hash")
+    return located.join(shifts, split).selectExpr("serial + shift AS line_no", "value")

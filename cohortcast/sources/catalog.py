@@ -10,10 +10,6 @@ from cohortcast.errors import InputError
 from cohortcast.operators.design import Design
 from cohortcast.sources import storage
 
-# Spark reads up to 4,096 rows of a row group at once, whatever their size, and zeros compress so
-# well that a size limit on disk bounds nothing. Row groups are therefore limited by their values.
-ROW_GROUP_CELLS = 4_000_000
-
 
 def run_sql(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Make ``tables`` available under their names and run ``statement`` against them."""
@@ -24,9 +20,7 @@ def run_sql(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]
 
 def save_design(design: Design, path: str) -> None:
     """Replace ``path`` with the design's rows as Parquet, and its names in a file beside them."""
-    row_limit = max(1, ROW_GROUP_CELLS // max(1, len(design.terms)))
-    writer = design.rows.write.option("parquet.block.row.count.limit", row_limit)
-    writer.parquet(path, mode="overwrite")
+    storage.write_parquet(design.rows, path, len(design.terms))
     names = {field: getattr(design, field) for field in ("key", "targets", "n_sparse", "terms")}
     layout = {"schema": design.rows.schema.toDDL(), **names}
     storage.write_json(design.rows.sparkSession, f"{path}/_layout.json", layout)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
 from cohortcast.functions.values import quoted
@@ -71,6 +70,7 @@ def _write(frame: DataFrame, path: str, single_file: bool, **options) -> None:
     spark = frame.sparkSession
     options = {"header": True, "nullValue": MISSING, **_VERBATIM, **options}
     if not single_file:
+        storage.require_replaceable(spark, path)
         frame.write.csv(path, mode="overwrite", **options)
         return
     if storage.matching(spark, f"{path}/*"):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortcast.errors import InputError
-from cohortcast.operators.columns import name_series
+from cohortcast.functions.values import name_series
 
 KEY = "id"
 CATEGORIES = ("gender", "age")
@@ -55,6 +55,15 @@ def stream_table(
     return reader.parquet(folder)
 
 
+def conform(name: str, frame: DataFrame) -> DataFrame:
+    """The declared columns of the table ``name`` from a loosely typed source, such as SQLite."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    if absent := set(declared.names) - {column.lower() for column in frame.columns}:
+        raise InputError(f"table {name} lacks the declared columns {', '.join(sorted(absent))}")
+    casts = (f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in declared)
+    return frame.selectExpr(*casts)
+
+
 def require_schema(name: str, stored: StructType) -> None:
     """Fail unless ``stored`` has every declared column of the table ``name``, with its type.
 

@@ -1,11 +1,15 @@
-"""Small files and listings on whichever file system Spark is configured for."""
+"""Folders, listings and small files on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortcast.errors import InputError
+
+ROW_GROUP_CELLS = 4_000_000
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,6 +35,30 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless ``folder`` is new or holds only what Spark wrote, so a typo destroys nothing."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return
+    for status in system.listStatus(location):
+        if not status.getPath().getName().startswith(("part-", "_")):
+            raise InputError(f"{folder} holds something other than an earlier output")
+
+
+def write_parquet(frame: DataFrame, folder: str, width: int | None = None) -> DataFrame:
+    """Store ``frame`` in place of an earlier output, and return it as read from there.
+
+    Give the ``width`` in values of rows that hold long arrays or lines. Spark reads thousands of a
+    row group's rows at once, and zeros compress so well that its size on disk bounds nothing.
+    """
+    require_replaceable(frame.sparkSession, folder)
+    writer = frame.write.mode("overwrite")
+    if width:
+        writer = writer.option("parquet.block.row.count.limit", max(1, ROW_GROUP_CELLS // width))
+    writer.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """File count, bytes and modification time of ``path``, to notice that it has changed."""
     system, location = _locate(spark, path)

@@ -22,7 +22,7 @@ class BlockIngest(StreamingJob):
     """
 
     def start(self, block: Block) -> list[StreamingQuery]:
-        """Start the two queries, for the table and the quarantine, on a block of streaming lines."""
+        """Start the two queries, for the table and the quarantine, on streaming lines."""
         changes = block.current().select(
             "id", "line_no", block.readings().alias("features"), "n_lines"
         )

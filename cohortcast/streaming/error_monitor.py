@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +41,8 @@ class ErrorMonitor(StreamingJob):
             finally:
                 new_reports.unpersist()
 
-        first_deliveries = usable_reports(reports, SCORES).dropDuplicates(["report_id"])
+        usable = usable_reports(reports, SCORES).drop("outcome_name", "received_at")
+        first_deliveries = usable.mapInArrow(_thin_out, usable.schema).dropDuplicates(["report_id"])
         return self._start(first_deliveries.writeStream.foreachBatch(add_batch))
 
     def daily_errors(self) -> DataFrame:
@@ -49,6 +54,12 @@ class ErrorMonitor(StreamingJob):
         return VersionedTable(self.spark, f"{self.folder}/daily_errors", _SUMS, _DAY)
 
 
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each batch of rows. A stream would shuffle them all to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["report_id"], return_index=True)[1])
+
+
 def _error_sums(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     """What each report adds to the sums. One subject may hold most of a batch's reports."""
     place = F.array_position(array_literal(SCORES, "string"), F.col("target")) - 1

@@ -31,7 +31,8 @@ class ModelRefresh(StreamingJob):
 
         def refresh(scores: DataFrame, version: int) -> None:
             arrived = design.with_labels(scores, SCORES)
-            parts = summarize(arrived, [panel], folds=None).unionByName(moments.read(before=version))
+            earlier = moments.read(before=version)
+            parts = summarize(arrived, [panel], folds=None).unionByName(earlier)
             moments.replace(merge_summaries(parts, lanes=1), version)
             so_far = moments.read(before=version + 1)
             if not so_far.isEmpty():

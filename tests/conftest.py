@@ -31,25 +31,25 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def tiny_sample_dir():
+def tiny_dir():
     """The smallest shared tables, in which both predictor files are wider than they are long."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def odd_study_dir(tmp_path_factory):
+def odd_dir(tmp_path_factory):
     """A small made-up study with every kind of odd row."""
     return made_up_study.write(made_up_study.tables(), tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
-def empty_study_dir(tmp_path_factory):
+def empty_dir(tmp_path_factory):
     empty = {name: table.slice(0, 0) for name, table in made_up_study.tables().items()}
     return made_up_study.write(empty, tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_study_dir"])
-def any_study_dir(request):
+@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+def any_dir(request):
     return request.getfixturevalue(request.param)
 
 

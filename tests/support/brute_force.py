@@ -45,7 +45,8 @@ def block(data_dir, name):
     for line in pq.read_table(f"{data_dir}/{name}.parquet").sort_by("line_no").to_pylist():
         fields = [] if line["cells"] is None else line["cells"].split(",")
         parsed = {field: parse_field(field) for field in set(fields)}
-        if line["id"] is not None and len(fields) == len(FILES[name]) and None not in parsed.values():
+        is_valid = len(fields) == len(FILES[name]) and None not in parsed.values()
+        if is_valid and line["id"] is not None:
             current[line["id"]] = [parsed[field] for field in fields]
     return pd.DataFrame(np.array([*current.values()]), [*current], [f"v{n}" for n in FILES[name]])
 
@@ -67,6 +68,10 @@ def complete_rows(x, y):
     return x.loc[ids], y.loc[ids]
 
 
+def training(data_dir, *files, scores=SCORES):
+    return complete_rows(features(data_dir, *files), table(data_dir, "outcome")[scores])
+
+
 def fill_with_means(x, learning_ids):
     known = x.loc[learning_ids]
     means = known.mean().where(known.min() != known.max(), known.min()).fillna(0.0)
@@ -165,7 +170,8 @@ def fit(x, y, grid, family="lasso", choose=None):
     """``choose(x, y)`` may pick the features that this fit can use."""
     x, y = np.asarray(x), np.asarray(y).reshape(len(y), -1)
     varying, z, spread = standardize(x if choose is None else x * choose(x, y[:, 0]))
-    coefs, current = np.zeros((len(grid), x.shape[1], y.shape[1])), np.zeros((len(spread), y.shape[1]))
+    coefs = np.zeros((len(grid), x.shape[1], y.shape[1]))
+    current = np.zeros((len(spread), y.shape[1]))
     for index, penalty in enumerate(grid):
         current = _FAMILIES[family](z, centred(y), penalty, current)
         coefs[index, varying] = current / spread[:, None]
@@ -211,7 +217,7 @@ def tune(x, y, grid=None, family="lasso", choose=None):
 @cache
 def tuned(data_dir, target, *files, family="lasso", derived=False):
     """One target, or all of them for the joint model, on the rows that are complete throughout."""
-    x, y = complete_rows(features(data_dir, *files), table(data_dir, "outcome"))
+    x, y = training(data_dir, *files)
     return tune(x, y[target] if target else y, None if derived else FIXED_GRID, family)
 
 

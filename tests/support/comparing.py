@@ -44,6 +44,15 @@ def assert_same_rows(actual, expected):
         assert _same(left, right), f"{str(left)[:400]} differs from {str(right)[:400]}"
 
 
+def indexed(frame, *keys):
+    """A Spark result as a pandas frame, sorted and indexed by its keys."""
+    return frame.toPandas().set_index(list(keys)).sort_index()
+
+
+def rows_of(frame):
+    return sorted_rows(frame.toArrow())
+
+
 def csv_files(folder):
     """The lines of each CSV file in a folder."""
     return [file.read_text().splitlines() for file in sorted(Path(folder).glob("part-*"))]

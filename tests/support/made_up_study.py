@@ -33,7 +33,8 @@ def tables():
     wide[:, 5] = random.integers(0, 2, N_SUBJECTS) * 3
     wide[:, 6], wide[:, 7] = 0.1, wide[:, 7] + 1e6 + random.integers(0, 9, N_SUBJECTS)
 
-    scores = 100 + base[:, :6] @ random.normal(0, 4, (6, 18)) + random.normal(0, 3, (N_SUBJECTS, 18))
+    scores = 100 + base[:, :6] @ random.normal(0, 4, (6, 18))
+    scores += random.normal(0, 3, scores.shape)
     scores[:, 0] += 0.2 * medium[:, 0] + 5 * wide[:, 44_849]
     scores[:, 15] /= 100
     scores[:, 17] = 7.7
@@ -89,10 +90,14 @@ def _lines(values, places):
     junk = ["na", "12d", "1.2.3", "−4", "#ERR", "+Inf", ".", "1e", "1 2", "0x1F", "٣", "4\n"]
     lines = [(IDS[place], cells(place)) for place in places]
     lines += [(CONTROL, cells(100 + n % 50)) for n in range(len(lines) // 2 + 10)]
-    lines += [(IDS[50], cells(50, spellings)), (IDS[51], cells(51, gaps)), (IDS[52], cells(52, gaps))]
+    lines += [
+        (IDS[50], cells(50, spellings)), (IDS[51], cells(51, gaps)), (IDS[52], cells(52, gaps))
+    ]
     lines += [(IDS[53], cells(53)), (IDS[54], cells(200)), (23, cells(201))]
     lines += [(IDS[60 + n], cells(60, {n * 9 - 1: text})) for n, text in enumerate(junk)]
-    lines += [(None, cells(1)), (None, None), (IDS[1], None), (IDS[1], ""), (IDS[205], cells(2) + ",")]
+    lines += [
+        (None, cells(1)), (None, None), (IDS[1], None), (IDS[1], ""), (IDS[205], cells(2) + ",")
+    ]
     lines += [(IDS[2], cells(2)[:40]), (IDS[2], ",".join([cells(2)] * 3))]
     table = pa.table(
         [range(5, 5 + 3 * len(lines), 3), *map(list, zip(*lines))], ["line_no", "id", "cells"]
@@ -107,12 +112,18 @@ def _late_scores(random):
         value = round(random.normal(100, 9), 1) if score is None else score
         return subject, name, value, start + timedelta(hours=hours)
 
-    reports = [report(subject, name, n) for n, subject in enumerate(IDS[7:130:4]) for name in SCORES]
+    reports = [
+        report(subject, name, n) for n, subject in enumerate(IDS[7:130:4]) for name in SCORES
+    ]
     reports += [report(CONTROL, SCORES[n % 3], n % 40) for n in range(280)]
-    reports += [report(IDS[0], " O2 "), report(IDS[44], "o1"), report(IDS[135], "o3"), report(29, "o1")]
+    reports += [
+        report(IDS[0], " O2 "), report(IDS[44], "o1"), report(IDS[135], "o3"), report(29, "o1")
+    ]
     reports += [report(IDS[47], "o1", 10), report(IDS[47], "o2", -500), report(IDS[47], "o3", 500)]
     reports += [report(IDS[139], name) for name in (None, "", "o01", "o19", "\to1")]
-    reports += [report(IDS[51], "o1", 900, NAN), report(IDS[51], "o2", 900, INF), report(None, "o1")]
+    reports += [
+        report(IDS[51], "o1", 900, NAN), report(IDS[51], "o2", 900, INF), report(None, "o1")
+    ]
     reports += [(IDS[51], "o3", None, start), (IDS[51], "o4", 90.0, None)]
     columns = [range(len(reports)), *map(list, zip(*reports)), [start] * len(reports)]
     names = ["report_id", "id", "outcome_name", "score", "tested_at", "received_at"]

@@ -16,7 +16,9 @@ ODD_FIELDS = st.one_of(
     st.text("0123456789+-.eE \t\rxd\n", max_size=6),
     st.floats().map(repr),
     st.decimals(allow_nan=False).map(str),
-    st.sampled_from(["0", "0", "NA", "NaN", "Inf", "-Inf", "+Inf", "nan", "1e309", "2e-324", "x", "٣"]),
+    st.sampled_from(
+        ["0", "0", "NA", "NaN", "Inf", "-Inf", "+Inf", "nan", "1e309", "2e-324", "x", "٣"]
+    ),
 )
 
 
@@ -29,7 +31,9 @@ def test_fields_are_judged_and_converted_as_python_would(spark, samples):
     rows = [(number, 1, ",".join(line)) for number, line in enumerate(lines)]
     block = Block(small_frame(spark, rows, "line_no long, id long, cells string"), ("a", "b", "c"))
     cells = F.col("cells")
-    accepted = block.accepted().select("line_no", fields.parse_numbers(cells), parse_dense(cells, 3))
+    accepted = block.accepted().select(
+        "line_no", fields.parse_numbers(cells), parse_dense(cells, 3)
+    )
     converted = {number: both for number, *both in accepted.collect()}
     rejected = {row.line_no: row.bad_position for row in block.rejected().collect()}
     for number, line in enumerate(lines):
@@ -54,7 +58,9 @@ def test_digest_weighs_values_by_their_place(spark):
 
 def test_long_lines_of_any_content_are_checked_whole(spark):
     width = 200_000
-    lines = [",".join([field] * (width - 1) + [last]) for field in ("0", " -1.5e3") for last in "7?"]
+    lines = [
+        ",".join([field] * (width - 1) + [last]) for field in ("0", " -1.5e3") for last in "7?"
+    ]
     frame = small_frame(spark, [(line,) for line in lines], "cells string")
     verdicts = frame.select(fields.is_well_formed(F.col("cells"), width)).collect()
     assert [verdict for (verdict,) in verdicts] == [True, False, True, False]

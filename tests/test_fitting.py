@@ -18,6 +18,7 @@ from cohortcast.operators.sampling import TEN_FOLDS, Folds
 from cohortcast.operators.scoring import predict
 from cohortcast.operators.sparse_fits import working_set_lasso
 from tests.support import brute_force as plain
+from tests.support.comparing import indexed
 
 FEATURES, TARGETS = list("abcdef"), ["y", "z"]
 
@@ -37,7 +38,7 @@ def design_of(spark, table, partitions=3):
 
 
 def numbers(frame, *keys):
-    return frame.toPandas().set_index(list(keys)).sort_index().astype(float)
+    return indexed(frame, *keys).astype(float)
 
 
 @pytest.mark.parametrize(("family", "mix"), [("lasso", 1.0), ("ridge", 0.0)])
@@ -68,7 +69,8 @@ def test_merging_in_a_salted_tree(spark, table, monkeypatch):
     monkeypatch.setattr(moments, "MERGE_FAN_IN", 3)
     pieces = [Moments.of(rows, 2) for rows in np.array_split(table[FEATURES].to_numpy(), 40)]
     rows = [(0, 0, moments.SHARED, piece.count, 6, piece.to_bytes()) for piece in pieces]
-    (merged,) = moments.merge_summaries(spark.createDataFrame(rows, moments.SUMMARY_SCHEMA), lanes=7).collect()
+    partial = spark.createDataFrame(rows, moments.SUMMARY_SCHEMA)
+    (merged,) = moments.merge_summaries(partial, lanes=7).collect()
     total = Moments.from_bytes(merged.n_rows, merged.summary, merged.width)
     assert_allclose(total.matrix / total.count, table[FEATURES].cov(ddof=0), atol=1e-12)
 
@@ -89,8 +91,12 @@ def test_too_many_candidates_are_fitted_target_by_target(spark, table):
     fitted = fit_many(design_of(spark, table), recipes, TEN_FOLDS, task_cells=4)
     for target, positions in own.items():
         x = table.set_index("name").iloc[:, positions]
-        assert fitted["own"].total_cvm([target]) == pytest.approx(plain.tune(x, table[target], [0], "ols").cvm[0])
-        assert fitted["mean"].model().weights[target] == {"(Intercept)": pytest.approx(table[target].mean())}
+        assert fitted["own"].total_cvm([target]) == pytest.approx(
+            plain.tune(x, table[target], [0], "ols").cvm[0]
+        )
+        assert fitted["mean"].model().weights[target] == {
+            "(Intercept)": pytest.approx(table[target].mean())
+        }
 
 
 def test_working_set_finds_a_feature_that_screening_misses(spark, table):

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the rows that DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortcast.plans import (
@@ -57,13 +59,18 @@ EQUIVALENT_SQL = {
 }
 
 
-@pytest.mark.parametrize("job", EQUIVALENT_SQL, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, any_study_dir, job):
-    expected = run_duckdb(EQUIVALENT_SQL[job], any_study_dir)
-    assert_same_rows(job(spark, any_study_dir).toArrow(), expected)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def results(request, spark):
+    """Every job's rows and DuckDB's. The jobs mostly wait, so several run at a time."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def both(job):
+        return job(spark, data_dir).toArrow(), run_duckdb(EQUIVALENT_SQL[job], data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(both, job) for job in EQUIVALENT_SQL}
 
 
 @pytest.mark.parametrize("job", EQUIVALENT_SQL, ids=lambda job: job.__name__)
-def test_job_equals_its_sql_on_empty_tables(spark, empty_study_dir, job):
-    expected = run_duckdb(EQUIVALENT_SQL[job], empty_study_dir)
-    assert_same_rows(job(spark, empty_study_dir).toArrow(), expected)
+def test_job_equals_its_sql(results, job):
+    assert_same_rows(*results[job].result())

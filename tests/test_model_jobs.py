@@ -9,49 +9,48 @@ from cohortcast.plans import fits, tuning
 from cohortcast.plans.stored_models import score_subjects
 from cohortcast.plans.study import Study
 from tests.support import brute_force as plain
+from tests.support.comparing import indexed
 
 # An ordinary score, one on a tiny scale, and one that is constant in the made-up study.
 CHECKED = ["o1", "o16", "o18"]
 
 
 @pytest.fixture(scope="module")
-def training(odd_study_dir):
-    return plain.complete_rows(plain.features(odd_study_dir), plain.table(odd_study_dir, "outcome"))
-
-
-def indexed(frame, *keys):
-    return frame.toPandas().set_index(list(keys)).sort_index()
+def training(odd_dir):
+    return plain.training(odd_dir)
 
 
 def assert_same_model(coefs, x, fitted, index=0):
     assert set(coefs.index) == {INTERCEPT, *x.columns}
     spread = x.std(ddof=0)
-    assert_allclose(coefs[x.columns].fillna(0) * spread, fitted.coefs[index, :, 0] * spread, atol=1e-7)
+    assert_allclose(
+        coefs[x.columns].fillna(0) * spread, fitted.coefs[index, :, 0] * spread, atol=1e-7
+    )
     at_the_means = coefs[INTERCEPT] + coefs[x.columns].fillna(0) @ fitted.x_mean
     assert at_the_means == pytest.approx(fitted.y_mean[0], rel=1e-8)
 
 
-def test_lasso_at_one_penalty(spark, any_study_dir):
-    x, y = plain.complete_rows(plain.features(any_study_dir), plain.table(any_study_dir, "outcome"))
-    coefs = indexed(fits.lasso_fit(spark, any_study_dir), "target", "term").coef
+def test_lasso_at_one_penalty(spark, any_dir):
+    x, y = plain.training(any_dir)
+    coefs = indexed(fits.lasso_fit(spark, any_dir), "target", "term").coef
     for target in plain.SCORES:
         assert_same_model(coefs[target], x, plain.fit(x, y[target], [0.1]))
 
 
-def test_least_squares_leaves_constant_features_out(spark, odd_study_dir, training):
+def test_least_squares_leaves_constant_features_out(spark, odd_dir, training):
     x, y = training
-    coefs = indexed(fits.ols_fit(spark, odd_study_dir), "target", "term").coef
+    coefs = indexed(fits.ols_fit(spark, odd_dir), "target", "term").coef
     for target in CHECKED:
         assert_same_model(coefs[target], x, plain.fit(x, y[target], [0], "ols"))
         assert set(coefs[target].index[coefs[target].isna()]) == set(x.columns[x.nunique() == 1])
 
 
 @pytest.mark.parametrize("response", ["v1", "o2"])
-def test_regression_on_all_other_columns(spark, odd_study_dir, training, tmp_path, response):
+def test_regression_on_all_other_columns(spark, odd_dir, training, tmp_path, response):
     everything = training[0].join(training[1])
     x, y = everything.drop(columns=response), everything[response]
     fitted = plain.fit(x, y, [0], "ols")
-    (report,) = fits.ols_report(spark, odd_study_dir, tmp_path, response).collect()
+    (report,) = fits.ols_report(spark, odd_dir, tmp_path, response).collect()
     assert (report.n_rows, report.n_terms) == (len(x), np.count_nonzero(fitted.coefs))
     assert report.l1_norm == pytest.approx(np.abs(fitted.coefs).sum())
     assert report.l2_penalty == pytest.approx(np.square(fitted.coefs).sum())
@@ -60,11 +59,11 @@ def test_regression_on_all_other_columns(spark, odd_study_dir, training, tmp_pat
     assert_same_model(indexed(saved, "term").coef, x, fitted)
 
 
-def test_paths_and_their_summary(spark, odd_study_dir, training):
+def test_paths_and_their_summary(spark, odd_dir, training):
     x, y = training
-    summary = indexed(fits.path_summary(spark, odd_study_dir), "family", "target", "lambda_idx")
+    summary = indexed(fits.path_summary(spark, odd_dir), "family", "target", "lambda_idx")
     for family, job in (("lasso", fits.lasso_path), ("ridge", fits.ridge_path)):
-        path = indexed(job(spark, odd_study_dir), "target", "lambda_idx", "term")
+        path = indexed(job(spark, odd_dir), "target", "lambda_idx", "term")
         assert len(path) == 18 * 100 * (1 + x.shape[1])
         for target in CHECKED:
             grid = plain.derived_grid(x, y[target], family)
@@ -82,110 +81,120 @@ def test_paths_and_their_summary(spark, odd_study_dir, training):
     ("job", "options"),
     [(tuning.lasso_cv, {}), (tuning.ridge_cv, {"family": "ridge", "derived": True})],
 )
-def test_error_curves(spark, any_study_dir, job, options):
-    curves = indexed(job(spark, any_study_dir), "target", "lambda_idx")
+def test_error_curves(spark, any_dir, job, options):
+    curves = indexed(job(spark, any_dir), "target", "lambda_idx")
     for target in CHECKED:
-        expected = plain.tuned(any_study_dir, target, **options)
+        expected = plain.tuned(any_dir, target, **options)
         assert_allclose(curves.loc[target].T, [expected.grid, expected.cvm, expected.cvsd], 1e-7)
 
 
-def test_curve_marks_both_choices_once(spark, odd_study_dir):
-    curves = indexed(tuning.cv_curve(spark, odd_study_dir), "target", "lambda_idx")
+def test_curve_marks_both_choices_once(spark, odd_dir):
+    curves = indexed(tuning.cv_curve(spark, odd_dir), "target", "lambda_idx")
     assert (curves.groupby("target")[["is_min", "is_1se"]].sum() == 1).all(axis=None)
     for target in CHECKED:
-        curve, expected = curves.loc[target], plain.tuned(odd_study_dir, target, derived=True)
+        curve, expected = curves.loc[target], plain.tuned(odd_dir, target, derived=True)
         assert_allclose(curve.cv_high - curve.cv_low, 2 * expected.cvsd, 1e-6)
         assert_allclose(curve.cv_rmse**2, expected.cvm, 1e-6)
         assert curve.is_min[expected.best] and curve.is_1se[expected.one_error_up]
-    simpler = indexed(tuning.filter_rows(spark, odd_study_dir), "target", "lambda_idx")
+    simpler = indexed(tuning.filter_rows(spark, odd_dir), "target", "lambda_idx")
     assert simpler.index.equals(curves.index[curves.is_1se & ~curves.is_min])
 
 
-def test_chosen_penalties_and_totals(spark, odd_study_dir):
-    choices = indexed(tuning.lambda_choice(spark, odd_study_dir), "target")
+def test_chosen_penalties_and_totals(spark, odd_dir):
+    choices = indexed(tuning.lambda_choice(spark, odd_dir), "target")
     for target in CHECKED:
-        choice, expected = choices.loc[target], plain.tuned(odd_study_dir, target)
+        choice, expected = choices.loc[target], plain.tuned(odd_dir, target)
         for rule in ("min", "1se"):
             assert choice[f"idx_{rule}"] == expected.index(rule)
             assert choice[f"lambda_{rule}"] == pytest.approx(expected.grid[expected.index(rule)])
             assert choice[f"rmse_{rule}"] ** 2 == pytest.approx(expected.cvm[expected.index(rule)])
     assert_allclose(choices.total_cvm, choices.min_cvm.sum())
     for job, column in ((tuning.lambda_min, "idx_min"), (tuning.lambda_1se, "idx_1se")):
-        assert indexed(job(spark, odd_study_dir), "target").lambda_idx.equals(choices[column])
-    assert_allclose(indexed(tuning.min_cv_error(spark, odd_study_dir), "target").min_cvm, choices.min_cvm)
-    assert_allclose(tuning.total_cv_error(spark, odd_study_dir).first(), [18, choices.min_cvm.sum()])
+        assert indexed(job(spark, odd_dir), "target").lambda_idx.equals(choices[column])
+    assert_allclose(indexed(tuning.min_cv_error(spark, odd_dir), "target").min_cvm, choices.min_cvm)
+    assert_allclose(tuning.total_cv_error(spark, odd_dir).first(), [18, choices.min_cvm.sum()])
 
 
-def test_saved_models_score_without_refitting(spark, odd_study_dir, training, tmp_path):
-    coefs = indexed(tuning.coefficients_at(spark, odd_study_dir, tmp_path), "target", "rule", "term")
+def test_saved_models_score_without_refitting(spark, odd_dir, training, tmp_path):
+    coefs = indexed(tuning.coefficients_at(spark, odd_dir, tmp_path), "target", "rule", "term")
     saved = spark.read.parquet(f"{tmp_path}/tables/models").where("rule = 'min'")
-    study, waiting = Study(spark, odd_study_dir), plain.untested(odd_study_dir)
-    scores = indexed(score_subjects(study.pred, study.demo, LinearModel.from_table(saved, CHECKED)), "id")
+    study, waiting = Study(spark, odd_dir), plain.untested(odd_dir)
+    scores = indexed(
+        score_subjects(study.pred, study.demo, LinearModel.from_table(saved, CHECKED)), "id"
+    )
     for target in CHECKED:
-        expected = plain.tuned(odd_study_dir, target)
+        expected = plain.tuned(odd_dir, target)
         for rule in ("min", "1se"):
-            assert_same_model(coefs.coef[target, rule], training[0], expected.model, expected.index(rule))
+            assert_same_model(
+                coefs.coef[target, rule], training[0], expected.model, expected.index(rule)
+            )
         assert_allclose(scores[target][waiting.index], expected.predict(waiting), 1e-7)
 
 
-def test_sizes_and_errors_of_the_chosen_models(spark, odd_study_dir, training):
+def test_sizes_and_errors_of_the_chosen_models(spark, odd_dir, training):
     x, y = training
-    l1 = indexed(tuning.coef_l1_norm(spark, odd_study_dir), "target", "rule").l1_norm
-    l2 = indexed(tuning.coef_l2_penalty(spark, odd_study_dir), "target", "rule").l2_penalty
-    roots = indexed(tuning.cv_rmse(spark, odd_study_dir), "target", "lambda_idx").cv_rmse
-    errors = indexed(tuning.mean_squared_error(spark, odd_study_dir), "target")
+    l1 = indexed(tuning.coef_l1_norm(spark, odd_dir), "target", "rule").l1_norm
+    l2 = indexed(tuning.coef_l2_penalty(spark, odd_dir), "target", "rule").l2_penalty
+    roots = indexed(tuning.cv_rmse(spark, odd_dir), "target", "lambda_idx").cv_rmse
+    errors = indexed(tuning.mean_squared_error(spark, odd_dir), "target")
     for target in CHECKED:
-        lasso = plain.tuned(odd_study_dir, target, derived=True)
-        ridge = plain.tuned(odd_study_dir, target, family="ridge", derived=True)
+        lasso = plain.tuned(odd_dir, target, derived=True)
+        ridge = plain.tuned(odd_dir, target, family="ridge", derived=True)
         for rule in ("min", "1se"):
-            assert l1[target, rule] == pytest.approx(np.abs(lasso.model.coefs[lasso.index(rule)]).sum())
-            assert l2[target, rule] == pytest.approx((ridge.model.coefs[ridge.index(rule)] ** 2).sum())
+            assert_allclose(l1[target, rule], np.abs(lasso.model.coefs[lasso.index(rule)]).sum())
+            assert_allclose(l2[target, rule], (ridge.model.coefs[ridge.index(rule)] ** 2).sum())
         assert_allclose(roots[target] ** 2, ridge.cvm, 1e-6)
         residuals = y[target] - lasso.model.predict(x, lasso.one_error_up).ravel()
         assert_allclose(errors.loc[target], [len(x), np.mean(residuals**2)], 1e-6)
 
 
-def test_out_of_fold_predictions(spark, odd_study_dir, training):
+def test_out_of_fold_predictions(spark, odd_dir, training):
     x, y = training
-    pairs = indexed(tuning.out_of_fold_predictions(spark, odd_study_dir), "target", "id")
+    pairs = indexed(tuning.out_of_fold_predictions(spark, odd_dir), "target", "id")
     assert len(pairs) == 18 * len(x)
     for target in CHECKED:
-        own, expected = pairs.loc[target].loc[x.index], plain.tuned(odd_study_dir, target)
+        own, expected = pairs.loc[target].loc[x.index], plain.tuned(odd_dir, target)
         assert own.fold.tolist() == plain.folds_of(x.index).tolist()
         assert own.actual.tolist() == y[target].tolist()
         assert_allclose(own.predicted, expected.out_of_fold[expected.best, :, 0], 1e-7)
 
 
 @pytest.mark.parametrize(
-    ("job", "family", "power"), [(tuning.lasso_report, "lasso", 1), (tuning.ridge_report, "ridge", 2)]
+    ("job", "family", "power"), [
+        (tuning.lasso_report, "lasso", 1), (tuning.ridge_report, "ridge", 2)
+    ]
 )
-def test_reports_ignore_gaps_in_other_scores(spark, odd_study_dir, tmp_path, job, family, power):
-    x, y = plain.complete_rows(plain.features(odd_study_dir), plain.table(odd_study_dir, "outcome").o1)
+def test_reports_ignore_gaps_in_other_scores(spark, odd_dir, tmp_path, job, family, power):
+    x, y = plain.training(odd_dir, scores="o1")
     expected = plain.tune(x, y, family=family)
-    report = job(spark, odd_study_dir, tmp_path).collect()
+    report = job(spark, odd_dir, tmp_path).collect()
     assert sorted(row.rule for row in report) == ["1se", "min"]
     for rule, *figures in report:
         index = expected.index(rule)
         size = (np.abs(expected.model.coefs[index]) ** power).sum()
         error = np.mean((y - expected.model.predict(x, index).ravel()) ** 2)
-        assert_allclose(figures, [index, expected.grid[index], expected.cvm[index] ** 0.5, size, error], 1e-6)
+        assert_allclose(
+            figures, [index, expected.grid[index], expected.cvm[index] ** 0.5, size, error], 1e-6
+        )
     sizes = {"path": 100 * (1 + x.shape[1]), "curve": 100, "coefficients": 2 * (1 + x.shape[1])}
     for kind, n_rows in sizes.items():
         assert spark.read.parquet(f"{tmp_path}/tables/{family}_{kind}").count() == n_rows
 
 
-def test_joint_lasso_curve(spark, odd_study_dir):
-    expected = plain.tuned(odd_study_dir, None, family="joint", derived=True)
-    curve = indexed(tuning.multi_response_lasso_cv(spark, odd_study_dir), "lambda_idx")
+def test_joint_lasso_curve(spark, odd_dir):
+    expected = plain.tuned(odd_dir, None, family="joint", derived=True)
+    curve = indexed(tuning.multi_response_lasso_cv(spark, odd_dir), "lambda_idx")
     n_selected = expected.model.coefs.any(axis=2).sum(axis=1)
-    assert_allclose(curve[1:].T, np.array([expected.grid, expected.cvm, expected.cvsd, n_selected])[:, 1:], 1e-6)
+    assert_allclose(
+        curve[1:].T, np.array([expected.grid, expected.cvm, expected.cvsd, n_selected])[:, 1:], 1e-6
+    )
     assert curve.n_selected[0] == 0
 
 
-def test_model_families_side_by_side(spark, odd_study_dir, training):
+def test_model_families_side_by_side(spark, odd_dir, training):
     x, y = training
-    table = indexed(tuning.compare_model_families(spark, odd_study_dir), "target", "family")
-    joint = plain.tuned(odd_study_dir, None, family="joint", derived=True)
+    table = indexed(tuning.compare_model_families(spark, odd_dir), "target", "family")
+    joint = plain.tuned(odd_dir, None, family="joint", derived=True)
     joint_errors = ((y - joint.out_of_fold[joint.best]) ** 2).mean()
     for target in CHECKED:
         expected = {
@@ -194,25 +203,25 @@ def test_model_families_side_by_side(spark, odd_study_dir, training):
             "joint": [joint.grid[joint.best], joint_errors[target]],
         }
         for family in ("lasso", "ridge"):
-            tuned = plain.tuned(odd_study_dir, target, family=family, derived=True)
+            tuned = plain.tuned(odd_dir, target, family=family, derived=True)
             expected[family] = [tuned.grid[tuned.best], tuned.cvm[tuned.best]]
         assert_allclose(table.loc[target].loc[list(expected)], list(expected.values()), 1e-6)
 
 
-def test_penalty_choice_on_collinear_medium_features(spark, odd_study_dir):
-    choices = indexed(tuning.approx_lambda_choice(spark, odd_study_dir), "target")
+def test_penalty_choice_on_collinear_medium_features(spark, odd_dir):
+    choices = indexed(tuning.approx_lambda_choice(spark, odd_dir), "target")
     for target in CHECKED:
-        tuned = plain.tuned(odd_study_dir, target, "pred2_lines")
+        tuned = plain.tuned(odd_dir, target, "pred2_lines")
         expected = [tuned.out_of_fold.shape[1], tuned.best, tuned.grid[tuned.best], tuned.cvm.min()]
         assert_allclose(choices.loc[target], expected, 1e-6)
 
 
-def test_feature_sets_are_compared_on_the_same_rows(spark, tiny_sample_dir):
-    table = indexed(tuning.compare_feature_sets(spark, tiny_sample_dir), "feature_set")
-    base_terms, scores = plain.features(tiny_sample_dir).columns, plain.table(tiny_sample_dir, "outcome")
-    medium, _ = plain.complete_rows(plain.features(tiny_sample_dir, "pred2_lines"), scores)
+def test_feature_sets_are_compared_on_the_same_rows(spark, tiny_dir):
+    table = indexed(tuning.compare_feature_sets(spark, tiny_dir), "feature_set")
+    base_terms, scores = plain.features(tiny_dir).columns, plain.table(tiny_dir, "outcome")
+    medium, _ = plain.complete_rows(plain.features(tiny_dir, "pred2_lines"), scores)
     assert tuple(table.loc["medium"][["n_rows", "n_features"]]) == medium.shape
-    x, y = plain.complete_rows(plain.features(tiny_sample_dir, "pred3_lines"), scores)
+    x, y = plain.complete_rows(plain.features(tiny_dir, "pred3_lines"), scores)
     totals = [
         sum(plain.tune(features, y[target], plain.FIXED_GRID).cvm.min() for target in y)
         for features in (x.loc[:, x.any()], x[base_terms])
@@ -220,10 +229,10 @@ def test_feature_sets_are_compared_on_the_same_rows(spark, tiny_sample_dir):
     assert_allclose(table.loc["wide"], [*x.shape, *totals, totals[0] / totals[1]], 1e-6)
 
 
-def test_wide_lasso_is_optimal_over_all_features(spark, any_study_dir):
-    scores = plain.table(any_study_dir, "outcome")
-    x, y = plain.complete_rows(plain.features(any_study_dir, "pred3_lines"), scores)
-    models = indexed(fits.wide_lasso_fit(spark, any_study_dir), "target", "term")
+def test_wide_lasso_is_optimal_over_all_features(spark, any_dir):
+    scores = plain.table(any_dir, "outcome")
+    x, y = plain.complete_rows(plain.features(any_dir, "pred3_lines"), scores)
+    models = indexed(fits.wide_lasso_fit(spark, any_dir), "target", "term")
     assert (models.coef != 0).all()
     for target in plain.SCORES:
         penalty = plain.derived_grid(x, y[target])[0] / 2

@@ -12,7 +12,9 @@ from cohortcast.numerics.standardized import Standardized
 from cohortcast.numerics.summaries import Margins, Moments, Pool
 from tests.support import brute_force as plain
 
-problems = given(st.integers(0, 2**32), st.integers(2, 40), st.integers(3, 60), st.sampled_from([2, 3, 1000]))
+problems = given(
+    st.integers(0, 2**32), st.integers(2, 40), st.integers(3, 60), st.sampled_from([2, 3, 1000])
+)
 many_examples = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
 
@@ -53,6 +55,15 @@ def test_lasso_is_optimal_however_small_its_working_sets(monkeypatch, seed):
     assert_optimal(x, y[:, :1], solvers.lasso(problem, labels[:1], penalties), penalties)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_the_first_of_identical_features_is_chosen(seed):
+    x, y, _, _ = awkward_problem(0, 20, 400, 1000)
+    rows = np.random.default_rng(seed).permutation(np.hstack([x, 7 - x / 3, y]))
+    problem = Standardized(Moments.of(rows, 2), np.arange(2 * x.shape[1]))
+    paths = solvers.lasso(problem, np.array([-1]), plain.derived_grid(x, y[:, 1]))
+    assert problem.columns[paths.any(axis=(0, 1))].max() < x.shape[1]
+
+
 @settings(many_examples, max_examples=30)
 @problems
 def test_joint_lasso_is_optimal(seed, n_rows, n_features, n_values):

@@ -13,17 +13,13 @@ from cohortcast.plans import late_scores, penalty_search, predictions
 from cohortcast.plans.late_scores_sql import MERGED_SCORES, WINNING_REPORTS
 from tests.support import brute_force as plain
 from tests.support import made_up_study
-from tests.support.comparing import csv_files, csv_rows, run_duckdb
+from tests.support.comparing import csv_files, csv_rows, indexed, run_duckdb
 
 # An ordinary score, one on a tiny scale, and one that is constant in the made-up study.
 CHECKED = ["o1", "o16", "o18"]
 MEDIUM, WIDE = "pred2_lines", "pred3_lines"
 
 
-def indexed(frame, *keys):
-    return frame.toPandas().set_index(list(keys)).sort_index()
-
-
 def report(folder, name):
     return json.loads((folder / "reports" / f"{name}.json").read_text())
 
@@ -33,19 +29,21 @@ def assert_predicts(scores, waiting, tuned):
     assert_allclose(scores[waiting.index], tuned.predict(waiting), 1e-7)
 
 
-def test_main_job_predicts_and_publishes(spark, any_study_dir, tmp_path):
-    predictions.predict_all_outcomes(spark, any_study_dir, tmp_path)
-    scores = indexed(predictions.predict_all_outcomes(spark, any_study_dir, tmp_path), "id")
+def test_main_job_predicts_and_publishes(spark, any_dir, tmp_path):
+    predictions.predict_all_outcomes(spark, any_dir, tmp_path)
+    scores = indexed(predictions.predict_all_outcomes(spark, any_dir, tmp_path), "id")
     assert scores.o1.isna().any()
     for target in CHECKED:
-        assert_predicts(scores[target], plain.untested(any_study_dir), plain.tuned(any_study_dir, target))
+        assert_predicts(scores[target], plain.untested(any_dir), plain.tuned(any_dir, target))
 
     assert {lines[0] for lines in csv_files(tmp_path / "output1")} == {"id,o1"}
-    assert {lines[0] for lines in csv_files(tmp_path / "output2")} == {",".join(["id", *plain.SCORES])}
+    assert {lines[0] for lines in csv_files(tmp_path / "output2")} == {
+        ",".join(["id", *plain.SCORES])
+    }
     written = sorted(csv_rows(tmp_path / "output2"), key=lambda row: int(row[0]))
     assert_allclose([[plain.parse_field(cell) for cell in row[1:]] for row in written], scores, 0)
     assert sorted(csv_rows(tmp_path / "output1")) == sorted(row[:2] for row in written)
-    first_error = plain.tuned(any_study_dir, "o1").cvm.min()
+    first_error = plain.tuned(any_dir, "o1").cvm.min()
     assert report(tmp_path, "base_errors")["first_score_cvm"] == pytest.approx(first_error)
 
 
@@ -56,71 +54,75 @@ def test_main_job_predicts_and_publishes(spark, any_study_dir, tmp_path):
         (predictions.predict_outcomes_wide, [WIDE], "output4"),
     ],
 )
-def test_extra_predictors(spark, any_study_dir, tmp_path, job, files, output):
-    scores = indexed(job(spark, any_study_dir, tmp_path), "id")
+def test_extra_predictors(spark, any_dir, tmp_path, job, files, output):
+    scores = indexed(job(spark, any_dir, tmp_path), "id")
     for target in CHECKED[:2]:
-        tuned = plain.tuned(any_study_dir, target, *files)
-        assert_predicts(scores[target], plain.untested(any_study_dir, *files), tuned)
+        tuned = plain.tuned(any_dir, target, *files)
+        assert_predicts(scores[target], plain.untested(any_dir, *files), tuned)
     assert len(csv_rows(tmp_path / output)) == len(scores)
     assert spark.read.parquet(f"{tmp_path}/quarantine/{files[0]}").count() > 0
 
 
-def test_cumulative_features_keep_every_subject(spark, odd_study_dir):
-    scores = indexed(predictions.predict_outcomes_cumulative(spark, odd_study_dir), "id")
-    waiting = plain.untested(odd_study_dir, MEDIUM, WIDE).reindex(plain.untested(odd_study_dir).index)
+def test_cumulative_features_keep_every_subject(spark, odd_dir):
+    scores = indexed(predictions.predict_outcomes_cumulative(spark, odd_dir), "id")
+    waiting = plain.untested(odd_dir, MEDIUM, WIDE).reindex(plain.untested(odd_dir).index)
     for target in CHECKED:
-        tuned = plain.tuned(odd_study_dir, target, MEDIUM, WIDE, derived=True)
+        tuned = plain.tuned(odd_dir, target, MEDIUM, WIDE, derived=True)
         assert_predicts(scores[target], waiting, tuned)
 
 
-def test_derived_grids_keep_every_subject(spark, odd_study_dir):
-    scores = indexed(predictions.predict_outcomes_derived_grid(spark, odd_study_dir), "feature_set", "id")
+def test_derived_grids_keep_every_subject(spark, odd_dir):
+    scores = indexed(predictions.predict_outcomes_derived_grid(spark, odd_dir), "feature_set", "id")
     for feature_set, files in (("base", []), ("medium", [MEDIUM])):
-        waiting = plain.untested(odd_study_dir, *files).reindex(plain.untested(odd_study_dir).index)
-        tuned = plain.tuned(odd_study_dir, "o1", *files, derived=True)
+        waiting = plain.untested(odd_dir, *files).reindex(plain.untested(odd_dir).index)
+        tuned = plain.tuned(odd_dir, "o1", *files, derived=True)
         assert_predicts(scores.o1[feature_set], waiting, tuned)
 
 
-def test_one_score_alone(spark, odd_study_dir):
-    x, y = plain.complete_rows(plain.features(odd_study_dir), plain.table(odd_study_dir, "outcome").o1)
-    for job, grid in ((predictions.predict_first_outcome, None), (predictions.lasso_predict, plain.FIXED_GRID)):
-        result, tuned = indexed(job(spark, odd_study_dir), "id"), plain.tune(x, y, grid)
-        assert_predicts(result.iloc[:, -2], plain.untested(odd_study_dir), tuned)
+def test_one_score_alone(spark, odd_dir):
+    x, y = plain.training(odd_dir, scores="o1")
+    for job, grid in (
+        (predictions.predict_first_outcome, None), (predictions.lasso_predict, plain.FIXED_GRID)
+    ):
+        result, tuned = indexed(job(spark, odd_dir), "id"), plain.tune(x, y, grid)
+        assert_predicts(result.iloc[:, -2], plain.untested(odd_dir), tuned)
         assert_allclose(result.cvm, tuned.cvm.min())
 
 
 @pytest.mark.parametrize(
-    ("job", "files"), [(predictions.multi_target_predict, []), (predictions.wide_lasso_predict, [WIDE])]
+    ("job", "files"), [
+        (predictions.multi_target_predict, []), (predictions.wide_lasso_predict, [WIDE])
+    ]
 )
-def test_predictions_by_score(spark, odd_study_dir, job, files):
-    result = indexed(job(spark, odd_study_dir), "target", "id")
+def test_predictions_by_score(spark, odd_dir, job, files):
+    result = indexed(job(spark, odd_dir), "target", "id")
     for target in CHECKED:
-        tuned = plain.tuned(odd_study_dir, target, *files)
-        assert_predicts(result.prediction[target], plain.untested(odd_study_dir, *files), tuned)
+        tuned = plain.tuned(odd_dir, target, *files)
+        assert_predicts(result.prediction[target], plain.untested(odd_dir, *files), tuned)
         assert_allclose(result.lambda_value[target], tuned.grid[tuned.best])
 
 
-def test_joint_model(spark, odd_study_dir):
-    scores = indexed(predictions.multi_response_predict(spark, odd_study_dir), "id")
-    tuned = plain.tuned(odd_study_dir, None, family="joint", derived=True)
-    assert_allclose(scores, tuned.predict(plain.untested(odd_study_dir).sort_index()), 1e-7)
+def test_joint_model(spark, odd_dir):
+    scores = indexed(predictions.multi_response_predict(spark, odd_dir), "id")
+    tuned = plain.tuned(odd_dir, None, family="joint", derived=True)
+    assert_allclose(scores, tuned.predict(plain.untested(odd_dir).sort_index()), 1e-7)
 
 
-def test_screening_happens_inside_each_fit(spark, odd_study_dir, tmp_path):
-    x, y = plain.complete_rows(plain.features(odd_study_dir, WIDE), plain.table(odd_study_dir, "outcome"))
-    is_wide = np.arange(x.shape[1]) >= plain.features(odd_study_dir).shape[1]
+def test_screening_happens_inside_each_fit(spark, odd_dir, tmp_path):
+    x, y = plain.training(odd_dir, WIDE)
+    is_wide = np.arange(x.shape[1]) >= plain.features(odd_dir).shape[1]
 
     def choose(rows, label):
         varying, z, _ = plain.standardize(rows * is_wide)
         best = np.argsort(-np.abs(z.T @ plain.centred(label)))[:7]
         return ~is_wide | np.isin(np.arange(len(is_wide)), np.flatnonzero(varying)[best])
 
-    scores = indexed(predictions.screened_wide_predict(spark, odd_study_dir, tmp_path, keep=7), "id")
+    scores = indexed(predictions.screened_wide_predict(spark, odd_dir, tmp_path, keep=7), "id")
     for target in CHECKED:
         tuned = plain.tune(x, y[target], plain.FIXED_GRID, choose=choose)
-        assert_predicts(scores[target], plain.untested(odd_study_dir, WIDE), tuned)
+        assert_predicts(scores[target], plain.untested(odd_dir, WIDE), tuned)
         if target == "o1":
-            assert report(tmp_path, "wide_errors")["first_score_cvm"] == pytest.approx(tuned.cvm.min())
+            assert_allclose(report(tmp_path, "wide_errors")["first_score_cvm"], tuned.cvm.min())
 
 
 def searched(data_dir, file, target):
@@ -130,33 +132,37 @@ def searched(data_dir, file, target):
     return plain.tune(*rows), rows, filled.drop(y.index, errors="ignore")
 
 
-def test_penalty_search_history(spark, odd_study_dir):
-    history = indexed(penalty_search.lambda_search(spark, odd_study_dir), "target", "lambda_idx")
+def test_penalty_search_history(spark, odd_dir):
+    history = indexed(penalty_search.lambda_search(spark, odd_dir), "target", "lambda_idx")
     for target in CHECKED:
-        tuned, (x, y), _ = searched(odd_study_dir, MEDIUM, target)
+        tuned, (x, y), _ = searched(odd_dir, MEDIUM, target)
         deviance = np.square(tuned.model.predict(x)[:, :, 0] - y.to_numpy()).mean(axis=1)
-        assert_allclose(history.loc[target].T, [[len(x)] * 100, tuned.grid, deviance, tuned.cvm], 1e-5)
+        assert_allclose(
+            history.loc[target].T, [[len(x)] * 100, tuned.grid, deviance, tuned.cvm], 1e-5
+        )
         assert history.train_deviance[target].is_monotonic_decreasing
     lowest = history.groupby("target")[["train_deviance", "cvm"]].min()
     lowest.loc["total"] = lowest.sum()
-    assert_allclose(indexed(penalty_search.min_train_deviance(spark, odd_study_dir), "target"), lowest, 1e-6)
+    assert_allclose(
+        indexed(penalty_search.min_train_deviance(spark, odd_dir), "target"), lowest, 1e-6
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "file"),
     [(penalty_search.glm_search_predict, MEDIUM), (penalty_search.glm_search_predict_wide, WIDE)],
 )
-def test_penalty_search_predicts_despite_gaps(spark, odd_study_dir, tmp_path, job, file):
-    result = indexed(job(spark, odd_study_dir, tmp_path), "target", "id")
+def test_penalty_search_predicts_despite_gaps(spark, odd_dir, tmp_path, job, file):
+    result = indexed(job(spark, odd_dir, tmp_path), "target", "id")
     assert result.prediction.notna().all()
     for target in ("o1", "o18"):
-        tuned, _, waiting = searched(odd_study_dir, file, target)
+        tuned, _, waiting = searched(odd_dir, file, target)
         assert_predicts(result.prediction[target], waiting, tuned)
         assert_allclose(result.lambda_value[target], tuned.grid[tuned.best])
     totals = report(tmp_path, "penalty_search")
     assert totals["total_train_deviance"] < totals["total_cvm"]
     if file == MEDIUM:
-        pivoted = indexed(penalty_search.pivot_predictions(spark, odd_study_dir), "id")
+        pivoted = indexed(penalty_search.pivot_predictions(spark, odd_dir), "id")
         assert_allclose(pivoted, result.prediction.unstack("target")[plain.SCORES])
 
 
@@ -172,15 +178,15 @@ def held_out(data_dir, target):
     return grid[-1], pairs[pairs.index.isin(training)], pairs[~pairs.index.isin(training)]
 
 
-def test_holdout_pairs_and_bins(spark, any_study_dir, tmp_path):
-    _, fitted, expected = held_out(any_study_dir, "o1")
-    pairs = indexed(penalty_search.holdout_validation(spark, any_study_dir, tmp_path), "id")
+def test_holdout_pairs_and_bins(spark, any_dir, tmp_path):
+    _, fitted, expected = held_out(any_dir, "o1")
+    pairs = indexed(penalty_search.holdout_validation(spark, any_dir, tmp_path), "id")
     assert pairs.index.equals(expected.index)
     assert_allclose(pairs, expected, 1e-6)
     assert report(tmp_path, "holdout_model")["n_train"] == len(fitted)
     assert report(tmp_path, "labelled_frame")["n_rows"] == spark.table("train_y").count()
 
-    bins = indexed(penalty_search.predicted_vs_actual_bins(spark, any_study_dir), "bin_low")
+    bins = indexed(penalty_search.predicted_vs_actual_bins(spark, any_dir), "bin_low")
     for low, own in expected.groupby(expected.actual // 5 * 5):
         rmse = np.sqrt(np.mean((own.actual - own.predicted) ** 2))
         figures = [len(own), *own.mean(), own.predicted.min(), own.predicted.max(), rmse]
@@ -188,10 +194,10 @@ def test_holdout_pairs_and_bins(spark, any_study_dir, tmp_path):
     assert bins.n_subjects.sum() == len(expected)
 
 
-def test_model_summary(spark, odd_study_dir):
-    summary = indexed(penalty_search.model_summary(spark, odd_study_dir), "target")
+def test_model_summary(spark, odd_dir):
+    summary = indexed(penalty_search.model_summary(spark, odd_dir), "target")
     for target in CHECKED:
-        penalty, fitted, unseen = held_out(odd_study_dir, target)
+        penalty, fitted, unseen = held_out(odd_dir, target)
         errors = fitted.actual - fitted.predicted
         residual, null = (errors**2).sum(), (plain.centred(fitted.actual.to_numpy()) ** 2).sum()
         mse, r2 = residual / len(fitted), 1 - residual / null if null else np.nan
@@ -201,25 +207,27 @@ def test_model_summary(spark, odd_study_dir):
     assert summary.n_active["o18"] == 0 < summary.n_active["o1"]
 
 
-def test_grading_against_late_scores(spark, odd_study_dir):
-    grades = indexed(late_scores.withheld_outcome_grading(spark, odd_study_dir), "target")
-    winners = run_duckdb(WINNING_REPORTS, odd_study_dir).to_pandas().set_index(["target", "id"]).score
+def test_grading_against_late_scores(spark, odd_dir):
+    grades = indexed(late_scores.withheld_outcome_grading(spark, odd_dir), "target")
+    winners = run_duckdb(WINNING_REPORTS, odd_dir).to_pandas().set_index(["target", "id"]).score
     for target in CHECKED:
-        tuned = plain.tuned(odd_study_dir, target)
-        x, y = plain.complete_rows(plain.untested(odd_study_dir), winners[target])
+        tuned = plain.tuned(odd_dir, target)
+        x, y = plain.complete_rows(plain.untested(odd_dir), winners[target])
         errors = [np.mean((y - guess) ** 2) for guess in (tuned.predict(x), tuned.model.y_mean)]
         assert_allclose(grades.loc[target], [len(y), *errors], 1e-7)
 
 
-def test_refit_after_late_scores(spark, odd_study_dir, tmp_path):
-    predictions.predict_all_outcomes(spark, odd_study_dir, tmp_path)
-    result = indexed(late_scores.refit_after_late_scores(spark, odd_study_dir, tmp_path), "target", "id")
-    merged = run_duckdb(MERGED_SCORES, odd_study_dir).to_pandas().set_index("id")[plain.SCORES]
-    x, y = plain.complete_rows(plain.features(odd_study_dir), merged.where(np.isfinite(merged)))
-    waiting = plain.features(odd_study_dir).drop(merged.index, errors="ignore")
+def test_refit_after_late_scores(spark, odd_dir, tmp_path):
+    predictions.predict_all_outcomes(spark, odd_dir, tmp_path)
+    result = indexed(late_scores.refit_after_late_scores(spark, odd_dir, tmp_path), "target", "id")
+    merged = run_duckdb(MERGED_SCORES, odd_dir).to_pandas().set_index("id")[plain.SCORES]
+    x, y = plain.complete_rows(plain.features(odd_dir), merged.where(np.isfinite(merged)))
+    waiting = plain.features(odd_dir).drop(merged.index, errors="ignore")
     for target in CHECKED:
-        assert_predicts(result.old_prediction[target], waiting, plain.tuned(odd_study_dir, target))
-        assert_predicts(result.new_prediction[target], waiting, plain.tune(x, y[target], plain.FIXED_GRID))
+        assert_predicts(result.old_prediction[target], waiting, plain.tuned(odd_dir, target))
+        assert_predicts(
+            result.new_prediction[target], waiting, plain.tune(x, y[target], plain.FIXED_GRID)
+        )
     for name in ("idmissing", "output2"):
         assert sorted(int(row[0]) for row in csv_rows(tmp_path / name)) == sorted(waiting.index)
 
@@ -231,7 +239,9 @@ def changed_study(folder, **tables):
 def test_nobody_to_score_gives_an_empty_result(spark, tmp_path):
     tables = made_up_study.tables()
     tested_only = tables["demo"].join(tables["outcome"].select(["id"]), "id", join_type="left semi")
-    scores = predictions.predict_all_outcomes(spark, changed_study(tmp_path, demo=tested_only), tmp_path)
+    scores = predictions.predict_all_outcomes(
+        spark, changed_study(tmp_path, demo=tested_only), tmp_path
+    )
     assert scores.columns == ["id", *plain.SCORES] and scores.isEmpty()
     assert csv_files(tmp_path / "output1") == [["id,o1"]]
 
@@ -241,7 +251,12 @@ def test_nobody_to_score_gives_an_empty_result(spark, tmp_path):
     [
         ("outcome", lambda t: t.slice(0, 2), FitError, "3 non-empty folds"),
         ("outcome", lambda t: t.slice(0, 0), FitError, "3 non-empty folds"),
-        ("pred", lambda t: pa.concat_tables([t, t.slice(0, 1)]), InputError, "pred .* id -5 2 times"),
+        (
+            "pred",
+            lambda t: pa.concat_tables([t, t.slice(0, 1)]),
+            InputError,
+            "pred .* id -5 2 times",
+        ),
         ("demo", lambda t: t.take([0, 1, None]), InputError, "demo holds a null id"),
         ("pred", lambda t: t.drop_columns("v7"), InputError, "pred lacks .* v7"),
     ],

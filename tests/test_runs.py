@@ -11,7 +11,7 @@ from tests.support import made_up_study
 from tests.support.comparing import csv_files, csv_rows
 
 
-def test_full_run_resumes_where_it_stopped(spark, odd_study_dir, tmp_path, monkeypatch):
+def test_full_run_resumes_where_it_stopped(spark, odd_dir, tmp_path, monkeypatch):
     data_dir, out = made_up_study.write(made_up_study.tables(), tmp_path), tmp_path / "out"
     fitted, broken, forecast = [], {"wide"}, runs.forecast
 
@@ -23,7 +23,9 @@ def test_full_run_resumes_where_it_stopped(spark, odd_study_dir, tmp_path, monke
 
     def run():
         fitted.clear()
-        return {name: figures for name, *figures in runs.full_study_run(spark, data_dir, out).collect()}
+        return {
+            name: figures for name, *figures in runs.full_study_run(spark, data_dir, out).collect()
+        }
 
     monkeypatch.setattr(runs, "forecast", watched)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -33,14 +35,18 @@ def test_full_run_resumes_where_it_stopped(spark, odd_study_dir, tmp_path, monke
     described = run()
     assert fitted == ["wide"]
 
-    for name, files in (("output2", []), ("output3", ["pred2_lines"]), ("output4", ["pred3_lines"])):
-        waiting = plain.untested(odd_study_dir, *files)
+    for name, files in (
+        ("output2", []), ("output3", ["pred2_lines"]), ("output4", ["pred3_lines"])
+    ):
+        waiting = plain.untested(odd_dir, *files)
         assert described[name][:3] == [len(waiting), 19, waiting.isna().any(axis=1).sum()]
-    n_waiting = len(plain.untested(odd_study_dir))
+    n_waiting = len(plain.untested(odd_dir))
     assert described["idmissing"] == [n_waiting, 1, 0, None]
-    assert described["idall"] == [len(plain.features(odd_study_dir)) - n_waiting, 1, 0, None]
-    assert described["output1"][3] == pytest.approx(plain.tuned(odd_study_dir, "o1").cvm.min())
-    assert described["output2"][3] == pytest.approx(tuning.total_cv_error(spark, data_dir).first()[1])
+    assert described["idall"] == [len(plain.features(odd_dir)) - n_waiting, 1, 0, None]
+    assert described["output1"][3] == pytest.approx(plain.tuned(odd_dir, "o1").cvm.min())
+    assert described["output2"][3] == pytest.approx(
+        tuning.total_cv_error(spark, data_dir).first()[1]
+    )
 
     (out / "output1" / "_SUCCESS").unlink()
     (out / "receipts" / "id_lists.json").unlink()
@@ -50,44 +56,46 @@ def test_full_run_resumes_where_it_stopped(spark, odd_study_dir, tmp_path, monke
     assert again == {name: pytest.approx(figures) for name, figures in described.items()}
 
 
-def test_narrow_grid_run_numbers_every_file(spark, odd_study_dir, tmp_path):
-    result = runs.narrow_grid_study_run(spark, odd_study_dir, tmp_path).toPandas()
+def test_narrow_grid_run_numbers_every_file(spark, odd_dir, tmp_path):
+    result = runs.narrow_grid_study_run(spark, odd_dir, tmp_path).toPandas()
     for name, files in (("output2", []), ("output3", ["pred2_lines"])):
         own = result[result.output_name == name].sort_values("id")
         assert own.row_no.tolist() == list(range(1, len(own) + 1))
-        x, y = plain.complete_rows(plain.features(odd_study_dir, *files), plain.table(odd_study_dir, "outcome"))
+        x, y = plain.training(odd_dir, *files)
         tuned = plain.tune(x, y.o16, plain.FIXED_GRID ** (2 / 3))
-        assert_allclose(own.o16, tuned.predict(plain.untested(odd_study_dir, *files).sort_index()), 1e-7)
-    for name, n_scores in (("idall", 0), ("idmissing", 0), ("output1", 1), ("output2", 18), ("output3", 18)):
+        assert_allclose(own.o16, tuned.predict(plain.untested(odd_dir, *files).sort_index()), 1e-7)
+    for name, n_scores in (
+        ("idall", 0), ("idmissing", 0), ("output1", 1), ("output2", 18), ("output3", 18)
+    ):
         header = ",".join(f'"{column}"' for column in ["", "id", *plain.SCORES[:n_scores]])
         assert {lines[0] for lines in csv_files(tmp_path / name)} == {header}
         assert csv_rows(tmp_path / name)[0][0] == '"1"'
 
 
-def test_exploration_equals_its_stages_alone(spark, odd_study_dir, tmp_path, monkeypatch):
-    first = runs.exploration_run(spark, odd_study_dir, tmp_path).collect()
+def test_exploration_equals_its_stages_alone(spark, odd_dir, tmp_path, monkeypatch):
+    first = runs.exploration_run(spark, odd_dir, tmp_path).collect()
     errors = {row.stage: row.error_value for row in first}
     assert list(errors) == ["ridge", "lasso", "ols", "joint", "base", "medium", "cumulative"]
-    x, y = plain.complete_rows(plain.features(odd_study_dir), plain.table(odd_study_dir, "outcome").o1)
+    x, y = plain.training(odd_dir, scores="o1")
     assert first[0].n_rows == len(x) > first[2].n_rows
     for family in ("ridge", "lasso"):
         assert errors[family] == pytest.approx(plain.tune(x, y, family=family).cvm.min())
-    assert errors["ols"] == pytest.approx(fits.ols_report(spark, odd_study_dir).first().train_mse)
-    joint = plain.tuned(odd_study_dir, None, family="joint", derived=True)
+    assert errors["ols"] == pytest.approx(fits.ols_report(spark, odd_dir).first().train_mse)
+    joint = plain.tuned(odd_dir, None, family="joint", derived=True)
     assert errors["joint"] == pytest.approx(joint.cvm.min())
-    lowest = tuning.cv_curve(spark, odd_study_dir).where("is_min").toPandas().cvm
+    lowest = tuning.cv_curve(spark, odd_dir).where("is_min").toPandas().cvm
     assert errors["base"] == pytest.approx(lowest.sum())
     for name in ("idmissing", "output1", "output2", "output3", "output4"):
-        assert len(csv_rows(tmp_path / name)) == len(plain.untested(odd_study_dir))
+        assert len(csv_rows(tmp_path / name)) == len(plain.untested(odd_dir))
 
     for step in ("forecast", "explore", "regress_on_the_rest"):
         monkeypatch.delattr(runs, step)
-    assert runs.exploration_run(spark, odd_study_dir, tmp_path).collect() == first
+    assert runs.exploration_run(spark, odd_dir, tmp_path).collect() == first
 
 
-def test_command_line(spark, odd_study_dir, tmp_path, monkeypatch, capsys):
+def test_command_line(spark, odd_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    cli.main(["assign_folds", odd_study_dir, "--set", "n_folds=2", "--result", f"{tmp_path}/rows"])
+    cli.main(["assign_folds", odd_dir, "--set", "n_folds=2", "--result", f"{tmp_path}/rows"])
     assert {row.fold for row in spark.read.parquet(f"{tmp_path}/rows").collect()} == {0, 1}
     for arguments, message in ((["--set", "size=1"], "takes penalty"), ([], "needs demo.parquet")):
         with pytest.raises(SystemExit):

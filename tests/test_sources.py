@@ -22,11 +22,7 @@ from cohortcast.sources.sqlite import read_database, read_sqlite_table
 from cohortcast.sources.storage import read_json
 from cohortcast.sources.versioned import VersionedTable
 from tests.support import made_up_study
-from tests.support.comparing import assert_same_rows, csv_files, sorted_rows
-
-
-def rows_of(frame):
-    return sorted_rows(frame.toArrow())
+from tests.support.comparing import assert_same_rows, csv_files, rows_of
 
 
 @pytest.fixture
@@ -35,9 +31,10 @@ def database(tmp_path):
     with closing(sqlite3.connect(path)) as connection, connection:
         connection.executescript(
             """
-            CREATE TABLE "the ""people"" list" (id INTEGER PRIMARY KEY AUTOINCREMENT, t TEXT, x REAL);
-            INSERT INTO "the ""people"" list" VALUES
-                (-9223372036854775808, '', 9e999), (2, ' Ü ', NULL), (9223372036854775807, NULL, 0.1);
+            CREATE TABLE "a ""full"" list" (id INTEGER PRIMARY KEY AUTOINCREMENT, t TEXT, x REAL);
+            INSERT INTO "a ""full"" list" VALUES
+                (-9223372036854775808, '', 9e999), (2, ' Ü ', NULL),
+                (9223372036854775807, NULL, 0.1);
             CREATE TABLE pairs (a TEXT, b INT, n NUMERIC, PRIMARY KEY (a, b)) WITHOUT ROWID;
             INSERT INTO pairs VALUES ('x', 2, 1), ('x', 1, 2.5), ('a', 3, NULL);
             CREATE TABLE "empty" (id INT, data BLOB);
@@ -51,10 +48,11 @@ def database(tmp_path):
 def test_sqlite_tables_load_unchanged(spark, database):
     before = database.read_bytes()
     tables = read_database(spark, str(database))
-    assert list(tables) == ["empty", "mixed", "pairs", 'the "people" list']
+    assert list(tables) == ['a "full" list', "empty", "mixed", "pairs"]
     people = [(-(2**63), "", math.inf), (2, " Ü ", None), (2**63 - 1, None, 0.1)]
-    assert rows_of(tables['the "people" list']) == people
-    assert tables["empty"].dtypes == [("id", "bigint"), ("data", "binary")] and tables["empty"].isEmpty()
+    assert rows_of(tables['a "full" list']) == people
+    assert tables["empty"].dtypes == [("id", "bigint"), ("data", "binary")]
+    assert tables["empty"].isEmpty()
     with pytest.raises(Exception, match="column n holds a value that is no int64"):
         tables["mixed"].collect()
     assert database.read_bytes() == before
@@ -79,7 +77,8 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, settings):
         lines = [f"{number % 7},{number}" for number in range(file * 50 + 1, file * 50 + 51)]
         (tmp_path / f"{file}.csv").write_text("\r\n".join(lines))
     block = Block.from_csv(spark, str(tmp_path), ["value"])
-    assert rows_of(block.accepted().select("line_no", block.readings())) == [(n, [n]) for n in range(1, 151)]
+    numbered = block.accepted().select("line_no", block.readings())
+    assert rows_of(numbered) == [(n, [n]) for n in range(1, 151)]
     assert sorted(row.line_no for row in block.current().collect()) == list(range(144, 151))
 
 
@@ -96,7 +95,7 @@ def test_wide_file_is_read_whole_and_rejects_are_counted(spark, tmp_path):
     assert rows_of(digests) == [(7, 0, 44_849, 0.0, values[-1], checksum)]
 
 
-def test_a_study_of_raw_files_equals_its_parquet_form(spark, odd_study_dir, tmp_path):
+def test_a_study_of_raw_files_equals_its_parquet_form(spark, odd_dir, tmp_path):
     tables = made_up_study.tables()
     with closing(sqlite3.connect(tmp_path / "study.sqlite")) as connection:
         for name in SUBJECT_TABLES:
@@ -104,14 +103,16 @@ def test_a_study_of_raw_files_equals_its_parquet_form(spark, odd_study_dir, tmp_
     lines = tables["pred2_lines"].sort_by("line_no").to_pylist()
     text = [f"{line['id']},{line['cells']}".replace("\n", "?") for line in lines]
     (tmp_path / "pred2.csv").write_text("\n".join(text))
-    assert_same_rows(*(features.bind_columns(spark, d).toArrow() for d in (tmp_path, odd_study_dir)))
+    assert_same_rows(*(features.bind_columns(spark, d).toArrow() for d in (tmp_path, odd_dir)))
     listing = ingest.load_database(spark, f"{tmp_path}/study.sqlite")
     shapes = listing.groupBy("table_name", F.size("texts"), F.size("numbers")).count()
     assert rows_of(shapes) == [("demo", 2, 0, 219), ("outcome", 0, 18, 166), ("pred", 0, 105, 220)]
 
 
 SCHEMA = "id bigint, score double, note string"
-RESULTS = [(-(2**63), 5e-324, ' a "b", c'), (9, 0.1 + 0.2, "x"), (10, math.nan, None), (2**62, -1e22, "y")]
+RESULTS = [
+    (-(2**63), 5e-324, ' a "b", c'), (9, 0.1 + 0.2, "x"), (10, math.nan, None), (2**62, -1e22, "y")
+]
 READ_BACK = [(key, None if score != score else score, note) for key, score, note in RESULTS]
 
 
@@ -139,8 +140,16 @@ def test_numbered_csv_format(spark, tmp_path, settings):
     assert (tmp_path / "one.csv").read_text().splitlines() == ['"","id","o1"', *expected]
 
 
-def test_staged_tables_keep_their_names(spark, odd_study_dir, tmp_path):
-    ingest.parquet_staging(spark, odd_study_dir, tmp_path)
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for single_file in (False, True):
+        with pytest.raises(InputError):
+            write_csv(spark.range(1), str(tmp_path), single_file)
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_staged_tables_keep_their_names(spark, odd_dir, tmp_path):
+    ingest.parquet_staging(spark, odd_dir, tmp_path)
     area = StagingArea(spark, f"{tmp_path}/staged")
     assert area.lookup("pred3").terms == BLOCK_PREDICTORS["pred3_lines"]
     area.publish("pred3", Design.of_numbers(spark.range(2).selectExpr("id", "1d AS a"), ["a"]))
@@ -155,7 +164,9 @@ def test_versions_are_whole_and_written_once(spark, tmp_path):
         table.upsert(spark.range(version, version + 2).withColumn("value", F.lit(version)), version)
     table.upsert(spark.range(9).withColumn("value", F.lit(-1)), 3)
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(9).selectExpr("id", "if(id < 8, 4, raise_error('stopped')) value"), 4)
+        table.upsert(
+            spark.range(9).selectExpr("id", "if(id < 8, 4, raise_error('stopped')) value"), 4
+        )
     assert table.latest_version() == 3
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert rows_of(table.read(before=2)) == [(0, 0), (1, 1), (2, 1)]
@@ -165,7 +176,9 @@ def test_versions_are_whole_and_written_once(spark, tmp_path):
 def test_an_older_report_never_replaces_a_newer_one(spark, tmp_path):
     def reports(report_id, day, score):
         moment = datetime(2025, 1, day, tzinfo=UTC)
-        return small_frame(spark, [(report_id, 1, "o1", score, moment, moment)], SCHEMAS["late_scores"])
+        return small_frame(
+            spark, [(report_id, 1, "o1", score, moment, moment)], SCHEMAS["late_scores"]
+        )
 
     book = ScoreBook(spark, str(tmp_path), ["o1", "o2"])
     book.start_from(small_frame(spark, [(1, 1.0, 2.0)], "id bigint, o1 double, o2 double"))
@@ -174,7 +187,9 @@ def test_an_older_report_never_replaces_a_newer_one(spark, tmp_path):
     assert rows_of(book.scores()) == [(1, 50.0, 2.0, 1, "updated")]
 
 
-def test_merging_again_changes_nothing(spark, odd_study_dir, tmp_path):
-    assert_same_rows(*(late_scores.outcome_upsert(spark, odd_study_dir, tmp_path).toArrow() for _ in "12"))
+def test_merging_again_changes_nothing(spark, odd_dir, tmp_path):
+    assert_same_rows(
+        *(late_scores.outcome_upsert(spark, odd_dir, tmp_path).toArrow() for _ in "12")
+    )
     reasons = spark.read.parquet(f"{tmp_path}/quarantine/late_scores").select("reason").distinct()
     assert rows_of(reasons) == [("no_id",), ("no_score",), ("no_test_time",), ("unknown_outcome",)]

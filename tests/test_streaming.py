@@ -28,11 +28,15 @@ class Feed:
         self.folder = folder / name
         self.folder.mkdir()
         self.table = made_up_study.tables()[name]
-        self.halves = np.array_split(np.random.default_rng(list(name.encode())).permutation(len(self.table)), 2)
+        self.halves = np.array_split(
+            np.random.default_rng(list(name.encode())).permutation(len(self.table)), 2
+        )
         self.stream = stream_table(spark, name, str(self.folder))
 
     def deliver(self):
-        pq.write_table(self.table.take(self.halves.pop()), self.folder / f"{len(self.halves)}.parquet")
+        pq.write_table(
+            self.table.take(self.halves.pop()), self.folder / f"{len(self.halves)}.parquet"
+        )
 
 
 def run_with_stops(start, feeds, folder):
@@ -48,13 +52,15 @@ def run_with_stops(start, feeds, folder):
 
 
 @pytest.fixture
-def study(spark, odd_study_dir):
-    return Study(spark, odd_study_dir)
+def study(spark, odd_dir):
+    return Study(spark, odd_dir)
 
 
 def test_scoring(spark, study, tmp_path):
     job, feed = LiveScoring(spark, tmp_path), Feed(spark, tmp_path, "pred")
-    run_with_stops(lambda: job.start(feed.stream, study.demo, study.stored_model("base")), [feed], tmp_path)
+    run_with_stops(
+        lambda: job.start(feed.stream, study.demo, study.stored_model("base")), [feed], tmp_path
+    )
     expected = stored_models.score_stored_model(spark, study.data_dir)
     assert_same_rows(job.predictions().toArrow(), expected.toArrow())
 
@@ -63,14 +69,18 @@ def test_block_ingest(spark, study, tmp_path):
     job, feed = BlockIngest(spark, tmp_path), Feed(spark, tmp_path, "pred2_lines")
     block = study.block("pred2_lines")
     run_with_stops(lambda: job.start(Block(feed.stream, block.terms)), [feed], tmp_path)
-    counts = block.accepted().groupBy("id").agg(F.max("line_no").alias("line_no"), F.count("*").alias("n_lines"))
+    counts = block.accepted().groupBy("id").agg(
+        F.max("line_no").alias("line_no"), F.count("*").alias("n_lines")
+    )
     expected = features.rename_series(spark, study.data_dir).join(counts, "id")
     assert_same_rows(job.current().toArrow(), expected.select(job.current().columns).toArrow())
     assert_same_rows(job.quarantine().toArrow(), block.rejected().toArrow())
 
 
 def test_cohorts(spark, study, tmp_path):
-    job, feeds = CohortTracker(spark, tmp_path), [Feed(spark, tmp_path, n) for n in study.subject_tables]
+    job, feeds = CohortTracker(spark, tmp_path), [
+        Feed(spark, tmp_path, n) for n in study.subject_tables
+    ]
     run_with_stops(lambda: job.start(*(feed.stream for feed in feeds)), feeds, tmp_path)
     assert_same_rows(job.cohorts().toArrow(), tables.cohort_split(spark, study.data_dir).toArrow())
 
@@ -90,7 +100,9 @@ def test_error_monitor(spark, study, tmp_path):
 def test_model_refresh(spark, study, tmp_path):
     job, feed = ModelRefresh(spark, tmp_path), Feed(spark, tmp_path, "outcome")
     run_with_stops(lambda: job.start(feed.stream, study.design()), [feed], tmp_path)
-    both = job.coefficients().join(fits.lasso_fit(spark, study.data_dir), ["target", "term"], "full")
+    both = job.coefficients().join(
+        fits.lasso_fit(spark, study.data_dir), ["target", "term"], "full"
+    )
     _, _, streamed, n_rows, expected = zip(*both.collect())
     assert_allclose(streamed, expected, 1e-7, 1e-9)
     assert set(n_rows) == {tables.complete_cases(spark, study.data_dir).count()}

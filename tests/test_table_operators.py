@@ -19,11 +19,7 @@ from cohortcast.plans import features, stored_models
 from cohortcast.plans.stored_models_sql import BASE_PREDICTIONS_BY_SUBJECT
 from cohortcast.session import small_frame
 from tests.support import brute_force as plain
-from tests.support.comparing import assert_same_rows, run_duckdb, sorted_rows
-
-
-def rows_of(frame):
-    return sorted_rows(frame.toArrow())
+from tests.support.comparing import assert_same_rows, rows_of, run_duckdb
 
 
 @pytest.fixture
@@ -69,7 +65,8 @@ def test_salting_changes_no_row(spark, how):
 
 def test_columns_by_name_position_and_range(spark):
     frame = spark.range(1).selectExpr("id", "1d AS `a.b`", "2d AS c", "double('nan') AS d")
-    assert columns.select_columns(frame, "d", Span(3, "a.b"), [1]).columns == ["d", "c", "a.b", "id"]
+    selected = columns.select_columns(frame, "d", Span(3, "a.b"), [1])
+    assert selected.columns == ["d", "c", "a.b", "id"]
     assert columns.drop_columns(frame, Span(2, 3)).columns == ["id", "d"]
     assert rows_of(columns.group_columns(frame, True, x=Span(2, 3), y="d")) == [(0, [1, 2], [None])]
     for selection in ("e", 0, 5):
@@ -101,7 +98,9 @@ def test_levels_and_dummies(spark):
 
 def test_filling_keeps_constants_exactly_constant(spark):
     rows = [(key, 0.1, None, float(key)) for key in range(7)] + [(7, None, None, None)]
-    design = Design.of_numbers(small_frame(spark, rows, "id long, a double, b double, c double"), "abc")
+    design = Design.of_numbers(
+        small_frame(spark, rows, "id long, a double, b double, c double"), "abc"
+    )
     assert rows_of(MeanFill.learn(design).apply(design).rows)[-1] == (7, [0.1, 0.0, 3.0])
 
 
@@ -112,15 +111,16 @@ def test_row_numbers_run_on_across_partitions(spark, settings):
     assert rows_of(numbered) == list(enumerate(range(-249, 251), start=1))
 
 
-def test_balanced_folds(spark, odd_study_dir):
-    x, _ = plain.complete_rows(plain.features(odd_study_dir), plain.table(odd_study_dir, "outcome"))
-    dealt = rows_of(features.assign_balanced_folds(spark, odd_study_dir))
+def test_balanced_folds(spark, odd_dir):
+    x, _ = plain.training(odd_dir)
+    dealt = rows_of(features.assign_balanced_folds(spark, odd_dir))
     assert [key for key, _ in dealt] == sorted(x.index)
     assert Counter(fold for _, fold in dealt) == Counter(place % 10 for place in range(len(x)))
     assert len(set(np.diff([fold for _, fold in dealt]))) > 10
 
     ids = small_frame(spark, [(key,) for key in x.index], "id long").repartition(3)
-    assert rows_of(Folds().balanced(ids, "id")) == dealt != rows_of(Folds(seed=1).balanced(ids, "id"))
+    assert rows_of(Folds().balanced(ids, "id")) == dealt
+    assert rows_of(Folds(seed=1).balanced(ids, "id")) != dealt
 
 
 def test_split_weights_need_not_sum_to_one(spark):
@@ -135,9 +135,9 @@ def assert_near_quantile(estimate, values, level):
     assert np.abs(places - level * len(values)).min() <= slack
 
 
-def test_predictor_profile_is_within_its_bounds(spark, any_study_dir):
-    pred = plain.table(any_study_dir, "pred")
-    profile = features.approx_predictor_profile(spark, any_study_dir).collect()
+def test_predictor_profile_is_within_its_bounds(spark, any_dir):
+    pred = plain.table(any_dir, "pred")
+    profile = features.approx_predictor_profile(spark, any_dir).collect()
     assert sorted(row.term for row in profile) == sorted(pred)
     for row in profile:
         values = pred[row.term].dropna()
@@ -147,10 +147,10 @@ def test_predictor_profile_is_within_its_bounds(spark, any_study_dir):
             assert_near_quantile(row[name], values, level)
 
 
-def test_error_quantiles_are_within_their_bounds(spark, any_study_dir):
-    predicted = run_duckdb(BASE_PREDICTIONS_BY_SUBJECT, any_study_dir).to_pandas().set_index("id")
-    errors = (predicted - plain.table(any_study_dir, "outcome")).abs()
-    summary = stored_models.approx_error_quantiles(spark, any_study_dir).collect()
+def test_error_quantiles_are_within_their_bounds(spark, any_dir):
+    predicted = run_duckdb(BASE_PREDICTIONS_BY_SUBJECT, any_dir).to_pandas().set_index("id")
+    errors = (predicted - plain.table(any_dir, "outcome")).abs()
+    summary = stored_models.approx_error_quantiles(spark, any_dir).collect()
     assert len(summary) == 18
     for row in summary:
         values = errors[row.target].dropna()
@@ -162,6 +162,6 @@ def test_error_quantiles_are_within_their_bounds(spark, any_study_dir):
             assert_near_quantile(row[name], values, level)
 
 
-def test_profile_of_no_rows(spark, empty_study_dir):
-    profile = features.approx_predictor_profile(spark, empty_study_dir).drop("term")
+def test_profile_of_no_rows(spark, empty_dir):
+    profile = features.approx_predictor_profile(spark, empty_dir).drop("term")
     assert rows_of(profile) == [(0, *[None] * 7, 0)] * 105
