@@ -8,14 +8,16 @@ features, and kept as far as none outside the working set should have entered.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from cohortcast.errors import FitError
 from cohortcast.numerics.standardized import DEPENDENT, Standardized
 
-# Gradients are compared with these shares of the penalty at which the first feature enters.
-NOISE = 1e-12
-TOLERANCE = 1e-6
+# Gradients are compared with these shares of the penalty at which the first feature enters: what
+# counts as 0, and how far from optimal a fit may be.
+NOISE, TOLERANCE = 1e-12, 1e-9
 # Knots this close are simultaneous and the earlier feature goes first. Of two identical features
 # the same one is then always chosen, whatever the order of the rows.
 TIE = 1e-11
@@ -25,42 +27,48 @@ CANDIDATES_PER_KNOT = 3
 ROWS_AT_ONCE = 32
 
 
+class _Start(NamedTuple):
+    """A model to go on from: its features, signs, inverse correlations and unpenalised fit."""
+
+    features: np.ndarray = np.zeros(0, int)
+    signs: np.ndarray = np.zeros(0)
+    inverse: np.ndarray = np.zeros((0, 0))
+    unpenalised: np.ndarray = np.zeros(0)
+
+
 def lasso_path(problem: Standardized, slopes: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """The coefficients at each of the falling ``penalties``, for a label with these ``slopes``."""
     path, largest = np.zeros((len(penalties), len(slopes))), np.abs(slopes).max(initial=0.0)
     done = np.count_nonzero(penalties >= largest)
-    model, inverse, signs = np.zeros(0, int), np.zeros((0, 0)), np.zeros(0)
     usual = max(MIN_CANDIDATES, problem.max_rank // 3)
-    coefs, gradient, urgency, size = np.zeros_like(slopes), slopes, np.abs(slopes), usual
+    enough_knots = usual / CANDIDATES_PER_KNOT
+    if len(slopes) <= 3 * max(usual, problem.max_rank):
+        usual, enough_knots = len(slopes), np.inf
+    start, urgency, size = _Start(), np.abs(slopes), usual
     while done < len(penalties):
-        if not len(model) and len(slopes) <= 3 * max(size, problem.max_rank):
-            near, enough_knots = np.arange(len(slopes)), np.inf
-        else:
-            urgency[model] = np.inf
-            near = np.concatenate([model, np.sort(np.argsort(-urgency)[len(model) :][:size])])
-            enough_knots = usual / CANDIDATES_PER_KNOT
-        unpenalised = coefs[model] + inverse @ gradient[model]
-        stretch = _Stretch(problem, near, slopes[near], inverse, signs, unpenalised)
+        urgency[start.features] = np.inf
+        joining = np.argsort(-urgency)[len(start.features) :][:size]
+        near = np.concatenate([start.features, np.sort(joining)])
+        stretch = _Stretch(problem, near, slopes[near], start)
         points = stretch.follow(penalties[done:], enough_knots, NOISE * largest)
 
         gradients = slopes - problem.explained(near, points)
         limits = penalties[done : done + len(points), None] + NOISE * largest
         error = np.abs(gradients[:, near] - limits * np.sign(points)) - limits * (points == 0)
         if not np.all(error <= TOLERANCE * largest):
-            raise FitError(f"the lasso did not converge below penalty {penalties[done]:g}")
+            raise FitError(f"the lasso lost its precision below penalty {penalties[done]:g}")
         pressure = np.abs(gradients) / limits
         n_valid = np.cumprod((np.delete(pressure, near, axis=1) <= 1).all(axis=1)).sum()
         urgency = pressure[max(0, n_valid - 1) : n_valid + 1].max(axis=0)
         path[done : done + n_valid, near] = points[:n_valid]
         done, size = done + n_valid, usual if n_valid else 2 * size
         if n_valid and done < len(penalties):
-            coefs, gradient = path[done - 1], gradients[n_valid - 1]
-            model, inverse, signs = stretch.model_at(n_valid - 1)
+            start = stretch.model_at(n_valid - 1, path[done - 1], gradients[n_valid - 1])
     return path
 
 
 class _Stretch:
-    """The path on the features ``near``, of which the first ``len(signs)`` start in the model.
+    """The path on the features ``near``, which begin with those of the model ``start``.
 
     Between knots, ``level - penalty * rate`` is the coefficient of a feature in the model and the
     gradient of one outside it. A knot, where a coefficient reaches 0 or a gradient the penalty,
@@ -69,14 +77,9 @@ class _Stretch:
     """
 
     def __init__(
-        self,
-        problem: Standardized,
-        near: np.ndarray,
-        slopes: np.ndarray,
-        inverse: np.ndarray,
-        signs: np.ndarray,
-        unpenalised: np.ndarray,
+        self, problem: Standardized, near: np.ndarray, slopes: np.ndarray, start: _Start
     ) -> None:
+        _, signs, inverse, unpenalised = start
         size, rate = len(signs), inverse @ signs
         self.near, self.inverse, self.max_rank = near, inverse, problem.max_rank
         self.outer_rows = problem.correlations(near[size:], near)
@@ -111,8 +114,8 @@ class _Stretch:
             self._pass_knot(feature, sign, self._current_row(feature, knots))
         raise FitError(f"the lasso did not converge at penalty {penalties[len(points)]:g}")
 
-    def model_at(self, point: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The features in the model at a reached point, their inverse correlations and signs."""
+    def model_at(self, point: int, coefs: np.ndarray, gradient: np.ndarray) -> _Start:
+        """The model at a reached point, where all features have these coefficients and gradient."""
         count, signs = self.reached[point]
         used, size = np.flatnonzero(signs), len(self.inverse)
         sweeps = self.sweeps[:count].take(used, axis=1)
@@ -120,7 +123,8 @@ class _Stretch:
         inverse -= self._starting_rows(used).take(used, axis=1)
         inverse.flat[:: len(used) + 1] += 2 * (used >= size)
         # Any asymmetry from floating point would grow with every stretch.
-        return self.near[used], (inverse + inverse.T) / 2, signs[used]
+        model, inverse = self.near[used], (inverse + inverse.T) / 2
+        return _Start(model, signs[used], inverse, coefs[model] + inverse @ gradient[model])
 
     def _pass_knot(self, feature: int, sign: float, row: np.ndarray) -> None:
         """Let ``feature`` enter the model with ``sign``, or leave it if that is 0."""

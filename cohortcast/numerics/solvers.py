@@ -9,13 +9,10 @@ from __future__ import annotations
 import numpy as np
 
 from cohortcast.errors import FitError
+from cohortcast.numerics.joint_lasso import joint_path
 from cohortcast.numerics.lasso import lasso_path
 from cohortcast.numerics.standardized import DEPENDENT, Standardized
 
-# The joint lasso stops when no coefficient moves by more than this share of the largest penalty.
-JOINT_TOLERANCE = 1e-10
-JOINT_MAX_STEPS = 100_000
-
 
 def mean_only(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """No feature is used, which leaves the mean as the prediction."""
@@ -51,36 +48,17 @@ def ridge(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> n
 
 def lasso(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """A lasso of its own for each label."""
-    return np.array([lasso_path(problem, slopes, penalties) for slopes in problem.slopes(labels)])
 
+    def path(slopes: np.ndarray) -> np.ndarray:
+        try:
+            return lasso_path(problem, slopes, penalties)
+        except FitError:
+            # Nearly identical features cost that method its digits. This one is slower but steady.
+            return joint_path(problem, slopes[None], penalties)[0]
 
-def joint_lasso(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """One lasso for all labels, which selects a feature for all of them or for none.
-
-    Each penalty is solved by alternating directions (Boyd et al., 2011) from the previous answer.
-    """
-    values, vectors = problem.spectrum
-    slopes = problem.slopes(labels)
-    largest = np.linalg.norm(slopes, axis=0).max(initial=0.0)
-    path = mean_only(problem, labels, penalties)
-    coefs, gradient = np.zeros_like(slopes), slopes
-    for index in np.flatnonzero(penalties < largest):
-        penalty = penalties[index]
-        flattest = values.min() if len(values) == len(vectors) else 0.0
-        weight = np.sqrt(flattest) + (penalty / largest) ** 0.75 + 1e-6
-        damping = vectors * (values / (values + weight))
-        for step in range(JOINT_MAX_STEPS):
-            pulled = coefs + (slopes - gradient) / weight
-            move = pulled - (pulled @ damping) @ vectors.T - coefs
-            relaxed = coefs + 1.7 * move + gradient / weight
-            lengths = np.maximum(np.linalg.norm(relaxed, axis=0), 1e-300)
-            coefs = relaxed * np.maximum(1 - penalty / weight / lengths, 0.0)
-            gradient = weight * (relaxed - coefs)
-            if step and np.abs(move).max() <= JOINT_TOLERANCE * largest:
-                break
-        else:
-            raise FitError(f"the joint lasso did not converge at penalty {penalty:g}")
-        path[:, index] = coefs
-    return path
+    return np.array([path(slopes) for slopes in problem.slopes(labels)])
 
 
+def joint_lasso(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """One lasso for all labels together."""
+    return joint_path(problem, problem.slopes(labels), penalties)

@@ -6,6 +6,7 @@ from functools import cached_property
 
 import numpy as np
 
+from cohortcast.errors import FitError
 from cohortcast.numerics.summaries import Moments
 
 # A feature is a combination of others when they leave less than this share of its variance.
@@ -16,6 +17,8 @@ class Standardized:
     """The features that vary among ``candidates``, numbered by their place in ``columns``."""
 
     def __init__(self, moments: Moments, candidates: np.ndarray) -> None:
+        if not np.isfinite(moments.squares[candidates]).all():
+            raise FitError("a feature has values whose squares are too large for a double")
         self.moments = moments
         self.columns = candidates[moments.squares[candidates] > 0]
         self.scale = np.sqrt(moments.squares[self.columns] / moments.count)

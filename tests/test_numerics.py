@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
 from cohortcast.errors import FitError
-from cohortcast.numerics import lasso, solvers
+from cohortcast.numerics import joint_lasso, lasso, solvers
 from cohortcast.numerics.standardized import Standardized
 from cohortcast.numerics.summaries import Margins, Moments, Pool
 from tests.support import brute_force as plain
@@ -64,7 +64,7 @@ def test_the_first_of_identical_features_is_chosen(seed):
     assert problem.columns[paths.any(axis=(0, 1))].max() < x.shape[1]
 
 
-@settings(many_examples, max_examples=30)
+@many_examples
 @problems
 def test_joint_lasso_is_optimal(seed, n_rows, n_features, n_values):
     x, y, problem, labels = awkward_problem(seed, n_rows, n_features, n_values)
@@ -82,9 +82,25 @@ def test_ridge_and_least_squares_match_direct_solutions(seed, n_rows, n_features
         assert_allclose(solved[0, 0], expected, 1e-6, 1e-6)
 
 
+@pytest.mark.parametrize("shape", [(60, 900), (150, 40)])
+@pytest.mark.parametrize("flaw", ["near_copies", "wild_row"])
+def test_badly_conditioned_features(shape, flaw):
+    random = np.random.default_rng(5)
+    x = random.normal(size=shape)
+    y = x[:, :2] + random.normal(size=(len(x), 2))
+    if flaw == "near_copies":
+        x[:, 1::2] = x[:, ::2] + 1e-4 * x[:, 1::2]
+    else:
+        x[0] *= 1e4
+    problem = Standardized(Moments.of(np.hstack([x, y]), 2), np.arange(x.shape[1]))
+    labels, penalties = x.shape[1] + np.arange(2), np.logspace(1, -3, 40)
+    assert_optimal(x, y[:, :1], solvers.lasso(problem, labels[:1], penalties), penalties)
+    assert_optimal(x, y, solvers.joint_lasso(problem, labels, penalties), penalties)
+
+
 def test_a_fit_that_does_not_converge_fails(monkeypatch):
     _, _, problem, labels = awkward_problem(1, 30, 10, 1000)
-    monkeypatch.setattr(solvers, "JOINT_MAX_STEPS", 2)
+    monkeypatch.setattr(joint_lasso, "MAX_STEPS", 2)
     monkeypatch.setattr(lasso, "DEPENDENT", 0.99)
     for solver in (solvers.lasso, solvers.joint_lasso):
         with pytest.raises(FitError, match="did not converge"):
