@@ -24,6 +24,7 @@ from cohortcast.operators.tiled_fits import tiled_fits
 # The most numbers that the moments of one split may hold (320 MB): about 6,300 features in use
 # for any number of rows. Larger problems are cut into tiles and solved across the cluster.
 TASK_CELLS = 40_000_000
+TASK_CELLS_SETTING = "spark.cohortcast.taskCells"
 # Fewer multiplications than this are not worth a task of their own.
 WORK_PER_TASK = 1e9
 
@@ -52,11 +53,13 @@ def fit_many(
 
     - ``rows_per_target``: a row needs only the label of the target in question.
     - ``keep_fold_models``: keep the coefficients of the cross-validation fits too.
-    - ``task_cells``: the size up to which one task holds the moments of a split.
+    - ``task_cells``: the size up to which one task holds the moments of a split. The default is
+      the session's ``spark.cohortcast.taskCells``, or else 40 million numbers.
     """
     if not training.targets:
         raise InputError("the design has no labels to fit")
-    chosen = FitOptions(folds, **options)
+    task_cells = int(training.rows.sparkSession.conf.get(TASK_CELLS_SETTING, str(TASK_CELLS)))
+    chosen = FitOptions(folds, **{"task_cells": task_cells, **options})
     if chosen.rows_per_target and any(recipe.family == "joint" for recipe in recipes.values()):
         raise InputError("a joint model needs the same rows for all its targets")
     fits = _fits(training, dict(recipes), training.extent, chosen)

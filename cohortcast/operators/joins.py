@@ -12,7 +12,9 @@ from cohortcast.errors import InputError
 from cohortcast.functions.values import quoted
 
 LABELLED, UNLABELLED = "idall", "idmissing"
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 250
+# More pieces than this per shuffle partition would spread a key no better.
+SALTS_PER_PARTITION = 16
 MAX_SALTED_KEYS = 10_000
 
 
@@ -67,9 +69,11 @@ def join_repeated(
     other keys join as they are. ``keep_unmatched`` makes it a left join, a case whose skewed side
     adaptive execution cannot split.
     """
+    partitions = int(repeated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = f"least(ceil(count(*) / {rows_per_salt}), {SALTS_PER_PARTITION * partitions})"
     heavy = F.broadcast(
         repeated.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .agg(F.expr(n_salts).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), key)
         .limit(MAX_SALTED_KEYS)

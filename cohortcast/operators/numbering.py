@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,17 @@ def with_row_numbers(frame: DataFrame, *order_by: str | Column) -> DataFrame:
     """
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ordered = materialize(frame.orderBy(*order_by).withColumns(places))
-    ranges = sorted(ordered.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    shifts, next_number = [0] * (ranges[-1][0] + 1 if ranges else 1), 1
-    for index, first_serial, size in ranges:
-        shifts[index] = next_number - first_serial
-        next_number += size
+    by_range = dict(serial_shifts(ordered, ["_range"], "_serial"))
+    shifts = [by_range.get(index, 0) for index in range(max(by_range, default=0) + 1)]
     number = F.col("_serial") + array_literal(shifts, "bigint")[F.col("_range")]
     return ordered.select(number.alias(ROW_NUMBER), *map(quoted, frame.columns))
+
+
+def serial_shifts(frame: DataFrame, piece: Sequence[str], serial: str) -> list[tuple]:
+    """Each piece's key, and what to add to its consecutive ``serial`` to count on from 1."""
+    shifts, next_number = [], 1
+    pieces = frame.groupBy(*piece).agg(F.min(serial), F.count("*")).collect()
+    for *key, first, size in sorted(pieces):
+        shifts.append((*key, next_number - first))
+        next_number += size
+    return shifts

@@ -21,7 +21,7 @@ def profile_table(frame: DataFrame) -> DataFrame:
     """One row per column: its place and type, the row count, and its nulls and non-finite values.
 
     Only the gaps are unfolded into rows and counted, which keeps the aggregate small for a table
-    of any width. A leading cell that is always null counts the rows.
+    of any width.
     """
     names, kinds = zip(*frame.dtypes)
 
@@ -29,24 +29,22 @@ def profile_table(frame: DataFrame) -> DataFrame:
         not_finite = f"abs({name}) >= double('inf')" if kind in ("double", "float") else "false"
         return f"CASE WHEN {name} IS NULL THEN true WHEN {not_finite} THEN false END"
 
-    cells = ", ".join(["true", *map(is_null_gap, map(quoted, names), kinds)])
+    cells = ", ".join(map(is_null_gap, map(quoted, names), kinds))
     flags = frame.selectExpr(f"array({cells}) AS flags")
-    gaps = flags.selectExpr("posexplode_outer(flags) AS (column_no, is_null)").dropna()
-    every_column = frame.sparkSession.range(0, len(names) + 1, 1, 1).selectExpr("int(id) column_no")
-    counts = (
+    gaps = flags.selectExpr("posexplode_outer(flags) AS (place, is_null)").dropna()
+    every_column = frame.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS place")
+    return (
         gaps.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_no")
+        .groupBy("place")
         .agg(F.expr("count_if(is_null) AS n_null"), F.expr("count_if(NOT is_null) AS n_not_finite"))
-        .withColumn("n_rows", F.expr("max(n_null) OVER ()"))
-    )
-    place = F.col("column_no") - 1
-    return counts.where(place >= 0).select(
-        array_literal(names, "string")[place].alias("column_name"),
-        "column_no",
-        array_literal(kinds, "string")[place].alias("data_type"),
-        "n_rows",
-        "n_null",
-        "n_not_finite",
+        .select(
+            array_literal(names, "string")[F.col("place")].alias("column_name"),
+            F.expr("place + 1 AS column_no"),
+            array_literal(kinds, "string")[F.col("place")].alias("data_type"),
+            F.lit(frame.count()).cast("bigint").alias("n_rows"),
+            "n_null",
+            "n_not_finite",
+        )
     )
 
 

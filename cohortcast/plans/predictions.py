@@ -105,8 +105,8 @@ def predict_all_outcomes(
 ) -> DataFrame:
     """Tune a lasso for each of the 18 scores, and publish predictions for untested subjects."""
     study = Study(spark, data_dir)
-    _, tuned = together(spark, study.checked, lambda: forecast(study))
-    return publish(Outputs(spark, output_dir), tuned, first_score=True)
+    together(spark, study.checked, study.design)
+    return publish(Outputs(spark, output_dir), forecast(study), first_score=True)
 
 
 def predict_outcomes_medium(

@@ -164,8 +164,11 @@ class Study:
         return conform(name, read_sqlite_table(self.spark, path, name))
 
     def _base_design(self) -> Design:
-        dummies = Design.of_categories(self.demo, self.levels, KEY)
-        return dummies.append_numbers(self.pred, BASE_PREDICTORS)
+        def build() -> Design:
+            dummies = Design.of_categories(self.demo, self.levels, KEY)
+            return dummies.append_numbers(self.pred, BASE_PREDICTORS)
+
+        return self._once("base_design", build)
 
     def _widen(self, design: Design, feature_set: str) -> Design:
         if feature_set not in FEATURE_SETS:

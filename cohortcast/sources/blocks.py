@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions import fields
 from cohortcast.functions.values import array_literal
 from cohortcast.functions.wide_fields import parse_dense, parse_sparse
-from cohortcast.session import materialize, scratch_path
+from cohortcast.operators.numbering import serial_shifts
+from cohortcast.session import scratch_path, small_frame
 from cohortcast.sources import storage
 
 # Lines with more readings than this are converted in Arrow batches and modelled in sparse form.
@@ -135,18 +136,14 @@ class Block:
 def _number_lines(text: DataFrame, width: int) -> DataFrame:
     """Add ``line_no`` to a text scan, from each line's place in its split and the splits' sizes.
 
-    The lines are stored first, as a second scan might split the files differently. Only one row per
-    split goes through the window.
+    The lines are stored first, as a second scan might split the files differently. One row per
+    split is collected.
     """
-    split = ["file_path", "file_block_start"]
+    spark, split = text.sparkSession, ["file_path", "file_block_start"]
     places = [F.col("_metadata")[name].alias(name) for name in split]
     located = text.select("value", *places, F.monotonically_increasing_id().alias("serial"))
-    located = storage.write_parquet(located, scratch_path(text.sparkSession, "lines"), width)
-    lines_so_far = F.sum("n_lines").over(Window.orderBy(*split))
-    shifts = materialize(
-        located.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
-        .select(*split, (lines_so_far - F.col("last")).alias("shift"))
-    )
-    shifts = shifts.hint("broadcast" if shifts.count() <= MAX_BROADCAST_SPLITS else "shuffle_hash")
+    located = storage.write_parquet(located, scratch_path(spark, "lines"), width)
+    rows = serial_shifts(located, split, "serial")
+    shifts = small_frame(spark, rows, "file_path string, file_block_start bigint, shift bigint")
+    shifts = shifts.hint("broadcast" if len(rows) <= MAX_BROADCAST_SPLITS else "shuffle_hash")
     return located.join(shifts, split).selectExpr("serial + shift AS line_no", "value")

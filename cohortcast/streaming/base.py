@@ -5,20 +5,39 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob:
     """A job that keeps its progress and its output under ``folder``.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it works off
     what has arrived, batch by batch, and ends.
+
+    ``partitions`` overrides the session's shuffle partitions for this job. Spark fixes the number
+    at the first start and visits every partition of the state in every batch, so it should follow
+    the cores and the size of the state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        partitions: int | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.interval = interval
+        self.partitions = partitions
 
     def _start(self, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.folder}/checkpoints/{name}"
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        # A stream copies the session's settings as it starts.
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, self.partitions or usual)
+        try:
+            return writer.trigger(**trigger).start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
