@@ -10,6 +10,8 @@ zero. A missing reading is listed, with a null value.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortcast.functions.fields import MISSING_MARKS, PADDING
-from cohortcast.numerics.arrays import list_array, ragged_array, to_floats
+from cohortcast.numerics.arrays import CHUNK_CELLS, list_array, ragged_array, to_floats
 
 SPARSE_TYPE = "struct<positions: array<int>, values: array<double>>"
 DIGEST_TYPE = (
@@ -54,13 +56,15 @@ def parse_sparse(cells: Column) -> Column:
 
 def parse_dense(cells: Column, width: int) -> Column:
     """A well-formed line of ``width`` fields as an array of doubles, null where missing."""
-
-    def convert(lines: pa.Array) -> pa.Array:
-        matrix = np.zeros((len(lines), width))
-        for row, line in zip(matrix, lines):
-            positions, values = _readings(line)
-            row[positions] = values
-        return list_array(matrix, pa.float64())
+    step = max(1, CHUNK_CELLS // width)
+
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lines in (text[at : at + step] for text in batches for at in range(0, len(text), step)):
+            matrix = np.zeros((len(lines), width))
+            for row, line in zip(matrix, lines):
+                positions, values = _readings(line)
+                row[positions] = values
+            yield list_array(matrix, pa.float64())
 
     return F.arrow_udf(convert, "array<double>")(cells)
 

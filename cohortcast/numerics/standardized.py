@@ -30,9 +30,11 @@ class Standardized:
         return products / (self.moments.count * self.scale)
 
     def correlations(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """A block of the features' correlation matrix."""
+        """A block of the features' correlation matrix. The whole of it is shared, and read-only."""
         if self.moments.is_factored:
             return self._matrix[rows] @ self._matrix[columns].T
+        if np.array_equal(rows, np.arange(len(self.columns))) and np.array_equal(rows, columns):
+            return self._matrix
         return self._matrix[rows].take(columns, axis=1)
 
     def explained(self, features: np.ndarray, coefs: np.ndarray) -> np.ndarray:
@@ -58,10 +60,11 @@ class Standardized:
     def _matrix(self) -> np.ndarray:
         """The correlation matrix or, from factored moments, its factor with a row per feature."""
         lengths = np.sqrt(self.moments.squares[self.columns])
-        scaled = self.moments.matrix.take(self.columns, axis=1)
-        scaled /= lengths
         if self.moments.is_factored:
-            return np.ascontiguousarray(scaled.T)
-        scaled = scaled[self.columns]
+            scaled = self.moments.matrix.T[self.columns]
+        else:
+            scaled = self.moments.matrix[np.ix_(self.columns, self.columns)]
+            scaled /= lengths
         scaled /= lengths[:, None]
+        scaled.flags.writeable = False
         return scaled

@@ -85,10 +85,29 @@ class Moments(Summary):
     smaller factor, the deviations.
     """
 
+    @classmethod
+    def from_bytes(cls, count: int, data: bytes, width: int) -> Self:
+        """Undo :meth:`to_bytes`."""
+        if 2 * count <= width:
+            return super().from_bytes(count, data, width)
+        origin, offset, triangle = np.split(np.frombuffer(data), [width, 2 * width])
+        products, lower = np.empty((width, width)), np.tri(width, dtype=bool)
+        products[lower] = products.T[lower] = triangle
+        return cls(count, origin.copy(), offset.copy(), products)
+
+    def to_bytes(self) -> bytes:
+        """The means, and the factor or one triangle of the products, whichever is smaller."""
+        width = len(self.origin)
+        if 2 * self.count <= width:
+            return super().to_bytes()
+        products = self.matrix.T @ self.matrix if self.is_factored else self.matrix
+        triangle = products[np.tri(width, dtype=bool)]
+        return np.concatenate([self.origin, self.offset, triangle]).tobytes()
+
     @property
     def is_factored(self) -> bool:
         """Whether ``matrix`` is the factor rather than the cross-products themselves."""
-        return self.count < len(self.origin)
+        return len(self.matrix) < len(self.origin)
 
     @cached_property
     def squares(self) -> np.ndarray:
@@ -103,6 +122,11 @@ class Moments(Summary):
             return self.matrix.take(columns, axis=1).T @ self.matrix
         return self.matrix[columns]
 
+    def margins(self, n_labels: int) -> Margins:
+        """The part of these moments that :class:`Margins` holds."""
+        matrix = np.vstack([self.squares, self.products(np.arange(-n_labels, 0))])
+        return Margins(self.count, self.origin, self.offset, matrix)
+
     def sum_of_squares(self, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each row of ``weights``, the squared deviations of that mix of ``columns``."""
         if self.is_factored:
@@ -123,7 +147,7 @@ class Moments(Summary):
                 for part, shift in zip(parts, shifts)
             ]
         )
-        if sum(part.count for part in parts) < factor.shape[1]:
+        if len(factor) < factor.shape[1] and all(part.is_factored for part in parts):
             return factor
         total = factor.T @ factor
         for part in parts:
@@ -140,9 +164,12 @@ class Margins(Summary):
         """Each column's sum of squared deviations; exactly 0 for a constant one."""
         return self.matrix[0]
 
-    def label_products(self, label: int) -> np.ndarray:
-        """The cross-products of the ``label``-th label with every column."""
-        return self.matrix[1 + label]
+    @cached_property
+    def slopes(self) -> np.ndarray:
+        """Per label and feature: their covariance over the feature's deviation, if it has one."""
+        n_features = len(self.origin) - len(self.matrix[1:])
+        squares, products = self.squares[:n_features], self.matrix[1:, :n_features]
+        return products / np.sqrt(np.where(squares, squares, np.inf) * self.count)
 
     @staticmethod
     def _condense(deviations, n_labels):

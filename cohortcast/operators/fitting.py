@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache, lru_cache, reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame
 
 from cohortcast.errors import InputError
 from cohortcast.numerics.standardized import Standardized
-from cohortcast.numerics.summaries import Moments
+from cohortcast.numerics.summaries import Margins, Moments
 from cohortcast.operators.design import Design, Extent
 from cohortcast.operators.moments import Split, for_each_split, summarize
 from cohortcast.operators.paths import FIT_SCHEMA, Paths, collect_paths, fit_rows
-from cohortcast.operators.recipes import SOLVERS, FixedGrid, Recipe
+from cohortcast.operators.recipes import SOLVERS, Recipe
 from cohortcast.operators.sampling import ALL_ROWS, Folds
 from cohortcast.operators.tiled_fits import tiled_fits
 
-# The most numbers that the moments of one split may hold (320 MB): about 6,300 features in use
-# for any number of rows. Larger problems are cut into tiles and solved across the cluster.
+# One task solves a split while min(rows, features) * features stays below this (320 MB): about
+# 6,300 features in use for any number of rows. Larger problems are solved across the cluster.
 TASK_CELLS = 40_000_000
 TASK_CELLS_SETTING = "spark.cohortcast.taskCells"
 # Fewer multiplications than this are not worth a task of their own.
@@ -85,7 +85,8 @@ def _fits(
         summaries = summarize(training, [columns], folds, Moments, options.rows_per_target)
         keep, shards = options.keep_fold_models, _shards(training, recipes, extent, folds)
         solver = _SplitSolver(recipes, columns, len(training.terms), targets, keep)
-        return for_each_split(summaries, solver, FIT_SCHEMA, folds, len(targets), shards=shards)
+        tasks = {"shards": shards, "rows_per_target": options.rows_per_target}
+        return for_each_split(summaries, solver, FIT_SCHEMA, folds, len(targets), **tasks)
     (name, recipe), *others = recipes.items()
     differs_by_target = options.rows_per_target or isinstance(recipe.candidates, Mapping)
     if others:
@@ -127,22 +128,14 @@ class _SplitSolver:
         def standardized(candidates: tuple[int, ...]) -> Standardized:
             return Standardized(split.train, np.array(candidates, dtype=int))
 
-        @cache
-        def all_rows() -> Moments:
-            return Moments.merge([part for part in (split.train, split.held_out) if part])
-
+        sides = [side.margins(len(self.targets)) for side in (split.train, split.held_out) if side]
+        all_rows = Margins.merge(sides)
         for name, recipe in self.recipes.items():
             joint = recipe.family == "joint"
             for group in [split.targets] if joint else [[place] for place in split.targets]:
-                labels, target = len(self.columns) + np.array(group), self.targets[group[0]]
-                if isinstance(recipe.grid, FixedGrid):
-                    penalties = np.array(recipe.grid.values, dtype=float)
-                else:
-                    whole = Standardized(all_rows(), recipe.allowed(self.columns, ALL_ROWS, target))
-                    penalties = recipe.grid.penalties(
-                        recipe.family, whole.slopes(labels), whole.moments.count, self.n_terms
-                    )
-                candidates = recipe.allowed(self.columns, split.number, target)
+                labels = len(self.columns) + np.array(group)
+                penalties = self._penalties(recipe, all_rows, group)
+                candidates = recipe.allowed(self.columns, split.number, self.targets[group[0]])
                 problem = standardized(tuple(candidates.tolist()))
                 unused = np.nan if recipe.family == "ols" else 0.0
                 paths = np.full((len(labels), len(penalties), len(self.columns)), unused)
@@ -150,6 +143,12 @@ class _SplitSolver:
                 paths[:, :, problem.columns] = solved / problem.scale
                 yield from self._describe(name, split, labels, penalties, paths)
 
+    def _penalties(self, recipe: Recipe, all_rows: Margins, group: list[int]) -> np.ndarray:
+        """The grid of some targets. It comes from all rows, so every split finds the same one."""
+        allowed = recipe.allowed(self.columns, ALL_ROWS, self.targets[group[0]])
+        slopes = all_rows.slopes[group][:, allowed]
+        return recipe.grid.penalties(recipe.family, slopes, all_rows.count, self.n_terms)
+
     def _describe(
         self, name: str, split: Split, labels: np.ndarray, penalties: np.ndarray, paths: np.ndarray
     ) -> Iterator[pa.RecordBatch]:

@@ -79,17 +79,18 @@ def summarize(
                 values = np.hstack([features[rows], labels[rows]])
                 for panel, pick in enumerate(picks):
                     pools[panel, fold, part].add(kind.of(values.take(pick, axis=1), n_labels))
-            if sum(pool.cells for pool in pools.values()) > BUFFERED_CELLS:
-                yield from _drain(pools)
+                if sum(pool.cells for pool in pools.values()) > BUFFERED_CELLS:
+                    yield from _drain(pools)
         yield from _drain(pools)
 
     fold = folds.of(training.key) if folds else F.lit(0)
     rows = training.labelled().rows.select(fold.alias("fold"), "labels", *training.feature_columns)
-    return merge_summaries(rows.mapInArrow(summarize_partition, SUMMARY_SCHEMA), kind)
+    lanes = rows.sparkSession.sparkContext.defaultParallelism // (MERGE_FAN_IN * len(panels))
+    return merge_summaries(rows.mapInArrow(summarize_partition, SUMMARY_SCHEMA), kind, lanes)
 
 
 def merge_summaries(
-    summaries: DataFrame, kind: type[Summary] = Moments, lanes: int | None = None
+    summaries: DataFrame, kind: type[Summary] = Moments, lanes: int = 1
 ) -> DataFrame:
     """Reduce to one summary per key, first within ``lanes`` salts, then within ever fewer."""
 
@@ -108,7 +109,6 @@ def merge_summaries(
         return groups.applyInArrow(merge_group, SUMMARY_SCHEMA)
 
     cores = summaries.sparkSession.sparkContext.defaultParallelism
-    lanes = cores // MERGE_FAN_IN if lanes is None else lanes
     while lanes > 1:
         summaries, lanes = merge_level(summaries, lanes), lanes // MERGE_FAN_IN
     return merge_level(summaries, 1)
@@ -124,10 +124,12 @@ def for_each_split(
     kind: type[Summary] = Moments,
     n_panels: int = 1,
     shards: int = 1,
+    rows_per_target: bool = False,
 ) -> DataFrame:
     """Run ``work`` on every split that has rows: all rows, and all but each non-empty fold.
 
     There is one task per panel, split and shard of the targets. It receives only summaries.
+    ``kind`` and ``rows_per_target`` must be those that :func:`summarize` was given.
     """
     n_splits = 1 + (folds.count if folds else 0)
 
@@ -139,15 +141,15 @@ def for_each_split(
                 if train and (held_out or number == ALL_ROWS):
                     yield from work(Split(panel, number, sharing, train, held_out))
 
+    # A shared summary goes to all tasks of its panel, a target's own only to those of its shard.
     per_panel = n_splits * shards
     first = f"panel * {per_panel} + if(part = {SHARED}, 0, part % {shards})"
     last, step = f"(panel + 1) * {per_panel} - 1", f"if(part = {SHARED}, 1, {shards})"
-    return (
-        summaries.withColumn("task", F.expr(f"explode(sequence({first}, {last}, {step}))"))
-        .repartitionById(n_panels * per_panel, F.col("task").cast("int"))
-        .sortWithinPartitions("part")
-        .mapInArrow(run_task, schema)
-    )
+    copies = summaries.withColumn("task", F.expr(f"explode(sequence({first}, {last}, {step}))"))
+    placed = copies.repartitionById(n_panels * per_panel, F.col("task").cast("int"))
+    if rows_per_target:
+        placed = placed.sortWithinPartitions("part")
+    return placed.mapInArrow(run_task, schema)
 
 
 def _row_groups(

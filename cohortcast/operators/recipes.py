@@ -41,6 +41,10 @@ class FixedGrid:
             raise InputError("grid bounds must be above 0, the larger one first")
         return cls(tuple(np.logspace(np.log10(largest), np.log10(smallest), size).tolist()))
 
+    def penalties(self, family: str, slopes: np.ndarray, n_rows: int, n_terms: int) -> np.ndarray:
+        """The given values, whatever the data."""
+        return np.array(self.values, dtype=float)
+
 
 @dataclass(frozen=True)
 class DerivedGrid:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortcast.errors import FitError
 from cohortcast.operators.design import Design
 from cohortcast.operators.paths import FIT_SCHEMA, fit_rows
-from cohortcast.operators.recipes import FixedGrid, Recipe
+from cohortcast.operators.recipes import Recipe
 from cohortcast.operators.sampling import ALL_ROWS, Folds
 from cohortcast.operators.tiles import (
     BLOCK_SCHEMA,
@@ -125,14 +125,9 @@ class _Search:
         slopes = np.hstack([block["slopes"] for block in known])
         slopes *= _allowed(recipe, np.concatenate(blocks), ALL_ROWS, training.targets)
         n_rows, n_terms = int(known[0]["n_rows"]), len(training.terms)
-
-        def grid(own_slopes: np.ndarray) -> Sequence[float]:
-            if isinstance(recipe.grid, FixedGrid):
-                return recipe.grid.values
-            basis = slopes if recipe.family == "joint" else own_slopes[None]
-            return recipe.grid.penalties(recipe.family, basis, n_rows, n_terms)
-
-        penalties = np.array([grid(row) for row in slopes], dtype=float)[:, :, None]
+        bases = [slopes if recipe.family == "joint" else own[None] for own in slopes]
+        grids = [recipe.grid.penalties(recipe.family, basis, n_rows, n_terms) for basis in bases]
+        penalties = np.array(grids)[:, :, None]
         largest = np.abs(slopes).max(axis=1)[:, None, None]
         return cls(name, recipe, blocks, training.targets, penalties, np.where(largest, largest, 1))
 

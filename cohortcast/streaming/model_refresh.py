@@ -33,7 +33,7 @@ class ModelRefresh(StreamingJob):
             arrived = design.with_labels(scores, SCORES)
             earlier = moments.read(before=version)
             parts = summarize(arrived, [panel], folds=None).unionByName(earlier)
-            moments.replace(merge_summaries(parts, lanes=1), version)
+            moments.replace(merge_summaries(parts), version)
             so_far = moments.read(before=version + 1)
             if not so_far.isEmpty():
                 fitted = fit_summaries(so_far, arrived, recipe).coefficients()

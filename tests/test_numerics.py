@@ -119,5 +119,5 @@ def test_summaries_merge_to_those_of_all_rows(sizes, kind):
     assert total.count == len(rows) and total.matrix.size <= 64
     assert total.squares[0] == 0 and total.mean[0] == 0.1
     assert_allclose(total.squares, expected.diagonal(), 1e-12)
-    last = total.label_products(1) if kind is Margins else total.products(np.array([7]))[0]
-    assert_allclose(last, expected[7], atol=1e-12)
+    margins = total if kind is Margins else total.margins(2)
+    assert_allclose(margins.matrix[1:], expected[6:], atol=1e-12)

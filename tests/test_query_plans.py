@@ -38,7 +38,8 @@ def test_moments_do_not_grow_with_the_rows(study):
     summaries = summarize(subjects, [subjects.extent.positions], TEN_FOLDS)
     width = len(subjects.terms) + len(subjects.targets)
     assert plan_of(summaries).count("FileScan") == 3
-    assert [len(row.summary) for row in summaries.collect()] == [8 * width * (width + 2)] * 10
+    means_and_triangle = 2 * width + width * (width + 1) // 2
+    assert [len(row.summary) for row in summaries.collect()] == [8 * means_and_triangle] * 10
 
 
 def test_cohorts_read_only_ids_and_shuffle_once(study):
