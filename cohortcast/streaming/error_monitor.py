@@ -13,6 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortcast.functions.values import array_literal, pack, utc_date
 from cohortcast.operators.joins import join_repeated
 from cohortcast.operators.score_reports import usable_reports
+from cohortcast.operators.scoring import LinearModel
+from cohortcast.plans.stored_models import score_subjects
+from cohortcast.session import materialize
 from cohortcast.sources.schemas import KEY, SCORES
 from cohortcast.sources.versioned import VersionedTable
 from cohortcast.streaming.base import StreamingJob
@@ -28,9 +31,11 @@ class ErrorMonitor(StreamingJob):
     its test day however late it arrives.
     """
 
-    def start(self, reports: DataFrame, predictions: DataFrame) -> StreamingQuery:
-        """Compare the stream ``reports`` with static ``predictions``, a column per score."""
-        table = self._table()
+    def start(
+        self, reports: DataFrame, demo: DataFrame, pred: DataFrame, model: LinearModel
+    ) -> StreamingQuery:
+        """Compare the stream ``reports`` with the model's predictions, which are made once."""
+        table, predictions = self._table(), materialize(score_subjects(pred, demo, model))
 
         def add_batch(new_reports: DataFrame, version: int) -> None:
             new_reports.persist()
@@ -64,7 +69,8 @@ def _error_sums(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     """What each report adds to the sums. One subject may hold most of a batch's reports."""
     place = F.array_position(array_literal(SCORES, "string"), F.col("target")) - 1
     error = F.col("score") - pack(SCORES)[place]
-    pairs = join_repeated(predictions, reports, KEY, spread_by="report_id")
+    wanted = predictions.join(reports.select(KEY).distinct(), KEY, "semi")
+    pairs = join_repeated(wanted, reports, KEY, spread_by="report_id")
     return pairs.where(error.isNotNull()).select(
         utc_date(F.col("tested_at")).alias("test_day"),
         "target",

@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortcast.operators.categories import Levels, learn_levels
 from cohortcast.operators.design import Design
 from cohortcast.operators.fitting import fit_summaries
 from cohortcast.operators.moments import SUMMARY_KEYS, SUMMARY_SCHEMA, merge_summaries, summarize
 from cohortcast.operators.recipes import FixedGrid, Recipe
-from cohortcast.sources.schemas import SCORES
+from cohortcast.sources import storage
+from cohortcast.sources.schemas import BASE_PREDICTORS, CATEGORIES, KEY, SCORES
 from cohortcast.sources.versioned import VersionedTable
 from cohortcast.streaming.base import StreamingJob
 
@@ -24,16 +26,24 @@ class ModelRefresh(StreamingJob):
     model is the one that a single fit on all rows would give.
     """
 
-    def start(self, outcome: DataFrame, design: Design, penalty: float = 0.1) -> StreamingQuery:
-        """Follow the stream ``outcome``; the subjects' features come from the static ``design``."""
-        recipe, panel = Recipe("lasso", FixedGrid((penalty,))), np.arange(len(design.terms))
+    def start(
+        self, outcome: DataFrame, demo: DataFrame, pred: DataFrame, penalty: float = 0.1
+    ) -> StreamingQuery:
+        """Follow the stream ``outcome``. The other tables are static, also across restarts."""
+        recipe, levels = Recipe("lasso", FixedGrid((penalty,))), self._levels(demo)
         moments = VersionedTable(self.spark, f"{self.folder}/moments", SUMMARY_SCHEMA, SUMMARY_KEYS)
 
         def refresh(scores: DataFrame, version: int) -> None:
-            arrived = design.with_labels(scores, SCORES)
+            # Narrowed first, so that a small batch does not shuffle the whole static tables.
+            own_demo, own_pred = (t.join(scores.select(KEY), KEY, "semi") for t in (demo, pred))
+            arrived = (
+                Design.of_categories(own_demo, levels, KEY)
+                .append_numbers(own_pred, BASE_PREDICTORS)
+                .with_labels(scores, SCORES)
+            )
             earlier = moments.read(before=version)
-            parts = summarize(arrived, [panel], folds=None).unionByName(earlier)
-            moments.replace(merge_summaries(parts), version)
+            added = summarize(arrived, [np.arange(len(arrived.terms))], folds=None)
+            moments.replace(merge_summaries(added.unionByName(earlier)), version)
             so_far = moments.read(before=version + 1)
             if not so_far.isEmpty():
                 fitted = fit_summaries(so_far, arrived, recipe).coefficients()
@@ -45,5 +55,12 @@ class ModelRefresh(StreamingJob):
         """The latest model; empty until a complete subject has arrived."""
         return self._models().read()
 
+    def _levels(self, demo: DataFrame) -> Levels:
+        """The levels of the first start. Stored moments fit no other set of dummies."""
+        path = f"{self.folder}/levels.json"
+        if not storage.exists(self.spark, f"{self.folder}/moments"):
+            storage.write_json(self.spark, path, learn_levels(demo, CATEGORIES))
+        return storage.read_json(self.spark, path)
+
     def _models(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/models", _MODEL, ["target", "term"])

@@ -87,8 +87,8 @@ def test_cohorts(spark, study, tmp_path):
 
 def test_error_monitor(spark, study, tmp_path):
     job, feed = ErrorMonitor(spark, tmp_path), Feed(spark, tmp_path, "late_scores")
-    predictions = stored_models.score_stored_model(spark, study.data_dir)
-    run_with_stops(lambda: job.start(feed.stream, predictions), [feed], tmp_path)
+    model = study.stored_model("base")
+    run_with_stops(lambda: job.start(feed.stream, study.demo, study.pred, model), [feed], tmp_path)
     expected = f"""
         SELECT make_timestamp(epoch_us(tested_at))::DATE AS test_day, target, count(*) AS n_reports,
                avg((score - prediction) ** 2) AS mse, avg(abs(score - prediction)) AS mae
@@ -99,7 +99,7 @@ def test_error_monitor(spark, study, tmp_path):
 
 def test_model_refresh(spark, study, tmp_path):
     job, feed = ModelRefresh(spark, tmp_path), Feed(spark, tmp_path, "outcome")
-    run_with_stops(lambda: job.start(feed.stream, study.design()), [feed], tmp_path)
+    run_with_stops(lambda: job.start(feed.stream, study.demo, study.pred), [feed], tmp_path)
     both = job.coefficients().join(
         fits.lasso_fit(spark, study.data_dir), ["target", "term"], "full"
     )
@@ -111,5 +111,6 @@ def test_model_refresh(spark, study, tmp_path):
 def test_no_model_before_the_first_complete_subject(spark, study, tmp_path):
     job, feed = ModelRefresh(spark, tmp_path), Feed(spark, tmp_path, "outcome")
     feed.deliver()
-    job.start(feed.stream.withColumn("o1", F.lit(float("nan"))), study.design()).awaitTermination()
+    incomplete = feed.stream.withColumn("o1", F.lit(float("nan")))
+    job.start(incomplete, study.demo, study.pred).awaitTermination()
     assert job.coefficients().isEmpty()
