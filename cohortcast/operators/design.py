@@ -175,12 +175,14 @@ class Design:
     def _joined(self, frame: DataFrame, columns: Sequence[str], name: str, how: str) -> DataFrame:
         """The rows with ``columns`` of ``frame`` as the array ``name``, null without a partner.
 
-        The array is made after the join. Spark takes any array for the size of one element, and
-        would broadcast a packed table that is a hundred times too large for it.
+        All of a design's tables meet in merge joins on the key, so each is shuffled once. Left to
+        choose, Spark takes an array for the size of one element and would broadcast far too much.
         """
-        others = set(frame.columns) - {self.key, *columns}
-        partners = frame.drop(*others).withColumn("_matched", F.lit(True))
-        array = F.when(F.col("_matched"), pack_finite(columns)).alias(name)
+        packed = pack_finite(columns).alias(name)
+        partners = frame.select(self.key, packed, F.lit(True).alias("_matched")).hint("merge")
+        # The array is then visibly null only without a partner, so a job that asks just that
+        # reads nothing but the keys of ``frame``.
+        array = F.expr(f"if(_matched, coalesce({name}, array()), NULL) AS {name}")
         return self.rows.join(partners, self.key, how).select(*self.rows.columns, array)
 
     def _extended(self, more: tuple[str, ...]) -> tuple[str, ...]:
