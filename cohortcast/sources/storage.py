@@ -12,7 +12,7 @@ from cohortcast.errors import InputError
 ROW_GROUP_CELLS = 4_000_000
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object behind ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -20,7 +20,7 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -31,13 +31,13 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail unless ``folder`` is new or holds only what Spark wrote, so a typo destroys nothing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return
     for status in system.listStatus(location):
@@ -61,7 +61,7 @@ def write_parquet(frame: DataFrame, folder: str, width: int | None = None) -> Da
 
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """File count, bytes and modification time of ``path``, to notice that it has changed."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     content = system.getContentSummary(location)
     changed_at = system.getFileStatus(location).getModificationTime()
     return [content.getFileCount(), content.getLength(), changed_at]
@@ -69,8 +69,8 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, replacing the content of ``target``."""
-    source_system, source_location = _locate(spark, source)
-    target_system, target_location = _locate(spark, target)
+    source_system, source_location = locate(spark, source)
+    target_system, target_location = locate(spark, target)
     spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
         source_system.open(source_location),
         target_system.create(target_location, True),
@@ -80,7 +80,7 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document, replacing an earlier one."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(json.dumps(content, indent=1).encode())
@@ -90,7 +90,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     stream = system.open(location)
