@@ -48,7 +48,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def lanes_within(
     planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
 ) -> np.ndarray:
-    """For each probe, those of its block's ``lanes`` that differ from it in at most ``radius`` bits."""
+    """For each probe, those of its block's ``lanes`` that lie within ``radius`` bits of it."""
     # The counters start so high that they overflow at the first difference too many.
     width = max(1, radius.bit_length())
     head_start = (1 << width) - 1 - radius

@@ -30,5 +30,7 @@ def component_roots(links: DataFrame, scratch: Scratch) -> StoredTable:
 
 def _downwards(frame: DataFrame, *pairs: tuple[Column, Column]) -> DataFrame:
     """The distinct links among ``pairs``, each from its larger end to its smaller one."""
-    links = [F.struct(F.greatest(*pair).alias("node"), F.least(*pair).alias("root")) for pair in pairs]
+    links = [
+        F.struct(F.greatest(*pair).alias("node"), F.least(*pair).alias("root")) for pair in pairs
+    ]
     return frame.select(F.inline(F.array(*links))).where("node <> root").distinct()

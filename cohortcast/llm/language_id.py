@@ -96,7 +96,9 @@ def _draw_bags(texts: pa.Array) -> pa.Array:
     """Per text, a bag of randomly chosen words for each size; longer words count as several."""
     bags = []
     for text in texts.to_pylist():
-        words, random = _LETTERS.findall(text), np.random.default_rng(xxh64_intdigest(text.encode()))
-        draws = (random.choice(len(words), min(size, len(words)), False) for size in BAG_SIZES if words)
+        words = _LETTERS.findall(text)
+        random = np.random.default_rng(xxh64_intdigest(text.encode()))
+        sizes = [min(size, len(words)) for size in BAG_SIZES if words]
+        draws = (random.choice(len(words), size, replace=False) for size in sizes)
         bags.append([" ".join(words[index] for index in draw) for draw in draws])
     return pa.array(bags, pa.list_(pa.string()))

@@ -82,7 +82,8 @@ class LanguageModel:
         return sums
 
     def _chances(self, logits: np.ndarray, n_letters: np.ndarray) -> np.ndarray:
-        return _softmax(logits * (self.sharpness * np.maximum(n_letters, 1) ** self.growth)[:, None])
+        scales = self.sharpness * np.maximum(n_letters, 1) ** self.growth
+        return _softmax(logits * scales[:, None])
 
     def calibrated(
         self, texts: Sequence[str], labels: Sequence[str], precision: float
@@ -131,7 +132,8 @@ def train(texts: Sequence[str], labels: Sequence[str], seed: int = 0) -> Languag
         batch = random.integers(len(texts), size=BATCH_ROWS)
         places = ranges(starts[batch], lengths[batch])
         buckets = _subword_buckets(np.pad(points[places], (0, LONGEST_SUBWORD - 1))).T
-        counts = np.add.reduceat((buckets > 0).sum(axis=1), np.cumsum(lengths[batch]) - lengths[batch])
+        firsts = np.cumsum(lengths[batch]) - lengths[batch]
+        counts = np.add.reduceat((buckets > 0).sum(axis=1), firsts)
         buckets = buckets[buckets > 0]
         hidden = np.add.reduceat(embeddings.take(buckets, 1), np.cumsum(counts) - counts, 1) / counts
 

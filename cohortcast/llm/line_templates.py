@@ -11,7 +11,6 @@ one before they reach a leaf, and a crowded leaf is split between tasks.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -88,24 +87,18 @@ def find_recurring_lines(
     ignored, and an empty table has no templates.
     """
     if min_documents < 2 or not 0 < similarity <= 1 or leading_tokens < 0 or leaf_capacity < 2:
-        raise InputError("need min_documents and leaf_capacity of 2 or more, and 0 < similarity <= 1")
+        raise InputError("need min_documents >= 2, leaf_capacity >= 2 and 0 < similarity <= 1")
     parse = partial(_parse_texts, leading_tokens)
     schema = "array<struct<line_no: int, n_tokens: int, leaf: long, line: string>>"
-    lines = docs.select(text_key(text).alias("text_key"), map_texts(parse, schema, text).alias("all"))
-    lines = lines.select("text_key", F.inline("all")).withColumn("line_key", F.xxhash64("line"))
+    lines = docs.select(text_key(text), map_texts(parse, schema, text)).toDF("text_key", "lines")
+    lines = lines.select("text_key", F.inline("lines")).withColumn("line_key", F.xxhash64("line"))
 
     with Scratch(docs.sparkSession) as scratch:
         places = scratch.store(lines.drop("line")).frame
-        # No template of a leaf with fewer lines than ``min_documents`` can recur.
-        busy = scratch.store(places.groupBy("leaf").count().where(F.col("count") >= min_documents))
-        distinct = look_up(lines.select("leaf", "n_tokens", "line"), busy, by_name("leaf"), how="semi")
-        distinct = distinct.groupBy("leaf", "n_tokens", "line").agg(F.count("*").alias("weight"))
-        matches = _match_templates(scratch.store(distinct).frame, similarity, leaf_capacity, scratch)
-
-        keys = {"line_key": F.xxhash64("line"), "template_key": F.xxhash64("template")}
-        matches = matches.withColumns(keys)
-        uses = look_up(places, scratch.store(matches.select(*keys)), by_name("line_key"), how="inner")
-        uses = scratch.store(uses.select("text_key", "line_no", "n_tokens", "found.template_key")).frame
+        distinct = _lines_of_busy_leaves(lines, places, min_documents, scratch)
+        matches = _match_templates(distinct, similarity, leaf_capacity, scratch)
+        matches = matches.withColumn("template_key", F.xxhash64("template"))
+        uses = _template_uses(places, matches, scratch)
         recurring = scratch.store(_recurring(uses, min_documents))
         if copy_share is not None:
             copies = scratch.store(_near_copies(places, _following(uses, recurring), copy_share))
@@ -136,6 +129,15 @@ def _parse_texts(leading_tokens: int, texts: pa.Array) -> pa.Array:
     return pa.array(parsed, pa.list_(_PARSED))
 
 
+def _lines_of_busy_leaves(
+    lines: DataFrame, places: DataFrame, min_documents: int, scratch: Scratch
+) -> DataFrame:
+    """The distinct lines and their ``weight``, in the leaves with enough lines for one to recur."""
+    busy = scratch.store(places.groupBy("leaf").count().where(F.col("count") >= min_documents))
+    kept = look_up(lines.select("leaf", "n_tokens", "line"), busy, by_name("leaf"), how="semi")
+    return scratch.store(kept.groupBy(*kept.columns).agg(F.count("*").alias("weight"))).frame
+
+
 def _match_templates(
     lines: DataFrame, similarity: float, capacity: int, scratch: Scratch
 ) -> DataFrame:
@@ -175,7 +177,7 @@ def _match_in_pieces(
     return scratch.store(map_groups(rows, ["leaf", "piece"], kernel, schema, order)).frame
 
 
-def _match_leaves(similarity: float, lines: pa.Table, offsets: np.ndarray) -> Iterable[pa.RecordBatch]:
+def _match_leaves(similarity: float, lines: pa.Table, offsets: np.ndarray) -> list[pa.RecordBatch]:
     lists = pc.split_pattern(lines["line"].combine_chunks(), " ")
     tokens = pa.concat_arrays([pa.array([WILDCARD], lists.type.value_type), lists.flatten()])
     tokens = tokens.dictionary_encode()
@@ -221,6 +223,13 @@ def _stretch_keys(similarity: float, lines: pa.Array) -> pa.Array:
     return pa.array(keys, pa.list_(pa.int64()))
 
 
+def _template_uses(places: DataFrame, matches: DataFrame, scratch: Scratch) -> DataFrame:
+    """Which line of which text follows which template."""
+    keys = scratch.store(matches.select(F.xxhash64("line").alias("line_key"), "template_key"))
+    uses = look_up(places, keys, by_name("line_key"), how="inner")
+    return scratch.store(uses.select("text_key", "line_no", "n_tokens", "found.template_key")).frame
+
+
 def _recurring(uses: DataFrame, min_documents: int) -> DataFrame:
     counts = uses.groupBy("template_key").agg(F.count_distinct("text_key").alias("n_documents"))
     return counts.where(F.col("n_documents") >= min_documents)

@@ -26,7 +26,7 @@ SEED_ROWS = 32
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null if the vector or a component is null or not finite."""
+    """``floor(scale * x)`` of each component; null if any of them is null or not finite."""
     is_unusable = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf))
     return F.when(~is_unusable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -42,11 +42,11 @@ def top_k(
     key: str = "vec_id",
     vector: str = "vector",
 ) -> DataFrame:
-    """Each query's ``k`` highest scores, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    """Each query's ``k`` highest scores, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have integer ids and vectors. Zero and negative scores count like any other, ties
-    go to the smaller id, and with ``skip_own`` a row with the query's id is no candidate. The two
-    limits on a task's vector components do not change the result.
+    Both tables have integer ids and vectors. Ranks count from 1. Zero and negative scores count
+    like any other, ties go to the smaller id, and with ``skip_own`` a row with the query's id is no
+    candidate. The two limits on a task's vector components do not change the result.
 
     Rows with a null id, vector or component take no part. A shorter vector is padded with zeros.
     Rows that repeat both id and vector count once; different vectors under one id are separate
@@ -81,7 +81,7 @@ def _prepare(table: DataFrame, key: str, vector: str) -> tuple[DataFrame, int, i
     rows = rows.where(F.isnotnull("id") & F.forall("vector", F.isnotnull)).distinct()
     rows = store(rows.withColumn("hash", F.xxhash64("id", "vector"))).frame
     size = F.array_size("vector")
-    largest = F.greatest(F.array_max("vector").cast("double"), -F.array_min("vector").cast("double"))
+    largest = F.greatest(1.0 * F.array_max("vector"), -1.0 * F.array_min("vector"))
     totals = rows.agg(F.count("*"), F.sum(size + 1), F.max(largest) * F.sqrt(F.max(size))).first()
     return rows, *(total or 0 for total in totals)
 
@@ -98,7 +98,8 @@ def _search_shard(k: int, skip_own: bool, rows: pa.Table, queries: pa.Table) ->
     if len(rows) and len(queries):
         index = InvertedIndex(rows["id"].to_numpy(), rows["vector"].combine_chunks())
         for query in queries.to_pylist():
-            ids, scores = index.search(np.array(query["vector"], np.int64), k, query["id"] if skip_own else None)
+            skip = query["id"] if skip_own else None
+            ids, scores = index.search(np.array(query["vector"], np.int64), k, skip)
             found.append(np.stack(np.broadcast_arrays(query["id"], query["hash"], ids, scores)))
     return pa.table(list(np.hstack(found)), ["query_id", "query_hash", "vec_id", "score"])
 
@@ -150,8 +151,10 @@ class InvertedIndex:
         # A term is essential while a row without any earlier term could still reach the threshold.
         # The threshold comes from fully scoring the leaders, once half of the bound is spent.
         scores, threshold, n_essential = np.zeros(len(self.ids), np.int64), None, 0
-        while n_essential < len(terms) and (threshold is None or bound_from[n_essential] >= threshold):
-            self.postings[terms[n_essential]].traverse(query[terms[n_essential]], scores)
+        for term in terms:
+            if threshold is not None and bound_from[n_essential] < threshold:
+                break
+            self.postings[term].traverse(query[term], scores)
             n_essential += 1
             if threshold is None and len(rows) > k and 2 * bound_from[n_essential] <= bound_from[0]:
                 threshold = self._threshold(rows, scores[rows], query, terms[n_essential:], k)
@@ -168,12 +171,12 @@ class InvertedIndex:
         return self.ids[rows[best]], scores[best]
 
     def _threshold(
-        self, rows: np.ndarray, partial_scores: np.ndarray, query: np.ndarray, rest: np.ndarray, k: int
+        self, rows: np.ndarray, so_far: np.ndarray, query: np.ndarray, rest: np.ndarray, k: int
     ) -> int:
         """A score that ``k`` rows are known to reach."""
         count = min(len(rows), max(k, SEED_ROWS))
-        leaders = np.argpartition(partial_scores, -count)[-count:]
-        rows, scores = rows[leaders], partial_scores[leaders]
+        leaders = np.argpartition(so_far, -count)[-count:]
+        rows, scores = rows[leaders], so_far[leaders]
         for term in rest:
             scores += query[term] * self.postings[term].probe(rows)
         return np.partition(scores, -k)[-k]

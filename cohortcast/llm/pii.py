@@ -36,7 +36,13 @@ TRAINING_STEPS = 300
 SHRINKAGE = 1e-3
 
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_(), "score": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "is_base": pa.bool_(),
+        "score": pa.float64(),
+    }
 )
 _EXAMPLE = pa.struct(
     {"kind": pa.string(), "votes": pa.list_(pa.int32()), "features": pa.list_(pa.int32())}
@@ -83,9 +89,9 @@ def fit_span_classifier(
         return pa.array(found, pa.list_(_EXAMPLE))
 
     schema = "array<struct<kind: string, votes: array<int>, features: array<int>>>"
-    examples = docs.select(map_texts(examples_of, schema, text).alias("all")).select(F.inline("all"))
+    per_text = docs.select(map_texts(examples_of, schema, text).alias("examples"))
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.store(examples.distinct()).frame
+        examples = scratch.store(per_text.select(F.inline("examples")).distinct()).frame
         patterns = sorted(examples.groupBy("votes").count().collect())
         in_pattern = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"))
         sample = examples.withColumn("turn", F.row_number().over(in_pattern))
@@ -153,11 +159,12 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     overlaps = np.count_nonzero(votes, axis=1) > 1
     votes, counts = votes[overlaps], counts[overlaps]
+    n_votes = counts @ (votes != 0) + PRIOR_VOTES
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     for _ in range(1000):
         chances = label_probabilities(votes, reliabilities)
         n_right = (counts * chances) @ (votes > 0) + (counts * (1 - chances)) @ (votes < 0)
-        estimate = (n_right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ (votes != 0) + PRIOR_VOTES)
+        estimate = (n_right + PRIOR_VOTES * PRIOR_RELIABILITY) / n_votes
         before, reliabilities = reliabilities, np.maximum(estimate, 0.5)
         if np.allclose(before, reliabilities, rtol=0, atol=1e-9):
             break

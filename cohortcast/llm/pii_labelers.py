@@ -64,7 +64,7 @@ _SOCIAL_SECURITY = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-
 
 
 class Candidate(NamedTuple):
-    """What labelers see of a span: its kind and value, and the lower-case words in and around it."""
+    """What labelers see of a span: kind, value and the lower-case words in and around it."""
 
     kind: str
     value: str
@@ -130,7 +130,8 @@ def known_start(candidate: Candidate) -> int:
 def known_ending(candidate: Candidate) -> int:
     """Gazetteer: the last word is a family name, a kind of street or a top-level domain."""
     lists = {"name": FAMILY_NAMES, "address": STREET_WORDS, "email": TOP_LEVEL_DOMAINS}
-    return ABSTAIN if lists.get(candidate.kind, frozenset()).isdisjoint(candidate.words[-1:]) else YES
+    endings = lists.get(candidate.kind, frozenset())
+    return ABSTAIN if endings.isdisjoint(candidate.words[-1:]) else YES
 
 
 def institution(candidate: Candidate) -> int:
@@ -141,7 +142,9 @@ def institution(candidate: Candidate) -> int:
 
 def cue(candidate: Candidate) -> int:
     """Context: a word that announces this kind comes just before."""
-    nearby = candidate.before[-2:] + candidate.words[:1] if candidate.kind == "name" else candidate.before
+    nearby = candidate.before
+    if candidate.kind == "name":
+        nearby = nearby[-2:] + candidate.words[:1]
     return ABSTAIN if _CUE_SETS[candidate.kind].isdisjoint(nearby) else YES
 
 

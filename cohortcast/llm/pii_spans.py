@@ -29,7 +29,7 @@ _LOOSE_NUMBERS = {
     "national_id": re.compile(r"\b[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}\b"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     "secret": re.compile(r"(?<![\w-])(?=[\w-]*?[0-9])(?=[\w-]*?[A-Za-z])[\w-]{20,128}(?![\w-])"),
-    "birth_date": re.compile(r"\b(?:[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}(?:-[0-9]{2}){2})\b"),
+    "birth_date": re.compile(r"\b(?:(?:[0-9]{1,2}[./]){2}[0-9]{4}|[0-9]{4}(?:-[0-9]{2}){2})\b"),
     "address": re.compile(rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}"),
 }
 _SPELLED_MAIL = re.compile(

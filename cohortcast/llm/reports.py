@@ -62,7 +62,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plan = plan_shards(read_table(spark, data_dir, "documents"), n_shards=settings.N_SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return plan.assignments().select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    assigned = plan.assignments()
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def source_shingle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return maxscore.top_k(rows, queries, settings.N_NEIGHBOURS)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document, its number of tokens, and digests of their ids and of the text they spell."""
     vocabulary = bpe.Vocabulary.load(settings.tokenizer_path(tokenizer_dir))
     coded = bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary)
@@ -117,7 +120,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, the longest site rule that fits its URL, else a ``fallback_rule``, and the verdict."""
+    """Per page, the longest site rule that fits, or else a ``fallback_rule``, and the verdict."""
     rules = [*settings.SITE_RULES, *settings.FALLBACK_RULES]
     judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
     is_site_rule = F.col("rule").isin([rule.name for rule in settings.SITE_RULES])

@@ -95,7 +95,8 @@ def plan_shards(
     with Scratch(docs.sparkSession) as scratch:
         runs = scratch.store(histogram.mapInArrow(pack, "first long, last long, shard int")).frame
         places = F.explode(F.sequence("first", "last")).alias(ROW_NUMBER)
-        shards = groups.join(runs.repartition("first").select(places, "shard").hint("merge"), ROW_NUMBER)
+        by_number = runs.repartition("first").select(places, "shard")
+        shards = groups.join(by_number.hint("merge"), ROW_NUMBER)
         return Sharding(sizes, store(shards.select("group", "shard")), group_key)
 
 
@@ -142,8 +143,8 @@ def _pack_histogram(
     """Runs of groups, by their numbers in falling order of size, with the shard of each run."""
     if batches := list(batches):
         sizes, counts = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        placed = best_fit_decreasing(sizes, counts, capacity or tight_capacity(sizes, counts, n_shards))
-        for runs in batched(_numbered_runs(placed), 10_000):
+        capacity = capacity or tight_capacity(sizes, counts, n_shards)
+        for runs in batched(_numbered_runs(best_fit_decreasing(sizes, counts, capacity)), 10_000):
             yield pa.RecordBatch.from_struct_array(pa.array(runs, _RUN))
 
 

@@ -8,7 +8,6 @@ bucket is cut again in the same way on the bits that are left, until every bucke
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial, reduce
 
 import numpy as np
@@ -145,20 +144,20 @@ def _longer_masks(radius: int):
     return F.arrow_udf(extend, "array<long>")
 
 
-def _spanning_links(radius: int, buckets: pa.Table, offsets: np.ndarray) -> Iterable[pa.RecordBatch]:
+def _spanning_links(radius: int, buckets: pa.Table, offsets: np.ndarray) -> list[pa.RecordBatch]:
     """At most one link per row, in place of all the pairs of a group of near copies."""
     prints = buckets["fingerprint"].to_numpy()
     ends = np.repeat(offsets[1:], np.diff(offsets))
     roots = prints[link_roots(prints.view(np.uint64), ends, radius)]
     is_linked = roots != prints
-    yield pa.record_batch({"left": prints[is_linked], "right": roots[is_linked]})
+    return [pa.record_batch({"left": prints[is_linked], "right": roots[is_linked]})]
 
 
 def _component_firsts(classes: DataFrame, roots: StoredTable, scratch: Scratch) -> DataFrame:
     """The representative for each fingerprint whose documents are not all their own."""
     rooted = look_up(classes, roots, {"node": F.col("fingerprint")})
     rooted = rooted.withColumn("root", F.coalesce("found.root", "fingerprint")).drop("found")
-    components = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("n_docs").alias("n"))
-    components = scratch.store(components.where("n > 1"))
+    totals = F.min("first").alias("first"), F.sum("n_docs").alias("n_docs")
+    components = scratch.store(rooted.groupBy("root").agg(*totals).where("n_docs > 1"))
     members = look_up(rooted, components, by_name("root"), how="inner")
     return members.select("fingerprint", "found.first")

@@ -63,7 +63,9 @@ def merge(left: Column | str, right: Column | str, k: int = SKETCH_SIZE) -> Colu
     return F.slice(F.sort_array(F.array_union(left, right)), 1, k)
 
 
-def merge_groups(parts: DataFrame, key: str, sketch: str = "sketch", k: int = SKETCH_SIZE) -> DataFrame:
+def merge_groups(
+    parts: DataFrame, key: str, sketch: str = "sketch", k: int = SKETCH_SIZE
+) -> DataFrame:
     """One merged sketch for each value of ``key``, null included; a null sketch adds nothing.
 
     Every task keeps only its ``k`` smallest hashes of a key, so a key may have any number of parts.
