@@ -94,5 +94,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
-    """Each row as one value beside its text, so that an operator's columns replace none of its own."""
+    """Each row as one value beside its text, so that an operator replaces none of its columns."""
     return docs.select(F.struct("*").alias("document"), "text")
