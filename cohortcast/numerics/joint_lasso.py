@@ -10,12 +10,9 @@ from __future__ import annotations
 import numpy as np
 
 from cohortcast.errors import FitError
-from cohortcast.numerics.standardized import DEPENDENT, Standardized
+from cohortcast.numerics.standardized import DEPENDENT, Standardized, allowed_error
 
-# Gradients are compared with these shares of the penalty at which the first feature enters: the
-# first is the aim, and the second is accepted when floating point allows no better.
-AIM, TOLERANCE = 1e-11, 1e-6
-STEPS_FOR_AIM, MAX_STEPS, MAX_HALVINGS = 60, 1_000, 30
+MAX_STEPS, MAX_HALVINGS = 1_000, 30
 # A step takes in only the worst violators, to stay small. Steps go on until there is none.
 NEW_PER_STEP = 32
 
@@ -26,11 +23,11 @@ def joint_path(problem: Standardized, slopes: np.ndarray, penalties: np.ndarray)
     largest = np.linalg.norm(slopes, axis=0).max(initial=0.0)
     freedom, gradient = np.zeros(slopes.shape[1]), slopes
     for index in np.flatnonzero(penalties < largest):
-        penalty = max(penalties[index], TOLERANCE * largest)
-        for step in range(MAX_STEPS):
+        penalty = penalties[index]
+        for _ in range(MAX_STEPS):
             excess = np.linalg.norm(gradient, axis=0) - penalty
-            error = np.where(freedom, np.abs(excess), excess).max() / largest
-            if error <= (AIM if step < STEPS_FOR_AIM else TOLERANCE):
+            error = np.where(freedom, np.abs(excess), excess).max()
+            if error <= allowed_error(penalty, largest, freedom @ (excess + penalty)):
                 break
             worst = np.argsort(np.where(freedom, np.inf, -excess), kind="stable")[:NEW_PER_STEP]
             free = np.union1d(np.flatnonzero(freedom), worst[excess[worst] > 0])

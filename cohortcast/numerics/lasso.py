@@ -13,11 +13,10 @@ from typing import NamedTuple
 import numpy as np
 
 from cohortcast.errors import FitError
-from cohortcast.numerics.standardized import DEPENDENT, Standardized
+from cohortcast.numerics.standardized import DEPENDENT, Standardized, allowed_error
 
-# Gradients are compared with these shares of the penalty at which the first feature enters: what
-# counts as 0, and how far from optimal a fit may be.
-NOISE, TOLERANCE = 1e-12, 1e-9
+# A gradient below this share of the penalty at which the first feature enters counts as 0.
+NOISE = 1e-12
 # Knots this close are simultaneous and the earlier feature goes first. Of two identical features
 # the same one is then always chosen, whatever the order of the rows.
 TIE = 1e-11
@@ -36,8 +35,16 @@ class _Start(NamedTuple):
     unpenalised: np.ndarray = np.zeros(0)
 
 
-def lasso_path(problem: Standardized, slopes: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """The coefficients at each of the falling ``penalties``, for a label with these ``slopes``."""
+def lasso_path(
+    problem: Standardized,
+    slopes: np.ndarray,
+    penalties: np.ndarray,
+    signs: np.ndarray | None = None,
+) -> np.ndarray:
+    """The coefficients at each of the falling ``penalties``, for a label with these ``slopes``.
+
+    Given the ``signs`` of the coefficients at a larger penalty, the path goes on from there.
+    """
     path, largest = np.zeros((len(penalties), len(slopes))), np.abs(slopes).max(initial=0.0)
     done = np.count_nonzero(penalties >= largest)
     usual = max(MIN_CANDIDATES, problem.max_rank // 3)
@@ -45,6 +52,12 @@ def lasso_path(problem: Standardized, slopes: np.ndarray, penalties: np.ndarray)
     if len(slopes) <= 3 * max(usual, problem.max_rank):
         usual, enough_knots = len(slopes), np.inf
     start, urgency, size = _Start(), np.abs(slopes), usual
+    if signs is not None and len(used := np.flatnonzero(signs)):
+        among = problem.correlations(used, used)
+        inverse, unpenalised = np.linalg.inv(among), np.linalg.solve(among, slopes[used])
+        start = _Start(used, signs[used], (inverse + inverse.T) / 2, unpenalised)
+        guess = unpenalised - penalties[0] * inverse @ signs[used]
+        urgency = np.abs(slopes - problem.explained(used, guess[None])[0])
     while done < len(penalties):
         urgency[start.features] = np.inf
         joining = np.argsort(-urgency)[len(start.features) :][:size]
@@ -55,7 +68,8 @@ def lasso_path(problem: Standardized, slopes: np.ndarray, penalties: np.ndarray)
         gradients = slopes - problem.explained(near, points)
         limits = penalties[done : done + len(points), None] + NOISE * largest
         error = np.abs(gradients[:, near] - limits * np.sign(points)) - limits * (points == 0)
-        if not np.all(error <= TOLERANCE * largest):
+        sizes = np.abs(points).sum(axis=1, keepdims=True)
+        if not np.all(error <= allowed_error(limits, largest, sizes)):
             raise FitError(f"the lasso lost its precision below penalty {penalties[done]:g}")
         pressure = np.abs(gradients) / limits
         n_valid = np.cumprod((np.delete(pressure, near, axis=1) <= 1).all(axis=1)).sum()

@@ -23,18 +23,24 @@ def least_squares(problem: Standardized, labels: np.ndarray, penalties: np.ndarr
     """Ordinary least squares. A feature that earlier ones explain fully is left out, as NaN."""
     features = np.arange(len(problem.columns))
     correlations = problem.correlations(features, features)
-    factor, kept = np.zeros((problem.max_rank, len(correlations))), []
-    for feature, row in enumerate(correlations):
-        rest = row - factor[: len(kept), feature] @ factor[: len(kept)]
-        if rest[feature] > DEPENDENT and len(kept) < problem.max_rank:
-            factor[len(kept)] = rest / np.sqrt(rest[feature])
-            kept.append(feature)
+    kept = independent_features(correlations, problem.max_rank)
     coefs = np.full((len(labels), len(penalties), len(correlations)), np.nan)
     solved = np.linalg.solve(correlations[kept][:, kept], problem.slopes(labels)[:, kept].T)
     coefs[:, :, kept] = solved.T[:, None]
     return coefs
 
 
+def independent_features(correlations: np.ndarray, max_rank: int) -> list[int]:
+    """In order, the features that are no combination of earlier ones."""
+    factor, kept = np.zeros((min(max_rank, len(correlations)), len(correlations))), []
+    for feature, row in enumerate(correlations):
+        rest = row - factor[: len(kept), feature] @ factor[: len(kept)]
+        if rest[feature] > DEPENDENT and len(kept) < max_rank:
+            factor[len(kept)] = rest / np.sqrt(rest[feature])
+            kept.append(feature)
+    return kept
+
+
 def ridge(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Ridge regression, with each penalty taken relative to the label's deviation."""
     values, vectors = problem.spectrum
@@ -46,12 +52,17 @@ def ridge(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> n
     return coefs
 
 
-def lasso(problem: Standardized, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """A lasso of its own for each label."""
+def lasso(
+    problem: Standardized,
+    labels: np.ndarray,
+    penalties: np.ndarray,
+    signs: np.ndarray | None = None,
+) -> np.ndarray:
+    """A lasso of its own for each label; for a single one, ``signs`` may give a warm start."""
 
     def path(slopes: np.ndarray) -> np.ndarray:
         try:
-            return lasso_path(problem, slopes, penalties)
+            return lasso_path(problem, slopes, penalties, signs)
         except FitError:
             # Nearly identical features cost that method its digits. This one is slower but steady.
             return joint_path(problem, slopes[None], penalties)[0]

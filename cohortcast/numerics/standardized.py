@@ -13,6 +13,15 @@ from cohortcast.numerics.summaries import Moments
 DEPENDENT = 1e-11
 
 
+def allowed_error(penalties: np.ndarray, largest: float, coef_sizes: np.ndarray) -> np.ndarray:
+    """How far from optimal a gradient may be, for every lasso solver and at every step.
+
+    It is a tiny share of the penalty that was asked for and of the ``largest`` slope, plus what
+    rounding can do to a sum over coefficients with these total sizes.
+    """
+    return np.minimum(1e-5 * penalties, 1e-9 * largest) + 4e-12 * largest + 1e-14 * coef_sizes
+
+
 class Standardized:
     """The features that vary among ``candidates``, numbered by their place in ``columns``."""
 

@@ -1,42 +1,30 @@
-"""Fitting and cross-validating models for many targets and penalties from one scan."""
+"""Fitting and cross-validating models for many targets and penalties at once.
+
+The size of a problem decides only where it is solved, not what comes out. If the moments of all
+its features fit in a task, one scan is enough. Otherwise a lasso is solved by the same method on
+working sets that the cluster verifies, and models that use every feature are solved on tiles.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortcast.errors import InputError
-from cohortcast.numerics.standardized import Standardized
-from cohortcast.numerics.summaries import Margins, Moments
-from cohortcast.operators.design import Design, Extent
-from cohortcast.operators.moments import Split, for_each_split, summarize
-from cohortcast.operators.paths import FIT_SCHEMA, Paths, collect_paths, fit_rows
-from cohortcast.operators.recipes import SOLVERS, Recipe
-from cohortcast.operators.sampling import ALL_ROWS, Folds
+from cohortcast.operators.design import Design
+from cohortcast.operators.moments import for_each_split
+from cohortcast.operators.paths import FIT_SCHEMA, Paths, collect_paths
+from cohortcast.operators.recipes import Recipe
+from cohortcast.operators.sampling import Folds
+from cohortcast.operators.task_fits import TASK_CELLS, FitOptions, Panel, SplitSolver, fits_in_tasks
 from cohortcast.operators.tiled_fits import tiled_fits
+from cohortcast.operators.working_sets import working_set_fits
+from cohortcast.sources.scratch import Scratch
 
-# One task solves a split while min(rows, features) * features stays below this (320 MB): about
-# 6,300 features in use for any number of rows. Larger problems are solved across the cluster.
-TASK_CELLS = 40_000_000
 TASK_CELLS_SETTING = "spark.cohortcast.taskCells"
-# Fewer multiplications than this are not worth a task of their own.
-WORK_PER_TASK = 1e9
-
-
-@dataclass(frozen=True)
-class FitOptions:
-    """How the rows are used; see :func:`fit_many`."""
-
-    folds: Folds | None = None
-    rows_per_target: bool = False
-    keep_fold_models: bool = False
-    task_cells: int = TASK_CELLS
 
 
 def fit(training: Design, recipe: Recipe, folds: Folds | None = None, **options) -> Paths:
@@ -53,136 +41,61 @@ def fit_many(
 
     - ``rows_per_target``: a row needs only the label of the target in question.
     - ``keep_fold_models``: keep the coefficients of the cross-validation fits too.
-    - ``task_cells``: the size up to which one task holds the moments of a split. The default is
-      the session's ``spark.cohortcast.taskCells``, or else 40 million numbers.
+    - ``task_cells``: the size up to which one task holds the moments of all features. The default
+      is the session's ``spark.cohortcast.taskCells``, or else 40 million numbers.
+    - ``first_working_set``: with how many features a lasso starts beyond that size.
     """
     if not training.targets:
         raise InputError("the design has no labels to fit")
-    task_cells = int(training.rows.sparkSession.conf.get(TASK_CELLS_SETTING, str(TASK_CELLS)))
+    spark = training.rows.sparkSession
+    task_cells = int(spark.conf.get(TASK_CELLS_SETTING, str(TASK_CELLS)))
     chosen = FitOptions(folds, **{"task_cells": task_cells, **options})
     if chosen.rows_per_target and any(recipe.family == "joint" for recipe in recipes.values()):
         raise InputError("a joint model needs the same rows for all its targets")
-    fits = _fits(training, dict(recipes), training.extent, chosen)
-    return collect_paths(fits, list(recipes), training, bool(folds), chosen.keep_fold_models)
+    with Scratch(spark) as scratch:
+        fits = reduce(DataFrame.unionByName, _fits(training, recipes, chosen, scratch))
+        return collect_paths(fits, recipes, training, bool(folds), chosen.keep_fold_models)
 
 
 def fit_summaries(summaries: DataFrame, layout: Design, recipe: Recipe) -> Paths:
     """Fit without any rows, from stored moments of all the terms and targets of ``layout``."""
-    name, n_terms = recipe.family, len(layout.terms)
-    solver = _SplitSolver({name: recipe}, np.arange(n_terms), n_terms, layout.targets, False)
+    recipes, n_terms = {recipe.family: recipe}, len(layout.terms)
+    everything = Panel(np.arange(n_terms), range(len(layout.targets)))
+    solver = SplitSolver(recipes, [everything], n_terms, layout.targets)
     fits = for_each_split(summaries, solver, FIT_SCHEMA, None, len(layout.targets))
-    return collect_paths(fits, [name], layout, cross_validated=False)[name]
+    return collect_paths(fits, recipes, layout, cross_validated=False)[recipe.family]
+
+
+def panels_for(training: Design, recipes: Mapping[str, Recipe]) -> list[Panel]:
+    """One panel for all targets, or one for each if each has candidates of its own."""
+
+    def panel(places: range) -> Panel:
+        names = [training.targets[place] for place in places]
+        needed = [recipe.needed(training.extent.positions, names) for recipe in recipes.values()]
+        return Panel(reduce(np.union1d, needed), places)
+
+    places = range(len(training.targets))
+    if all(isinstance(r.candidates, Mapping) and r.family != "joint" for r in recipes.values()):
+        return [panel(places[place : place + 1]) for place in places]
+    return [panel(places)]
 
 
 def _fits(
-    training: Design, recipes: dict[str, Recipe], extent: Extent, options: FitOptions
-) -> DataFrame:
-    """All fits, from one scan if their moments fit a task, else in pieces or from tiles."""
-    targets, folds = training.targets, options.folds
-    needed = [recipe.needed(extent.positions, targets) for recipe in recipes.values()]
-    columns = reduce(np.union1d, needed)
-    if min(extent.max_rows, len(columns)) * len(columns) <= options.task_cells:
-        summaries = summarize(training, [columns], folds, Moments, options.rows_per_target)
-        keep, shards = options.keep_fold_models, _shards(training, recipes, extent, folds)
-        solver = _SplitSolver(recipes, columns, len(training.terms), targets, keep)
-        tasks = {"shards": shards, "rows_per_target": options.rows_per_target}
-        return for_each_split(summaries, solver, FIT_SCHEMA, folds, len(targets), **tasks)
+    training: Design, recipes: Mapping[str, Recipe], options: FitOptions, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """Fit tables that between them have every fit."""
+    panels = panels_for(training, recipes)
+    width = max(len(panel.columns) for panel in panels)
     (name, recipe), *others = recipes.items()
-    differs_by_target = options.rows_per_target or isinstance(recipe.candidates, Mapping)
-    if others:
-        pieces = [(training, {name: recipe}), (training, dict(others))]
-    elif differs_by_target and len(targets) > 1:
-        pieces = [(training.for_targets(half), recipes) for half in (targets[::2], targets[1::2])]
+    if min(training.extent.max_rows, width) * width <= options.task_cells:
+        yield fits_in_tasks(training, recipes, panels, options)
+    elif others:
+        yield from _fits(training, {name: recipe}, options, scratch)
+        yield from _fits(training, dict(others), options, scratch)
+    elif recipe.family in ("lasso", "joint"):
+        yield from working_set_fits(training, name, recipe, options, scratch)
+    elif options.rows_per_target or len(panels) > 1:
+        for target in training.targets:
+            yield tiled_fits(training.for_targets([target]), name, recipe, options, scratch)
     else:
-        return tiled_fits(training, name, recipe, columns, folds, options.task_cells)
-    first, second = (_fits(design, some, extent, options) for design, some in pieces)
-    return first.unionByName(second)
-
-
-def _shards(
-    training: Design, recipes: dict[str, Recipe], extent: Extent, folds: Folds | None
-) -> int:
-    """Over how many tasks to spread a split's targets. Each task needs a copy of the moments."""
-    if any(recipe.family == "joint" for recipe in recipes.values()):
-        return 1
-    targets, positions = training.targets, extent.positions
-    width = max(len(recipe.allowed(positions, ALL_ROWS, targets[0])) for recipe in recipes.values())
-    work = len(targets) * width * min(extent.max_rows, width) ** 2
-    cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    two_waves = 2 * cores / (1 + (folds.count if folds else 0))
-    return max(1, math.ceil(min(work / WORK_PER_TASK, two_waves, len(targets))))
-
-
-@dataclass(frozen=True)
-class _SplitSolver:
-    """Turns the moments of one split, over ``columns`` and then the labels, into fitted paths."""
-
-    recipes: dict[str, Recipe]
-    columns: np.ndarray
-    n_terms: int
-    targets: tuple[str, ...]
-    keep_fold_models: bool
-
-    def __call__(self, split: Split) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=1)
-        def standardized(candidates: tuple[int, ...]) -> Standardized:
-            return Standardized(split.train, np.array(candidates, dtype=int))
-
-        sides = [side.margins(len(self.targets)) for side in (split.train, split.held_out) if side]
-        all_rows = Margins.merge(sides)
-        for name, recipe in self.recipes.items():
-            joint = recipe.family == "joint"
-            for group in [split.targets] if joint else [[place] for place in split.targets]:
-                labels = len(self.columns) + np.array(group)
-                penalties = self._penalties(recipe, all_rows, group)
-                candidates = recipe.allowed(self.columns, split.number, self.targets[group[0]])
-                problem = standardized(tuple(candidates.tolist()))
-                unused = np.nan if recipe.family == "ols" else 0.0
-                paths = np.full((len(labels), len(penalties), len(self.columns)), unused)
-                solved = SOLVERS[recipe.family](problem, labels, penalties)
-                paths[:, :, problem.columns] = solved / problem.scale
-                yield from self._describe(name, split, labels, penalties, paths)
-
-    def _penalties(self, recipe: Recipe, all_rows: Margins, group: list[int]) -> np.ndarray:
-        """The grid of some targets. It comes from all rows, so every split finds the same one."""
-        allowed = recipe.allowed(self.columns, ALL_ROWS, self.targets[group[0]])
-        slopes = all_rows.slopes[group][:, allowed]
-        return recipe.grid.penalties(recipe.family, slopes, all_rows.count, self.n_terms)
-
-    def _describe(
-        self, name: str, split: Split, labels: np.ndarray, penalties: np.ndarray, paths: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
-        """The rows of the fit table for labels that were fitted together."""
-        features = np.flatnonzero((paths != 0).any(axis=(0, 1)))
-        paths = paths[:, :, features]
-        intercepts, errors = zip(*(_assess(split, features, *fit) for fit in zip(labels, paths)))
-        kept = slice(None if self.keep_fold_models or split.number == ALL_ROWS else 0)
-        for label, path, intercept, error in zip(labels, paths, intercepts, errors):
-            yield fit_rows(
-                self.columns[features[kept]],
-                path[:, kept],
-                recipe=name,
-                target=self.targets[label - len(self.columns)],
-                split=split.number,
-                lambda_value=penalties,
-                n_rows=(split.held_out or split.train).count,
-                mse=error,
-                loss=np.sum(errors, axis=0),
-                label_mean=split.train.mean[label],
-                intercept=intercept,
-            )
-
-
-def _assess(
-    split: Split, features: np.ndarray, label: int, path: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A path's intercepts, and its mean squared errors on the held-out or else the fitted rows.
-
-    Both come from the moments, so cross-validation needs no second scan.
-    """
-    columns = np.append(features, label)
-    residual = np.column_stack([-np.nan_to_num(path), np.ones(len(path))])
-    judged = split.held_out or split.train
-    bias = residual @ judged.distance_from(split.train)[columns]
-    variance = judged.sum_of_squares(columns, residual) / judged.count
-    return residual @ split.train.mean[columns], variance + bias**2
+        yield tiled_fits(training, name, recipe, options, scratch)

@@ -2,17 +2,19 @@
 
 One scan of the training rows serves every target, fold, penalty and model family:
 
-1. each task summarises its own rows per fold (:func:`summarize`);
-2. the partial summaries are merged in a salted tree, so no group grows with the input
+1. each task summarises its own rows, and passes each summary on once (:func:`summarize`);
+2. the partial summaries are merged in a salted tree, whose depth follows the size of the input
    (:func:`merge_summaries`);
-3. each training split gets a task that combines the folds it trains on (:func:`for_each_split`).
+3. tasks combine the folds into training splits and work on those (:func:`for_each_split`).
 
 A summary is keyed by its ``panel`` (which set of features it covers), its ``fold`` and its
 ``part``: ``SHARED`` for rows that all targets train on, else the place of the one target that does.
+It holds one triangle of cross-products, or the centred rows themselves while those are fewer.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -23,16 +25,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.values import array_literal, has_gap, is_present
 from cohortcast.numerics.arrays import feature_chunks, to_matrix
 from cohortcast.numerics.summaries import Moments, Pool, Summary
 from cohortcast.operators.design import Design
 from cohortcast.operators.sampling import ALL_ROWS, Folds
+from cohortcast.session import input_tasks
 
 SHARED = -1
+OTHER_FOLDS = -2
 SUMMARY_KEYS = ("panel", "fold", "part")
 SUMMARY_SCHEMA = "panel long, fold long, part long, n_rows long, width long, summary binary"
-# A scanning task passes its summaries on when they hold this many numbers (256 MB).
+# A task holds the summaries of all folds only if they stay within this many numbers (256 MB).
 BUFFERED_CELLS = 32_000_000
+# Otherwise it gets about this many rows of a single fold.
+ROWS_PER_TASK = 100_000
 MERGE_FAN_IN = 16
 
 
@@ -53,40 +60,76 @@ def summarize(
     folds: Folds | None,
     kind: type[Summary] = Moments,
     rows_per_target: bool = False,
-    fitted: np.ndarray | None = None,
+    panel_targets: Sequence[Sequence[int]] | None = None,
 ) -> DataFrame:
     """Summarise the labels and each panel of feature positions (sorted), per fold.
 
     Rows with a missing feature are left out. So are rows with a missing label, unless
     ``rows_per_target`` lets them count for the targets that they do have. Only those rows are
-    summarised once per target; the complete majority is still summarised once. Given ``fitted``
-    coefficients, a row per term and a column per target, residuals take the place of the labels.
+    summarised once per target; the complete majority is still summarised once. ``panel_targets``
+    names the targets that each panel serves, if not all of them.
     """
+    partial, n_per_key = partial_summaries(
+        training, panels, folds, kind, rows_per_target, panel_targets
+    )
+    if n_per_key == 1:
+        return partial
+    return merge_summaries(partial, kind, math.ceil(n_per_key / MERGE_FAN_IN))
+
+
+def partial_summaries(
+    training: Design,
+    panels: Sequence[np.ndarray],
+    folds: Folds | None,
+    kind: type[Summary] = Moments,
+    rows_per_target: bool = False,
+    panel_targets: Sequence[Sequence[int]] | None = None,
+) -> tuple[DataFrame, int]:
+    """One summary per task and key, and about how many tasks have the same key."""
     columns = np.unique(np.concatenate(panels))
     n_dense, n_terms, n_labels = training.n_dense, len(training.terms), len(training.targets)
-    fitted = None if fitted is None else fitted[columns]
     label_places = len(columns) + np.arange(n_labels)
     picks = [np.concatenate([np.searchsorted(columns, panel), label_places]) for panel in panels]
+    served = [{SHARED, *own} for own in panel_targets or [range(n_labels)] * len(panels)]
+
+    fold = (folds.of(training.key) if folds else F.lit(0)).alias("fold")
+    salt = F.xxhash64(training.key).alias("salt")
+    rows = training.labelled().rows.select(fold, salt, "labels", *training.feature_columns)
+    n_keys = (folds.count if folds else 1) * (1 + n_labels * rows_per_target)
+    widths = [len(pick) for pick in picks]
+    if held_cells(widths, n_keys, training, kind) <= BUFFERED_CELLS:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        bundles, n_per_key = [range(len(panels))], max(2, cores, input_tasks(rows))
+    else:
+        bundles = _bundles(widths, training, folds, kind)
+        rows, n_per_key = _one_key_per_task(rows, len(bundles), n_labels * rows_per_target)
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pools: dict[tuple, Pool] = defaultdict(Pool)
         for chunk, features, complete in feature_chunks(batches, columns, n_dense, n_terms):
+            task = chunk["task"][0].as_py() if "task" in chunk.schema.names else {}
             labels = to_matrix(chunk["labels"], n_labels)
-            if fitted is not None:
-                labels = labels - features @ fitted
             usable = np.isfinite(labels) & complete[:, None]
-            for fold, part, rows in _row_groups(chunk["fold"].to_numpy(), usable, rows_per_target):
-                values = np.hstack([features[rows], labels[rows]])
-                for panel, pick in enumerate(picks):
-                    pools[panel, fold, part].add(kind.of(values.take(pick, axis=1), n_labels))
-                if sum(pool.cells for pool in pools.values()) > BUFFERED_CELLS:
-                    yield from _drain(pools)
+            for fold, part, own in _row_groups(chunk["fold"].to_numpy(), usable, rows_per_target):
+                if part != task.get("part", part):
+                    continue
+                values = np.hstack([features[own], labels[own]])
+                for panel in bundles[task.get("bundle", 0)]:
+                    if part in served[panel]:
+                        summary = kind.of(values.take(picks[panel], axis=1), n_labels)
+                        pools[panel, fold, part].add(summary)
         yield from _drain(pools)
 
-    fold = folds.of(training.key) if folds else F.lit(0)
-    rows = training.labelled().rows.select(fold.alias("fold"), "labels", *training.feature_columns)
-    lanes = rows.sparkSession.sparkContext.defaultParallelism // (MERGE_FAN_IN * len(panels))
-    return merge_summaries(rows.mapInArrow(summarize_partition, SUMMARY_SCHEMA), kind, lanes)
+    return rows.drop("salt").mapInArrow(summarize_partition, SUMMARY_SCHEMA), n_per_key
+
+
+def held_cells(
+    widths: Sequence[int], n_keys: int, training: Design, kind: type[Summary] = Moments
+) -> float:
+    """The most numbers that ``n_keys`` summaries of each width can hold between them."""
+    if kind is Moments:
+        return sum(width * min(n_keys * width, training.extent.max_rows) for width in widths)
+    return sum(widths) * n_keys * (1 + len(training.targets))
 
 
 def merge_summaries(
@@ -96,21 +139,22 @@ def merge_summaries(
 
     def merge_group(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pools: dict[tuple, Pool] = defaultdict(Pool)
-        for row, summary in _decode(batches, kind):
+        for row, summary in decode(batches, kind):
             pools[tuple(row[name] for name in SUMMARY_KEYS)].add(summary)
         yield from _drain(pools)
 
     def merge_level(frame: DataFrame, n_lanes: int) -> DataFrame:
         # With so few keys, plain hashing would often put several folds in the same task.
-        task = F.expr(f"int(pmod(hash(panel, part, lane) + fold, {cores}))")
-        salted = frame.withColumn("lane", F.expr(f"spark_partition_id() % {n_lanes}"))
-        placed = salted.withColumn("task", task).repartitionById(cores, "task")
+        n_tasks = max(cores, n_lanes)
+        task = F.expr(f"int(pmod(hash(panel, part) + lane + fold, {n_tasks}))")
+        salted = frame.withColumn("lane", F.expr(f"bigint(spark_partition_id()) % {n_lanes}"))
+        placed = salted.withColumn("task", task).repartitionById(n_tasks, "task")
         groups = placed.groupBy("task", "lane", *SUMMARY_KEYS)
         return groups.applyInArrow(merge_group, SUMMARY_SCHEMA)
 
     cores = summaries.sparkSession.sparkContext.defaultParallelism
     while lanes > 1:
-        summaries, lanes = merge_level(summaries, lanes), lanes // MERGE_FAN_IN
+        summaries, lanes = merge_level(summaries, lanes), math.ceil(lanes / MERGE_FAN_IN)
     return merge_level(summaries, 1)
 
 
@@ -122,36 +166,82 @@ def for_each_split(
     n_targets: int,
     *,
     kind: type[Summary] = Moments,
-    n_panels: int = 1,
+    panel_targets: Sequence[Sequence[int]] | None = None,
+    splits_per_task: int = 1,
     shards: int = 1,
     rows_per_target: bool = False,
 ) -> DataFrame:
     """Run ``work`` on every split that has rows: all rows, and all but each non-empty fold.
 
-    There is one task per panel, split and shard of the targets. It receives only summaries.
-    ``kind`` and ``rows_per_target`` must be those that :func:`summarize` was given.
+    There is a task per panel and split. Where the summaries of all folds fit in memory, a task may
+    instead take ``splits_per_task`` of them; and the targets of a single panel may be dealt out to
+    several ``shards``. The other options must be those that :func:`summarize` was given.
     """
+    served = panel_targets or [range(n_targets)]
     n_splits = 1 + (folds.count if folds else 0)
+    n_turns = n_splits if shards > 1 else math.ceil(n_splits / splits_per_task)
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task, entries in groupby(_decode(batches, kind), lambda entry: entry[0]["task"]):
-            panel, place, shard = map(int, np.unravel_index(task, (n_panels, n_splits, shards)))
-            number, targets = ALL_ROWS + place, list(range(shard, n_targets, shards))
-            for sharing, train, held_out in _combine_folds(entries, number, targets):
-                if train and (held_out or number == ALL_ROWS):
-                    yield from work(Split(panel, number, sharing, train, held_out))
-
-    # A shared summary goes to all tasks of its panel, a target's own only to those of its shard.
-    per_panel = n_splits * shards
-    first = f"panel * {per_panel} + if(part = {SHARED}, 0, part % {shards})"
-    last, step = f"(panel + 1) * {per_panel} - 1", f"if(part = {SHARED}, 1, {shards})"
-    copies = summaries.withColumn("task", F.expr(f"explode(sequence({first}, {last}, {step}))"))
-    placed = copies.repartitionById(n_panels * per_panel, F.col("task").cast("int"))
+        for task, entries in groupby(decode(batches, kind), lambda entry: entry[0]["task"]):
+            panel, turn, shard = map(int, np.unravel_index(task, (len(served), n_turns, shards)))
+            targets = list(served[panel][shard::shards])
+            entries = entries if n_turns == n_splits else list(entries)
+            for number in range(ALL_ROWS + turn, ALL_ROWS + n_splits, n_turns):
+                for sharing, train, held_out in _combine_folds(entries, number, targets):
+                    if train and (held_out or number == ALL_ROWS):
+                        yield from work(Split(panel, number, sharing, train, held_out))
+
+    turns = f"explode(sequence(panel * {n_turns}, (panel + 1) * {n_turns} - 1))"
+    copies = summaries.withColumn("panel", F.expr(turns))
+    if shards > 2:
+        # Each split's folds are combined once, so that a shard gets two summaries and not all.
+        side = f"if(fold = {ALL_ROWS} + panel % {n_turns}, fold, {OTHER_FOLDS})"
+        copies = merge_summaries(copies.withColumn("fold", F.expr(side)), kind)
+    # A shared summary goes to all shards, a target's own only to that target's.
+    own_shards = f"if(part = {SHARED}, sequence(0, {shards - 1}), array(part % {shards}))"
+    copies = copies.withColumn("shard", F.explode(F.expr(own_shards)))
+    copies = copies.withColumn("task", F.expr(f"int(panel * {shards} + shard)"))
+    placed = copies.repartitionById(len(served) * n_turns * shards, "task")
     if rows_per_target:
         placed = placed.sortWithinPartitions("part")
     return placed.mapInArrow(run_task, schema)
 
 
+def _bundles(
+    widths: Sequence[int], training: Design, folds: Folds | None, kind: type[Summary]
+) -> list[list[int]]:
+    """The panels in groups whose summaries of one fold fit in a task together."""
+    n_folds, bundles, room = folds.count if folds else 1, [], 0
+    for panel, width in enumerate(widths):
+        cells = held_cells([width], n_folds, training, kind) / n_folds
+        if not bundles or cells > room:
+            bundles.append([])
+            room = BUFFERED_CELLS
+        bundles[-1].append(panel)
+        room -= cells
+    return bundles
+
+
+def _one_key_per_task(rows: DataFrame, n_bundles: int, n_own_parts: int) -> tuple[DataFrame, int]:
+    """Deal the rows out so that a task has one fold and part; also give the most salts of any.
+
+    Each fold and part gets as many salts as its rows call for. ``task`` tells a task its share.
+    """
+    own = F.filter(array_literal(range(n_own_parts), "int"), lambda n: is_present(rows.labels[n]))
+    parts = F.when(has_gap(rows.labels), own).otherwise(F.array(F.lit(SHARED)))
+    rows = rows.withColumn("part", F.explode(parts))
+    key = (F.col("fold") * (n_own_parts + 1) + F.col("part") - SHARED).cast("int")
+    sizes = dict(map(tuple, rows.groupBy(key).count().collect()))
+    salts = [math.ceil(sizes.get(n, 0) / ROWS_PER_TASK) for n in range(max(sizes, default=0) + 1)]
+    first = array_literal((np.cumsum(salts) - salts).tolist(), "int")[key]
+    place = first + F.pmod("salt", array_literal(salts, "int")[key])
+
+    rows = rows.withColumn("bundle", F.explode(array_literal(range(n_bundles), "int")))
+    task = (place * n_bundles + F.col("bundle")).cast("int")
+    placed = rows.repartitionById(max(1, sum(salts)) * n_bundles, task)
+    return placed.withColumn("task", F.struct("bundle", "part")), max(1, *salts)
+
+
 def _row_groups(
     fold_of_row: np.ndarray, usable: np.ndarray, rows_per_target: bool
 ) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -196,7 +286,7 @@ def _drain(pools: dict[tuple, Pool]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([row])
 
 
-def _decode(
+def decode(
     batches: Iterable[pa.RecordBatch], kind: type[Summary]
 ) -> Iterator[tuple[dict, Summary]]:
     """Each row of the summary table, with its summary as an object."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +14,14 @@ from cohortcast.errors import FitError, InputError
 from cohortcast.functions.values import array_literal
 from cohortcast.numerics.arrays import list_array
 from cohortcast.operators.design import Design
+from cohortcast.operators.recipes import Recipe
 from cohortcast.operators.sampling import ALL_ROWS, MIN_FOLDS
 from cohortcast.operators.scoring import INTERCEPT, LinearModel
 from cohortcast.session import materialize
 
 # One row per fit. n_rows and mse are about the held-out fold, or about the fitted rows when no
 # fold is held out. loss is mse summed over the targets that were fitted together. Coefficients
-# are in original units; zeros are not listed, and a feature left out as redundant has null.
+# are in original units. Least squares lists the features that it keeps, and others the non-zero.
 _FIT_FIGURES = {
     "recipe": "string",
     "target": "string",
@@ -81,6 +82,7 @@ class Paths:
     the standard error ``cvsd``, and the target's own share ``target_cvm`` of a joint model's error.
     ``is_min`` marks the lowest error and ``is_1se`` the largest penalty within one standard error
     of it. Without folds both mark the smallest penalty, which has the lowest training error.
+    ``unlisted`` is the coefficient of any other term: 0, or null if least squares left it out.
     """
 
     points: DataFrame
@@ -88,6 +90,7 @@ class Paths:
     targets: tuple[str, ...]
     marked: Sequence[Row]
     fold_fits: DataFrame | None = None
+    unlisted: float | None = 0.0
 
     @property
     def n_rows(self) -> int:
@@ -153,7 +156,8 @@ class Paths:
         )
         term = array_literal((INTERCEPT, *self.terms), "string")[F.col("position") + 1]
         coef = F.when(F.col("place") < F.size("listed"), F.col("listed")[F.col("place")])
-        return entries.select(*keys, term.alias("term"), coef.otherwise(0.0).alias("coef"))
+        coef = coef.otherwise(self.unlisted)
+        return entries.select(*keys, term.alias("term"), coef.alias("coef"))
 
     def _as_model(self, fits: dict[str, Row]) -> LinearModel:
         def weights(fit: Row) -> dict[str, float]:
@@ -165,30 +169,32 @@ class Paths:
 
 def l1_norm() -> Column:
     """A point's sum of absolute coefficients, without the intercept."""
-    total = F.aggregate(F.array_compact("coefs"), F.lit(0.0), lambda sum_, c: sum_ + F.abs(c))
+    total = F.aggregate("coefs", F.lit(0.0), lambda sum_, c: sum_ + F.abs(c))
     return total.alias("l1_norm")
 
 
 def l2_penalty() -> Column:
     """A point's sum of squared coefficients, without the intercept and without a root."""
-    total = F.aggregate(F.array_compact("coefs"), F.lit(0.0), lambda sum_, c: sum_ + c * c)
+    total = F.aggregate("coefs", F.lit(0.0), lambda sum_, c: sum_ + c * c)
     return total.alias("l2_penalty")
 
 
 def n_nonzero() -> Column:
     """How many features a point uses."""
-    return F.size(F.array_compact("coefs")).alias("n_nonzero")
+    return F.size(F.array_remove("coefs", 0.0)).alias("n_nonzero")
 
 
-def fit_rows(positions: np.ndarray, path: np.ndarray, **figures) -> pa.RecordBatch:
-    """Rows of the fit table for a ``path`` of coefficients, a row per penalty, at ``positions``.
+def fit_rows(
+    positions: np.ndarray, path: np.ndarray, listed: np.ndarray, first_idx: int = 0, **figures
+) -> pa.RecordBatch:
+    """Rows of the fit table for the ``listed`` coefficients of a ``path``, a row per penalty.
 
     Each of the table's other ``figures`` is given once for the path or once per penalty.
     """
     columns = {name: np.broadcast_to(figures[name], len(path)).tolist() for name in _FIT_FIGURES}
-    columns["lambda_idx"] = np.arange(len(path), dtype=np.int32)
-    columns["positions"] = list_array(np.broadcast_to(positions, path.shape), pa.int32(), path != 0)
-    columns["coefs"] = list_array(path, pa.float64(), path != 0)
+    columns["lambda_idx"] = np.arange(first_idx, first_idx + len(path), dtype=np.int32)
+    columns["positions"] = list_array(np.broadcast_to(positions, path.shape), pa.int32(), listed)
+    columns["coefs"] = list_array(path, pa.float64(), listed)
     return pa.record_batch(columns)
 
 
@@ -201,7 +207,7 @@ def choose_penalties(fits: DataFrame) -> DataFrame:
 
 def collect_paths(
     fits: DataFrame,
-    recipes: Sequence[str],
+    recipes: Mapping[str, Recipe],
     layout: Design,
     cross_validated: bool,
     keep_fold_models: bool = False,
@@ -228,6 +234,8 @@ def collect_paths(
         is_own = F.col("recipe") == recipe
         own_marks = [point for point in marked if point.recipe == recipe]
         fold_fits = fits.where(is_own & (F.col("split") != ALL_ROWS)) if keep_fold_models else None
-        return Paths(points.where(is_own), layout.terms, layout.targets, own_marks, fold_fits)
+        unlisted = None if recipes[recipe].family == "ols" else 0.0
+        own = points.where(is_own)
+        return Paths(own, layout.terms, layout.targets, own_marks, fold_fits, unlisted)
 
     return {recipe: paths_of(recipe) for recipe in recipes}

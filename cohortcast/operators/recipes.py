@@ -94,6 +94,14 @@ class Recipe:
         if self.family in ("mean", "ols"):
             object.__setattr__(self, "grid", NO_PENALTY)
 
+    def listed(self, coefs: np.ndarray) -> np.ndarray:
+        """Which coefficients a fit lists: all that least squares keeps, or else the non-zero."""
+        return ~np.isnan(coefs) if self.family == "ols" else coefs != 0
+
+    def groups(self, targets: Sequence[int]) -> list[list[int]]:
+        """The places of some targets, in the groups in which they are fitted."""
+        return [list(targets)] if self.family == "joint" else [[place] for place in targets]
+
     def allowed(self, columns: np.ndarray, split: int, target: str) -> np.ndarray:
         """The places within ``columns`` of the features that one fit may use."""
         if self.candidates is None:

@@ -5,43 +5,24 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
-from cohortcast.functions.values import lookup
 from cohortcast.operators.design import Design
 from cohortcast.operators.fitting import fit
 from cohortcast.operators.paths import Paths
 from cohortcast.operators.recipes import DerivedGrid, FixedGrid, Recipe
 from cohortcast.operators.sampling import ALL_ROWS, Folds
 from cohortcast.operators.screening import marginal_fits, strongest
-
-FIRST_WORKING_SET = 200
-# A gradient must pass the penalty by this share to count as a violation rather than as noise.
-SLACK = 1e-9
+from cohortcast.operators.task_fits import FIRST_WORKING_SET
 
 
 def working_set_lasso(training: Design, share: float, first_size: int = FIRST_WORKING_SET) -> Paths:
     """The exact lasso at ``share`` of each target's largest useful penalty.
 
-    Each target starts from its strongest features. After every fit, a scan takes the gradient of
-    all features at the residuals, and the worst violators of optimality join the working set, in
-    growing numbers. It ends only when no feature violates, so the answer is optimal over all of
-    them (Qian et al., 2020).
+    So few features are in use there that working sets pay even if all moments would fit a task.
     """
     if not 0 < share <= 1 or first_size < 1:
         raise InputError("the penalty's share must be in (0, 1], and the working set not empty")
-    working: dict[tuple[int, str], set[int]] = {(ALL_ROWS, t): set() for t in training.targets}
-    paths, suspects, size = None, marginal_fits(training), first_size
-    while True:
-        n_before = sum(map(len, working.values()))
-        for found in strongest(suspects, size, F.abs("slope")).collect():
-            working[ALL_ROWS, found.target].add(found.position)
-        if paths and sum(map(len, working.values())) == n_before:
-            return paths
-        candidates = {key: sorted(positions) for key, positions in working.items()}
-        paths = fit(training, Recipe("lasso", DerivedGrid(shares=(share,)), candidates))
-        penalty = lookup({t: point.lambda_value for t, point in paths.picks().items()}, "target")
-        gradients = marginal_fits(training, model=paths.model())
-        suspects = gradients.where(F.abs("slope") > penalty * (1 + SLACK))
-        size = 2 * max(size, *map(len, working.values()))
+    recipe = Recipe("lasso", DerivedGrid(shares=(share,)))
+    return fit(training, recipe, task_cells=0, first_working_set=first_size)
 
 
 def screened_lasso(training: Design, keep: int, grid: FixedGrid, folds: Folds) -> Paths:

@@ -1,27 +1,30 @@
-"""Penalised fits that are spread over the cluster by features as well as by rows.
+"""Least squares and ridge regression, spread over the cluster by features as well as by rows.
 
-The coefficients of all splits, targets and penalties are one block table. They are improved
-together by accelerated proximal gradient steps (Beck and Teboulle, 2009) with restarts (O'Donoghue
-and Candès, 2015). A step is one join with the tiles and one aggregate; it never reads the rows.
+These models use every feature, so their equations are solved on the table of tiles itself: least
+squares by eliminating one block after another, and all ridge penalties together by conjugate
+gradients (Chronopoulos and Gear, 1989). A step joins tiles; it never reads the rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.errors import FitError
+from cohortcast.numerics.solvers import independent_features
 from cohortcast.operators.design import Design
 from cohortcast.operators.paths import FIT_SCHEMA, fit_rows
 from cohortcast.operators.recipes import Recipe
-from cohortcast.operators.sampling import ALL_ROWS, Folds
+from cohortcast.operators.sampling import ALL_ROWS
+from cohortcast.operators.task_fits import FitOptions
 from cohortcast.operators.tiles import (
     BLOCK_SCHEMA,
     TILE_KEYS,
@@ -33,90 +36,48 @@ from cohortcast.operators.tiles import (
     unpack,
     with_products,
 )
-from cohortcast.session import materialize, scratch_path
+from cohortcast.sources.scratch import Scratch
 
-# The search ends when no gradient is further from optimal than this share of the largest slope.
-TOLERANCE = 1e-8
-MAX_STEPS = 20_000
-
-_STATE_SCHEMA = f"{BLOCK_SCHEMA}, unsettled double, uphill double"
+# Conjugate gradients end when the gradient is this share of what it was at the start.
+TOLERANCE = 1e-12
+# However little memory a task is given, smaller blocks would only multiply the steps.
+SMALLEST_BLOCK = 32
 
 
 def tiled_fits(
-    training: Design,
-    name: str,
-    recipe: Recipe,
-    columns: np.ndarray,
-    folds: Folds | None,
-    task_cells: int,
+    training: Design, name: str, recipe: Recipe, options: FitOptions, scratch: Scratch
 ) -> DataFrame:
-    """The fit table of one recipe, with no summary larger than ``task_cells`` feature moments."""
-    if recipe.family not in ("lasso", "ridge", "joint"):
-        raise FitError(f"{len(columns)} features are too many to fit without a penalty")
-    blocks = np.array_split(columns, math.ceil(len(columns) / max(1, math.isqrt(task_cells) // 2)))
-    tiles = materialize(cut_tiles(training, blocks, folds))
+    """The fit table of one recipe, from tiles that each fit in a task."""
+    columns = recipe.needed(training.extent.positions, training.targets)
+    block_size = max(SMALLEST_BLOCK, math.isqrt(options.task_cells) // 2)
+    blocks = np.array_split(columns, max(1, math.ceil(len(columns) / block_size)))
+    tiles = scratch.store(cut_tiles(training, blocks, options.folds), 2 * block_size**2).frame
     facts = tiles.where("block = other").selectExpr("split", "block", "facts AS arrays")
-    search = _Search.prepare(training, name, recipe, blocks, facts)
     fitted, judged = (tiles.selectExpr(*TILE_KEYS, f"{s} AS tile") for s in ("fitted", "judged"))
 
-    cores = tiles.sparkSession.sparkContext.defaultParallelism
-    fitted = fitted.repartition(cores, *TILE_KEYS).sortWithinPartitions(*TILE_KEYS).persist()
-    try:
-        state = _descend(per_block(facts, search.start, BLOCK_SCHEMA), fitted, search)
-    finally:
-        fitted.unpersist()
-    known = with_products(state, judged, len(blocks), search.error_terms).unionByName(facts)
-    return _assemble(per_block(known, search.describe, FIT_SCHEMA), recipe)
-
-
-def _descend(state: DataFrame, tiles: DataFrame, search: _Search) -> DataFrame:
-    """Step until every fit is optimal. Each state is written over the one before the last."""
-    spark = state.sparkSession
-    folder, run_up = scratch_path(spark, "coefficients"), 0
-    for step in range(MAX_STEPS):
-        momentum, path = run_up / (run_up + 3), f"{folder}/{step % 2}"
-        known = with_products(state, tiles, len(search.blocks), partial(search.gradient, momentum))
-        improved = per_block(known, partial(search.improve, momentum), _STATE_SCHEMA)
-        improved.write.parquet(path, mode="overwrite")
-        state = spark.read.schema(_STATE_SCHEMA).parquet(path)
-        unsettled, uphill = state.agg(F.max("unsettled"), F.sum("uphill")).first()
-        if unsettled <= TOLERANCE:
-            return state
-        if not math.isfinite(unsettled):
-            break
-        run_up = 0 if uphill > 0 else run_up + 1
-    raise FitError(f"the {search.recipe.family} fit did not converge")
-
-
-def _assemble(pieces: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the blocks' shares up to one row per fit."""
-    in_order = F.sort_array(F.collect_list(F.struct("positions", "coefs")))
-    fits = pieces.groupBy("recipe", "target", "split", "lambda_idx").agg(
-        *(F.max(name).alias(name) for name in ("lambda_value", "n_rows", "label_mean")),
-        F.greatest(F.sum("mse"), F.lit(0.0)).alias("mse"),
-        (F.max("label_mean") + F.sum("intercept")).alias("intercept"),
-        F.flatten(in_order["positions"]).alias("positions"),
-        F.flatten(in_order["coefs"]).alias("coefs"),
-    )
-    all_targets = F.sum("mse").over(Window.partitionBy("split", "lambda_idx"))
-    return fits.withColumn("loss", all_targets if recipe.family == "joint" else F.col("mse"))
+    problem = _Problem.prepare(training, name, recipe, blocks, facts)
+    if recipe.family == "ols":
+        state = _eliminate(fitted, problem, scratch)
+    else:
+        state = _conjugate_gradients(fitted, facts, problem, scratch)
+    known = with_products(state, judged, len(blocks), _error_terms).unionByName(facts)
+    return _assemble(per_block(known, problem.describe, FIT_SCHEMA))
 
 
 @dataclass(frozen=True)
-class _Search:
-    """The arithmetic on one tile or block. Coefficients are indexed [target, penalty, feature]."""
+class _Problem:
+    """What all tasks know. Coefficients are indexed [target, penalty, feature]."""
 
     name: str
     recipe: Recipe
     blocks: list[np.ndarray]
     targets: tuple[str, ...]
     penalties: np.ndarray
-    largest_slopes: np.ndarray
 
     @classmethod
     def prepare(
         cls, training: Design, name: str, recipe: Recipe, blocks: list[np.ndarray], facts: DataFrame
-    ) -> _Search:
+    ) -> _Problem:
         """Settle the penalties, for which one slope per target and feature is collected."""
         on_all_rows = facts.where(F.col("split") == ALL_ROWS).collect()
         if not on_all_rows:
@@ -125,60 +86,22 @@ class _Search:
         slopes = np.hstack([block["slopes"] for block in known])
         slopes *= _allowed(recipe, np.concatenate(blocks), ALL_ROWS, training.targets)
         n_rows, n_terms = int(known[0]["n_rows"]), len(training.terms)
-        bases = [slopes if recipe.family == "joint" else own[None] for own in slopes]
-        grids = [recipe.grid.penalties(recipe.family, basis, n_rows, n_terms) for basis in bases]
-        penalties = np.array(grids)[:, :, None]
-        largest = np.abs(slopes).max(axis=1)[:, None, None]
-        return cls(name, recipe, blocks, training.targets, penalties, np.where(largest, largest, 1))
-
-    def start(self, split: int, block: int, _: Arrays) -> Iterator[pa.RecordBatch]:
-        """All coefficients start at 0."""
-        zeros = np.zeros((*self.penalties.shape[:2], len(self.blocks[block])))
-        yield block_row(split, block, arrays=pack(coefs=zeros))
-
-    def gradient(self, momentum: float, tile: Arrays, state: Arrays) -> Arrays:
-        """A tile's share of the gradient a little way ahead, and of a bound on the curvature."""
-        ahead = state["coefs"] + momentum * state["last_move"]
-        gradient = np.tensordot(ahead, tile["tile"], 1) - tile["slopes"]
-        curvature = np.abs(tile["tile"]).sum(axis=0)
-        if self.recipe.family == "ridge" and "spread" in tile:
-            shrinkage = self.penalties / np.where(tile["spread"], tile["spread"], 1)[:, None, None]
-            gradient, curvature = gradient + shrinkage * ahead, curvature + shrinkage
-        return {"gradient": gradient, "curvature": curvature}
-
-    def improve(
-        self, momentum: float, split: int, block: int, known: Arrays
-    ) -> Iterator[pa.RecordBatch]:
-        """Step against the gradient, then shrink towards 0 as the penalty asks."""
-        family, curvature = self.recipe.family, np.maximum(known["curvature"], 1.0)
-        ahead = known["coefs"] + momentum * known["last_move"]
-        coefs = ahead - known["gradient"] / curvature
-        coefs *= _allowed(self.recipe, self.blocks[block], split, self.targets)[:, None]
-        if family != "ridge":
-            sizes = np.linalg.norm(coefs, axis=0) if family == "joint" else np.abs(coefs)
-            coefs *= np.maximum(sizes - self.penalties / curvature, 0) / np.maximum(sizes, 1e-300)
-        pull, move = (ahead - coefs) * curvature / self.largest_slopes, coefs - known["coefs"]
-        yield block_row(
-            split,
-            block,
-            arrays=pack(coefs=coefs, last_move=move),
-            unsettled=np.abs(pull).max(),
-            uphill=(pull * move / self.largest_slopes).sum(),
-        )
+        grids = [recipe.grid.penalties(recipe.family, own[None], n_rows, n_terms) for own in slopes]
+        return cls(name, recipe, blocks, training.targets, np.array(grids)[:, :, None])
 
-    @staticmethod
-    def error_terms(tile: Arrays, state: Arrays) -> Arrays:
-        """A tile's share of what each coefficient, times itself, adds to the squared error."""
-        return {"error_terms": np.tensordot(state["coefs"], tile["tile"], 1) - 2 * tile["slopes"]}
+    def allowed(self, split: int, block: int) -> np.ndarray:
+        """Which of a block's features each target may use."""
+        return _allowed(self.recipe, self.blocks[block], split, self.targets)
 
     def describe(self, split: int, block: int, known: Arrays) -> Iterator[pa.RecordBatch]:
         """A block's coefficients in original units, and its share of intercepts and errors."""
-        errors = (known["coefs"] * known["error_terms"]).sum(axis=2)
+        errors = np.nansum(known["coefs"] * known["error_terms"], axis=2)
         errors += known["null_error"][:, None] / len(self.blocks)
         for place, path in enumerate(known["coefs"] * known["unit"]):
             yield fit_rows(
                 self.blocks[block],
                 path,
+                self.recipe.listed(path),
                 recipe=self.name,
                 target=self.targets[place],
                 split=split,
@@ -187,10 +110,136 @@ class _Search:
                 mse=errors[place],
                 loss=errors[place],
                 label_mean=known["label_means"][place],
-                intercept=-path @ known["feature_means"],
+                intercept=-np.nan_to_num(path) @ known["feature_means"],
             )
 
 
+def _eliminate(tiles: DataFrame, problem: _Problem, scratch: Scratch) -> DataFrame:
+    """Gauss-Jordan elimination by blocks, which turns the diagonal tiles' slopes into ``coefs``.
+
+    Features are taken in order, and one that earlier ones explain is left out, as NaN.
+    """
+
+    def solve_pivot(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            pivot, across = unpack(row["pivot"]), unpack(row["tile"])["tile"]
+            among = pivot["tile"] * problem.allowed(row["split"], step)[0]
+            kept = independent_features(among, int(pivot["max_rank"]))
+            if is_own := row["block"] == step:
+                across = -np.eye(len(among))
+            weights = np.zeros_like(across)
+            weights[kept] = np.linalg.solve(among[kept][:, kept], across[kept])
+            if is_own:
+                weights[:, np.setdiff1d(np.arange(len(among)), kept)] = np.nan
+            arrays = {"weights": weights, "slopes": pivot["slopes"], "n_kept": len(kept)}
+            yield block_row(row["split"], row["block"], arrays=pack(stays=not is_own, **arrays))
+
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            own, pivot, new = unpack(row["tile"]), unpack(row["arrays"]), {}
+            if row["beside"]:
+                change = unpack(row["beside"])["tile"] @ pivot["weights"]
+                new["tile"] = pivot["stays"] * own["tile"] - change
+            if row["block"] == row["other"]:
+                new["slopes"] = pivot["stays"] * own["slopes"] - pivot["slopes"] @ pivot["weights"]
+                new["max_rank"] = own["max_rank"] - pivot["n_kept"]
+            yield block_row(row["split"], row["block"], other=row["other"], tile=pack(**new))
+
+    def as_coefs(split: int, block: int, known: Arrays) -> Iterator[pa.RecordBatch]:
+        yield block_row(split, block, arrays=pack(coefs=known["slopes"]))
+
+    stored = None
+    for step in range(len(problem.blocks)):
+        in_step, other = tiles.where(F.col("block") == step), F.col("other")
+        pivots = in_step.where(other == step).selectExpr("split", "tile AS pivot")
+        beside = in_step.where(other > step).selectExpr("split", "other", "tile AS beside")
+        solved = tiles.where(other == step).join(pivots.hint("merge"), "split")
+        solved = solved.mapInArrow(partial(solve_pivot, step), BLOCK_SCHEMA)
+        met = (
+            tiles.where((other > step) | (other == F.col("block")))
+            .join(solved.hint("merge"), ["split", "block"])
+            .join(beside.hint("merge"), ["split", "other"], "left")
+        )
+        width = len(problem.blocks[0]) ** 2
+        stored = scratch.store(met.mapInArrow(subtract, tiles.schema), width, replaces=stored)
+        tiles = stored.frame
+    diagonal = tiles.where("block = other").selectExpr("split", "block", "tile AS arrays")
+    return per_block(diagonal, as_coefs, BLOCK_SCHEMA)
+
+
+def _conjugate_gradients(
+    tiles: DataFrame, facts: DataFrame, problem: _Problem, scratch: Scratch
+) -> DataFrame:
+    """Step until every ridge fit has no gradient left; two sums per fit and block are collected."""
+
+    def start(split: int, block: int, known: Arrays) -> Iterator[pa.RecordBatch]:
+        shrinkage = problem.penalties / np.where(known["spread"], known["spread"], 1)[:, None, None]
+        slopes = (known["slopes"] * problem.allowed(split, block))[:, None]
+        arrays = pack(residual=slopes + np.zeros_like(shrinkage), shrinkage=shrinkage)
+        yield block_row(split, block, arrays=arrays)
+
+    def moved(paces: dict, split: int, state: Arrays) -> Arrays:
+        length, turn = paces.get(split, (0.0, 0.0))
+        direction = state["residual"] + turn * state["direction"]
+        effect = state["product"] + turn * state["effect"]
+        coefs, residual = state["coefs"] + length * direction, state["residual"] - length * effect
+        return {"coefs": coefs, "residual": residual, "direction": direction, "effect": effect}
+
+    def multiply(paces: dict, split: int, tile: Arrays, state: Arrays) -> Arrays:
+        return {"share": np.tensordot(moved(paces, split, state)["residual"], tile["tile"], 1)}
+
+    def settle(paces: dict, split: int, block: int, known: Arrays) -> Iterator[pa.RecordBatch]:
+        new = moved(paces, split, known) | {"shrinkage": known["shrinkage"]}
+        product = known["share"] + new["shrinkage"] * new["residual"]
+        new["product"] = product * problem.allowed(split, block)[:, None]
+        sums = (new["residual"] * [new["residual"], new["product"]]).sum(axis=3, keepdims=True)
+        yield block_row(split, block, arrays=pack(**new), sums=pack(sums=sums))
+
+    state, stored = per_block(facts, start, BLOCK_SCHEMA), None
+    paces, first, last = {}, {}, {}
+    for _ in range(100 + 10 * sum(map(len, problem.blocks))):
+        known = with_products(state, tiles, len(problem.blocks), partial(multiply, paces))
+        settled = per_block(known, partial(settle, paces), f"{BLOCK_SCHEMA}, sums binary")
+        stored = scratch.store(settled, 5 * problem.penalties.size * len(problem.blocks[0]), stored)
+        state, totals = stored.frame, defaultdict(float)
+        for row in state.select("split", "sums").collect():
+            totals[row.split] += unpack(row.sums)["sums"]
+        for split, (size, curvature) in totals.items():
+            is_open = size > TOLERANCE**2 * first.setdefault(split, size)
+            last_size, last_curvature = last.get(split, (np.inf, 0.0))
+            turn = _ratio(size, last_size, is_open)
+            last[split] = size, curvature - turn**2 * last_curvature
+            paces = paces | {split: (_ratio(*last[split], is_open), turn)}
+        if not all(np.isfinite(sums).all() for sums in totals.values()):
+            break
+        if not any(length.any() for length, _ in paces.values()):
+            return state
+    raise FitError("the ridge fit did not converge")
+
+
+def _ratio(top: np.ndarray, bottom: np.ndarray, where: np.ndarray) -> np.ndarray:
+    return np.divide(top, bottom, out=np.zeros_like(top), where=where)
+
+
+def _error_terms(split: int, tile: Arrays, state: Arrays) -> Arrays:
+    """A tile's share of what each coefficient, times itself, adds to the squared error."""
+    explained = np.tensordot(np.nan_to_num(state["coefs"]), tile["tile"], 1)
+    return {"error_terms": explained - 2 * tile["slopes"]}
+
+
+def _assemble(pieces: DataFrame) -> DataFrame:
+    """Add the blocks' shares up to one row per fit."""
+    in_order = F.sort_array(F.collect_list(F.struct("positions", "coefs")))
+    fits = pieces.groupBy("recipe", "target", "split", "lambda_idx").agg(
+        *(F.max(name).alias(name) for name in ("lambda_value", "n_rows", "label_mean")),
+        F.greatest(F.sum("mse"), F.lit(0.0)).alias("mse"),
+        (F.max("label_mean") + F.sum("intercept")).alias("intercept"),
+        F.flatten(in_order["positions"]).alias("positions"),
+        F.flatten(in_order["coefs"]).alias("coefs"),
+    )
+    return fits.withColumn("loss", F.col("mse"))
+
+
 def _allowed(recipe: Recipe, columns: np.ndarray, split: int, targets: Sequence[str]) -> np.ndarray:
     """For each target and each of ``columns``, whether the recipe lets it be used."""
     places = np.arange(len(columns))

@@ -53,8 +53,9 @@ def cut_tiles(training: Design, blocks: Sequence[np.ndarray], folds: Folds | Non
                 across = {side: pack(tile=turn(m[own, rest])) for side, m in sides.items()}
                 yield block_row(split.number, block, other=other, **across, facts=b"")
             return
+        common = {"spread": spread[labels], "max_rank": train.count - 1}
         within = {
-            side: pack(tile=m[own, own], slopes=m[labels, None, own], spread=spread[labels])
+            side: pack(tile=m[own, own], slopes=m[labels, None, own], **common)
             for side, m in sides.items()
         }
         facts = pack(
@@ -62,6 +63,7 @@ def cut_tiles(training: Design, blocks: Sequence[np.ndarray], folds: Folds | Non
             feature_means=train.mean[own],
             label_means=train.mean[labels],
             slopes=sides["fitted"][labels, own],
+            spread=spread[labels],
             null_error=sides["judged"].diagonal()[labels],
             n_rows=rows["judged"].count,
         )
@@ -69,7 +71,8 @@ def cut_tiles(training: Design, blocks: Sequence[np.ndarray], folds: Folds | Non
 
     panels = [np.union1d(blocks[first], blocks[second]) for first, second in pairs]
     summaries = summarize(training, panels, folds)
-    return for_each_split(summaries, cut, TILE_SCHEMA, folds, n_labels, n_panels=len(panels))
+    served = [range(n_labels)] * len(panels)
+    return for_each_split(summaries, cut, TILE_SCHEMA, folds, n_labels, panel_targets=served)
 
 
 def _about(centre: Moments, moments: Moments, unit: np.ndarray) -> np.ndarray:
@@ -83,13 +86,16 @@ def _about(centre: Moments, moments: Moments, unit: np.ndarray) -> np.ndarray:
 
 
 def with_products(
-    state: DataFrame, tiles: DataFrame, n_blocks: int, multiply: Callable[[Arrays, Arrays], Arrays]
+    state: DataFrame,
+    tiles: DataFrame,
+    n_blocks: int,
+    multiply: Callable[[int, Arrays, Arrays], Arrays],
 ) -> DataFrame:
     """The block table ``state``, and under each block the products of its tiles with the state."""
 
     def multiply_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            product = multiply(unpack(row["tile"]), unpack(row["arrays"]))
+            product = multiply(row["split"], unpack(row["tile"]), unpack(row["arrays"]))
             yield block_row(row["split"], row["block"], arrays=pack(**product))
 
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1))).alias("block")

@@ -16,8 +16,13 @@ from pyspark.sql.types import StructType
 
 from cohortcast.errors import InputError
 
+# What is assumed of a source whose size Spark does not know.
+MOST_INPUT_TASKS = 1 << 20
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark then removes a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # A row of the wide block takes up to 360 KB, too much for the default 4,096-row batches.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
@@ -68,6 +73,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def input_tasks(frame: DataFrame) -> int:
+    """About how many tasks it takes to read the sources of ``frame``, without running any."""
+    split_bytes = frame.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    leaves, total = frame._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRDD":
+            total += leaf.rdd().getNumPartitions()
+        else:
+            total += 1 + int(str(leaf.stats().sizeInBytes())) // split_bytes
+    return min(total, MOST_INPUT_TASKS)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few figures that are already known, such as a run's totals."""
     struct = StructType.fromDDL(schema)

@@ -46,10 +46,18 @@ class Scratch:
         """An unused path inside the folder."""
         return f"{self._folder}/table-{next(self._serials)}"
 
-    def store(self, frame: DataFrame, width: int | None = None) -> StoredTable:
-        """Compute ``frame`` now and cut its lineage; ``width`` is as in ``write_parquet``."""
+    def store(
+        self, frame: DataFrame, width: int | None = None, replaces: StoredTable | None = None
+    ) -> StoredTable:
+        """Compute ``frame`` now and cut its lineage; ``width`` is as in ``write_parquet``.
+
+        An earlier table of this folder that it ``replaces`` is removed once this one is written.
+        """
         folder = self.path()
-        return StoredTable(storage.write_parquet(frame, folder, width), folder)
+        stored = StoredTable(storage.write_parquet(frame, folder, width), folder)
+        if replaces and replaces.folder.startswith(f"{self._folder}/"):
+            self._system.delete(storage.locate(frame.sparkSession, replaces.folder)[1], True)
+        return stored
 
     def release(self) -> None:
         """Remove the folder. Its tables cannot be read afterwards."""

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.functions import array_to_vector
@@ -10,13 +11,14 @@ from pyspark.ml.regression import LinearRegression
 from cohortcast.errors import FitError, InputError
 from cohortcast.functions.values import pack
 from cohortcast.numerics.summaries import Moments
-from cohortcast.operators import moments
+from cohortcast.operators import moments, optimality, task_fits, tiled_fits
 from cohortcast.operators.design import Design
-from cohortcast.operators.fitting import fit, fit_many
+from cohortcast.operators.fitting import fit, fit_many, panels_for
 from cohortcast.operators.recipes import DerivedGrid, FixedGrid, Recipe
 from cohortcast.operators.sampling import TEN_FOLDS, Folds
 from cohortcast.operators.scoring import predict
 from cohortcast.operators.sparse_fits import working_set_lasso
+from cohortcast.session import materialize
 from tests.support import brute_force as plain
 from tests.support.comparing import indexed
 
@@ -75,13 +77,66 @@ def test_merging_in_a_salted_tree(spark, table, monkeypatch):
     assert_allclose(total.matrix / total.count, table[FEATURES].cov(ddof=0), atol=1e-12)
 
 
-@pytest.mark.parametrize("family", ["lasso", "ridge", "joint"])
-def test_tiles_give_the_same_fits_as_one_task(spark, table, family):
-    design, recipe = design_of(spark, table), Recipe(family, DerivedGrid(size=6), range(1, 6))
-    whole, tiled = (fit(design, recipe, Folds(3), task_cells=cells) for cells in (25, 24))
+def assert_same_paths(actual, expected):
     for view, keys in (("curve", ["lambda_idx"]), ("coefficients", ["lambda_idx", "term"])):
-        expected, actual = (numbers(getattr(p, view)(), "target", *keys) for p in (whole, tiled))
-        assert_allclose(actual, expected, atol=1e-6)
+        tables = (numbers(getattr(paths, view)(), "target", *keys) for paths in (actual, expected))
+        assert_allclose(*tables, atol=1e-8)
+
+
+@pytest.mark.parametrize("family", ["lasso", "ridge", "joint", "ols"])
+def test_the_cluster_gives_the_same_fits_as_one_task(spark, table, family, monkeypatch):
+    monkeypatch.setattr(tiled_fits, "SMALLEST_BLOCK", 2)
+    if family == "ols":
+        table = table.assign(e=table.b - 2 * table.d)
+    design, recipe = design_of(spark, table), Recipe(family, DerivedGrid(size=6), range(1, 6))
+    spread = fit(design, recipe, Folds(3), task_cells=24, first_working_set=1)
+    assert_same_paths(spread, fit(design, recipe, Folds(3), task_cells=25))
+
+
+def wide_design(spark, n_rows, n_features):
+    random = np.random.default_rng(n_rows)
+    x = random.normal(size=(n_rows, n_features))
+    y = x[:, :3] - x[:, -3:] + random.normal(size=(n_rows, 3))
+    y[::7, 0] = y[::5, 1] = np.nan
+    rows = pa.table({"id": np.arange(n_rows), "features": list(x), "labels": list(y)})
+    terms = tuple(f"x{number}" for number in range(n_features))
+    return Design(materialize(spark.createDataFrame(rows).coalesce(2)), terms, ("a", "b", "c"))
+
+
+def test_working_sets_on_more_features_than_rows(spark, monkeypatch):
+    design, recipe = wide_design(spark, 60, 1_200), Recipe("lasso", FixedGrid.between(10, 1e-3, 30))
+    whole = fit(design, recipe, Folds(3), rows_per_target=True)
+    monkeypatch.setattr(optimality, "PRODUCT_CELLS", 150_000)
+    monkeypatch.setattr(moments, "ROWS_PER_TASK", 30)
+    assert_same_paths(fit(design, recipe, Folds(3), rows_per_target=True, task_cells=0), whole)
+
+
+def test_salted_folds_and_sharded_targets_change_nothing(spark, monkeypatch):
+    design, recipe = wide_design(spark, 200, 20), Recipe("lasso", DerivedGrid(size=6))
+    usual = fit(design, recipe, Folds(3), rows_per_target=True)
+    monkeypatch.setattr(moments, "BUFFERED_CELLS", 1)
+    monkeypatch.setattr(moments, "ROWS_PER_TASK", 30)
+    monkeypatch.setattr(task_fits, "_task_layout", lambda *_: {"shards": 3})
+    assert_same_paths(fit(design, recipe, Folds(3), rows_per_target=True), usual)
+
+
+def test_twice_the_wide_rows_send_no_more_bytes_to_the_merge(spark):
+    width, sizes = 4_460, []
+    for n_rows in (4_700, 9_400):
+        sparse = f"struct(array(int(id % {width})) AS positions, array(1D + id) AS values) sparse"
+        arrays = "cast(array() AS array<double>) features", sparse, "array(sin(id)) labels"
+        rows = spark.range(0, n_rows, 1, 1).selectExpr("id", *arrays)
+        design = Design(rows, tuple(map(str, range(width))), ("y",), n_sparse=width)
+        partial, _ = moments.partial_summaries(design, [np.arange(width)], Folds(2))
+        sizes.append(partial.selectExpr("count(*)", "sum(octet_length(summary))").first())
+    triangle = 8 * (width + 1) * (width + 6) // 2
+    assert sizes == [(2, 2 * triangle)] * 2
+
+
+def test_each_target_has_a_panel_of_only_its_own_candidates(spark, table):
+    own = {(-1, "y"): [0], (0, "y"): [0, 5], (-1, "z"): [3], (0, "z"): [4]}
+    panels = panels_for(design_of(spark, table), {"screened": Recipe(candidates=own)})
+    assert [(list(p.columns), list(p.targets)) for p in panels] == [([0, 5], [0]), ([3, 4], [1])]
 
 
 def test_too_many_candidates_are_fitted_target_by_target(spark, table):

@@ -98,6 +98,31 @@ def test_badly_conditioned_features(shape, flaw):
     assert_optimal(x, y, solvers.joint_lasso(problem, labels, penalties), penalties)
 
 
+@pytest.mark.parametrize("scale", [1, 1e4, 1e6])
+def test_a_small_penalty_is_met_however_large_the_label(scale):
+    random = np.random.default_rng(2)
+    x = random.normal(size=(2_000, 104))
+    y = scale * (x[:, :2] + random.normal(size=(len(x), 2)))
+    x[:, 1::2] = x[:, ::2] + 1e-4 * x[:, 1::2]
+    problem = Standardized(Moments.of(np.hstack([x, y]), 2), np.arange(104))
+    z, penalty = plain.standardize(x)[1], plain.FIXED_GRID[-1]
+    for solver in (solvers.lasso, solvers.joint_lasso):
+        coefs = solver(problem, np.array([104]), plain.FIXED_GRID)[0, -1]
+        gradient = z.T @ (plain.centred(y[:, 0]) - z @ coefs) / len(x)
+        # At the largest scale the coefficients sum to over 1e10, so rounding shows in the gradient.
+        rounding = min(1e-14 * np.abs(coefs).sum(), 0.1 * penalty)
+        assert np.abs(gradient).max() == pytest.approx(penalty, rel=1e-4, abs=rounding)
+
+
+@pytest.mark.parametrize("shape", [(40, 400), (60, 30)])
+def test_a_warm_start_continues_the_same_path(shape):
+    x, y, problem, labels = awkward_problem(4, *shape, 1000)
+    penalties = plain.derived_grid(x, y[:, 0])
+    whole = solvers.lasso(problem, labels[:1], penalties)
+    rest = solvers.lasso(problem, labels[:1], penalties[60:], np.sign(whole[0, 59]))
+    assert_allclose(rest, whole[:, 60:], atol=1e-7)
+
+
 def test_a_fit_that_does_not_converge_fails(monkeypatch):
     _, _, problem, labels = awkward_problem(1, 30, 10, 1000)
     monkeypatch.setattr(joint_lasso, "MAX_STEPS", 2)
