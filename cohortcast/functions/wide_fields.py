@@ -46,14 +46,27 @@ def parse_sparse(cells: Column) -> Column:
     """A well-formed line in the sparse form."""
 
     def convert(lines: pa.Array) -> pa.Array:
-        readings = [_readings(line) for line in lines]
-        positions = ragged_array([positions for positions, _ in readings], pa.int32())
-        values = ragged_array([values for _, values in readings], pa.float64())
-        return pa.StructArray.from_arrays([positions, values], ["positions", "values"])
+        return _sparse_form([_readings(line) for line in lines])
 
     return F.arrow_udf(convert, SPARSE_TYPE)(cells)
 
 
+def to_sparse(features: Column) -> Column:
+    """An array of doubles, null where missing, in the sparse form."""
+
+    def convert(arrays: pa.Array) -> pa.Array:
+        rows = (to_floats(array.values) for array in arrays)
+        return _sparse_form([(np.flatnonzero(row), row[row != 0]) for row in rows])
+
+    return F.arrow_udf(convert, SPARSE_TYPE)(features)
+
+
+def _sparse_form(readings: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    positions = ragged_array([positions for positions, _ in readings], pa.int32())
+    values = ragged_array([values for _, values in readings], pa.float64())
+    return pa.StructArray.from_arrays([positions, values], ["positions", "values"])
+
+
 def parse_dense(cells: Column, width: int) -> Column:
     """A well-formed line of ``width`` fields as an array of doubles, null where missing."""
     step = max(1, CHUNK_CELLS // width)

@@ -13,6 +13,7 @@ from cohortcast.operators.numbering import ROW_NUMBER, with_row_numbers
 from cohortcast.session import materialize
 
 MAX_LEVELS = 100_000
+MAX_LEVELS_SETTING = "spark.cohortcast.maxLevels"
 
 # The levels of each category, as text and in order. The first is the baseline.
 Levels = Mapping[str, Sequence[str]]
@@ -38,10 +39,14 @@ def level_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def learn_levels(frame: DataFrame, columns: Sequence[str]) -> Levels:
-    """The levels of :func:`level_table` as lists, from which any cohort can be encoded."""
-    found = _level_counts(frame, columns).orderBy("number", "level").take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise InputError(f"{', '.join(columns)} have over {MAX_LEVELS} values: not categories")
+    """The levels of :func:`level_table` as lists, from which any cohort can be encoded.
+
+    They are collected, so more than ``spark.cohortcast.maxLevels`` of them are refused.
+    """
+    most = int(frame.sparkSession.conf.get(MAX_LEVELS_SETTING, str(MAX_LEVELS)))
+    found = _level_counts(frame, columns).orderBy("number", "level").take(most + 1)
+    if len(found) > most:
+        raise InputError(f"{', '.join(columns)} have over {most} values: not categories")
     return {name: [row.level for row in found if row.column_name == name] for name in columns}
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
 from cohortcast.functions.values import array_literal, has_gap, pack_finite
+from cohortcast.functions.wide_fields import to_sparse
 from cohortcast.operators.categories import Levels, dummies, indicators
 from cohortcast.sources.blocks import Block
 
@@ -113,27 +114,37 @@ class Design:
             "position", F.col("position") + self.n_dense
         )
 
+    def as_sparse(self) -> Design:
+        """The same design, of dense features only, with its zeros left out."""
+        if self.n_sparse:
+            raise InputError("the design has sparse features already")
+        arrays = {"features": array_literal([], "double"), "sparse": to_sparse(F.col("features"))}
+        return replace(self, rows=self.rows.withColumns(arrays), n_sparse=len(self.terms))
+
+    def with_only(self, terms: Collection[str]) -> Design:
+        """The same rows with just these of the dense features, in the design's own order."""
+        if unknown := set(terms) - set(self.terms[: self.n_dense]):
+            raise InputError(f"there is no predictor named {', '.join(sorted(unknown))}")
+        places = [place for place, term in enumerate(self.terms) if term in terms]
+        features = F.transform(array_literal(places, "int"), lambda at: F.col("features")[at])
+        rows = self.rows.withColumn("features", features).drop("sparse")
+        return replace(self, rows=rows, terms=tuple(self.terms[p] for p in places), n_sparse=0)
+
     def append_numbers(self, frame: DataFrame, columns: Sequence[str]) -> Design:
         """Widen by numeric ``columns`` of another table, keeping the keys that both have."""
-        terms = self._extended(tuple(columns))
-        rows = self._joined(frame, columns, "_more", "inner")
-        rows = rows.withColumn("features", F.concat("features", "_more")).drop("_more")
-        return replace(self, rows=rows, terms=terms)
+        return self._absorb(self._joined(frame, columns, "_more", "inner"), tuple(columns), 0)
 
     def append_block(self, block: Block) -> Design:
-        """Widen by each key's current line in ``block``; keys without one are dropped.
+        """Widen by each key's current line in ``block``; keys without one are dropped."""
+        return self.append(Design.of_block(block, dense=not block.is_wide))
 
-        Lines are joined as text and converted afterwards, so only those in use are converted.
-        """
-        terms = self._extended(block.terms)
-        # Lines are many times larger than on disk, so Spark must not be left to broadcast them.
-        lines = block.current().select(F.col("id").alias(self.key), "cells").hint("merge")
-        rows = self.rows.join(lines, self.key)
-        if block.is_wide:
-            rows, n_sparse = rows.withColumn("sparse", block.sparse_readings()), len(block.terms)
-        else:
-            rows, n_sparse = rows.withColumn("features", F.concat("features", block.readings())), 0
-        return replace(self, rows=rows.drop("cells"), terms=terms, n_sparse=n_sparse)
+    def append(self, other: Design) -> Design:
+        """Widen by the features of another design, keeping the keys that both have."""
+        names = [self.key, "_more", "_more_sparse"][: 1 + len(other.feature_columns)]
+        more = other.rows.select(other.key, *other.feature_columns).toDF(*names)
+        # Arrays are many times larger than Spark reckons, so it must not be left to broadcast them.
+        rows = self.rows.join(more.hint("merge"), self.key)
+        return self._absorb(rows, other.terms, other.n_sparse)
 
     def with_labels(
         self, outcomes: DataFrame, targets: Sequence[str], how: str = "inner"
@@ -185,9 +196,23 @@ class Design:
         array = F.expr(f"if(_matched, coalesce({name}, array()), NULL) AS {name}")
         return self.rows.join(partners, self.key, how).select(*self.rows.columns, array)
 
-    def _extended(self, more: tuple[str, ...]) -> tuple[str, ...]:
-        if self.n_sparse:
-            raise InputError("a wide block must be appended last")
+    def _absorb(self, rows: DataFrame, more: tuple[str, ...], n_more_sparse: int) -> Design:
+        """Put the features in ``_more`` and ``_more_sparse`` after the design's own."""
         if not {self.key, *self.terms}.isdisjoint(more):
             raise InputError("the appended features repeat the key or a name of the design")
-        return self.terms + more
+        if self.n_sparse:
+            n_sparse = self.n_sparse + len(more)
+            offset = n_sparse - n_more_sparse
+            positions = ["sparse.positions", array_literal(range(self.n_sparse, offset), "int")]
+            values = ["sparse.values", "_more"]
+            if n_more_sparse:
+                positions.append(F.transform("_more_sparse.positions", lambda at: at + offset))
+                values.append("_more_sparse.values")
+            parts = F.concat(*positions).alias("positions"), F.concat(*values).alias("values")
+            rows = rows.withColumn("sparse", F.struct(*parts))
+        else:
+            n_sparse = n_more_sparse
+            rows = rows.withColumn("features", F.concat("features", "_more"))
+            rows = rows.withColumnRenamed("_more_sparse", "sparse")
+        rows = rows.drop("_more", "_more_sparse")
+        return replace(self, rows=rows, terms=self.terms + more, n_sparse=n_sparse)

@@ -74,7 +74,10 @@ def fit_statistics(pairs: DataFrame, is_training: Column) -> DataFrame:
 
 def bins_of_actual(pairs: DataFrame, width: float) -> DataFrame:
     """A scatter plot of predicted against actual, reduced to bins of the actual value."""
-    bin_low = (F.floor(F.col("actual") / width) * float(width)).alias("bin_low")
+    # Spark's floor gives a 64-bit integer. Doubles too large for one are whole numbers already.
+    steps = F.col("actual") / width
+    whole_steps = F.when(F.abs(steps) < 2.0**52, F.floor(steps).cast("double")).otherwise(steps)
+    bin_low = (whole_steps * float(width)).alias("bin_low")
     return pairs.groupBy(bin_low).agg(
         F.count("*").alias("n_subjects"),
         F.avg("actual").alias("mean_actual"),

@@ -38,7 +38,7 @@ _PIECE_SCHEMA = "block long, arrays binary"
 
 
 class Run(NamedTuple):
-    """One target's models in one split: ``path`` has a row per penalty over the features ``used``."""
+    """A target's models in one split: a row of ``path`` per penalty, on the features ``used``."""
 
     target: int
     split: int
@@ -138,7 +138,9 @@ class Checker:
         return rows.mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def _margins(training: Design, recipe: Recipe, columns: np.ndarray, options: FitOptions) -> DataFrame:
+def _margins(
+    training: Design, recipe: Recipe, columns: np.ndarray, options: FitOptions
+) -> DataFrame:
     """Per split, what turns products into gradients (``unit``), and each group's largest slope."""
     targets = training.targets
 
@@ -187,8 +189,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
     for batch in batches:
         for block, packed in zip(batch["block"].to_pylist(), batch["arrays"]):
             piece = unpack(packed.as_py())
-            is_sum = "products" in piece
-            totals[block] += piece["products"] if is_sum else piece["residuals"].T @ piece["features"]
+            if "products" not in piece:
+                piece["products"] = piece["residuals"].T @ piece["features"]
+            totals[block] += piece["products"]
     return totals
 
 

@@ -69,26 +69,18 @@ class ScoreBook:
         self.table = VersionedTable(spark, folder, schema, ["id"])
 
     def start_from(self, outcomes: DataFrame) -> None:
-        """Store ``outcomes`` as the first version, unless the book already has one."""
-        if self.table.latest_version() is None:
-            unreported = F.lit(None).cast(f"array<{_REPORT}>").alias("reports")
-            rows = outcomes.select(
-                "id", *self.targets, F.lit(True).alias("is_original"), unreported
-            )
-            self.table.replace(rows, 0)
+        """Store ``outcomes`` as a new version, in which reports merged earlier still count."""
+        reported = self.table.read().where("reports IS NOT NULL").select("id", "reports")
+        original = outcomes.select("id", *self.targets, F.lit(True).alias("is_original"))
+        rows = self._with_reported_scores(original.join(reported, "id", "full"))
+        self.table.replace(rows, self._next_version())
 
     def merge(self, reports: DataFrame) -> None:
         """Let the winning reports replace or add scores. Only reported subjects are rewritten."""
         newest = F.zip_with("reports", "winners", lambda old, new: F.greatest(old, new))
-        scores = [f"coalesce(reports[{n}].score, {t}) AS {t}" for n, t in enumerate(self.targets)]
-        changed = (
-            _winners(reports, self.targets)
-            .join(self.table.read(), "id", "left")
-            .withColumn("reports", F.coalesce(newest, "winners"))
-            .selectExpr("id", *scores, "coalesce(is_original, false) AS is_original", "reports")
-        )
-        latest = self.table.latest_version()
-        self.table.upsert(changed, 0 if latest is None else latest + 1)
+        known = _winners(reports, self.targets).join(self.table.read(), "id", "left")
+        changed = known.withColumn("reports", F.coalesce(newest, "winners"))
+        self.table.upsert(self._with_reported_scores(changed), self._next_version())
 
     def scores(self) -> DataFrame:
         """The current scores, how many of them were reported, and what that did to each row."""
@@ -101,3 +93,12 @@ class ScoreBook:
         return self.table.read().select(
             "id", *self.targets, n_reported.alias("n_reported"), action.alias("action")
         )
+
+    def _with_reported_scores(self, rows: DataFrame) -> DataFrame:
+        scores = [f"coalesce(reports[{n}].score, {t}) AS {t}" for n, t in enumerate(self.targets)]
+        is_original = "coalesce(is_original, false) AS is_original"
+        return rows.selectExpr("id", *scores, is_original, "reports")
+
+    def _next_version(self) -> int:
+        latest = self.table.latest_version()
+        return 0 if latest is None else latest + 1

@@ -21,6 +21,7 @@ from cohortcast.operators.design import Design
 INTERCEPT = "(Intercept)"
 # A model has at most one coefficient per target and term. This is over twice the study's widest.
 MAX_COEFFICIENTS = 2_000_000
+MAX_COEFFICIENTS_SETTING = "spark.cohortcast.maxCoefficients"
 
 
 class ModelMatrices(NamedTuple):
@@ -39,11 +40,15 @@ class LinearModel:
 
     @classmethod
     def from_table(cls, table: DataFrame, targets: Sequence[str]) -> LinearModel:
-        """Load rows of ``target``, ``term`` and ``coef``, such as saved coefficients."""
+        """Load rows of ``target``, ``term`` and ``coef``, such as saved coefficients.
+
+        They are collected, so more than ``spark.cohortcast.maxCoefficients`` of them are refused.
+        """
+        most = int(table.sparkSession.conf.get(MAX_COEFFICIENTS_SETTING, str(MAX_COEFFICIENTS)))
         wanted = table.select("target", "term", "coef").where(F.col("target").isin(*targets))
-        rows = wanted.take(MAX_COEFFICIENTS + 1)
-        if len(rows) > MAX_COEFFICIENTS:
-            raise InputError(f"the model lists more than {MAX_COEFFICIENTS} coefficients")
+        rows = wanted.take(most + 1)
+        if len(rows) > most:
+            raise InputError(f"the model lists more than {most} coefficients")
         weights: dict[str, dict[str, float]] = {target: {} for target in targets}
         for target, term, coef in rows:
             weights[target][term] = math.nan if coef is None else coef

@@ -59,11 +59,11 @@ def fits_in_tasks(
 ) -> DataFrame:
     """The fit table of all recipes on all panels, from one scan of the rows."""
     folds, targets = options.folds, training.targets
-    rows = {"rows_per_target": options.rows_per_target, "panel_targets": [p.targets for p in panels]}
-    summaries = moments.summarize(training, [panel.columns for panel in panels], folds, **rows)
+    how = {"rows_per_target": options.rows_per_target, "panel_targets": [p.targets for p in panels]}
+    summaries = moments.summarize(training, [panel.columns for panel in panels], folds, **how)
     solver = SplitSolver(recipes, panels, len(training.terms), targets, options.keep_fold_models)
-    tasks = _task_layout(training, recipes, panels, options)
-    return moments.for_each_split(summaries, solver, FIT_SCHEMA, folds, len(targets), **rows, **tasks)
+    how |= _task_layout(training, recipes, panels, options)
+    return moments.for_each_split(summaries, solver, FIT_SCHEMA, folds, len(targets), **how)
 
 
 def _task_layout(

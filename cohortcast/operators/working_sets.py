@@ -88,12 +88,14 @@ class _Search:
     def panel(self) -> Panel:
         """What to fit next."""
         penalties = self.penalties[self.n_done : self.unchecked.stop]
-        return Panel(self.columns[self.working_set], self.group, penalties, self.n_done, self.starts)
+        columns = self.columns[self.working_set]
+        return Panel(columns, self.group, penalties, self.n_done, self.starts)
 
     def runs(self, models: pa.Table, targets: tuple[str, ...]) -> list[Run]:
         """This search's models at the unchecked penalties, from a table sorted by penalty."""
         names, splits = models["target"].to_numpy(), models["split"].to_numpy()
-        is_unchecked, runs = models["lambda_idx"].to_numpy() >= self.unchecked.start, []
+        is_unchecked = models["lambda_idx"].to_numpy() >= self.unchecked.start
+        penalties, runs = self.penalties[self.unchecked], []
         for place in self.group:
             is_own = is_unchecked & (names == targets[place])
             for split in np.unique(splits[is_own]).tolist():
@@ -103,7 +105,7 @@ class _Search:
                 path = np.zeros((len(fits), len(used)))
                 path[positions.value_parent_indices(), places] = coefs.flatten()
                 used, intercepts = np.searchsorted(self.columns, used), fits["intercept"].to_numpy()
-                runs.append(Run(place, split, self.penalties[self.unchecked], intercepts, used, path))
+                runs.append(Run(place, split, penalties, intercepts, used, path))
         return runs
 
     def advance(self, runs: list[Run], pressure: Pressure) -> None:

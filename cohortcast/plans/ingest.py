@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from cohortcast.sources.csv_results import read_csv, write_csv, write_numbered_c
 from cohortcast.sources.schemas import BLOCK_PREDICTORS, KEY, SCHEMAS
 from cohortcast.sources.sqlite import read_database
 
-TRAINING_TABLE, SCORING_TABLE = "train_y", "test_mtx"
+TRAINING_TABLE, SCORING_TABLE, WIDE_TABLE = "train_y", "test_mtx", "pred3"
 
 
 def load_database(spark: SparkSession, path: str) -> DataFrame:
@@ -51,8 +52,45 @@ def scan_predictor_file(
     Malformed lines do not stop the job. They are set aside, and their number is reported.
     """
     block = Block.from_csv(spark, path, BLOCK_PREDICTORS[table], numbered=False)
-    outputs = Outputs(spark, output_dir)
-    outputs.report(f"{table}_scan", n_rejected=outputs.set_aside(table, block.rejected()).count())
+    return _scan(block, Outputs(spark, output_dir), table)
+
+
+def scan_unknown_file(
+    spark: SparkSession, path: str, first: int, output_dir: str | None = None, name: str = "lines"
+) -> Design:
+    """As :func:`scan_predictor_file` for a file of any width, with terms from ``v<first>`` on.
+
+    The width is found from the lines, and is reported under ``name`` with the rejected lines.
+    """
+    block = Block.of_unknown_width(spark, path, "v", first)
+    return Design(_scan(block, Outputs(spark, output_dir), name), block.terms)
+
+
+def audit_unknown_files(
+    spark: SparkSession, paths: Mapping[str, str], first: int = 106, output_dir: str | None = None
+) -> DataFrame:
+    """Read the named files in turn, numbering their predictors on, and sum each line up."""
+    audits = []
+    for name, path in paths.items():
+        scanned = scan_unknown_file(spark, path, first, output_dir, name)
+        first, terms = first + len(scanned.terms), scanned.terms or ("",)
+        audits.append(
+            scanned.rows.select(KEY, digest(F.col("features")).alias("digest")).select(
+                F.lit(name).alias("table_name"),
+                KEY,
+                "digest.n_values",
+                F.lit(terms[0]).alias("first_term"),
+                F.lit(terms[-1]).alias("last_term"),
+                "digest.n_missing",
+                "digest.checksum",
+            )
+        )
+    return reduce(DataFrame.unionByName, audits)
+
+
+def _scan(block: Block, outputs: Outputs, name: str) -> DataFrame:
+    n_rejected = outputs.set_aside(name, block.rejected(), len(block.terms)).count()
+    outputs.report(f"{name}_scan", width=len(block.terms), n_rejected=n_rejected)
     return block.accepted().select(KEY, block.readings().alias("features"))
 
 
@@ -77,7 +115,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set the malformed lines of both predictor files aside, and say what is wrong with each."""
-    stored = Outputs(spark, output_dir).set_aside_lines(Study(spark, data_dir), BLOCK_PREDICTORS)
+    with Study(spark, data_dir) as study:
+        stored = Outputs(spark, output_dir).set_aside_lines(study, BLOCK_PREDICTORS)
     faults = [
         lines.select(F.lit(name).alias("table_name"), "*").drop("cells")
         for name, lines in zip(BLOCK_PREDICTORS, stored)
@@ -94,12 +133,13 @@ def publish_frames(outputs: Outputs, subjects: Design, suffix: str = "") -> list
 
 def stage_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the base frames, replace them by the medium ones, and describe what the names hold."""
-    study, outputs = Study(spark, data_dir), Outputs(spark, output_dir)
-    for feature_set in ("base", "medium"):
-        publish_frames(outputs, study.subjects(feature_set))
+    outputs = Outputs(spark, output_dir)
+    with Study(spark, data_dir) as study:
+        for feature_set in ("base", "medium"):
+            publish_frames(outputs, study.staged_subjects(feature_set))
 
     def describe(name: str) -> DataFrame:
-        table = spark.table(name)
+        table = outputs.staging.lookup(name).rows
         n_labels = F.size(F.array_compact("labels")) if "labels" in table.columns else F.lit(0)
         return table.select(
             F.lit(name).alias("table_name"),
@@ -108,13 +148,18 @@ def stage_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
             n_labels.alias("n_labels"),
         )
 
-    return reduce(DataFrame.unionByName, map(describe, outputs.staging.names()))
+    own = [name for name in outputs.staging.names() if name in (TRAINING_TABLE, SCORING_TABLE)]
+    return reduce(DataFrame.unionByName, map(describe, own))
 
 
 def parquet_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each subject's current wide line as typed Parquet, and sum up what was stored."""
-    parsed = Design.of_block(Study(spark, data_dir).block("pred3_lines"), dense=True)
-    stored = Outputs(spark, output_dir).staging.publish("pred3", parsed).rows
+    """Store each subject's current wide line as typed Parquet, and sum up what was stored.
+
+    The wide jobs take that copy, ``staged/pred3`` in the output folder, as ``staged_block``.
+    """
+    with Study(spark, data_dir) as study:
+        parsed = Design.of_block(study.block("pred3_lines"), dense=True)
+        stored = Outputs(spark, output_dir).staging.publish(WIDE_TABLE, parsed).rows
     return stored.select(KEY, "line_no", digest(F.col("features")).alias("digest")).select(
         KEY, "line_no", "digest.n_values", "digest.n_missing", "digest.checksum"
     )

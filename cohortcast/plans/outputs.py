@@ -25,8 +25,8 @@ class Outputs:
     """Everything is written under a name and replaces what had that name before.
 
     CSV results lie directly in the folder, with row numbers if ``numbered``. Beside them are
-    ``tables/`` (Parquet), ``reports/`` (JSON), ``quarantine/`` and ``staged/``. Without a
-    ``folder``, a new one is made in the shared scratch space.
+    ``tables/`` (Parquet), ``reports/`` and ``models/`` (JSON), ``quarantine/`` and ``staged/``.
+    Without a ``folder``, a new one is made in the shared scratch space.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, numbered: bool = False) -> None:
@@ -55,9 +55,9 @@ class Outputs:
         paths = {self.path(f"tables/{name}"): frame for name, frame in frames.items()}
         together(self.spark, *(partial(storage.write_parquet, f, p) for p, f in paths.items()))
 
-    def set_aside(self, name: str, rejected: DataFrame) -> DataFrame:
+    def set_aside(self, name: str, rejected: DataFrame, width: int = 0) -> DataFrame:
         """Keep the rejected rows of the input ``name`` for repair, and return them as stored."""
-        width = len(BLOCK_PREDICTORS.get(name, ()))
+        width = width or len(BLOCK_PREDICTORS.get(name, ()))
         return storage.write_parquet(rejected, self.path(f"quarantine/{name}"), width)
 
     def set_aside_lines(self, study: Study, names: Iterable[str]) -> list[DataFrame]:

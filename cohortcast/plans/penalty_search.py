@@ -5,22 +5,32 @@ Each score trains on every tested subject that has that score, on a grid derived
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.errors import InputError
+from cohortcast.functions.values import count_gaps, lookup, name_series, unpack
 from cohortcast.operators.design import Design
 from cohortcast.operators.evaluation import bins_of_actual, fit_statistics, pair_with_labels
 from cohortcast.operators.fitting import fit
 from cohortcast.operators.imputation import MeanFill
+from cohortcast.operators.joins import join_repeated
 from cohortcast.operators.paths import Paths, n_nonzero
 from cohortcast.operators.sampling import TEN_FOLDS, TRAINING, Folds, split_name
+from cohortcast.operators.saved_models import SavedModel
 from cohortcast.operators.scoring import pivot_targets, predictions
 from cohortcast.plans.ingest import TRAINING_TABLE, publish_frames
 from cohortcast.plans.outputs import Outputs
 from cohortcast.plans.predictions import Forecast
 from cohortcast.plans.study import DERIVED_GRID_LASSO, FEATURE_SETS, Study
-from cohortcast.session import together
-from cohortcast.sources.schemas import KEY, SCORES
+from cohortcast.session import materialize, together
+from cohortcast.sources.blocks import Block
+from cohortcast.sources.schemas import BASE_PREDICTORS, CATEGORIES, KEY, SCORES
+
+MODEL = "models/penalty_search{}.json"
+USUAL_PREDICTORS = ("genderM", "age26", "age31", "age36", *name_series("v", 1, 304))
 
 
 def search(training: Design, folds: Folds | None = TEN_FOLDS) -> tuple[Paths, MeanFill]:
@@ -45,7 +55,8 @@ def _lowest_errors(history: DataFrame) -> DataFrame:
 
 def lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training deviance and cross-validation error at every penalty, on the medium features."""
-    paths, _ = search(Study(spark, data_dir).staged_subjects("medium").labelled())
+    with Study(spark, data_dir) as study:
+        paths, _ = search(study.staged_subjects("medium").labelled())
     return _history(paths)
 
 
@@ -60,18 +71,25 @@ def glm_search_predict(
     """Stage the training and scoring frames, search each score's penalty, and predict.
 
     Every subject of the feature set gets a prediction, however many of its features are missing.
+    The chosen models are saved under ``models/``, with all that is needed to score later rows.
     """
-    study, outputs = Study(spark, data_dir), Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir)
     suffix = "" if feature_set == "medium" else f"_{feature_set}"
-    (training, waiting), _ = together(
-        spark,
-        lambda: publish_frames(outputs, study.subjects(feature_set), suffix),
-        lambda: outputs.set_aside_lines(study, FEATURE_SETS[feature_set]),
-    )
-    paths, fill = search(training)
+    with Study(spark, data_dir) as study:
+        subjects, _ = together(
+            spark,
+            lambda: study.staged_subjects(feature_set),
+            lambda: outputs.set_aside_lines(study, FEATURE_SETS[feature_set]),
+        )
+        (paths, fill), (_, waiting) = together(
+            spark,
+            lambda: search(subjects.labelled()),
+            lambda: publish_frames(outputs, subjects, suffix),
+        )
+    SavedModel(paths.model(), study.levels, fill).save(spark, outputs.path(MODEL.format(suffix)))
     total = _lowest_errors(_history(paths)).where("target = 'total'").first()
     outputs.report(
-        "penalty_search", total_train_deviance=total.min_deviance, total_cvm=total.min_cvm
+        f"penalty_search{suffix}", total_train_deviance=total.min_deviance, total_cvm=total.min_cvm
     )
     return Forecast(feature_set, paths, fill.apply(waiting)).by_score()
 
@@ -83,6 +101,64 @@ def glm_search_predict_wide(
     return glm_search_predict(spark, data_dir, output_dir, "wide")
 
 
+def named_predictor_search(
+    spark: SparkSession,
+    data_dir: str,
+    responses: Sequence[str] = SCORES,
+    predictors: Sequence[str] = USUAL_PREDICTORS,
+) -> DataFrame:
+    """Search the penalties of the named scores on the named predictors; list each model's terms.
+
+    A predictor is one of ``v1`` to ``v304``, or a category and any level, as in ``genderM``.
+    """
+    if unknown := set(responses) - set(SCORES):
+        raise InputError(f"there is no score named {', '.join(sorted(unknown))}")
+    named = set(predictors)
+    levels = {c: sorted(n.removeprefix(c) for n in named if n.startswith(c)) for c in CATEGORIES}
+    with Study(spark, data_dir) as study:
+        dummies = Design.of_indicators(study.demo, levels, KEY)
+        design = study.widen(dummies.append_numbers(study.pred, BASE_PREDICTORS), "medium")
+        targets = [name for name in SCORES if name in responses]
+        labelled = design.with_only(named).with_labels(study.outcome, targets)
+        paths, fill = search(study.stage(labelled))
+    errors = {target: point.cvm for target, point in paths.picks().items()}
+    return paths.coefficients("min").select(
+        "target",
+        "term",
+        "lambda_value",
+        lookup(errors, "target").alias("cvm"),
+        lookup(dict(zip(fill.terms, fill.values)), "term").alias("fill_value"),
+        "coef",
+    )
+
+
+def score_searched_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the searched models, then score every delivered line from the saved copy alone."""
+    location = Outputs(spark, output_dir).path(MODEL.format(""))
+    with Study(spark, data_dir) as study:
+        paths, fill = search(study.staged_subjects("medium").labelled())
+    SavedModel(paths.model(), study.levels, fill).save(spark, location)
+    return score_lines(location, study.demo, study.pred, study.table("pred2_lines"))
+
+
+def score_lines(location: str, demo: DataFrame, pred: DataFrame, lines: DataFrame) -> DataFrame:
+    """Apply the model saved at ``location`` to each well-formed line of a known subject.
+
+    Gaps take the saved fill values, so a line's predictions depend on no other line.
+    """
+    saved = SavedModel.load(demo.sparkSession, location)
+    base = Design.of_categories(demo, saved.levels, KEY).append_numbers(pred, BASE_PREDICTORS)
+    block = Block(lines, saved.fill.terms[len(base.terms) :])
+    readings = block.accepted().select("line_no", KEY, block.readings().alias("readings"))
+    rows = join_repeated(base.rows, readings.hint("merge"), KEY, spread_by="line_no")
+    design = Design(rows.withColumn("features", F.concat("features", "readings")), saved.fill.terms)
+    filled = saved.fill.apply(design.with_column("n_filled", count_gaps(F.col("features"))))
+    scored = filled.rows.withColumn("scores", predictions(filled, saved.model))
+    return scored.selectExpr("line_no", KEY, "n_filled", *unpack("scores", saved.model.targets))
+
+
 def pivot_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,8 +177,9 @@ def holdout_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "o1"
 ) -> DataFrame:
     """Fit one score on 80% of the tested subjects; give actual and predicted for the others."""
-    study, outputs = Study(spark, data_dir), Outputs(spark, output_dir)
-    frame = outputs.staging.publish(TRAINING_TABLE, study.subjects("medium").labelled())
+    outputs = Outputs(spark, output_dir)
+    with Study(spark, data_dir) as study:
+        frame = outputs.staging.publish(TRAINING_TABLE, study.subjects("medium").labelled())
     n_rows, (paths, pairs) = together(
         spark, frame.rows.count, lambda: _hold_out(frame.for_targets([target]))
     )
@@ -129,6 +206,8 @@ def predicted_vs_actual_bins(
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per score's hold-out model: penalty, size, training fit and error on the rest."""
-    paths, pairs = _hold_out(Study(spark, data_dir).staged_subjects("medium").labelled())
+    with Study(spark, data_dir) as study:
+        paths, pairs = _hold_out(study.staged_subjects("medium").labelled())
+        statistics = materialize(fit_statistics(pairs, F.col("is_training")))
     models = paths.chosen("min").select("target", "lambda_value", n_nonzero().alias("n_active"))
-    return models.join(fit_statistics(pairs, F.col("is_training")), "target")
+    return models.join(statistics, "target")

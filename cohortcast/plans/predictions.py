@@ -81,22 +81,29 @@ def forecast(
         subjects = study.staged_subjects(feature_set, targets)
         return Forecast(feature_set, fit(subjects, recipe, TEN_FOLDS), subjects.unlabelled())
 
-    if not outputs or not FEATURE_SETS[feature_set]:
+    files = [name for name in FEATURE_SETS.get(feature_set, ()) if not study.staged.get(name)]
+    if not outputs or not files:
         return tune()
-    files = FEATURE_SETS[feature_set]
     return together(study.spark, tune, lambda: outputs.set_aside_lines(study, files))[0]
 
 
 def publish(
-    outputs: Outputs, tuned: Forecast, scores: DataFrame | None = None, first_score: bool = False
+    outputs: Outputs,
+    tuned: Forecast,
+    scores: DataFrame | None = None,
+    first_score: bool = False,
+    prefix: str = "",
 ) -> DataFrame:
-    """Write a forecast under its feature set's output name, report its error, and return it."""
+    """Write a forecast under its feature set's output name, report its error, and return it.
+
+    Another kind of model gives a ``prefix`` for both names, so as not to replace the main one's.
+    """
     scores = materialize(scores or tuned.by_subject())
-    frames = {OUTPUT_NAMES[tuned.feature_set]: scores}
+    frames = {prefix + OUTPUT_NAMES[tuned.feature_set]: scores}
     if first_score:
         frames[FIRST_SCORE_OUTPUT] = scores.drop(*SCORES[1:])
     outputs.write_csv(**frames)
-    outputs.report(f"{tuned.feature_set}_errors", **tuned.figures())
+    outputs.report(f"{prefix}{tuned.feature_set}_errors", **tuned.figures())
     return scores
 
 
@@ -114,24 +121,33 @@ def predict_outcomes_medium(
 ) -> DataFrame:
     """Predict all scores with 199 extra predictors, for the subjects that have them."""
     outputs = Outputs(spark, output_dir)
-    return publish(outputs, forecast(Study(spark, data_dir), "medium", outputs=outputs))
+    with Study(spark, data_dir) as study:
+        return publish(outputs, forecast(study, "medium", outputs=outputs))
 
 
 def predict_outcomes_wide(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    staged_block: str | None = None,
 ) -> DataFrame:
     """Predict all scores with 44,850 extra predictors, each a candidate in every fit."""
     outputs = Outputs(spark, output_dir)
-    return publish(outputs, forecast(Study(spark, data_dir), "wide", outputs=outputs))
+    with Study(spark, data_dir, staged={"pred3_lines": staged_block}) as study:
+        return publish(outputs, forecast(study, "wide", outputs=outputs))
 
 
 def predict_outcomes_cumulative(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    staged_block: str | None = None,
 ) -> DataFrame:
     """Predict all scores from every source at once, listing every untested subject."""
-    study, outputs = Study(spark, data_dir), Outputs(spark, output_dir)
-    tuned = forecast(study, "cumulative", DERIVED_GRID_LASSO, outputs)
-    return publish(outputs, tuned, tuned.for_everyone(study))
+    outputs = Outputs(spark, output_dir)
+    with Study(spark, data_dir, staged={"pred3_lines": staged_block}) as study:
+        tuned = forecast(study, "cumulative", DERIVED_GRID_LASSO, outputs)
+        return publish(outputs, tuned, tuned.for_everyone(study))
 
 
 def predict_outcomes_derived_grid(
@@ -145,7 +161,8 @@ def predict_outcomes_derived_grid(
         scores = publish(outputs, tuned, tuned.for_everyone(study))
         return scores.select(F.lit(feature_set).alias("feature_set"), "*")
 
-    base, medium = together(spark, lambda: run("base"), lambda: run("medium"))
+    with study:
+        base, medium = together(spark, lambda: run("base"), lambda: run("medium"))
     return base.unionByName(medium)
 
 
@@ -165,16 +182,22 @@ def multi_response_predict(
 ) -> DataFrame:
     """Predict all scores from one joint lasso, with one penalty and one set of predictors."""
     tuned = forecast(Study(spark, data_dir), recipe=Recipe("joint"))
-    return publish(Outputs(spark, output_dir), tuned)
+    return publish(Outputs(spark, output_dir), tuned, prefix="joint_")
 
 
 def screened_wide_predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep: int = 200
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep: int = 200,
+    staged_block: str | None = None,
 ) -> DataFrame:
     """Predict from the wide block more cheaply, with each fit's ``keep`` best wide predictors."""
-    subjects = Study(spark, data_dir).staged_subjects("wide")
-    paths = screened_lasso(subjects, keep, STUDY_GRID, TEN_FOLDS)
-    return publish(Outputs(spark, output_dir), Forecast("wide", paths, subjects.unlabelled()))
+    with Study(spark, data_dir, staged={"pred3_lines": staged_block}) as study:
+        subjects = study.staged_subjects("wide")
+        paths = screened_lasso(subjects, keep, STUDY_GRID, TEN_FOLDS)
+        tuned = Forecast("wide", paths, subjects.unlabelled())
+        return publish(Outputs(spark, output_dir), tuned, prefix="screened_")
 
 
 def lasso_predict(spark: SparkSession, data_dir: str, target: str = "o1") -> DataFrame:
@@ -190,4 +213,5 @@ def multi_target_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_lasso_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from the wide features as a row per subject and score, writing nothing."""
-    return forecast(Study(spark, data_dir), "wide").by_score()
+    with Study(spark, data_dir) as study:
+        return materialize(forecast(study, "wide").by_score())

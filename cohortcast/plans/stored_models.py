@@ -33,15 +33,14 @@ def predict(spark: SparkSession, data_dir: str, model_name: str = "base") -> Dat
     return scores.select(KEY, per_target(SCORES, prediction=pack(SCORES)))
 
 
-def score_wide_model(spark: SparkSession, data_dir: str, model_name: str = "wide") -> DataFrame:
+def score_wide_model(
+    spark: SparkSession, data_dir: str, model_name: str = "wide", staged_block: str | None = None
+) -> DataFrame:
     """Apply a saved sparse model over the wide block; only gaps in listed terms matter."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, staged={"pred3_lines": staged_block})
     model = study.stored_model(model_name)
-    design = (
-        Design.of_indicators(study.demo, model.levels(CATEGORIES), KEY)
-        .append_numbers(study.pred, BASE_PREDICTORS)
-        .append_block(study.block("pred3_lines"))
-    )
+    dummies = Design.of_indicators(study.demo, model.levels(CATEGORIES), KEY)
+    design = study.widen(dummies.append_numbers(study.pred, BASE_PREDICTORS), "wide")
     return predict_long(design, model, listed_only=True)
 
 

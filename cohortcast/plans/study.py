@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from threading import Lock
 from typing import Any
 
@@ -15,7 +15,7 @@ from cohortcast.operators.categories import Levels, learn_levels
 from cohortcast.operators.design import Design
 from cohortcast.operators.recipes import DerivedGrid, FixedGrid, Recipe
 from cohortcast.operators.scoring import LinearModel
-from cohortcast.session import scratch_path, together
+from cohortcast.session import together
 from cohortcast.sources import storage
 from cohortcast.sources.blocks import Block
 from cohortcast.sources.catalog import load_design, save_design
@@ -29,6 +29,7 @@ from cohortcast.sources.schemas import (
     read_table,
     require_schema,
 )
+from cohortcast.sources.scratch import Scratch
 from cohortcast.sources.sqlite import read_sqlite_table
 
 SUBJECT_TABLES = ("demo", "pred", "outcome")
@@ -49,17 +50,43 @@ class Study:
     """The tables under ``data_dir``.
 
     A table is read from ``<name>.parquet``. Failing that, the predictor files are read from
-    ``pred2.csv`` and ``pred3.csv``, and the other tables from the folder's SQLite file.
+    ``pred2.csv`` and ``pred3.csv``, and the other tables from the folder's SQLite file. ``paths``
+    names other places for some tables, and ``staged`` the typed copies of predictor files that
+    :func:`~cohortcast.plans.ingest.parquet_staging` made, which models then use instead.
+
+    A ``with`` block releases the study's scratch data at its end, so results that are to outlive
+    it must have been stored by then. Otherwise that data stays until the application ends.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str = "",
+        paths: Mapping[str, str] | None = None,
+        staged: Mapping[str, str | None] | None = None,
+    ) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.paths, self.staged = dict(paths or {}), dict(staged or {})
         self._built: dict[str, Any] = {}
         self._locks: dict[str, Lock] = {}
 
+    def __enter__(self) -> Study:
+        return self
+
+    def __exit__(self, *error) -> None:
+        if "scratch" in self._built:
+            self.scratch.release()
+
+    @property
+    def scratch(self) -> Scratch:
+        """Where verdicts on lines and parsed copies of them are kept."""
+        return self._once("scratch", lambda: Scratch(self.spark))
+
     def locate(self, name: str) -> str:
         """The path that holds the table ``name``."""
+        if name in self.paths:
+            return str(self.paths[name])
         raw = f"{name.removesuffix('_lines')}.csv" if name in BLOCK_PREDICTORS else "*.sqlite"
         if storage.exists(self.spark, f"{self.data_dir}/{name}.parquet"):
             return f"{self.data_dir}/{name}.parquet"
@@ -94,7 +121,8 @@ class Study:
 
     def block(self, name: str) -> Block:
         """The delivered lines of one predictor file."""
-        return Block(self.table(name), BLOCK_PREDICTORS[name])
+        terms = BLOCK_PREDICTORS[name]
+        return self._once(f"{name} block", lambda: Block(self.table(name), terms, self.scratch))
 
     def stored_model(self, name: str) -> LinearModel:
         """One of the saved sets of linear models."""
@@ -124,7 +152,7 @@ class Study:
 
     def design(self, feature_set: str = "base") -> Design:
         """The features of every subject that has all the sources of ``feature_set``."""
-        return self._widen(self._base_design(), feature_set)
+        return self.widen(self._base_design(), feature_set)
 
     def subjects(
         self,
@@ -134,7 +162,7 @@ class Study:
     ) -> Design:
         """:meth:`design` with the scores ``targets`` as labels, null for untested subjects."""
         labelled = self._base_design().with_labels(outcome or self.outcome, targets, "left")
-        return self._widen(labelled, feature_set)
+        return self.widen(labelled, feature_set)
 
     def staged_subjects(self, feature_set: str = "base", targets: Sequence[str] = SCORES) -> Design:
         """:meth:`subjects` for a job that scans them more than once.
@@ -142,12 +170,25 @@ class Study:
         Predictor files are parsed once into scratch space. The base tables are Parquet already.
         """
         subjects = self.subjects(feature_set, targets)
-        if not FEATURE_SETS[feature_set]:
-            return subjects
-        path = scratch_path(self.spark, feature_set)
-        save_design(subjects, path)
+        return self.stage(subjects) if FEATURE_SETS[feature_set] else subjects
+
+    def stage(self, design: Design) -> Design:
+        """Compute ``design`` once into the study's scratch space."""
+        path = self.scratch.path()
+        save_design(design, path)
         return load_design(self.spark, path)
 
+    def widen(self, design: Design, feature_set: str) -> Design:
+        """``design`` with the predictor files of ``feature_set`` appended."""
+        if feature_set not in FEATURE_SETS:
+            raise InputError(f"unknown feature set {feature_set}; use {', '.join(FEATURE_SETS)}")
+        for name in FEATURE_SETS[feature_set]:
+            if location := self.staged.get(name):
+                design = design.append(load_design(self.spark, str(location)).as_sparse())
+            else:
+                design = design.append_block(self.block(name))
+        return design
+
     def _once(self, name: str, build: Callable[[], Any]) -> Any:
         """Build something on first use, also when several stages ask for it at the same time."""
         with self._locks.setdefault(name, Lock()):
@@ -159,8 +200,8 @@ class Study:
         path = self.locate(name)
         if path.endswith(".parquet"):
             return read_table(self.spark, name, path)
-        if path.endswith(".csv"):
-            return Block.from_csv(self.spark, path, BLOCK_PREDICTORS[name]).lines
+        if terms := BLOCK_PREDICTORS.get(name):
+            return Block.from_csv(self.spark, path, terms, scratch=self.scratch).lines
         return conform(name, read_sqlite_table(self.spark, path, name))
 
     def _base_design(self) -> Design:
@@ -169,10 +210,3 @@ class Study:
             return dummies.append_numbers(self.pred, BASE_PREDICTORS)
 
         return self._once("base_design", build)
-
-    def _widen(self, design: Design, feature_set: str) -> Design:
-        if feature_set not in FEATURE_SETS:
-            raise InputError(f"unknown feature set {feature_set}; use {', '.join(FEATURE_SETS)}")
-        for name in FEATURE_SETS[feature_set]:
-            design = design.append_block(self.block(name))
-        return design

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortcast.operators import columns
 from cohortcast.operators.evaluation import errors_by_target, pair_with_labels
 from cohortcast.operators.fitting import fit, fit_many
+from cohortcast.operators.learning_curves import errors_by_training_size
 from cohortcast.operators.paths import RULES, Paths, l1_norm, l2_penalty
 from cohortcast.operators.recipes import SOLVERS, Recipe
 from cohortcast.operators.sampling import TEN_FOLDS
@@ -210,9 +211,15 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         totals = fitted["with"].total_cvm(), fitted["without"].total_cvm()
         return feature_set, fitted["with"].n_rows, len(subjects.terms), *totals
 
-    rows = together(spark, partial(compare, "medium"), partial(compare, "wide"))
+    with study:
+        rows = together(spark, partial(compare, "medium"), partial(compare, "wide"))
     schema = (
         "feature_set string, n_rows long, n_features int, total_cvm double, base_total_cvm double"
     )
     ratio = F.try_divide("total_cvm", "base_total_cvm")
     return small_frame(spark, rows, schema).withColumn("error_ratio", ratio)
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether testing more subjects would pay: each score's tuned error by training size."""
+    return errors_by_training_size(Study(spark, data_dir).subjects(), STUDY_GRID, TEN_FOLDS)

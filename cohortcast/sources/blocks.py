@@ -3,37 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.errors import InputError
 from cohortcast.functions import fields
-from cohortcast.functions.values import array_literal
+from cohortcast.functions.values import array_literal, name_series
 from cohortcast.functions.wide_fields import parse_dense, parse_sparse
 from cohortcast.operators.numbering import serial_shifts
-from cohortcast.session import scratch_path, small_frame
-from cohortcast.sources import storage
+from cohortcast.session import small_frame
+from cohortcast.sources.scratch import Scratch
 
 # Lines with more readings than this are converted in Arrow batches and modelled in sparse form.
 WIDE_BLOCK = 2_000
 MAX_BROADCAST_SPLITS = 200_000
+MAX_BROADCAST_LINES = 1_000_000
 
 
-@dataclass(frozen=True)
+@dataclass
 class Block:
     """The delivered ``lines`` (``line_no``, ``id``, unparsed ``cells``) and their ``terms``.
 
     A line is well-formed if it has an id and exactly one number or missing mark per term. An id
     may have many lines; its current one is the well-formed line with the highest ``line_no``.
+
+    Every line is checked once, on first use, and the verdicts are kept in ``scratch`` without the
+    text. Only the lines of a stream are checked as they pass.
     """
 
     lines: DataFrame
     terms: tuple[str, ...]
+    scratch: Scratch | None = None
+    numbered: bool = True
+    _checked: tuple[DataFrame, int] | None = field(default=None, init=False, repr=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def from_csv(
-        cls, spark: SparkSession, path: str, terms: Sequence[str], numbered: bool = True
+        cls,
+        spark: SparkSession,
+        path: str,
+        terms: Sequence[str],
+        numbered: bool = True,
+        scratch: Scratch | None = None,
     ) -> Block:
         """Read the file, or folder of files, at ``path``.
 
@@ -42,7 +57,7 @@ class Block:
         """
         text = spark.read.text(path, lineSep="\n")
         if numbered:
-            text = _number_lines(text, len(terms))
+            text = _number_lines(text, len(terms), scratch or Scratch(spark))
         else:
             text = text.withColumn("line_no", F.lit(None).cast("bigint"))
         halves = F.split("value", ",", 2)
@@ -51,7 +66,20 @@ class Block:
             fields.parse_whole_number(F.substring_index("value", ",", 1)).alias("id"),
             F.get(halves, 1).alias("cells"),
         )
-        return cls(lines, tuple(terms))
+        return cls(lines, tuple(terms), scratch, numbered)
+
+    @classmethod
+    def of_unknown_width(cls, spark: SparkSession, path: str, prefix: str, first: int) -> Block:
+        """Read a file whose readings are to be numbered on from ``first``, however many they are.
+
+        Its width is the most frequent one among the lines with an id and a comma: the largest on a
+        tie, and 0 without any such line.
+        """
+        lines = cls.from_csv(spark, path, (), numbered=False).lines
+        widths = lines.dropna(subset=["id", "cells"]).select(fields.field_count(F.col("cells")))
+        counts = widths.toDF("width").groupBy("width").count()
+        width = counts.agg(F.max(F.struct("count", "width"))["width"]).first()[0] or 0
+        return cls(lines, name_series(prefix, first, first + width - 1), numbered=False)
 
     @property
     def is_wide(self) -> bool:
@@ -60,16 +88,24 @@ class Block:
 
     def accepted(self) -> DataFrame:
         """Every well-formed line, repeats included."""
-        return self.lines.where(self._is_well_formed())
+        return self._lines_with(verdict=True)
 
     def current(self) -> DataFrame:
         """Each id's current line, and as ``n_lines`` how many well-formed ones it has.
 
-        Every task first keeps its own latest line per id, so an id that holds a large share of
-        the file sends one line per task to the shuffle.
+        The winners are found among the verdicts, by an aggregate of two numbers per id that runs
+        before the shuffle too. Their text is then fetched by line number, and never sorted.
         """
-        latest = F.max("line_no").alias("line_no"), F.max_by("cells", "line_no").alias("cells")
-        return self.accepted().groupBy("id").agg(*latest, F.count("*").alias("n_lines"))
+        if not self.numbered:
+            raise InputError("lines that were read without numbers have no order")
+        latest, n_lines = F.max("line_no").alias("line_no"), F.count("*").alias("n_lines")
+        if self.lines.isStreaming:
+            cells = F.max_by("cells", "line_no").alias("cells")
+            return self.accepted().groupBy("id").agg(latest, cells, n_lines)
+        verdicts, strategy = self._verdicts()
+        winners = verdicts.where("is_well_formed").groupBy("id").agg(latest, n_lines).drop("id")
+        current = self.lines.join(winners.hint(strategy), "line_no")
+        return current.select("id", "line_no", "cells", "n_lines")
 
     def rejected(self) -> DataFrame:
         """The other lines, untouched, with ``n_fields``, ``reason`` and ``bad_position``."""
@@ -81,7 +117,7 @@ class Block:
         )
         bad_position = F.when(F.col("reason") == "bad_number", fields.first_bad_field(cells))
         return (
-            self.lines.where(~self._is_well_formed())
+            self._lines_with(verdict=False)
             .withColumn("n_fields", fields.field_count(cells))
             .withColumn("reason", reason)
             .withColumn("bad_position", bad_position)
@@ -132,8 +168,32 @@ class Block:
     def _is_well_formed(self) -> Column:
         return F.col("id").isNotNull() & fields.is_well_formed(F.col("cells"), len(self.terms))
 
-
-def _number_lines(text: DataFrame, width: int) -> DataFrame:
+    def _line_key(self) -> Column:
+        """What tells an id's lines apart. Without numbers the text will do, as it decides alone."""
+        return F.col("line_no") if self.numbered else F.xxhash64("cells")
+
+    def _verdicts(self) -> tuple[DataFrame, str]:
+        """Each line's key, id and verdict, and the kind of join that their number allows."""
+        with self._lock:
+            if self._checked is None:
+                verdicts = self.lines.select(self._line_key(), "id", self._is_well_formed())
+                scratch = self.scratch or Scratch(self.lines.sparkSession)
+                stored = scratch.store(verdicts.toDF("line_no", "id", "is_well_formed"))
+                self._checked = stored.frame, stored.n_rows
+        verdicts, n_lines = self._checked
+        return verdicts, "broadcast" if n_lines <= MAX_BROADCAST_LINES else "shuffle_hash"
+
+    def _lines_with(self, verdict: bool) -> DataFrame:
+        if self.lines.isStreaming:
+            return self.lines.where(self._is_well_formed() == verdict)
+        verdicts, strategy = self._verdicts()
+        bad = verdicts.where("NOT is_well_formed").selectExpr("line_no AS bad_key", "id AS bad_id")
+        same = [self._line_key() == F.col("bad_key"), F.col("id").eqNullSafe(F.col("bad_id"))]
+        bad = bad if self.numbered else bad.distinct()
+        return self.lines.join(bad.hint(strategy), same, "anti" if verdict else "semi")
+
+
+def _number_lines(text: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Add ``line_no`` to a text scan, from each line's place in its split and the splits' sizes.
 
     The lines are stored first, as a second scan might split the files differently. One row per
@@ -142,7 +202,7 @@ def _number_lines(text: DataFrame, width: int) -> DataFrame:
     spark, split = text.sparkSession, ["file_path", "file_block_start"]
     places = [F.col("_metadata")[name].alias(name) for name in split]
     located = text.select("value", *places, F.monotonically_increasing_id().alias("serial"))
-    located = storage.write_parquet(located, scratch_path(spark, "lines"), width)
+    located = scratch.store(located, width).frame
     rows = serial_shifts(located, split, "serial")
     shifts = small_frame(spark, rows, "file_path string, file_block_start bigint, shift bigint")
     shifts = shifts.hint("broadcast" if len(rows) <= MAX_BROADCAST_SPLITS else "shuffle_hash")

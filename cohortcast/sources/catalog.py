@@ -43,9 +43,13 @@ class StagingArea:
         self.spark = spark
         self.folder = folder
 
+    def location(self, name: str) -> str:
+        """Where the table ``name`` is stored."""
+        return f"{self.folder}/{name}"
+
     def publish(self, name: str, design: Design) -> Design:
         """Store ``design`` as ``name``, in place of an earlier one, and return the stored copy."""
-        save_design(design, f"{self.folder}/{name}")
+        save_design(design, self.location(name))
         stored = self.lookup(name)
         stored.rows.createOrReplaceTempView(name)
         return stored
@@ -57,4 +61,4 @@ class StagingArea:
 
     def lookup(self, name: str) -> Design:
         """The design staged as ``name``, by this session or an earlier one."""
-        return load_design(self.spark, f"{self.folder}/{name}")
+        return load_design(self.spark, self.location(name))

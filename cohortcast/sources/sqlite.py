@@ -1,15 +1,20 @@
 """Reading a SQLite file in parallel, without a JDBC library.
 
 The file is opened read-only. It must be at the same path on every executor, such as on a shared
-mount; each task reads its own key range of a table.
+mount. Only its schema and the two ends of each table are read where the application starts. Tasks
+survey the row ids between those ends and cut them into even ranges, which other tasks then read.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from dataclasses import dataclass
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortcast.errors import InputError
 
-MIN_ROWS_PER_TASK = 2_000
-MAX_ROWS_PER_TASK = 1_000_000
+CELLS_PER_TASK = 500_000
+SURVEYED_BYTES_PER_TASK = 256 << 20
 ROWS_PER_BATCH = 4_096
 
 # SQLite's affinity rules: the first of these words in a column's declared type decides.
@@ -54,63 +59,127 @@ def read_sqlite_table(
     columns: Sequence[str] | None = None,
     rows_per_task: int | None = None,
 ) -> DataFrame:
-    """One table, or just its ``columns``, with the names and types that the file declares."""
+    """One table, or just its ``columns``, with the names and types that the file declares.
+
+    Where a declaration leaves the type open, the widest kind of value in the column decides.
+    """
     with closing(_connect(path)) as database:
         declared = dict(database.execute("SELECT name, type FROM pragma_table_info(?)", [table]))
         if not declared or not set(columns or ()) <= set(declared):
             raise InputError(f"{path} has no table {table} with the columns asked for")
-        typed = [_typed(database, table, name, declared[name]) for name in columns or declared]
-        key = _storage_key(database, table)
-        if rows_per_task is None:
-            (n_rows,) = database.execute(f"SELECT count(*) FROM {_quote(table)}").fetchone()
-            share = -(-n_rows // spark.sparkContext.defaultParallelism)
-            rows_per_task = min(max(share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
-        from_key = (
-            f"FROM {_quote(table)} WHERE ({', '.join(key)}) >= ({', '.join('?' * len(key))})"
-            f" ORDER BY {', '.join(key)}"
-        )
-        starts = list(_range_starts(database, table, key, from_key, rows_per_task))
-
-    schema = T.StructType([field for field, _ in typed])
-    arrow_schema = to_arrow_schema(schema)
-    query = f"SELECT {', '.join(value for _, value in typed)} {from_key} LIMIT {rows_per_task}"
+        source = _Table(path, table, _storage_key(database, table))
+        n_parts = math.ceil(mounted_path(path).stat().st_size / SURVEYED_BYTES_PER_TASK)
+        parts = source.parts(database, n_parts)
+
+    types = {name: _affinity(declared[name]) for name in columns or declared}
+    values = {name: _quote(name) for name in types}
+    untyped = [name for name, data_type in types.items() if data_type is None]
+    step = rows_per_task or math.ceil(CELLS_PER_TASK / len(types))
+    ranges, kinds = _survey(spark, source, parts, step, untyped)
+    for name in untyped:
+        widest_first = ("blob", "text", "real", "integer")
+        widest = next((kind for kind in widest_first if (name, kind) in kinds), "real")
+        types[name], values[name] = _affinity(widest), f"CAST({_quote(name)} AS {widest})"
+    schema = T.StructType([T.StructField(*column) for column in types.items()])
+    arrow_schema, selected = to_arrow_schema(schema), ", ".join(values.values())
 
     def read_ranges(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(_connect(path)) as database:
-            for number in (number for batch in tasks for number in batch["id"].to_pylist()):
-                cursor = database.execute(query, starts[number])
+            for part, start in (ranges[number] for number in _numbers(tasks)):
+                cursor = database.execute(f"{source.from_key(selected, part)} LIMIT {step}", start)
                 while rows := cursor.fetchmany(ROWS_PER_BATCH):
                     arrays = map(_to_arrow, zip(*rows), arrow_schema)
                     yield pa.RecordBatch.from_arrays(list(arrays), schema=arrow_schema)
 
-    return spark.range(0, len(starts), 1, max(1, len(starts))).mapInArrow(read_ranges, schema)
+    return _one_task_each(spark, len(ranges)).mapInArrow(read_ranges, schema)
+
+
+def mounted_path(path: str) -> Path:
+    """``path`` as SQLite can open it. One in a store that only Spark can reach is refused."""
+    if urlsplit(path).scheme not in ("", "file"):
+        raise InputError(f"SQLite needs a folder that every machine has mounted, not {path}")
+    return Path(path.removeprefix("file:")).absolute()
+
+
+@dataclass(frozen=True)
+class _Table:
+    """A table and the ``key`` that it is stored by. A part of it is a span of row ids, or all."""
+
+    path: str
+    name: str
+    key: list[str]
+
+    def parts(self, database: sqlite3.Connection, count: int) -> list[tuple[int, int] | None]:
+        """Up to ``count`` equal spans of row ids; a table without row ids is one part."""
+        if self.key != ["_rowid_"]:
+            return [None]
+        low, high = (
+            database.execute(f"SELECT {end}(_rowid_) FROM {_quote(self.name)}").fetchone()[0]
+            for end in ("min", "max")
+        )
+        if low is None:
+            return []
+        span = (high - low) // count + 1
+        return [(first, min(first + span - 1, high)) for first in range(low, high + 1, span)]
+
+    def within(self, selected: str, part: tuple[int, int] | None) -> str:
+        """SQL for the rows of a part."""
+        bounds = f" WHERE _rowid_ BETWEEN {part[0]} AND {part[1]}" if part else ""
+        return f"SELECT {selected} FROM {_quote(self.name)}{bounds}"
+
+    def from_key(self, selected: str, part: tuple[int, int] | None) -> str:
+        """SQL for the rows of a part in order, from a key that is given as parameters."""
+        keys, end = ", ".join(self.key), f" AND _rowid_ <= {part[1]}" if part else ""
+        start = f"({keys}) >= ({', '.join('?' * len(self.key))})"
+        return f"SELECT {selected} FROM {_quote(self.name)} WHERE {start}{end} ORDER BY {keys}"
+
+
+def _survey(
+    spark: SparkSession, table: _Table, parts: list, step: int, untyped: Sequence[str]
+) -> tuple[list[tuple], set[tuple[str, str]]]:
+    """Have tasks find every ``step``-th key of each part, and the kinds of value in ``untyped``."""
+    keys = ", ".join(table.key)
+
+    def walk(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges, kinds = [], set()
+        with closing(_connect(table.path)) as database:
+            for part in (parts[number] for number in _numbers(tasks)):
+                found = database.execute(f"{table.within(keys, part)} ORDER BY {keys} LIMIT 1")
+                while start := found.fetchone():
+                    ranges.append((part, start))
+                    ahead = f"{table.from_key(keys, part)} LIMIT 1 OFFSET {step}"
+                    found = database.execute(ahead, start)
+                for name in untyped:
+                    stored = table.within(f"DISTINCT typeof({_quote(name)})", part)
+                    kinds |= {(name, kind) for (kind,) in database.execute(stored)}
+        yield pa.record_batch({"found": [pickle.dumps((ranges, kinds))]})
+
+    rows = _one_task_each(spark, len(parts)).mapInArrow(walk, "found binary").collect()
+    found = [pickle.loads(row.found) for row in rows]
+    return [one for ranges, _ in found for one in ranges], set().union(*(k for _, k in found))
+
+
+def _one_task_each(spark: SparkSession, count: int) -> DataFrame:
+    return spark.range(0, count, 1, max(1, count))
+
+
+def _numbers(tasks: Iterator[pa.RecordBatch]) -> Iterator[int]:
+    return (number for batch in tasks for number in batch["id"].to_pylist())
 
 
 def _connect(path: str) -> sqlite3.Connection:
-    file = Path(path.removeprefix("file:"))
+    file = mounted_path(path)
     if not file.is_file():
         raise InputError(f"{path} is not a file on this machine or on a mount that it shares")
-    return sqlite3.connect(f"{file.absolute().as_uri()}?mode=ro", uri=True)
+    return sqlite3.connect(f"{file.as_uri()}?mode=ro", uri=True)
 
 
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _typed(
-    database: sqlite3.Connection, table: str, name: str, declared: str
-) -> tuple[T.StructField, str]:
-    """A column's Spark field, and the SQL that selects it.
-
-    Where the declaration leaves the type open, the widest kind of value in the column decides.
-    """
-    for word, data_type in _AFFINITIES:
-        if word in declared.upper():
-            return T.StructField(name, data_type), _quote(name)
-    stored = database.execute(f"SELECT DISTINCT typeof({_quote(name)}) FROM {_quote(table)}")
-    kinds = {kind for (kind,) in stored}
-    widest = next((kind for kind in ("blob", "text", "real", "integer") if kind in kinds), "real")
-    return _typed(database, table, name, widest)[0], f"CAST({_quote(name)} AS {widest})"
+def _affinity(declared: str) -> T.DataType | None:
+    return next((data_type for word, data_type in _AFFINITIES if word in declared.upper()), None)
 
 
 def _storage_key(database: sqlite3.Connection, table: str) -> list[str]:
@@ -123,17 +192,6 @@ def _storage_key(database: sqlite3.Connection, table: str) -> list[str]:
     return ["_rowid_"]
 
 
-def _range_starts(
-    database: sqlite3.Connection, table: str, key: list[str], from_key: str, step: int
-) -> Iterator[tuple]:
-    """Every ``step``-th key, so that the ranges are even however the keys are spread."""
-    keys = ", ".join(key)
-    found = database.execute(f"SELECT {keys} FROM {_quote(table)} ORDER BY {keys} LIMIT 1")
-    while start := found.fetchone():
-        yield start
-        found = database.execute(f"SELECT {keys} {from_key} LIMIT 1 OFFSET {step}", start)
-
-
 def _to_arrow(values: Sequence, field: pa.Field) -> pa.Array:
     """SQLite lets any column hold any value; one that does not fit fails rather than changes."""
     try:

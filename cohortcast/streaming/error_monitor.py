@@ -15,8 +15,8 @@ from cohortcast.operators.joins import join_repeated
 from cohortcast.operators.score_reports import usable_reports
 from cohortcast.operators.scoring import LinearModel
 from cohortcast.plans.stored_models import score_subjects
-from cohortcast.session import materialize
 from cohortcast.sources.schemas import KEY, SCORES
+from cohortcast.sources.scratch import Scratch
 from cohortcast.sources.versioned import VersionedTable
 from cohortcast.streaming.base import StreamingJob
 
@@ -31,11 +31,19 @@ class ErrorMonitor(StreamingJob):
     its test day however late it arrives.
     """
 
+    _scratch: Scratch | None = None
+
     def start(
         self, reports: DataFrame, demo: DataFrame, pred: DataFrame, model: LinearModel
     ) -> StreamingQuery:
-        """Compare the stream ``reports`` with the model's predictions, which are made once."""
-        table, predictions = self._table(), materialize(score_subjects(pred, demo, model))
+        """Compare the stream ``reports`` with the model's predictions, which are made once.
+
+        They are kept in scratch space until the monitor is started again or the application ends.
+        """
+        if self._scratch:
+            self._scratch.release()
+        table, self._scratch = self._table(), Scratch(self.spark)
+        predictions = self._scratch.store(score_subjects(pred, demo, model)).frame
 
         def add_batch(new_reports: DataFrame, version: int) -> None:
             new_reports.persist()

@@ -8,6 +8,11 @@ from cohortcast.session import build_session
 from tests.support import made_up_study
 
 
+def folder_named_by(variable):
+    """The folder in an environment variable. Tests that need it are skipped if it is not set."""
+    return os.environ.get(variable) or pytest.skip(f"{variable} is not set")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -27,13 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The shared sample tables: about 2,400 subjects."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(folder_named_by("TEST_DATA_DIR"), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
     """The smallest shared tables, in which both predictor files are wider than they are long."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(folder_named_by("TEST_DATA_DIR"), "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -60,9 +65,12 @@ def settings(spark):
 
     def change(values):
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -1,14 +1,17 @@
 """The fitting and tuning jobs against brute-force fits on the raw rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from cohortcast.operators.scoring import INTERCEPT, LinearModel
+from cohortcast.operators.fitting import TASK_CELLS_SETTING
 from cohortcast.plans import fits, tuning
 from cohortcast.plans.stored_models import score_subjects
 from cohortcast.plans.study import Study
 from tests.support import brute_force as plain
+from tests.support import made_up_study
 from tests.support.comparing import indexed
 
 # An ordinary score, one on a tiny scale, and one that is constant in the made-up study.
@@ -219,14 +222,52 @@ def test_penalty_choice_on_collinear_medium_features(spark, odd_dir):
 def test_feature_sets_are_compared_on_the_same_rows(spark, tiny_dir):
     table = indexed(tuning.compare_feature_sets(spark, tiny_dir), "feature_set")
     base_terms, scores = plain.features(tiny_dir).columns, plain.table(tiny_dir, "outcome")
-    medium, _ = plain.complete_rows(plain.features(tiny_dir, "pred2_lines"), scores)
-    assert tuple(table.loc["medium"][["n_rows", "n_features"]]) == medium.shape
-    x, y = plain.complete_rows(plain.features(tiny_dir, "pred3_lines"), scores)
-    totals = [
-        sum(plain.tune(features, y[target], plain.FIXED_GRID).cvm.min() for target in y)
-        for features in (x.loc[:, x.any()], x[base_terms])
-    ]
-    assert_allclose(table.loc["wide"], [*x.shape, *totals, totals[0] / totals[1]], 1e-6)
+    for feature_set, file in (("medium", "pred2_lines"), ("wide", "pred3_lines")):
+        x, y = plain.complete_rows(plain.features(tiny_dir, file), scores)
+        totals = [
+            sum(plain.tune(features, y[target], plain.FIXED_GRID).cvm.min() for target in y)
+            for features in (x.loc[:, x.any()], x[base_terms])
+        ]
+        assert_allclose(table.loc[feature_set], [*x.shape, *totals, totals[0] / totals[1]], 1e-6)
+
+
+def test_learning_curve_trains_on_the_folds_that_follow(spark, odd_dir):
+    curve = indexed(tuning.learning_curve(spark, odd_dir), "target", "n_folds")
+    assert curve.index.tolist() == sorted((t, n) for t in plain.SCORES for n in range(1, 10))
+    x, y = plain.training(odd_dir)
+    folds = plain.folds_of(x.index)
+    for n_folds in (1, 4, 9):
+        squares = np.zeros(101)
+        for fold in range(10):
+            train, held = (folds - fold - 1) % 10 < n_folds, folds == fold
+            model = plain.fit(x[train], y.o1[train], [np.inf, *plain.FIXED_GRID])
+            residuals = model.predict(x[held])[:, :, 0] - y.o1[held].to_numpy()
+            squares += np.square(residuals).sum(axis=1)
+        baseline, *errors = squares / len(x)
+        penalty = plain.FIXED_GRID[np.argmin(errors)]
+        expected = [len(x) * n_folds / 10, penalty, min(errors), baseline]
+        assert_allclose(curve.loc["o1", n_folds], expected, 1e-6)
+
+
+def test_little_task_memory_changes_no_result(spark, sample_dir, settings):
+    jobs = {tuning.lasso_cv: "lambda_idx", fits.ols_fit: "term"}
+    usual = {job: indexed(job(spark, sample_dir), "target", key) for job, key in jobs.items()}
+    settings({TASK_CELLS_SETTING: "100"})
+    for job, key in jobs.items():
+        assert_allclose(indexed(job(spark, sample_dir), "target", key), usual[job], 1e-7)
+
+
+def test_least_squares_leaves_out_unused_levels_however_many(spark, odd_dir, tmp_path):
+    tables, n_more = made_up_study.tables(), 900
+    more = {"id": range(-n_more - 9, -9), "gender": ["F"] * n_more}
+    more = pa.table(more | {"age": [f"z{number}" for number in range(n_more)]})
+    demo = pa.concat_tables([tables["demo"], more])
+    widened = made_up_study.write(tables | {"demo": demo}, tmp_path)
+    assert fits.ols_report(spark, widened).first() == pytest.approx(
+        fits.ols_report(spark, odd_dir).first()
+    )
+    coefs = indexed(fits.ols_fit(spark, widened), "target", "term").coef
+    assert coefs["o1"].filter(like="agez").isna().sum() == n_more and coefs["o18", "v1"] == 0
 
 
 def test_wide_lasso_is_optimal_over_all_features(spark, any_dir):

@@ -7,10 +7,14 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from cohortcast.errors import FitError, InputError
+from cohortcast.operators.evaluation import bins_of_actual
 from cohortcast.plans import late_scores, penalty_search, predictions
 from cohortcast.plans.late_scores_sql import MERGED_SCORES, WINNING_REPORTS
+from cohortcast.plans.study import Study
+from cohortcast.session import small_frame
 from tests.support import brute_force as plain
 from tests.support import made_up_study
 from tests.support.comparing import csv_files, csv_rows, indexed, run_duckdb
@@ -122,7 +126,8 @@ def test_screening_happens_inside_each_fit(spark, odd_dir, tmp_path):
         tuned = plain.tune(x, y[target], plain.FIXED_GRID, choose=choose)
         assert_predicts(scores[target], plain.untested(odd_dir, WIDE), tuned)
         if target == "o1":
-            assert_allclose(report(tmp_path, "wide_errors")["first_score_cvm"], tuned.cvm.min())
+            errors = report(tmp_path, "screened_wide_errors")
+            assert_allclose(errors["first_score_cvm"], tuned.cvm.min())
 
 
 def searched(data_dir, file, target):
@@ -159,13 +164,56 @@ def test_penalty_search_predicts_despite_gaps(spark, odd_dir, tmp_path, job, fil
         tuned, _, waiting = searched(odd_dir, file, target)
         assert_predicts(result.prediction[target], waiting, tuned)
         assert_allclose(result.lambda_value[target], tuned.grid[tuned.best])
-    totals = report(tmp_path, "penalty_search")
+    totals = report(tmp_path, "penalty_search" if file == MEDIUM else "penalty_search_wide")
     assert totals["total_train_deviance"] < totals["total_cvm"]
     if file == MEDIUM:
         pivoted = indexed(penalty_search.pivot_predictions(spark, odd_dir), "id")
         assert_allclose(pivoted, result.prediction.unstack("target")[plain.SCORES])
 
 
+def test_search_on_named_predictors(spark, odd_dir):
+    named = ["v106", "ageNone", "v2", "genderF", "v1", "v58"]
+    models = penalty_search.named_predictor_search(spark, odd_dir, ["o16", "o1"], named)
+    models = indexed(models, "target", "term")
+    gender, scores = plain.table(odd_dir, "demo").gender, plain.table(odd_dir, "outcome")
+    x = plain.features(odd_dir, MEDIUM).assign(genderF=(gender == "F").where(gender.notna()) * 1.0)
+    x = x.assign(ageNone=0.0)[named].astype(float)
+    tested = x.index.intersection(scores.index)
+    for target in ("o1", "o16"):
+        tuned = plain.tune(*plain.complete_rows(plain.fill_with_means(x, tested), scores[target]))
+        own = models.loc[target]
+        assert_allclose(own.coef[named], tuned.model.coefs[tuned.best].ravel(), 1e-6)
+        assert own.coef["(Intercept)"] == pytest.approx(tuned.model.intercepts[tuned.best][0])
+        assert_allclose(own.fill_value[["(Intercept)", *named]], [np.nan, *x.loc[tested].mean()])
+        assert_allclose(own.lambda_value, tuned.grid[tuned.best])
+        assert_allclose(own.cvm, tuned.cvm.min())
+    for names in ({"responses": ["o19"]}, {"predictors": ["v305"]}):
+        with pytest.raises(InputError, match="named (o19|v305)"):
+            penalty_search.named_predictor_search(spark, odd_dir, **names)
+
+
+def test_a_saved_search_scores_every_line_by_itself(spark, odd_dir, tmp_path):
+    scored = indexed(penalty_search.score_searched_model(spark, odd_dir, tmp_path), "line_no")
+    current, x = scored.groupby("id").last(), plain.features(odd_dir, MEDIUM)
+    assert scored.notna().all(axis=None) and (scored.id == made_up_study.CONTROL).sum() == 106
+    assert current.n_filled.to_dict() == x.isna().sum(axis=1).to_dict()
+    tuned, _, waiting = searched(odd_dir, MEDIUM, "o1")
+    assert_allclose(current.o1[waiting.index], tuned.predict(waiting), 1e-7)
+
+    study, location = Study(spark.newSession(), odd_dir), f"{tmp_path}/models/penalty_search.json"
+    with_gaps = scored[scored.n_filled > 0]
+    lines = study.table(MEDIUM).where(F.col("line_no").isin(with_gaps.index.tolist()))
+    alone = penalty_search.score_lines(location, study.demo, study.pred, lines)
+    assert_allclose(indexed(alone, "line_no"), with_gaps)
+
+
+def test_huge_values_get_bins_of_their_own(spark):
+    actuals = [-1e25, -0.5, 5.0, 1e20, 1e30]
+    pairs = small_frame(spark, [(a, 0.0) for a in actuals], "actual double, predicted double")
+    lows = sorted(row.bin_low for row in bins_of_actual(pairs, 5).collect())
+    assert lows == pytest.approx([-1e25, -5, 5, 1e20, 1e30])
+
+
 def held_out(data_dir, target):
     x, y = plain.features(data_dir, MEDIUM), plain.table(data_dir, "outcome")[target]
     tested = x.index.intersection(y.index)

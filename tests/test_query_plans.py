@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cohortcast.functions import fields
 from cohortcast.operators import joins
 from cohortcast.operators.moments import summarize
 from cohortcast.operators.sampling import TEN_FOLDS
 from cohortcast.operators.scoring import LinearModel, predict
 from cohortcast.plans.stored_models import score_subjects
 from cohortcast.plans.study import Study
-from tests.support.comparing import plan_of
+from cohortcast.sources import blocks
+from tests.support.comparing import assert_same_rows, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -21,16 +23,52 @@ def study(spark, sample_dir):
     return Study(spark, sample_dir)
 
 
+def steps_that_receive(frame, column):
+    """The names of the physical steps into which rows with this column flow."""
+    pending, found = [frame._jdf.queryExecution().executedPlan().initialPlan()], set()
+    while pending:
+        step = pending.pop()
+        children = [step.children().apply(n) for n in range(step.children().size())]
+        if any(column in child.schema().fieldNames() for child in children):
+            found.add(step.nodeName())
+        pending += children
+    return found
+
+
 def test_each_table_is_scanned_and_shuffled_once(study, settings):
     settings(NO_BROADCAST)
     plan = plan_of(study.subjects("cumulative").rows)
-    assert plan.count("FileScan") == plan.count("Exchange") == 5
+    n_tables, n_verdict_lists = 5, 2
+    assert plan.count("FileScan") == plan.count(" Exchange") == n_tables + n_verdict_lists
+
+
+def test_the_text_of_lines_is_never_sorted_or_broadcast(study, monkeypatch):
+    steps = steps_that_receive(study.design("cumulative").rows, "cells")
+    assert "BroadcastHashJoin" in steps and not any(re.search("Sort|Exchange", s) for s in steps)
+    few = study.design("medium").rows.toArrow()
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_LINES", 0)
+    steps = steps_that_receive(study.design("cumulative").rows, "cells")
+    assert "ShuffledHashJoin" in steps and not any(re.search("Sort|Broadcast", s) for s in steps)
+    assert_same_rows(study.design("medium").rows.toArrow(), few)
+
+
+def test_a_file_is_checked_once_however_it_is_used(study, monkeypatch):
+    checks, check = [], fields.is_well_formed
+    monkeypatch.setattr(fields, "is_well_formed", lambda *line: checks.append(1) or check(*line))
+    block = study.block("pred2_lines")
+    uses = [study.subjects("medium").rows, block.accepted(), study.block("pred2_lines").rejected()]
+    assert len(checks) == 1 and not any("find_in_set" in plan_of(use) for use in uses)
+
 
+def test_the_merge_tree_deepens_with_the_input(study, settings):
+    def n_levels():
+        subjects = study.subjects()
+        summaries = summarize(subjects, [subjects.extent.positions], None)
+        return plan_of(summaries).count("FlatMapGroupsInArrow")
 
-def test_lines_are_reduced_before_the_shuffle_and_never_broadcast(study):
-    plan = plan_of(study.design("wide").rows)
-    assert "partial_max_by(cells" in plan and "SortMergeJoin" in plan
-    assert "BroadcastExchange" not in plan[plan.index("SortAggregate") :]
+    shallow = n_levels()
+    settings({"spark.sql.files.maxPartitionBytes": "10"})
+    assert n_levels() >= 4 > shallow
 
 
 def test_moments_do_not_grow_with_the_rows(study):

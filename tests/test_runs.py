@@ -1,14 +1,31 @@
 """Whole runs: what they publish, and how they resume."""
 
+import sqlite3
+from contextlib import closing
+from functools import partial
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
 from cohortcast import cli
-from cohortcast.plans import fits, runs, tuning
+from cohortcast.errors import InputError
+from cohortcast.plans import fits, ingest, late_scores, predictions, runs, tuning
+from cohortcast.plans.ingest_sql import STAGED_FRAMES
+from cohortcast.plans.late_scores_sql import MERGED_SCORES
+from cohortcast.plans.stored_models import score_wide_model
+from cohortcast.plans.stored_models_sql import WIDE_PREDICTIONS_BY_SCORE
+from cohortcast.plans.study import SUBJECT_TABLES
+from cohortcast.session import scratch_root
+from cohortcast.sources import storage
 from tests.support import brute_force as plain
 from tests.support import made_up_study
-from tests.support.comparing import csv_files, csv_rows
+from tests.support.comparing import assert_same_rows, csv_files, csv_rows, indexed, run_duckdb
+
+
+def scratch_folders(spark):
+    return storage.matching(spark, f"{scratch_root(spark)}/work-*")
 
 
 def test_full_run_resumes_where_it_stopped(spark, odd_dir, tmp_path, monkeypatch):
@@ -101,3 +118,60 @@ def test_command_line(spark, odd_dir, tmp_path, monkeypatch, capsys):
         with pytest.raises(SystemExit):
             cli.main(["lasso_fit", str(tmp_path), *arguments])
         assert message in capsys.readouterr().err
+
+
+def test_a_run_from_raw_files_gives_the_usual_predictions(spark, odd_dir, tmp_path):
+    tables = made_up_study.tables()
+    with closing(sqlite3.connect(tmp_path / "subjects.db")) as connection:
+        for name in SUBJECT_TABLES:
+            tables[name].to_pandas().to_sql(name, connection, index=False)
+    for name in ("pred2_lines", "pred3_lines"):
+        lines = tables[name].sort_by("line_no").to_pylist()
+        text = [f"{line['id']},{line['cells']}".replace("\n", "?") for line in lines]
+        (tmp_path / name).write_text("\n".join(text))
+    inputs = [f"{tmp_path}/{name}" for name in ("subjects.db", "pred2_lines", "pred3_lines")]
+
+    before = scratch_folders(spark)
+    lines = indexed(runs.run_from_raw_files(spark, *inputs, tmp_path / "out"), "output_name", "id")
+    assert scratch_folders(spark) == before
+    assert lines.loc["idmissing"].index.equals(plain.untested(odd_dir).index.sort_values())
+    for name, file in (("output3", "pred2_lines"), ("output4", "pred3_lines")):
+        waiting = plain.untested(odd_dir, file).sort_index()
+        assert_allclose(lines.o1[name], plain.tuned(odd_dir, "o1", file).predict(waiting), 1e-7)
+        assert len(csv_rows(tmp_path / "out" / name)) == len(waiting)
+
+
+def test_later_jobs_need_only_the_staged_wide_block(spark, odd_dir, tmp_path):
+    result = runs.staged_wide_run(spark, odd_dir, tmp_path / "out")
+    tuned = indexed(result.where("job_name = 'tuned' AND target = 'o1'"), "id")
+    waiting = plain.untested(odd_dir, "pred3_lines").sort_index()
+    expected = plain.tuned(odd_dir, "o1", "pred3_lines").predict(waiting)
+    assert_allclose(tuned.prediction, expected, 1e-7)
+
+    tables = {name: t for name, t in made_up_study.tables().items() if name != "pred3_lines"}
+    score = partial(score_wide_model, spark.newSession(), made_up_study.write(tables, tmp_path))
+    expected = run_duckdb(WIDE_PREDICTIONS_BY_SCORE, odd_dir)
+    assert_same_rows(score(staged_block=f"{tmp_path}/out/staged/pred3").toArrow(), expected)
+    stored = result.where("job_name = 'stored'").select(expected.column_names)
+    assert_same_rows(stored.toArrow(), expected)
+    with pytest.raises(InputError, match="no completely saved"):
+        score(staged_block=f"{tmp_path}/absent")
+
+
+def test_jobs_of_two_sessions_share_an_output_folder(spark, odd_dir, tmp_path):
+    out = tmp_path / "out"
+    main = indexed(predictions.predict_all_outcomes(spark, odd_dir, out), "id")
+    ingest.parquet_staging(spark, odd_dir, out)
+    late_scores.outcome_upsert(spark, odd_dir, out)
+
+    tables, later = made_up_study.tables(), spark.newSession()
+    newcomer = tables["outcome"].slice(0, 1).set_column(0, "id", [[777]])
+    outcome = pa.concat_tables([tables["outcome"].slice(2), newcomer])
+    changed = made_up_study.write(tables | {"outcome": outcome}, tmp_path)
+    joint = indexed(predictions.multi_response_predict(later, changed, out), "id")
+    stated = {ingest.stage_table: STAGED_FRAMES, late_scores.outcome_upsert: MERGED_SCORES}
+    for job, sql in stated.items():
+        assert_same_rows(job(later, changed, out).toArrow(), run_duckdb(sql, changed))
+    for name, expected in (("output1", main), ("output2", main), ("joint_output2", joint)):
+        written = {int(row[0]): plain.parse_field(row[1]) for row in csv_rows(out / name)}
+        assert written == pytest.approx(expected.o1.to_dict(), nan_ok=True)

@@ -14,6 +14,7 @@ from cohortcast.operators.score_reports import ScoreBook
 from cohortcast.plans import features, ingest, late_scores
 from cohortcast.plans.study import SUBJECT_TABLES
 from cohortcast.session import small_frame
+from cohortcast.sources import sqlite
 from cohortcast.sources.blocks import Block
 from cohortcast.sources.catalog import StagingArea
 from cohortcast.sources.csv_results import read_csv, write_csv, write_numbered_csv
@@ -71,6 +72,53 @@ def test_a_missing_database_is_not_created(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_sqlite_is_surveyed_by_tasks_in_parts(spark, tmp_path, monkeypatch):
+    ids = [-(2**63), *range(5_000), 2**40, 2**63 - 1]
+    with closing(sqlite3.connect(tmp_path / "a.sqlite")) as connection, connection:
+        connection.execute("CREATE TABLE t (id INTEGER PRIMARY KEY, untyped)")
+        connection.executemany("INSERT INTO t VALUES (?, ?)", [(n, n % 5 or 0.5) for n in ids])
+    monkeypatch.setattr(sqlite, "SURVEYED_BYTES_PER_TASK", 20_000)
+    steps, connect = [], sqlite3.connect
+
+    def counting(*arguments, **options):
+        connection = connect(*arguments, **options)
+        connection.set_progress_handler(lambda: steps.append(1), 1)
+        return connection
+
+    monkeypatch.setattr(sqlite3, "connect", counting)
+    table = read_sqlite_table(spark, f"{tmp_path}/a.sqlite", "t", rows_per_task=2_000)
+    assert rows_of(table) == [(n, n % 5 or 0.5) for n in ids] and 0 < len(steps) < 500
+
+
+def test_a_database_in_a_remote_store_is_refused(spark):
+    with pytest.raises(InputError, match="has mounted"):
+        read_database(spark, "s3a://made-up/study.sqlite")
+
+
+@pytest.mark.parametrize(
+    ("text", "terms", "rows"),
+    [
+        ("1,2\n2,3,NA\n2,3,NA\n3,x\nid,a,b,c\n4\n", ("v7", "v8"), [(2, [3.0, None])] * 2),
+        ("1,\n", ("v7",), [(1, [None])]),
+        ("1\n,2\n", (), []),
+    ],
+)
+def test_an_unknown_width_is_the_most_frequent_one(spark, tmp_path, text, terms, rows):
+    (tmp_path / "a.csv").write_text(text)
+    scanned = ingest.scan_unknown_file(spark, f"{tmp_path}/a.csv", 7, tmp_path)
+    assert (scanned.terms, rows_of(scanned.rows)) == (terms, rows)
+    reported = read_json(spark, f"{tmp_path}/reports/lines_scan.json")
+    assert reported == {"width": len(terms), "n_rejected": text.count("\n") - len(rows)}
+
+
+def test_features_can_follow_a_sparse_block(spark):
+    table = spark.range(1).selectExpr("id", "1d a", "0d b", "3d c", "4d d", "0d e", "NULL f")
+    first, last = (Design.of_numbers(table, list(names)).as_sparse() for names in ("bc", "ef"))
+    design = Design.of_numbers(table, ["a"]).append(first).append_numbers(table, ["d"]).append(last)
+    assert design.terms == tuple("abcdef")
+    assert rows_of(design.entries())[1:] == [(0, 1.0), (2, 3.0), (3, 4.0), (5, None)]
+
+
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1"})
     for file in range(3):
@@ -89,7 +137,8 @@ def test_wide_file_is_read_whole_and_rejects_are_counted(spark, tmp_path):
     (tmp_path / "wide.csv").write_text(f" 7 ,{line}\n8,{line},\n7.5,{line}\n\n9\n")
     scanned = ingest.scan_predictor_file(spark, f"{tmp_path}/wide.csv", tmp_path, "pred3_lines")
     assert rows_of(scanned) == [(7, values)]
-    assert read_json(spark, f"{tmp_path}/reports/pred3_lines_scan.json") == {"n_rejected": 4}
+    reported = read_json(spark, f"{tmp_path}/reports/pred3_lines_scan.json")
+    assert reported == {"width": 44_850, "n_rejected": 4}
     checksum = sum(place * value for place, value in enumerate(values, start=1))
     digests = ingest.audit_wide_file(spark, f"{tmp_path}/wide.csv")
     assert rows_of(digests) == [(7, 0, 44_849, 0.0, values[-1], checksum)]
