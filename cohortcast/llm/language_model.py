@@ -135,7 +135,8 @@ def train(texts: Sequence[str], labels: Sequence[str], seed: int = 0) -> Languag
         firsts = np.cumsum(lengths[batch]) - lengths[batch]
         counts = np.add.reduceat((buckets > 0).sum(axis=1), firsts)
         buckets = buckets[buckets > 0]
-        hidden = np.add.reduceat(embeddings.take(buckets, 1), np.cumsum(counts) - counts, 1) / counts
+        sums = np.add.reduceat(embeddings.take(buckets, axis=1), np.cumsum(counts) - counts, axis=1)
+        hidden = sums / counts
 
         errors = _softmax(hidden.T @ output)
         errors[np.arange(BATCH_ROWS), classes[batch]] -= 1

@@ -252,7 +252,7 @@ def _without_lines(text: str, numbers: Column) -> Column:
     def keep_between(lines: Column) -> Column:
         starts = F.array_prepend(F.transform(numbers, lambda number: number + 1), 0)
         stops = F.array_append(numbers, F.array_size(lines))
-        runs = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+        runs = F.zip_with(starts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
         return F.array_join(F.flatten(runs), "\n")
 
     # Passing the lines through a lambda makes Spark split the text once, not once for each run.

@@ -3,9 +3,15 @@
 import pytest
 
 from cohortcast.llm.frames import BROADCAST_ROWS_SETTING
+from tests.conftest import folder_named_by
 from tests.llm import corpora
 
 
+@pytest.fixture(scope="session")
+def tokenizer_dir():
+    return folder_named_by("TOKENIZER_DIR")
+
+
 @pytest.fixture
 def odd_docs(spark):
     return corpora.with_clashing_columns(corpora.documents(spark, corpora.odd_rows()))

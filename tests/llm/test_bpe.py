@@ -1,7 +1,6 @@
 """BPE, against the tokenizers library and by exact round trips."""
 
 import hashlib
-import os
 import struct
 
 import pyarrow as pa
@@ -21,13 +20,13 @@ TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(PIECES), max_size=20).map(
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return bpe.Vocabulary.load(tokenizer_path())
+def vocabulary(tokenizer_dir):
+    return bpe.Vocabulary.load(tokenizer_path(tokenizer_dir))
 
 
 @pytest.fixture(scope="module")
-def library():
-    return Tokenizer.from_file(tokenizer_path())
+def library(tokenizer_dir):
+    return Tokenizer.from_file(tokenizer_path(tokenizer_dir))
 
 
 def assert_like_the_library(texts, vocabulary, library):
@@ -59,9 +58,9 @@ def test_broken_ids_decode_as_in_the_library(vocabulary, library):
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False), "", "a"]
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
     with pytest.raises(InputError):
-        bpe.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        bpe.Vocabulary.load(f"{tokenizer_dir}/word_bpe_49k.json")
 
 
 def test_odd_rows_make_the_round_trip(odd_docs, no_docs, vocabulary):

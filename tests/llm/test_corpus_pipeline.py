@@ -3,12 +3,16 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from cohortcast.session import scratch_root
 from cohortcast.sources.storage import write_parquet
 from tests.llm import corpora
 from tests.llm.corpora import prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 FOOTER = "kalo mitu pena page {} rina"
 
 
@@ -29,7 +33,8 @@ def test_each_stage_takes_effect(spark, odd_docs, tmp_path):
     def ids(rows):
         return Counter(row[0] for row in rows)
 
-    assert ids([*corpora.odd_rows(), *planted]) - ids(identified) == Counter([40, 41, 42, 300, None])
+    rejected = ids([*corpora.odd_rows(), *planted]) - ids(identified)
+    assert rejected == Counter([40, 41, 42, 300, None])
     assert {(row.doc_id, row.text, row.n_chars) for row in set(cleaned) - set(identified)} == {
         (i, prose(i, 40), len(prose(i, 40))) for i in range(100, 106)
     }

@@ -8,6 +8,7 @@ import pytest
 
 from cohortcast.errors import InputError
 from cohortcast.llm import maxscore, reports, reports_sql
+from cohortcast.llm.maxscore import Postings
 from cohortcast.session import small_frame
 from tests.llm import corpora
 from tests.support.comparing import assert_same_rows
@@ -38,9 +39,9 @@ def test_index_finds_the_exact_top(n_rows, density, largest):
 def test_weak_terms_are_probed_for_few_rows_instead_of_traversed(monkeypatch):
     vectors = random_vectors(0, 2000, 1, 100)
     index = maxscore.InvertedIndex(np.arange(2000), pa.array(list(vectors)))
-    touched, traverse, probe = [], maxscore.Postings.traverse, maxscore.Postings.probe
-    monkeypatch.setattr(maxscore.Postings, "traverse", lambda *a: touched.append(2000) or traverse(*a))
-    monkeypatch.setattr(maxscore.Postings, "probe", lambda *a: touched.append(len(a[1])) or probe(*a))
+    touched, traverse, probe = [], Postings.traverse, Postings.probe
+    monkeypatch.setattr(Postings, "traverse", lambda *a: touched.append(2000) or traverse(*a))
+    monkeypatch.setattr(Postings, "probe", lambda *a: touched.append(len(a[1])) or probe(*a))
     index.search(np.array([900, -500, 300] + [2] * 21), 5)
     assert sum(touched) < 0.2 * vectors.size
 

@@ -84,7 +84,8 @@ def test_report_has_eight_even_shards(spark, sample_dir):
 
 def test_a_huge_group_gets_its_own_shard_and_the_rest_are_even(spark, without_broadcasts):
     texts = ["copy " * 20] * 400 + [corpora.prose(i, 1 + i % 20) for i in range(600)]
-    loads = loads_of(plan_shards(corpora.texts_frame(spark, texts), n_shards=4).assignments().collect())
+    plan = plan_shards(corpora.texts_frame(spark, texts), n_shards=4)
+    loads = loads_of(plan.assignments().collect())
     assert loads[0] == 400 * 101 and len(loads) == 4 and max(loads[1:]) - min(loads[1:]) < 20
 
 

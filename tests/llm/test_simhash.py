@@ -50,7 +50,7 @@ def test_bit_sliced_distances_equal_counted_ones(radius):
     assert link_roots(values, np.repeat(ends, sizes), radius).tolist() == expected
 
 
-@pytest.mark.parametrize("text", ["", "One", "a B\tc", "É\u00a0x  y\x0bz w v", corpora.prose(0, 99)])
+@pytest.mark.parametrize("text", ["", "One", "a B\tc", "É\xa0x  y\x0bz w v", corpora.prose(0, 99)])
 def test_shingles_do_not_depend_on_how_a_text_is_cut(text):
     expected = [xxhash.xxh64_intdigest(one.encode(), 42) for one in corpora.shingles_of(text, 4)]
     for step in (1, 20, 10_000):

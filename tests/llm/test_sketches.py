@@ -14,7 +14,8 @@ def estimates(spark, pairs):
     frame = small_frame(spark, rows, "doc_id long, one string, other string").coalesce(1)
     both = sketches.add_sketches(frame, {"a": "one", "b": "other"})
     figures = sketches.resemblance("a", "b"), sketches.containment("a", "b")
-    return corpora.column(both.withColumn("x", F.array(*figures, sketches.distinct_shingles("a"))), "x")
+    estimated = both.withColumn("figures", F.array(*figures, sketches.distinct_shingles("a")))
+    return corpora.column(estimated, "figures")
 
 
 def exact(one, other):
@@ -25,7 +26,8 @@ def exact(one, other):
 def test_estimates_are_exact_for_short_texts(spark):
     pairs = [(prose(1, 30), f"{prose(1, 20).upper()} {prose(2, 70)}"), ("a b", "a  B"), ("a", "b")]
     assert estimates(spark, pairs) == [pytest.approx(exact(*pair)) for pair in pairs]
-    assert estimates(spark, [(None, " "), ("", "a"), ("a", None)]) == [[1, 1, 0], [0, 1, 0], [0, 0, 1]]
+    wordless = [(None, " "), ("", "a"), ("a", None)]
+    assert estimates(spark, wordless) == [[1, 1, 0], [0, 1, 0], [0, 0, 1]]
 
 
 def test_estimates_are_close_for_long_texts(spark):
@@ -59,5 +61,6 @@ def test_report_estimates_each_sources_distinct_shingles(spark, tiny_dir):
     shingles = {}
     for row in corpora.sample_table(tiny_dir, "documents").to_pylist():
         shingles.setdefault(row["source"], set()).update(corpora.shingles_of(row["text"], 5))
-    found = {r.source: r.n_shingles for r in reports.source_shingle_counts(spark, tiny_dir).collect()}
+    rows = reports.source_shingle_counts(spark, tiny_dir).collect()
+    found = {row.source: row.n_shingles for row in rows}
     assert found == pytest.approx({name: len(some) for name, some in shingles.items()}, rel=0.35)

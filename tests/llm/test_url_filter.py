@@ -17,8 +17,9 @@ from tests.support.comparing import assert_same_rows, plan_of
 MEANINGS = {"a": "a", "é": "é", "/": "/", "?": "[^/]", "*a": "[^/]*a", "**/": ".*/", r"\*": r"\*"}
 ENDINGS = {"": "", "*": "[^/]*", "**": ".*"}
 GLOBS = st.tuples(st.lists(st.sampled_from([*MEANINGS]), max_size=4), st.sampled_from([*ENDINGS]))
+TEXTS = st.lists(st.text("aé/*x", max_size=5), min_size=1)
 URLS = {
-    "https://WWW.Example.com/en/1?x=/#y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+    "x://WWW.Example.com/en/1?x=/#y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
     "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
     "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -36,10 +37,11 @@ URLS = {
 
 
 @settings(deadline=None)
-@given(st.lists(GLOBS, max_size=30), st.lists(st.text("aé/*x", max_size=5), min_size=1), st.integers(0, 64))
+@given(st.lists(GLOBS, max_size=30), TEXTS, st.integers(0, 64))
 def test_automaton_equals_regular_expressions(globs, texts, padding):
     written = ["z" * (padding + 1), *("".join(parts) + end for parts, end in globs)]
-    patterns = ["z", *("".join(map(MEANINGS.get, parts)) + ENDINGS[end] for parts, end in globs), ".*"]
+    meanings = ["".join(map(MEANINGS.get, parts)) + ENDINGS[end] for parts, end in globs]
+    patterns = [written[0], *meanings, ".*"]
     expected = [[bool(re.fullmatch(one, text)) for one in patterns].index(True) for text in texts]
     assert GlobAutomaton(written).first_matches(texts).tolist() == expected
 
@@ -62,5 +64,6 @@ def test_report_equals_its_sql(spark, sample_dir, tmp_path):
     pages.toPandas().to_parquet(tmp_path / "pages.parquet")
     for folder in (sample_dir, tmp_path):
         result = reports.url_verdicts(spark, folder)
-        assert_same_rows(result.toArrow(), corpora.run_duckdb(reports_sql.URL_VERDICTS, folder, "pages"))
+        expected = corpora.run_duckdb(reports_sql.URL_VERDICTS, folder, "pages")
+        assert_same_rows(result.toArrow(), expected)
         assert "Exchange" not in plan_of(result) and "html" not in plan_of(result)
