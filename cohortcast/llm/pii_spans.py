@@ -15,10 +15,10 @@ _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _BASE_NUMBERS = {
     "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
-    "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+_INTERNATIONAL_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Looser shapes, which only propose a span. All that hold a digit lie in a stretch around digits.
+# Looser shapes, which only propose a span.
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}\b"
 _AROUND_DIGITS = re.compile(r"[0-9](?:[^0-9]{0,256}+[0-9])*+")
 _STRETCH_MARGIN = 128
@@ -56,6 +56,7 @@ def base_matches(text: str) -> Iterator[Span]:
             searched = domain.end()
             yield Span("email", start, domain.end())
     yield from _near_digits(text, _BASE_NUMBERS)
+    yield from (Span("phone", *match.span()) for match in _INTERNATIONAL_PHONE.finditer(text))
 
 
 def loose_matches(text: str) -> Iterator[Span]:
@@ -87,6 +88,7 @@ def passes_luhn(digits: str) -> bool:
 
 
 def _near_digits(text: str, patterns: dict[str, re.Pattern]) -> Iterator[Span]:
+    """All matches of patterns that never reach further than the margin from one of their digits."""
     if not any(digit in text for digit in string.digits):
         return
     for stretch in _AROUND_DIGITS.finditer(text):
