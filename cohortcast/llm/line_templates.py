@@ -79,8 +79,8 @@ def find_recurring_lines(
     Lines arrive most frequent first and then in text order, whatever the partitioning.
 
     With ``copy_share``, a text that has more than that share of its tokens in recurring lines is
-    taken for a near copy of others and is not counted. A group of near copies then keeps its
-    common content, for near-duplicate removal to reduce to one document.
+    taken for a near copy of others. It is not counted, and it keeps the lines that mostly near
+    copies hold. Such a group then keeps its content, for near-duplicate removal to reduce to one.
 
     Equal texts, and so repeated rows, count once and are treated alike. Null and empty texts and
     blank lines follow no template. Texts and lines of any length are read whole, other columns are
@@ -100,16 +100,16 @@ def find_recurring_lines(
         matches = matches.withColumn("template_key", F.xxhash64("template"))
         uses = _template_uses(places, matches, scratch)
         recurring = scratch.store(_recurring(uses, min_documents))
+        dropped = look_up(uses, recurring, by_name("template_key"), how="semi")
         if copy_share is not None:
-            copies = scratch.store(_near_copies(places, _following(uses, recurring), copy_share))
-            originals = look_up(uses, copies, by_name("text_key"), how="anti")
-            recurring = scratch.store(_recurring(originals, min_documents))
+            copies = scratch.store(_near_copies(places, dropped, copy_share))
+            recurring, dropped = _sparing(copies, dropped, min_documents, scratch)
 
         templates = look_up(matches, recurring, by_name("template_key"), how="inner")
         numbers = F.array_sort(F.collect_set("line_no")).alias("line_numbers")
         return RecurringLines(
             store(templates.select("template", "found.n_documents").distinct()).frame,
-            store(_following(uses, recurring).groupBy("text_key").agg(numbers)),
+            store(dropped.groupBy("text_key").agg(numbers)),
         )
 
 
@@ -235,10 +235,6 @@ def _recurring(uses: DataFrame, min_documents: int) -> DataFrame:
     return counts.where(F.col("n_documents") >= min_documents)
 
 
-def _following(uses: DataFrame, templates: StoredTable) -> DataFrame:
-    return look_up(uses, templates, by_name("template_key"), how="semi")
-
-
 def _near_copies(places: DataFrame, repeated: DataFrame, share: float) -> DataFrame:
     """The texts that have more than ``share`` of their tokens in the ``repeated`` lines."""
     debit = places.select("text_key", (-share * F.col("n_tokens")).alias("n_tokens"))
@@ -246,6 +242,20 @@ def _near_copies(places: DataFrame, repeated: DataFrame, share: float) -> DataFr
     return balance.agg(F.sum("n_tokens").alias("excess")).where("excess > 1e-6").drop("excess")
 
 
+def _sparing(
+    copies: StoredTable, uses: DataFrame, min_documents: int, scratch: Scratch
+) -> tuple[StoredTable, DataFrame]:
+    """The templates that recur outside the near ``copies``, and those of their uses that go."""
+    uses, is_original = look_up(uses, copies, by_name("text_key"), "copy"), F.isnull("copy")
+    holders = uses.select("template_key", "text_key", "copy").distinct().groupBy("template_key")
+    counts = holders.agg(
+        F.count_if(is_original).alias("n_documents"), F.count("copy").alias("n_copies")
+    )
+    recurring = scratch.store(counts.where(F.col("n_documents") >= min_documents))
+    uses = look_up(uses, recurring, by_name("template_key"), how="inner")
+    return recurring, uses.where(is_original | F.expr("found.n_documents >= found.n_copies"))
+
+
 def _without_lines(text: str, numbers: Column) -> Column:
     """The text without the lines that have the sorted ``numbers``."""
 

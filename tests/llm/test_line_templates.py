@@ -45,11 +45,13 @@ def test_a_split_leaf_loses_neither_its_hot_nor_its_rare_template(spark):
 
 
 def test_near_copies_keep_their_content_but_not_their_boilerplate(spark):
-    body = "\n".join(prose(i, 15) for i in range(10))
-    near_copies = [f"{body}\n{prose(50 + i, 3)}" for i in range(8)]
-    others = [prose(80 + i, 30) for i in range(6)]
-    docs = corpora.texts_frame(spark, [f"Home | About\n{text}" for text in near_copies + others])
-    assert cleaned(docs, copy_share=0.8) == (near_copies + others, {"Home | About": 6})
+    body = [prose(i, 15) for i in range(10)]
+    near_copies = ["\n".join([*body, prose(50 + i, 3)]) for i in range(8)]
+    others = [prose(80 + i, 30) for i in range(10)]
+    quoting = [f"{text}\n{body[0]}" for text in others[:5]]
+    texts = [f"Home | About\n{text}" for text in near_copies + quoting + others[5:]]
+    result, templates = cleaned(corpora.texts_frame(spark, texts), copy_share=0.8)
+    assert result == near_copies + others and templates == {"Home | About": 10, body[0]: 5}
 
 
 def test_odd_rows_pass_unchanged(spark, odd_docs):
