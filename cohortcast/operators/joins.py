@@ -65,9 +65,9 @@ def join_repeated(
     """Join one row per key to many rows per key, when a few keys may hold most of the rows.
 
     A key with more than ``rows_per_salt`` rows is split by a hash of the column ``spread_by``, and
-    its partner is copied to every piece. Only the list of the heaviest keys is broadcast; all
-    other keys join as they are. ``keep_unmatched`` makes it a left join, a case whose skewed side
-    adaptive execution cannot split.
+    its partner is copied to every piece. Only the list of the 10,000 heaviest keys is broadcast.
+    Any other key holds under a ten-thousandth of the rows, and joins as it is. ``keep_unmatched``
+    makes it a left join, a case whose skewed side adaptive execution cannot split.
     """
     partitions = int(repeated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = f"least(ceil(count(*) / {rows_per_salt}), {SALTS_PER_PARTITION * partitions})"
