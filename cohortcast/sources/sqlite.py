@@ -2,7 +2,7 @@
 
 The file is opened read-only. It must be at the same path on every executor, such as on a shared
 mount. Only its schema and the two ends of each table are read where the application starts. Tasks
-survey the row ids between those ends and cut them into even ranges, which other tasks then read.
+probe the row ids between those ends and cut them into even ranges, which other tasks then read.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cohortcast.errors import InputError
 
 CELLS_PER_TASK = 500_000
-SURVEYED_BYTES_PER_TASK = 256 << 20
+PROBED_BYTES_PER_TASK = 256 << 20
 ROWS_PER_BATCH = 4_096
 
 # SQLite's affinity rules: the first of these words in a column's declared type decides.
@@ -68,14 +68,14 @@ def read_sqlite_table(
         if not declared or not set(columns or ()) <= set(declared):
             raise InputError(f"{path} has no table {table} with the columns asked for")
         source = _Table(path, table, _storage_key(database, table))
-        n_parts = math.ceil(mounted_path(path).stat().st_size / SURVEYED_BYTES_PER_TASK)
+        n_parts = math.ceil(mounted_path(path).stat().st_size / PROBED_BYTES_PER_TASK)
         parts = source.parts(database, n_parts)
 
     types = {name: _affinity(declared[name]) for name in columns or declared}
     values = {name: _quote(name) for name in types}
     untyped = [name for name, data_type in types.items() if data_type is None]
     step = rows_per_task or math.ceil(CELLS_PER_TASK / len(types))
-    ranges, kinds = _survey(spark, source, parts, step, untyped)
+    ranges, kinds = _probe(spark, source, parts, step, untyped)
     for name in untyped:
         widest_first = ("blob", "text", "real", "integer")
         widest = next((kind for kind in widest_first if (name, kind) in kinds), "real")
@@ -134,7 +134,7 @@ class _Table:
         return f"SELECT {selected} FROM {_quote(self.name)} WHERE {start}{end} ORDER BY {keys}"
 
 
-def _survey(
+def _probe(
     spark: SparkSession, table: _Table, parts: list, step: int, untyped: Sequence[str]
 ) -> tuple[list[tuple], set[tuple[str, str]]]:
     """Have tasks find every ``step``-th key of each part, and the kinds of value in ``untyped``."""

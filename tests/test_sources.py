@@ -72,12 +72,12 @@ def test_a_missing_database_is_not_created(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_sqlite_is_surveyed_by_tasks_in_parts(spark, tmp_path, monkeypatch):
+def test_sqlite_is_probed_by_tasks_in_parts(spark, tmp_path, monkeypatch):
     ids = [-(2**63), *range(5_000), 2**40, 2**63 - 1]
     with closing(sqlite3.connect(tmp_path / "a.sqlite")) as connection, connection:
         connection.execute("CREATE TABLE t (id INTEGER PRIMARY KEY, untyped)")
         connection.executemany("INSERT INTO t VALUES (?, ?)", [(n, n % 5 or 0.5) for n in ids])
-    monkeypatch.setattr(sqlite, "SURVEYED_BYTES_PER_TASK", 20_000)
+    monkeypatch.setattr(sqlite, "PROBED_BYTES_PER_TASK", 20_000)
     steps, connect = [], sqlite3.connect
 
     def counting(*arguments, **options):
