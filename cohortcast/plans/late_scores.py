@@ -20,11 +20,12 @@ from cohortcast.sources.schemas import KEY, SCORES
 
 def withheld_outcome_grading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the main job's predictions against late scores, beside predicting the mean."""
-    study = Study(spark, data_dir)
-    tuned, measured = forecast(study), winning_scores(study.table("late_scores"), SCORES)
+    with Study(spark, data_dir) as study:
+        tuned, measured = forecast(study), winning_scores(study.table("late_scores"), SCORES)
+        predicted = materialize(tuned.by_subject())
     means = {target: point.label_mean for target, point in tuned.paths.picks().items()}
     baseline = F.avg((F.col("actual") - lookup(means, "target")) ** 2).alias("baseline_mse")
-    pairs = pair_by_key(tuned.by_subject(), measured, KEY, SCORES)
+    pairs = pair_by_key(predicted, measured, KEY, SCORES)
     return errors_by_target(pairs, SCORES, baseline).withColumnRenamed("n_pairs", "n_graded")
 
 
@@ -62,7 +63,8 @@ def refit_after_late_scores(
         )
         return tuned
 
-    old, new = together(spark, lambda: forecast(study), retune)
+    with study:
+        old, new = together(spark, lambda: forecast(study), retune)
     both = per_target(
         SCORES,
         old_prediction=predictions(new.waiting, old.paths.model()),

@@ -81,11 +81,8 @@ def glm_search_predict(
             lambda: study.staged_subjects(feature_set),
             lambda: outputs.set_aside_lines(study, FEATURE_SETS[feature_set]),
         )
-        (paths, fill), (_, waiting) = together(
-            spark,
-            lambda: search(subjects.labelled()),
-            lambda: publish_frames(outputs, subjects, suffix),
-        )
+        training, waiting = publish_frames(outputs, subjects, suffix)
+    paths, fill = search(training)
     SavedModel(paths.model(), study.levels, fill).save(spark, outputs.path(MODEL.format(suffix)))
     total = _lowest_errors(_history(paths)).where("target = 'total'").first()
     outputs.report(

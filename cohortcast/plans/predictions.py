@@ -111,9 +111,9 @@ def predict_all_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tune a lasso for each of the 18 scores, and publish predictions for untested subjects."""
-    study = Study(spark, data_dir)
-    together(spark, study.checked, study.design)
-    return publish(Outputs(spark, output_dir), forecast(study), first_score=True)
+    with Study(spark, data_dir) as study:
+        together(spark, study.checked, study.design)
+        return publish(Outputs(spark, output_dir), forecast(study), first_score=True)
 
 
 def predict_outcomes_medium(
@@ -171,8 +171,9 @@ def predict_first_outcome(
 ) -> DataFrame:
     """Tune and publish the first score alone, so that gaps in other scores cost no rows."""
     outputs = Outputs(spark, output_dir)
-    tuned = forecast(Study(spark, data_dir), recipe=DERIVED_GRID_LASSO, targets=SCORES[:1])
-    scores = materialize(tuned.by_subject())
+    with Study(spark, data_dir) as study:
+        tuned = forecast(study, recipe=DERIVED_GRID_LASSO, targets=SCORES[:1])
+        scores = materialize(tuned.by_subject())
     outputs.write_csv(**{FIRST_SCORE_OUTPUT: scores})
     return scores.withColumn("cvm", F.lit(tuned.paths.total_cvm()))
 
@@ -181,8 +182,9 @@ def multi_response_predict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict all scores from one joint lasso, with one penalty and one set of predictors."""
-    tuned = forecast(Study(spark, data_dir), recipe=Recipe("joint"))
-    return publish(Outputs(spark, output_dir), tuned, prefix="joint_")
+    with Study(spark, data_dir) as study:
+        tuned = forecast(study, recipe=Recipe("joint"))
+        return publish(Outputs(spark, output_dir), tuned, prefix="joint_")
 
 
 def screened_wide_predict(
@@ -202,13 +204,15 @@ def screened_wide_predict(
 
 def lasso_predict(spark: SparkSession, data_dir: str, target: str = "o1") -> DataFrame:
     """Tune one score on the fixed grid and give its predictions and error, writing nothing."""
-    tuned = forecast(Study(spark, data_dir), targets=[target])
-    return tuned.by_score().withColumn("cvm", F.lit(tuned.paths.total_cvm()))
+    with Study(spark, data_dir) as study:
+        tuned = forecast(study, targets=[target])
+        return materialize(tuned.by_score()).withColumn("cvm", F.lit(tuned.paths.total_cvm()))
 
 
 def multi_target_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from the base features as a row per subject and score, writing nothing."""
-    return forecast(Study(spark, data_dir)).by_score()
+    with Study(spark, data_dir) as study:
+        return materialize(forecast(study).by_score())
 
 
 def wide_lasso_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,12 +165,8 @@ class Study:
         return self.widen(labelled, feature_set)
 
     def staged_subjects(self, feature_set: str = "base", targets: Sequence[str] = SCORES) -> Design:
-        """:meth:`subjects` for a job that scans them more than once.
-
-        Predictor files are parsed once into scratch space. The base tables are Parquet already.
-        """
-        subjects = self.subjects(feature_set, targets)
-        return self.stage(subjects) if FEATURE_SETS[feature_set] else subjects
+        """:meth:`subjects`, parsed and joined once, for a job that scans them more than once."""
+        return self.stage(self.subjects(feature_set, targets))
 
     def stage(self, design: Design) -> Design:
         """Compute ``design`` once into the study's scratch space."""
