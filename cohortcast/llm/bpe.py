@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with a published vocabulary.
 
-Both are maps over rows, without a shuffle. A task cuts a few MB of text into words and encodes
+Both are maps over rows, without a shuffle. A task cuts a megabyte of text into words and encodes
 each distinct word once. A word is a row of its parts beside a contiguous row of the merge ranks
 at their boundaries: the lowest rank is found by a scan, that boundary is deleted, and the two
 ranks beside it are looked up again. All words with as many parts take each step together.
@@ -11,7 +11,9 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.errors import InputError
 from cohortcast.llm.bpe_words import character_kinds, word_offsets
-from cohortcast.llm.frames import broadcast_model
+from cohortcast.llm.frames import broadcast_model, with_fields
 from cohortcast.llm.text import bounded_slices, cut_bytes, map_texts, ranges, utf8_layout
 
 SHORT_WORD = 128
@@ -99,13 +101,32 @@ def decode(
     """
     shared = broadcast_model(docs.sparkSession, vocabulary.tokens)
 
-    def spell(lists: pa.Array) -> pa.Array:
-        parts = bounded_slices(lists.value_lengths().fill_null(0).to_numpy() + 1)
-        return pa.concat_arrays([decode_lists(lists[part], shared.value) for part in parts])
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for part in bounded_slices(lists.value_lengths().fill_null(0).to_numpy() + 1):
+                yield decode_lists(lists[part], shared.value)
 
     return docs.withColumn(output, F.arrow_udf(spell, "string")(ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one step, which takes one Python worker instead of two.
+
+    Adds or replaces ``token_ids``, ``decoded`` and ``ids_sha256``, the checksum of the ids as a
+    token file holds them: in little-endian unsigned 32-bit integers.
+    """
+    shared = broadcast_model(docs.sparkSession, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        lists = encode_texts(texts, shared.value)
+        checksums = [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
+        fields = [lists, decode_lists(lists, shared.value.tokens), pa.array(checksums)]
+        return pa.StructArray.from_arrays(fields, ["token_ids", "decoded", "ids_sha256"])
+
+    schema = "token_ids array<int>, decoded string, ids_sha256 string"
+    return with_fields(docs, map_texts(there_and_back, schema, text))
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The list of token ids of each text."""
     data, text_offsets = utf8_layout(texts)

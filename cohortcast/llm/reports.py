@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,11 +106,10 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Per document, its number of tokens, and digests of their ids and of the text they spell."""
     vocabulary = bpe.Vocabulary.load(settings.tokenizer_path(tokenizer_dir))
-    coded = bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary)
-    return coded.select(
+    return bpe.round_trip(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -136,10 +131,3 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ends = np.cumsum(lists.value_lengths().to_numpy())
-    each = np.split(lists.flatten().to_numpy().astype("<u4"), ends[:-1])
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in each])

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_SEED = 42
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 N_CODE_POINTS = 0x110000
 
 _SPACE = re.compile(rb"\s")
@@ -49,16 +49,20 @@ def bounded_slices(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[slice
 
 
 def map_texts(kernel: Callable[..., pa.Array], return_type: str, *texts: Column | str) -> Column:
-    """Apply ``kernel`` to Arrow arrays of whole texts, one array per column, a few MB at a time.
+    """Apply ``kernel`` to Arrow arrays of whole texts, one array per column, 1 MB at a time.
 
     The kernel gets valid UTF-8 and no nulls: null is read as empty. The column is declared
     nondeterministic only so that Spark does not compute it again for a filter on its result.
     """
 
-    def run(*columns: pa.Array) -> pa.Array:
-        sizes = sum(np.diff(utf8_layout(column)[1]) for column in columns)
-        parts = bounded_slices(sizes + 1)
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            sizes = sum(np.diff(utf8_layout(column)[1]) for column in columns)
+            for part in bounded_slices(sizes + 1):
+                yield kernel(*(column[part] for column in columns))
+        # Workers are reused, and would otherwise sit on the buffers of their largest task.
+        pa.default_memory_pool().release_unused()
 
     function = F.arrow_udf(run, return_type).asNondeterministic()
     return function(*(F.make_valid_utf8(or_empty(text)) for text in texts))
