@@ -57,8 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row of the mix, its token ids and whether they decode to its text; null is empty."""
     vocabulary = bpe.Vocabulary.load(settings.tokenizer_path())
-    coded = bpe.decode(bpe.encode(spread(docs), vocabulary), vocabulary)
-    return coded.select(
+    return bpe.round_trip(spread(docs), vocabulary).select(
         "doc_id",
         "lang",
         "source",
