@@ -23,11 +23,20 @@ from pyspark.sql import functions as F
 from cohortcast.errors import InputError
 from cohortcast.llm.bpe_words import character_kinds, word_offsets
 from cohortcast.llm.frames import broadcast_model, with_fields
-from cohortcast.llm.text import bounded_slices, cut_bytes, map_texts, ranges, utf8_layout
+from cohortcast.llm.text import (
+    SLICE_SIZE,
+    bounded_slices,
+    cut_bytes,
+    map_texts,
+    ranges,
+    utf8_layout,
+)
 
 SHORT_WORD = 128
 NO_MERGE = np.iinfo(np.int32).max
 
+_WORD_END = re.compile(rb"(?<=[!-~])[ \n]")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -127,9 +136,42 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -
     return with_fields(docs, map_texts(there_and_back, schema, text))
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """The list of token ids of each text."""
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary, step: int = SLICE_SIZE) -> pa.Array:
+    """The list of token ids of each text.
+
+    A very long text is cut about every ``step`` bytes, where a word ends anyway, so that it needs
+    little more memory than itself and its ids.
+    """
     data, text_offsets = utf8_layout(texts)
+    cuts = [0]
+    if not any(re.search(rb"\s", token) for token in vocabulary.special_ids):
+        while gap := _WORD_END.search(data.data, cuts[-1] + step):
+            cuts.append(gap.start())
+    bounds = np.union1d(text_offsets, cuts)
+    ids, counts = [np.empty(0, np.int32)], [[0]]
+    for part in bounded_slices(np.diff(bounds), step):
+        own = bounds[part.start : part.stop + 1]
+        some_ids, some_counts = _encode_pieces(data[own[0] : own[-1]], own - own[0], vocabulary)
+        ids.append(some_ids)
+        counts.append(some_counts)
+    ends = np.cumsum(np.concatenate(counts))[np.searchsorted(bounds, text_offsets)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(ids))
+
+
+def decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The text of each list of token ids."""
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    is_unknown = (ids < 0) | (ids >= len(tokens))
+    data, offsets = utf8_layout(tokens.take(pa.array(ids, mask=is_unknown)).fill_null(b""))
+    ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+    texts = cut_bytes(data, offsets[ends]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def _encode_pieces(
+    data: np.ndarray, text_offsets: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts in a row, and how many each has."""
     specials = _find_special_tokens(data, text_offsets, vocabulary.special_ids)
     offsets = word_offsets(data, text_offsets, specials[:, :2], vocabulary.kinds)
     words = cut_bytes(data, offsets).dictionary_encode()
@@ -142,17 +184,7 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     ids = np.append(ids, specials[:, 2].astype(np.int32))
 
     ends = np.append(0, np.cumsum(lengths))[np.searchsorted(offsets, text_offsets)]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids[ranges(starts, lengths)])
-
-
-def decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
-    """The text of each list of token ids."""
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    is_unknown = (ids < 0) | (ids >= len(tokens))
-    data, offsets = utf8_layout(tokens.take(pa.array(ids, mask=is_unknown)).fill_null(b""))
-    ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
-    texts = cut_bytes(data, offsets[ends]).to_pylist()
-    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+    return ids[ranges(starts, lengths)], np.diff(ends)
 
 
 def _find_special_tokens(

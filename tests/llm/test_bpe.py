@@ -33,6 +33,8 @@ def assert_like_the_library(texts, vocabulary, library):
     ids = bpe.encode_texts(pa.array(texts, pa.string()), vocabulary)
     assert ids.to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
     assert bpe.decode_lists(ids, vocabulary.tokens).to_pylist() == texts
+    in_pieces = bpe.encode_texts(pa.array(texts, pa.string()), vocabulary, 1 + len(texts[0]) // 4)
+    assert in_pieces.equals(ids)
 
 
 @settings(deadline=None, max_examples=300)
