@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cohortcast.llm.frames import broadcast_model
+from cohortcast.llm.frames import broadcast_model, by_name, look_up
 from cohortcast.llm.pii_labelers import LABELERS, Candidate, describe
 from cohortcast.llm.pii_spans import KINDS, Span, base_matches, is_valid_base, loose_matches
 from cohortcast.llm.text import map_texts
@@ -92,13 +92,16 @@ def fit_span_classifier(
     per_text = docs.select(map_texts(examples_of, schema, text).alias("examples"))
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(per_text.select(F.inline("examples")).distinct()).frame
-        patterns = sorted(examples.groupBy("votes").count().collect())
-        in_pattern = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"))
-        sample = examples.withColumn("turn", F.row_number().over(in_pattern))
-        sample = sample.where(F.col("turn") <= ROWS_PER_PATTERN)
-        sample = sample.orderBy("turn", "kind", "votes").limit(sample_rows).collect()
-
-    reliabilities = estimate_reliabilities(_votes(patterns), np.array([row[1] for row in patterns]))
+        counts = scratch.store(examples.groupBy("kind", "votes").agg(F.count("*").alias("n_spans")))
+        # About a candidate's place among those of its pattern, without bringing them together.
+        place = (F.xxhash64("features") / 2.0**64 + 0.5) * F.col("found.n_spans")
+        sample = look_up(examples, counts, by_name("kind", "votes")).withColumn("place", place)
+        sample = sample.where(F.col("place") <= ROWS_PER_PATTERN)
+        sample = sample.orderBy("place").limit(sample_rows).collect()
+        patterns = sorted(counts.frame.collect())
+
+    n_spans = np.array([pattern.n_spans for pattern in patterns])
+    reliabilities = estimate_reliabilities(_votes(patterns), n_spans)
     labels = label_probabilities(_votes(sample), reliabilities)
     names = [labeler.__name__ for labeler in LABELERS]
     weights = _train([row.features for row in sample], labels)
