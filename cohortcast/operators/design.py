@@ -125,10 +125,10 @@ class Design:
         """The same rows with just these of the dense features, in the design's own order."""
         if unknown := set(terms) - set(self.terms[: self.n_dense]):
             raise InputError(f"there is no predictor named {', '.join(sorted(unknown))}")
-        places = [place for place, term in enumerate(self.terms) if term in terms]
-        features = F.transform(array_literal(places, "int"), lambda at: F.col("features")[at])
-        rows = self.rows.withColumn("features", features).drop("sparse")
-        return replace(self, rows=rows, terms=tuple(self.terms[p] for p in places), n_sparse=0)
+        is_kept = array_literal([term in terms for term in self.terms[: self.n_dense]], "boolean")
+        rows = self.rows.withColumn("features", F.filter("features", lambda _, at: is_kept[at]))
+        kept = tuple(term for term in self.terms if term in terms)
+        return replace(self, rows=rows.drop("sparse"), terms=kept, n_sparse=0)
 
     def append_numbers(self, frame: DataFrame, columns: Sequence[str]) -> Design:
         """Widen by numeric ``columns`` of another table, keeping the keys that both have."""
