@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Mapping
 from typing import Any
@@ -10,12 +11,18 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.operators.joins import MAX_SALTED_KEYS, SALTS_PER_PARTITION
+from cohortcast.session import small_frame
 from cohortcast.sources.scratch import StoredTable
 
 BROADCAST_ROWS_SETTING = "spark.cohortcast.llm.broadcastRows"
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 << 20
 
+ROWS_PER_SALT_SETTING = "spark.cohortcast.llm.rowsPerSalt"
+ROWS_PER_SALT = 20_000
+SAMPLED_PER_SALT = 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -65,20 +72,65 @@ def look_up(
     on: Mapping[str, Column],
     name: str = "found",
     how: str = "left",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join to each row its match in ``table``, as the struct column ``name``.
 
     ``on`` maps the table's key columns to expressions over ``rows``; null matches null. The table
     is broadcast if both its row count and its bytes are small. Otherwise it is merge-joined, and
-    adaptive execution splits the partitions of keys that many rows share.
+    the keys that many rows share are salted. If ``rows`` is costly to read, give the values of
+    ``on`` as ``keys``, under the table's names, and those keys are sought there instead.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    is_small = table.n_bytes <= BROADCAST_BYTES and table.n_rows <= limit
     packed = table.frame.select(F.struct("*").alias(name))
     same_keys = [value.eqNullSafe(F.col(name)[key]) for key, value in on.items()]
-    return rows.join(packed.hint("broadcast" if is_small else "merge"), same_keys, how)
+    if table.n_bytes <= BROADCAST_BYTES and table.n_rows <= limit:
+        return rows.join(packed.hint("broadcast"), same_keys, how)
+
+    def key_hash(values: Mapping[str, Column] | Column) -> Column:
+        return F.xxhash64(*(values[key].try_cast(table.frame.schema[key].dataType) for key in on))
+
+    hashes = rows.select(key_hash(on)) if keys is None else keys.select(key_hash(by_name(*on)))
+    hot = _hot_keys(hashes)
+    if hot is None:
+        return rows.join(packed.hint("merge"), same_keys, how)
+
+    # Copies may differ in nothing but their partition, which a retried task finds the same.
+    salt = unused_name(rows, f"{name}_salt")
+    pieces = _with_salt_count(rows, key_hash(on), hot, salt)
+    pieces = pieces.withColumn(salt, F.pmod(F.spark_partition_id(), salt))
+    copies = _with_salt_count(packed, key_hash(F.col(name)), hot, "n_salts")
+    copies = copies.select(name, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias(salt))
+    same_salt = pieces[salt] == copies[salt]
+    return pieces.join(copies.hint("merge"), [*same_keys, same_salt], how).drop(salt)
 
 
 def by_name(*keys: str) -> dict[str, Column]:
     """The ``on`` argument of ``look_up`` for keys that have the same names on both sides."""
     return {key: F.col(key) for key in keys}
+
+
+def _hot_keys(hashes: DataFrame) -> DataFrame | None:
+    """The most frequent of the key ``hashes`` and the salts that each needs; None if none does.
+
+    They are counted in a sample, which decides where rows are joined but never what they match.
+    At most ``MAX_SALTED_KEYS`` are listed, so any other key holds a negligible share of the rows.
+    """
+    spark = hashes.sparkSession
+    rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+    most_salts = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sampled = min(SAMPLED_PER_SALT, rows_per_salt)
+    counts = hashes.toDF("hash").sample(sampled / rows_per_salt, seed=0).groupBy("hash").count()
+    heaviest = counts.where(F.col("count") > sampled).orderBy(F.desc("count"), "hash")
+    listed = [
+        (key_hash, min(math.ceil(count / sampled), most_salts))
+        for key_hash, count in heaviest.limit(MAX_SALTED_KEYS).collect()
+    ]
+    return small_frame(spark, listed, "hash long, n_salts int") if listed else None
+
+
+def _with_salt_count(frame: DataFrame, key_hash: Column, hot: DataFrame, name: str) -> DataFrame:
+    """Add, as ``name``, the number of salts of each row's key: 1 unless it is ``hot``."""
+    listed = F.broadcast(hot.select(F.struct("*").alias(name)))
+    joined = frame.join(listed, key_hash == F.col(name)["hash"], "left")
+    return joined.withColumn(name, F.coalesce(F.col(name)["n_salts"], F.lit(1)))

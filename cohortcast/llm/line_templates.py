@@ -134,7 +134,8 @@ def _lines_of_busy_leaves(
 ) -> DataFrame:
     """The distinct lines and their ``weight``, in the leaves with enough lines for one to recur."""
     busy = scratch.store(places.groupBy("leaf").count().where(F.col("count") >= min_documents))
-    kept = look_up(lines.select("leaf", "n_tokens", "line"), busy, by_name("leaf"), how="semi")
+    lines = lines.select("leaf", "n_tokens", "line")
+    kept = look_up(lines, busy, by_name("leaf"), how="semi", keys=places)
     return scratch.store(kept.groupBy(*kept.columns).agg(F.count("*").alias("weight"))).frame
 
 

@@ -54,7 +54,7 @@ class Sharding:
     def write(self, docs: DataFrame, folder: str) -> None:
         """Write the corpus as Parquet into a new folder, with a subfolder ``shard=N`` for each."""
         name = unused_name(docs, "_packed")
-        rows = look_up(docs, self.shards, {"group": self.group}, name)
+        rows = look_up(docs, self.shards, {"group": self.group}, name, keys=self.sizes.frame)
         rows = rows.withColumn("shard", F.col(name)["shard"]).drop(name)
         rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 

@@ -105,7 +105,8 @@ def drop_near_duplicates(
     counted = groups.groupBy("doc_id", "text_key", "is_first").count()
     surplus = store(counted.where(~F.col("is_first") | (F.col("count") > 1)))
     name = unused_name(docs, "_surplus")
-    rows = look_up(docs, surplus, {"doc_id": F.col(key), "text_key": text_key(text)}, name)
+    identity = {"doc_id": F.col(key), "text_key": text_key(text)}
+    rows = look_up(docs, surplus, identity, name, keys=groups)
     kept = rows.where(F.isnull(name))
     if not surplus.frame.where("is_first").isEmpty():
         kept = kept.union(rows.where(F.col(name)["is_first"]).dropDuplicates([name]))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortcast.llm.frames import BROADCAST_ROWS_SETTING
+from cohortcast.llm.frames import BROADCAST_ROWS_SETTING, ROWS_PER_SALT_SETTING
 from tests.conftest import folder_named_by
 from tests.llm import corpora
 
@@ -23,8 +23,6 @@ def no_docs(spark):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
-    """Take the joins that large tables take."""
-    spark.conf.set(BROADCAST_ROWS_SETTING, "-1")
-    yield
-    spark.conf.unset(BROADCAST_ROWS_SETTING)
+def without_broadcasts(settings):
+    """Take the joins that large tables take, and salt every key of more than three rows."""
+    settings({BROADCAST_ROWS_SETTING: "-1", ROWS_PER_SALT_SETTING: "3"})
