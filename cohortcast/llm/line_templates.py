@@ -78,6 +78,10 @@ def find_recurring_lines(
     agrees with the most tokens, the oldest on a tie, if that is a share of ``similarity`` or more.
     Lines arrive most frequent first and then in text order, whatever the partitioning.
 
+    A leaf of over ``leaf_capacity`` distinct lines is matched in pieces, whose templates then meet
+    under the stretches of tokens that they share. A rare template can be missed only if each of
+    its constant stretches is in turn shared by over ``leaf_capacity`` others; its lines then stay.
+
     With ``copy_share``, a text that has more than that share of its tokens in recurring lines is
     taken for a near copy of others. It is not counted, and it keeps the lines that mostly near
     copies hold. Such a group then keeps its content, for near-duplicate removal to reduce to one.
@@ -154,17 +158,40 @@ def _match_templates(
         return first.select("line", "template")
 
     drafts = split.groupBy("leaf", "n_tokens", F.col("template").alias("line"))
-    drafts = drafts.agg(F.sum("weight").alias("weight"))
-    stretches = map_texts(partial(_stretch_keys, similarity), "array<long>", "line")
-    drafts = drafts.withColumn("stretches", stretches).withColumn("stretch", F.explode("stretches"))
-    drafts = drafts.withColumn("leaf", F.xxhash64("leaf", "stretch")).select(lines.columns)
-    second = _match_in_pieces(scratch.store(drafts).frame, similarity, capacity, scratch)
+    drafts = scratch.store(drafts.agg(F.sum("weight").alias("weight"))).frame
+    meeting = scratch.store(_under_shared_stretches(drafts, similarity, capacity, scratch)).frame
+    second = _match_in_pieces(meeting, similarity, capacity, scratch)
     best = F.max(F.struct("support", "template"))["template"].alias("template")
     merged = scratch.store(second.groupBy("line").agg(best))
     rows = look_up(first, merged, {"line": F.col("template")})
     return rows.select("line", F.coalesce("found.template", "template").alias("template"))
 
 
+def _under_shared_stretches(
+    lines: DataFrame, similarity: float, capacity: int, scratch: Scratch
+) -> DataFrame:
+    """A copy of each line for every group that shares a stretch with it, as its new ``leaf``.
+
+    A long line has many stretches, so they are grouped as hashes before any text is copied. One
+    that no other line has needs no copy, and those that exactly the same lines have need only one.
+    Crowded stretches stay apart, because each of them is salted differently.
+    """
+    line_key = F.xxhash64("line")
+    stretches = map_texts(partial(_stretch_keys, similarity), "array<long>", "line")
+    holders = lines.select("leaf", line_key.alias("line_key"), stretches.alias("stretches"))
+    in_leaf = F.transform("stretches", lambda stretch: F.xxhash64("leaf", stretch))
+    holders = scratch.store(holders.select("line_key", F.explode(in_leaf).alias("stretch"))).frame
+
+    size = F.count("*")
+    group = F.when(size > capacity, F.col("stretch")).otherwise(F.bit_xor("line_key"))
+    groups = holders.groupBy("stretch").agg(size.alias("size"), group.alias("leaf"))
+    shared = scratch.store(groups.where("size > 1").drop("size"))
+    visits = look_up(holders, shared, by_name("stretch"), how="inner").groupBy("line_key")
+    visits = scratch.store(visits.agg(F.collect_set("found.leaf").alias("leaves")))
+    rows = look_up(lines, visits, {"line_key": line_key}, how="inner")
+    return rows.withColumn("leaf", F.explode("found.leaves")).select(lines.columns)
+
+
 def _match_in_pieces(
     lines: DataFrame, similarity: float, capacity: int, scratch: Scratch
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortcast.errors import InputError
-from cohortcast.llm import reports
+from cohortcast.llm import line_templates, reports
 from cohortcast.llm.line_templates import find_recurring_lines
 from tests.llm import corpora
 from tests.llm.corpora import prose
@@ -44,6 +44,33 @@ def test_a_split_leaf_loses_neither_its_hot_nor_its_rare_template(spark):
     assert sorted(templates.values()) == [5, 300]
 
 
+def test_long_lines_of_a_split_leaf_are_not_copied_for_each_stretch(spark, monkeypatch):
+    n_matched, match = [], line_templates._match_in_pieces
+
+    def counting(lines, *options):
+        n_matched.append(lines.count())
+        return match(lines, *options)
+
+    monkeypatch.setattr(line_templates, "_match_in_pieces", counting)
+    notices = [f"In the {prose(0, 997)} {prose(1 + i, 1)}" for i in range(20)]
+    unique = [f"In the {prose(100 + i, 998)}" for i in range(40)]
+    result, templates = cleaned(corpora.texts_frame(spark, notices + unique), leaf_capacity=16)
+    assert result == [""] * 20 + unique and templates == {f"In the {prose(0, 997)} <*>": 20}
+    assert n_matched[0] == 60 and n_matched[1] <= 20
+
+
+def test_templates_that_share_a_single_stretch_still_meet(spark, without_broadcasts):
+    def line(seed):
+        first, second, third = prose(seed, 3).split()
+        return f"In the {first} {second} we {third} nothing at all today"
+
+    unique = [f"In the {prose(100 + i, 8)}" for i in range(200)]
+    docs = corpora.texts_frame(spark, [*map(line, range(5)), *unique])
+    result, templates = cleaned(docs, leaf_capacity=8)
+    assert result == [""] * 5 + unique
+    assert templates == {"In the <*> <*> we <*> nothing at all today": 5}
+
+
 def test_near_copies_keep_their_content_but_not_their_boilerplate(spark):
     body = [prose(i, 15) for i in range(10)]
     near_copies = ["\n".join([*body, prose(50 + i, 3)]) for i in range(8)]
