@@ -6,6 +6,9 @@ whose tokens turn into ``<*>`` where the two differ, or starts a new one.
 
 The tree is never built in one place: a line's path is its shuffle key. Equal lines are reduced to
 one before they reach a leaf, and a crowded leaf is split between tasks.
+
+A large corpus has too many texts and lines for 64-bit hashes to tell them apart. Texts and
+templates therefore go by digests, and a line by its own hash together with its leaf's.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from xxhash import xxh64_intdigest
 from cohortcast.errors import InputError
 from cohortcast.llm.frames import by_name, look_up, unused_name
 from cohortcast.llm.groups import map_groups
-from cohortcast.llm.text import as_bytes, map_texts, text_key
+from cohortcast.llm.text import as_bytes, digest, map_texts
 from cohortcast.sources.scratch import Scratch, StoredTable, store
 
 WILDCARD = "<*>"
@@ -54,7 +57,7 @@ class RecurringLines:
         text stays null, and a text that loses all its lines becomes empty.
         """
         name = unused_name(docs, "_recurring")
-        rows = look_up(docs, self.line_numbers, {"text_key": text_key(text)}, name)
+        rows = look_up(docs, self.line_numbers, {"text_key": digest(text)}, name)
         dropped = F.col(name)["line_numbers"]
         cleaned = F.when(dropped.isNull(), F.col(text)).otherwise(_without_lines(text, dropped))
         count = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
@@ -94,14 +97,14 @@ def find_recurring_lines(
         raise InputError("need min_documents >= 2, leaf_capacity >= 2 and 0 < similarity <= 1")
     parse = partial(_parse_texts, leading_tokens)
     schema = "array<struct<line_no: int, n_tokens: int, leaf: long, line: string>>"
-    lines = docs.select(text_key(text), map_texts(parse, schema, text)).toDF("text_key", "lines")
+    lines = docs.select(digest(text), map_texts(parse, schema, text)).toDF("text_key", "lines")
     lines = lines.select("text_key", F.inline("lines")).withColumn("line_key", F.xxhash64("line"))
 
     with Scratch(docs.sparkSession) as scratch:
         places = scratch.store(lines.drop("line")).frame
         distinct = _lines_of_busy_leaves(lines, places, min_documents, scratch)
         matches = _match_templates(distinct, similarity, leaf_capacity, scratch)
-        matches = matches.withColumn("template_key", F.xxhash64("template"))
+        matches = matches.withColumn("template_key", digest("template"))
         uses = _template_uses(places, matches, scratch)
         recurring = scratch.store(_recurring(uses, min_documents))
         dropped = look_up(uses, recurring, by_name("template_key"), how="semi")
@@ -146,7 +149,7 @@ def _lines_of_busy_leaves(
 def _match_templates(
     lines: DataFrame, similarity: float, capacity: int, scratch: Scratch
 ) -> DataFrame:
-    """The ``template`` of each distinct ``line``.
+    """The ``leaf`` and ``template`` of each distinct ``line``.
 
     The pieces of a crowded leaf find their templates apart, and these are then matched with each
     other. Two that are similar agree on one whole stretch of tokens, if there is one more stretch
@@ -155,7 +158,7 @@ def _match_templates(
     first = _match_in_pieces(lines, similarity, capacity, scratch)
     split = first.where("is_split")
     if split.isEmpty():
-        return first.select("line", "template")
+        return first.select("leaf", "line", "template")
 
     drafts = split.groupBy("leaf", "n_tokens", F.col("template").alias("line"))
     drafts = scratch.store(drafts.agg(F.sum("weight").alias("weight"))).frame
@@ -164,7 +167,7 @@ def _match_templates(
     best = F.max(F.struct("support", "template"))["template"].alias("template")
     merged = scratch.store(second.groupBy("line").agg(best))
     rows = look_up(first, merged, {"line": F.col("template")})
-    return rows.select("line", F.coalesce("found.template", "template").alias("template"))
+    return rows.select("leaf", "line", F.coalesce("found.template", "template").alias("template"))
 
 
 def _under_shared_stretches(
@@ -202,7 +205,8 @@ def _match_in_pieces(
     rows = rows.select(*lines.columns, piece.alias("piece"), F.isnotnull("found").alias("is_split"))
     schema = f"{rows.schema.toDDL()}, template string, support long"
     kernel, order = partial(_match_leaves, similarity), [F.desc("weight"), "line"]
-    return scratch.store(map_groups(rows, ["leaf", "piece"], kernel, schema, order)).frame
+    matched = map_groups(rows, ["leaf", "n_tokens", "piece"], kernel, schema, order)
+    return scratch.store(matched).frame
 
 
 def _match_leaves(similarity: float, lines: pa.Table, offsets: np.ndarray) -> list[pa.RecordBatch]:
@@ -253,8 +257,8 @@ def _stretch_keys(similarity: float, lines: pa.Array) -> pa.Array:
 
 def _template_uses(places: DataFrame, matches: DataFrame, scratch: Scratch) -> DataFrame:
     """Which line of which text follows which template."""
-    keys = scratch.store(matches.select(F.xxhash64("line").alias("line_key"), "template_key"))
-    uses = look_up(places, keys, by_name("line_key"), how="inner")
+    keys = matches.select("leaf", F.xxhash64("line").alias("line_key"), "template_key")
+    uses = look_up(places, scratch.store(keys), by_name("leaf", "line_key"), how="inner")
     return scratch.store(uses.select("text_key", "line_no", "n_tokens", "found.template_key")).frame
 
 

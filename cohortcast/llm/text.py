@@ -38,6 +38,11 @@ def text_key(text: Column | str) -> Column:
     return F.xxhash64(or_empty(text))
 
 
+def digest(text: Column | str) -> Column:
+    """A 128-bit key that only equal texts share; among billions, some share a ``text_key``."""
+    return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
+
+
 def bounded_slices(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut a list of items into runs whose sizes sum to at most ``limit``, or that hold one item."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
