@@ -23,6 +23,9 @@ ROWS_PER_SALT_SETTING = "spark.cohortcast.llm.rowsPerSalt"
 ROWS_PER_SALT = 20_000
 SAMPLED_PER_SALT = 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -40,6 +43,16 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python 4 MB at a time, unless it has a limit of its own.
+
+    Each task holds several copies of a batch outside the heap. The limit changes no result, and it
+    stays set because Spark reads it only when a lazy result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
     """Send a model of bounded size to every executor once, together with the code of its class."""
 

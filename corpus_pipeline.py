@@ -2,6 +2,7 @@
 
 Every stage takes a session, the documents that its predecessor kept and the corpus folder. All but
 the last return the columns that they were given, extra ones included. An empty table stays empty.
+A stage may be run alone, so each one that runs Python limits the session's Arrow batches itself.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.llm import bpe, settings
-from cohortcast.llm.frames import read_table, spread
+from cohortcast.llm.frames import read_table, spread, use_small_batches
 from cohortcast.llm.language_id import fit_language_model, identify_languages
 from cohortcast.llm.line_templates import find_recurring_lines
 from cohortcast.llm.mixing import plan_mix
@@ -24,6 +25,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Texts that are null or have no letter always go. A null label only keeps a row out of training.
     """
+    use_small_batches(spark)
     model = fit_language_model(docs)
     judged = identify_languages(_beside_text(spread(docs)), model)
     return judged.where(~F.col("rejected")).select("document.*")
@@ -34,6 +36,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without such a line, null and empty ones among them, pass unchanged.
     """
+    use_small_batches(spark)
     recurring = find_recurring_lines(docs, copy_share=settings.COPY_SHARE)
     cleaned = recurring.remove_from(_beside_text(docs))
     is_unchanged = F.col("n_lines_dropped") == 0
@@ -45,6 +48,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of copies and near copies, once."""
+    use_small_batches(spark)
     return drop_near_duplicates(spread(docs))
 
 
@@ -56,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row of the mix, its token ids and whether they decode to its text; null is empty."""
+    use_small_batches(spark)
     vocabulary = bpe.Vocabulary.load(settings.tokenizer_path())
     return bpe.round_trip(spread(docs), vocabulary).select(
         "doc_id",
