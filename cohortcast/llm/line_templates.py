@@ -27,6 +27,7 @@ from xxhash import xxh64_intdigest
 from cohortcast.errors import InputError
 from cohortcast.llm.frames import by_name, look_up, unused_name
 from cohortcast.llm.groups import map_groups
+from cohortcast.llm.simhash import near_duplicate_groups
 from cohortcast.llm.text import as_bytes, digest, map_texts
 from cohortcast.sources.scratch import Scratch, StoredTable, store
 
@@ -69,7 +70,7 @@ def find_recurring_lines(
     min_documents: int = MIN_DOCUMENTS,
     similarity: float = SIMILARITY,
     leading_tokens: int = LEADING_TOKENS,
-    copy_share: float | None = None,
+    group_near_copies: bool = False,
     leaf_capacity: int = LEAF_CAPACITY,
     *,
     text: str = "text",
@@ -85,9 +86,9 @@ def find_recurring_lines(
     under the stretches of tokens that they share. A rare template can be missed only if each of
     its constant stretches is in turn shared by over ``leaf_capacity`` others; its lines then stay.
 
-    With ``copy_share``, a text that has more than that share of its tokens in recurring lines is
-    taken for a near copy of others. It is not counted, and it keeps the lines that mostly near
-    copies hold. Such a group then keeps its content, for near-duplicate removal to reduce to one.
+    With ``group_near_copies``, the texts that ``near_duplicate_groups`` links count as one. Such a
+    group then keeps its own content, for near-duplicate removal to reduce to one. A template that
+    recurs all the same goes from every text that holds it.
 
     Equal texts, and so repeated rows, count once and are treated alike. Null and empty texts and
     blank lines follow no template. Texts and lines of any length are read whole, other columns are
@@ -106,11 +107,9 @@ def find_recurring_lines(
         matches = _match_templates(distinct, similarity, leaf_capacity, scratch)
         matches = matches.withColumn("template_key", digest("template"))
         uses = _template_uses(places, matches, scratch)
-        recurring = scratch.store(_recurring(uses, min_documents))
+        holders = _by_group(uses, docs, text, scratch) if group_near_copies else uses
+        recurring = scratch.store(_recurring(holders, min_documents))
         dropped = look_up(uses, recurring, by_name("template_key"), how="semi")
-        if copy_share is not None:
-            copies = scratch.store(_near_copies(places, dropped, copy_share))
-            recurring, dropped = _sparing(copies, dropped, min_documents, scratch)
 
         templates = look_up(matches, recurring, by_name("template_key"), how="inner")
         numbers = F.array_sort(F.collect_set("line_no")).alias("line_numbers")
@@ -267,25 +266,12 @@ def _recurring(uses: DataFrame, min_documents: int) -> DataFrame:
     return counts.where(F.col("n_documents") >= min_documents)
 
 
-def _near_copies(places: DataFrame, repeated: DataFrame, share: float) -> DataFrame:
-    """The texts that have more than ``share`` of their tokens in the ``repeated`` lines."""
-    debit = places.select("text_key", (-share * F.col("n_tokens")).alias("n_tokens"))
-    balance = debit.unionByName(repeated.select(debit.columns)).groupBy("text_key")
-    return balance.agg(F.sum("n_tokens").alias("excess")).where("excess > 1e-6").drop("excess")
-
-
-def _sparing(
-    copies: StoredTable, uses: DataFrame, min_documents: int, scratch: Scratch
-) -> tuple[StoredTable, DataFrame]:
-    """The templates that recur outside the near ``copies``, and those of their uses that go."""
-    uses, is_original = look_up(uses, copies, by_name("text_key"), "copy"), F.isnull("copy")
-    holders = uses.select("template_key", "text_key", "copy").distinct().groupBy("template_key")
-    counts = holders.agg(
-        F.count_if(is_original).alias("n_documents"), F.count("copy").alias("n_copies")
-    )
-    recurring = scratch.store(counts.where(F.col("n_documents") >= min_documents))
-    uses = look_up(uses, recurring, by_name("template_key"), how="inner")
-    return recurring, uses.where(is_original | F.expr("found.n_documents >= found.n_copies"))
+def _by_group(uses: DataFrame, docs: DataFrame, text: str, scratch: Scratch) -> DataFrame:
+    """The ``uses`` with one ``text_key`` for all the texts of a group of near copies."""
+    groups = near_duplicate_groups(docs.select(digest(text), text).toDF("doc_id", "text"))
+    copies = groups.where("doc_id <> component_id").select("doc_id", "component_id").distinct()
+    uses = look_up(uses, scratch.store(copies), {"doc_id": F.col("text_key")})
+    return uses.withColumn("text_key", F.coalesce("found.component_id", "text_key")).drop("found")
 
 
 def _without_lines(text: str, numbers: Column) -> Column:

@@ -30,7 +30,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text without the lines whose template recurs, and how many those were."""
     docs = read_table(spark, data_dir, "documents")
-    cleaned = find_recurring_lines(docs, copy_share=settings.COPY_SHARE).remove_from(docs)
+    cleaned = find_recurring_lines(docs).remove_from(docs)
     return cleaned.select("doc_id", "text", "n_lines_dropped")
 
 

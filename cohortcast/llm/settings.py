@@ -11,7 +11,6 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGETS = (0.5, 1.0, 1.5)
 MAX_PASSES = 2
 
-COPY_SHARE = 0.8
 N_SHARDS = 8
 
 VECTOR_SCALE = 256

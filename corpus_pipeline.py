@@ -34,10 +34,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate out of the texts and correct ``n_chars``; drop texts that were nothing else.
 
-    Documents without such a line, null and empty ones among them, pass unchanged.
+    Documents without such a line, null and empty ones among them, pass unchanged. Near copies count
+    as one document, so that their content is left for the next stage to keep once.
     """
     use_small_batches(spark)
-    recurring = find_recurring_lines(docs, copy_share=settings.COPY_SHARE)
+    recurring = find_recurring_lines(docs, group_near_copies=True)
     cleaned = recurring.remove_from(_beside_text(docs))
     is_unchanged = F.col("n_lines_dropped") == 0
     n_chars = F.when(is_unchanged, F.col("document.n_chars")).otherwise(F.length("text"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+import corpus_pipeline
 from cohortcast.errors import InputError
 from cohortcast.llm import line_templates, reports
 from cohortcast.llm.line_templates import find_recurring_lines
@@ -77,8 +78,24 @@ def test_near_copies_keep_their_content_but_not_their_boilerplate(spark):
     others = [prose(80 + i, 30) for i in range(10)]
     quoting = [f"{text}\n{body[0]}" for text in others[:5]]
     texts = [f"Home | About\n{text}" for text in near_copies + quoting + others[5:]]
-    result, templates = cleaned(corpora.texts_frame(spark, texts), copy_share=0.8)
-    assert result == near_copies + others and templates == {"Home | About": 10, body[0]: 5}
+    result, templates = cleaned(corpora.texts_frame(spark, texts), group_near_copies=True)
+    assert result == [text.removeprefix(f"{body[0]}\n") for text in near_copies] + others
+    assert templates == {"Home | About": 11, body[0]: 6}
+
+
+def test_unrelated_texts_that_are_mostly_templates_lose_them(spark, tmp_path):
+    def listing(seed):
+        seller, town, buyer = prose(seed, 3).split()
+        return f"Sold by {seller} and sent from {town} today\nLast seen by {buyer} an hour ago"
+
+    own = [prose(100 + i, 2) for i in range(8)]
+    rows = [(i, f"{listing(i)}\n{text}", "aa", "s0") for i, text in enumerate(own)]
+    docs = corpora.documents(spark, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = reports.line_dedup(spark, str(tmp_path))
+    assert sorted(map(tuple, report.collect())) == [(i, text, 2) for i, text in enumerate(own)]
+    stage = corpus_pipeline.drop_recurring_lines(spark, docs, str(tmp_path))
+    assert corpora.column(stage, "text") == own
 
 
 def test_odd_rows_pass_unchanged(spark, odd_docs):
