@@ -13,9 +13,10 @@ templates therefore go by digests, and a line by its own hash together with its
 
 from __future__ import annotations
 
+import heapq
 import re
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +84,8 @@ def find_recurring_lines(
     Lines arrive most frequent first and then in text order, whatever the partitioning.
 
     A leaf of over ``leaf_capacity`` distinct lines is matched in pieces, whose templates then meet
-    under the stretches of tokens that they share. A rare template can be missed only if each of
-    its constant stretches is in turn shared by over ``leaf_capacity`` others; its lines then stay.
+    under the stretches of tokens that they share. Crowded stretches are split by further ones, so
+    that similar templates always meet, however rare they are.
 
     With ``group_near_copies``, the texts that ``near_duplicate_groups`` links count as one. Such a
     group then keeps its own content, for near-duplicate removal to reduce to one. A template that
@@ -161,37 +162,115 @@ def _match_templates(
 
     drafts = split.groupBy("leaf", "n_tokens", F.col("template").alias("line"))
     drafts = scratch.store(drafts.agg(F.sum("weight").alias("weight"))).frame
-    meeting = scratch.store(_under_shared_stretches(drafts, similarity, capacity, scratch)).frame
-    second = _match_in_pieces(meeting, similarity, capacity, scratch)
+    second = _match_drafts(drafts, similarity, capacity, scratch)
     best = F.max(F.struct("support", "template"))["template"].alias("template")
     merged = scratch.store(second.groupBy("line").agg(best))
     rows = look_up(first, merged, {"line": F.col("template")})
     return rows.select("leaf", "line", F.coalesce("found.template", "template").alias("template"))
 
 
+def _match_drafts(
+    drafts: DataFrame, similarity: float, capacity: int, scratch: Scratch
+) -> DataFrame:
+    """Each ``line``'s ``template`` and ``support`` in every group that shares a stretch with it.
+
+    A group of over ``capacity`` lines is cut again by stretches of the positions at which its lines
+    vary, which gives strictly smaller groups. If it has too few such positions for that, all its
+    lines are similar, and what they have in common is their template.
+    """
+    keys = map_texts(partial(_stretch_keys, similarity), "array<long>", "line")
+    rows, small, matched = drafts.withColumn("stretches", keys), [], []
+    while True:
+        rows = scratch.store(_under_shared_stretches(drafts, rows, capacity, scratch)).frame
+        small.append(rows.where("NOT is_crowded").select(drafts.columns))
+        crowded = rows.where("is_crowded")
+        if crowded.isEmpty():
+            break
+        cuts = scratch.store(_cuts(crowded, similarity))
+        rows = look_up(crowded, cuts, by_name("leaf", "n_tokens"), how="inner")
+        is_uniform = F.isnull("found.parts")
+        matched.append(rows.where(is_uniform).select("line", "found.template", "found.support"))
+        rows = rows.where(~is_uniform).withColumn("stretches", _part_keys("line", "found.parts"))
+
+    meeting = reduce(DataFrame.unionByName, small)
+    if len(small) > 1:
+        meeting = scratch.store(meeting.distinct()).frame
+    met = _match_in_pieces(meeting, similarity, capacity, scratch)
+    return reduce(DataFrame.unionByName, matched, met.select("line", "template", "support"))
+
+
 def _under_shared_stretches(
-    lines: DataFrame, similarity: float, capacity: int, scratch: Scratch
+    lines: DataFrame, members: DataFrame, capacity: int, scratch: Scratch
 ) -> DataFrame:
     """A copy of each line for every group that shares a stretch with it, as its new ``leaf``.
 
-    A long line has many stretches, so they are grouped as hashes before any text is copied. One
-    that no other line has needs no copy, and those that exactly the same lines have need only one.
-    Crowded stretches stay apart, because each of them is salted differently.
+    ``members`` has the lines' ``stretches`` in each of their present groups. A long line has many,
+    so they are grouped as hashes before any text is copied. One that no other line has needs no
+    copy, and those that exactly the same lines have need only one.
     """
-    line_key = F.xxhash64("line")
-    stretches = map_texts(partial(_stretch_keys, similarity), "array<long>", "line")
-    holders = lines.select("leaf", line_key.alias("line_key"), stretches.alias("stretches"))
+    line_key = digest("line")
+    holders = members.select("leaf", line_key.alias("line_key"), "stretches")
     in_leaf = F.transform("stretches", lambda stretch: F.xxhash64("leaf", stretch))
     holders = scratch.store(holders.select("line_key", F.explode(in_leaf).alias("stretch"))).frame
 
-    size = F.count("*")
-    group = F.when(size > capacity, F.col("stretch")).otherwise(F.bit_xor("line_key"))
-    groups = holders.groupBy("stretch").agg(size.alias("size"), group.alias("leaf"))
-    shared = scratch.store(groups.where("size > 1").drop("size"))
+    size, group = F.count("*").alias("size"), F.bit_xor(F.xxhash64("line_key")).alias("leaf")
+    shared = scratch.store(holders.groupBy("stretch").agg(size, group).where("size > 1"))
+    visit = F.struct("found.leaf", (F.col("found.size") > capacity).alias("is_crowded"))
     visits = look_up(holders, shared, by_name("stretch"), how="inner").groupBy("line_key")
-    visits = scratch.store(visits.agg(F.collect_set("found.leaf").alias("leaves")))
+    visits = scratch.store(visits.agg(F.collect_set(visit).alias("groups")))
     rows = look_up(lines, visits, {"line_key": line_key}, how="inner")
-    return rows.withColumn("leaf", F.explode("found.leaves")).select(lines.columns)
+    return rows.select(F.inline("found.groups"), "n_tokens", "line", "weight")
+
+
+def _cuts(crowded: DataFrame, similarity: float) -> DataFrame:
+    """Per group, its lines' common ``template``, their ``support``, and the ``parts`` to cut by."""
+    group = ["leaf", "n_tokens"]
+    tokens = crowded.select(*group, "weight", F.posexplode(F.split("line", " ")))
+    counts = tokens.groupBy(*group, "pos", F.col("col").alias("token")).agg(
+        F.count("*").alias("n_lines"), F.sum("weight").alias("weight")
+    )
+    positions = counts.groupBy(*group, "pos").agg(
+        F.when(F.count("*") == 1, F.min("token")).otherwise(WILDCARD).alias("token"),
+        F.log(F.pow(F.sum("n_lines"), 2) / F.sum(F.pow("n_lines", 2))).alias("entropy"),
+        F.sum("weight").alias("weight"),
+    )
+    in_order = F.array_sort(F.collect_list(F.struct("pos", "token", "entropy"))).alias("at")
+    groups = positions.groupBy(*group).agg(in_order, F.max("weight").alias("support"))
+
+    def deal(entropies: pa.Array) -> pa.Array:
+        parts = [_deal_positions(one, similarity) for one in entropies.to_pylist()]
+        return pa.array(parts, pa.list_(pa.list_(pa.int32())))
+
+    parts = F.arrow_udf(deal, "array<array<int>>")("at.entropy").alias("parts")
+    return groups.select(*group, F.array_join("at.token", " ").alias("template"), "support", parts)
+
+
+def _deal_positions(entropies: list[float], similarity: float) -> list[list[int]] | None:
+    """The varying positions in one more part than tokens may differ; None if they are too few.
+
+    The parts get about equal entropy, since one that hardly varies would be crowded again.
+    """
+    count = _may_differ(len(entropies), similarity) + 1
+    varying = [position for position, entropy in enumerate(entropies) if entropy > 0]
+    if len(varying) < count:
+        return None
+    parts, totals = [[] for _ in range(count)], [(0.0, part) for part in range(count)]
+    for position in sorted(varying, key=lambda position: -entropies[position]):
+        total, part = totals[0]
+        parts[part].append(position)
+        heapq.heapreplace(totals, (total + entropies[position], part))
+    return parts
+
+
+def _part_keys(line: str, parts: str) -> Column:
+    """A key for the line's tokens in each of the ``parts`` of its positions."""
+
+    def keys(tokens: Column) -> Column:
+        return F.transform(
+            parts, lambda part: F.xxhash64(part, F.transform(part, lambda at: tokens[at]))
+        )
+
+    return F.transform(F.array(F.split(line, " ")), keys)[0]
 
 
 def _match_in_pieces(

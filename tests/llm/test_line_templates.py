@@ -72,6 +72,21 @@ def test_templates_that_share_a_single_stretch_still_meet(spark, without_broadca
     assert templates == {"In the <*> <*> we <*> nothing at all today": 5}
 
 
+def test_a_rare_template_in_a_crowded_stretch_is_found_as_without_a_split(spark):
+    rare = [f"In the {name} of Acme" for name in ("hall", "yard", "name", "heart", "shade")]
+    crowd = [f"In the {'x' * i} of {'y' * i}" for i in range(1, 201)]
+    docs = corpora.texts_frame(spark, rare + crowd)
+    expected = [""] * 5 + crowd, {"In the <*> of Acme": 5}
+    assert cleaned(docs, leaf_capacity=8) == cleaned(docs) == expected
+
+
+def test_a_stretch_is_cut_until_its_groups_are_small_or_all_alike(spark):
+    alike = [f"In the {'z' * i} of Acme" for i in range(1, 8)]
+    crowd = [f"In the {'x' * i} of {'y' * i}" for i in range(1, 101)]
+    result, templates = cleaned(corpora.texts_frame(spark, alike + crowd), leaf_capacity=2)
+    assert result == [""] * 7 + crowd and templates == {"In the <*> of Acme": 7}
+
+
 def test_near_copies_keep_their_content_but_not_their_boilerplate(spark):
     body = [prose(i, 15) for i in range(10)]
     near_copies = ["\n".join([*body, prose(50 + i, 3)]) for i in range(8)]
