@@ -28,10 +28,10 @@ _LOOSE_NUMBERS = {
     "phone": re.compile(r"(?:\([0-9]{2,4}\) ?|\b[0-9]{3,4}[ ./-])[0-9]{3,4}[ .-][0-9]{4}\b"),
     "national_id": re.compile(r"\b[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}\b"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
-    "secret": re.compile(r"(?<![\w-])(?=[\w-]*?[0-9])(?=[\w-]*?[A-Za-z])[\w-]{20,128}(?![\w-])"),
     "birth_date": re.compile(r"\b(?:(?:[0-9]{1,2}[./]){2}[0-9]{4}|[0-9]{4}(?:-[0-9]{2}){2})\b"),
     "address": re.compile(rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}"),
 }
+_SECRET = re.compile(r"(?<![\w-])(?=[\w-]{20})(?=[\w-]*?[0-9])(?=[\w-]*?[A-Za-z])[\w-]++")
 _SPELLED_MAIL = re.compile(
     r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,4}"
 )
@@ -62,6 +62,8 @@ def base_matches(text: str) -> Iterator[Span]:
 def loose_matches(text: str) -> Iterator[Span]:
     """The spans that have the shape of some kind of personal data."""
     yield from _near_digits(text, _LOOSE_NUMBERS)
+    if _has_digit(text):
+        yield from (Span("secret", *match.span()) for match in _SECRET.finditer(text))
     if "[at]" in text or "(at)" in text:
         yield from (Span("email", *match.span()) for match in _SPELLED_MAIL.finditer(text))
     yield from (Span("name", *match.span()) for match in _NAME.finditer(text))
@@ -87,9 +89,13 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _has_digit(text: str) -> bool:
+    return any(digit in text for digit in string.digits)
+
+
 def _near_digits(text: str, patterns: dict[str, re.Pattern]) -> Iterator[Span]:
     """All matches of patterns that never reach further than the margin from one of their digits."""
-    if not any(digit in text for digit in string.digits):
+    if not _has_digit(text):
         return
     for stretch in _AROUND_DIGITS.finditer(text):
         start, stop = max(0, stretch.start() - _STRETCH_MARGIN), stretch.end() + _STRETCH_MARGIN
