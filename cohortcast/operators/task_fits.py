@@ -19,6 +19,7 @@ from cohortcast.operators.moments import Split
 from cohortcast.operators.paths import FIT_SCHEMA, fit_rows
 from cohortcast.operators.recipes import SOLVERS, Recipe
 from cohortcast.operators.sampling import ALL_ROWS, Folds
+from cohortcast.operators.strips import for_each_wide_split
 
 # One task solves a split while min(rows, features) * features stays below this (320 MB): about
 # 6,300 features in use for any number of rows. Larger problems are solved across the cluster.
@@ -26,6 +27,8 @@ TASK_CELLS = 40_000_000
 FIRST_WORKING_SET = 200
 # Fewer multiplications than this are not worth a task of their own.
 WORK_PER_TASK = 1e9
+# From this many features on, and more rows than that, folds are combined in strips.
+WIDE_PANEL = 1_500
 
 
 @dataclass(frozen=True)
@@ -60,9 +63,15 @@ def fits_in_tasks(
     """The fit table of all recipes on all panels, from one scan of the rows."""
     folds, targets = options.folds, training.targets
     how = {"rows_per_target": options.rows_per_target, "panel_targets": [p.targets for p in panels]}
-    summaries = moments.summarize(training, [panel.columns for panel in panels], folds, **how)
     solver = SplitSolver(recipes, panels, len(training.terms), targets, options.keep_fold_models)
-    how |= _task_layout(training, recipes, panels, options)
+    layout, (first, *others) = _task_layout(training, recipes, panels, options), panels
+    is_wide = not others and WIDE_PANEL <= len(first.columns) < training.extent.max_rows
+    if folds and is_wide and not options.rows_per_target:
+        return for_each_wide_split(
+            training, first.columns, first.targets, solver, FIT_SCHEMA, folds, **layout
+        )
+    summaries = moments.summarize(training, [panel.columns for panel in panels], folds, **how)
+    how |= layout
     return moments.for_each_split(summaries, solver, FIT_SCHEMA, folds, len(targets), **how)
 
 
