@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.operators import columns
+from cohortcast.operators.design import Design
 from cohortcast.operators.evaluation import errors_by_target, pair_with_labels
 from cohortcast.operators.fitting import fit, fit_many
 from cohortcast.operators.learning_curves import errors_by_training_size
@@ -151,9 +152,9 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(KEY, "target", "fold", "actual", "predicted")
 
 
-def explore(study: Study, outputs: Outputs, family: str, targets: tuple[str, ...]) -> Paths:
+def explore(subjects: Design, outputs: Outputs, family: str) -> Paths:
     """Tune one family on derived grids, and save its path, its curve and its chosen models."""
-    paths = fit(study.subjects(targets=targets), Recipe(family), TEN_FOLDS)
+    paths = fit(subjects, Recipe(family), TEN_FOLDS)
     tables = {
         f"{family}_path": paths.coefficients(),
         f"{family}_curve": paths.curve(),
@@ -172,7 +173,8 @@ def ridge_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "o1"
 ) -> DataFrame:
     """Explore ridge regression for one score: errors and coefficient size at both choices."""
-    paths = explore(Study(spark, data_dir), Outputs(spark, output_dir), "ridge", (target,))
+    subjects = Study(spark, data_dir).subjects(targets=(target,))
+    paths = explore(subjects, Outputs(spark, output_dir), "ridge")
     return _report(paths, l2_penalty())
 
 
@@ -180,7 +182,8 @@ def lasso_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "o1"
 ) -> DataFrame:
     """Explore the lasso for one score: errors and coefficient size at both choices."""
-    paths = explore(Study(spark, data_dir), Outputs(spark, output_dir), "lasso", (target,))
+    subjects = Study(spark, data_dir).subjects(targets=(target,))
+    paths = explore(subjects, Outputs(spark, output_dir), "lasso")
     return _report(paths, l1_norm())
 
 

@@ -10,6 +10,7 @@ from cohortcast.operators.design import Design
 from cohortcast.operators.fitting import fit
 from cohortcast.operators.recipes import DerivedGrid, Recipe
 from cohortcast.operators.sampling import TEN_FOLDS, Folds
+from cohortcast.plans.study import Study
 from cohortcast.session import materialize
 from tests.support.movement import shuffled_by
 from tests.test_fitting import assert_same_paths
@@ -42,3 +43,10 @@ def test_strips_give_the_fits_of_whole_summaries(tall, monkeypatch):
     in_strips = fit(tall, SHORT_LASSO, Folds(3))
     monkeypatch.setattr(task_fits, "WIDE_PANEL", WIDTH + 1)
     assert_same_paths(in_strips, fit(tall, SHORT_LASSO, Folds(3)))
+
+
+def test_a_study_joins_its_subjects_once_for_all_stages(spark, odd_dir):
+    with Study(spark, odd_dir) as study:
+        assert shuffled_by(spark, study.staged_subjects).n_rows > 0
+        assert shuffled_by(spark, study.staged_subjects).n_rows == 0
+        assert study.staged_subjects(targets=["o2"]).targets == ("o2",)
