@@ -12,6 +12,7 @@ from cohortcast.operators.recipes import DerivedGrid, Recipe
 from cohortcast.operators.sampling import TEN_FOLDS, Folds
 from cohortcast.plans.study import Study
 from cohortcast.session import materialize
+from tests.support import made_up_study
 from tests.support.movement import shuffled_by
 from tests.test_fitting import assert_same_paths
 
@@ -50,3 +51,24 @@ def test_a_study_joins_its_subjects_once_for_all_stages(spark, odd_dir):
         assert shuffled_by(spark, study.staged_subjects).n_rows > 0
         assert shuffled_by(spark, study.staged_subjects).n_rows == 0
         assert study.staged_subjects(targets=["o2"]).targets == ("o2",)
+
+
+@pytest.fixture(scope="module")
+def few_lines_dir(tmp_path_factory):
+    """The made-up study with only ten lines in its wide file."""
+    tables = dict(made_up_study.tables())
+    tables["pred3_lines"] = tables["pred3_lines"].slice(0, 10)
+    return made_up_study.write(tables, tmp_path_factory.mktemp("few_lines"))
+
+
+def assert_only_subjects_with_wide_lines_move(spark, folder, feature_set, n_tables):
+    with Study(spark, folder) as study:
+        expected = study.subjects(feature_set).rows
+        moved = shuffled_by(spark, lambda: study.staged_subjects(feature_set))
+        assert 0 < moved.n_rows <= 11 * n_tables
+        staged = study.staged_subjects(feature_set).rows
+        assert sorted(staged.collect()) == sorted(expected.collect()) != []
+
+
+def test_subjects_without_a_wide_line_are_not_shuffled(spark, few_lines_dir):
+    assert_only_subjects_with_wide_lines_move(spark, few_lines_dir, "wide", n_tables=4)
