@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.values import array_literal, has_gap
 from cohortcast.numerics.summaries import Moments, Pool, Strip, strip_edges
 from cohortcast.operators import moments
 from cohortcast.operators.design import Design
@@ -32,12 +33,15 @@ def for_each_wide_split(
     schema: str,
     folds: Folds,
     shards: int = 1,
+    rows_per_target: bool = False,
 ) -> DataFrame:
     """Summarise the features ``columns``, and run ``work`` on every split that has rows.
 
     The ``targets`` of a split are dealt out to ``shards`` tasks, which read the same shuffled copy.
+    With ``rows_per_target`` each target has a task, which adds the rows that lack other labels.
     """
     width = len(columns) + len(training.targets)
+    shards = len(targets) if rows_per_target else shards
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, train, held_out = _assemble(batches, width)
@@ -46,6 +50,12 @@ def for_each_wide_split(
             yield from work(Split(0, ALL_ROWS + task["turn"], sharing, train, held_out))
 
     strips = _strips_of_splits(training, columns, folds)
+    if rows_per_target:
+        gapped = training.where(has_gap(F.col("labels")))
+        own = moments.summarize(gapped, [columns], folds, Moments, rows_per_target, [targets])
+        shard = F.array_position(array_literal(targets, "long"), F.col("part")) - 1
+        own = own.withColumn("shard", shard.cast("int"))
+        return _side_by_side(own, shards, strips, 1 + folds.count).mapInArrow(run_task, schema)
     readers = strips.sparkSession.range(0, shards, 1, shards).toDF("shard")
     by_split = strips.repartitionById(1 + folds.count, "turn")
     return by_split.crossJoin(readers.hint("shuffle_replicate_nl")).mapInArrow(run_task, schema)
@@ -66,6 +76,23 @@ def _strips_of_splits(training: Design, columns: np.ndarray, folds: Folds) -> Da
     return strips.withColumn("turn", F.col("panel").cast("int"))
 
 
+def _side_by_side(own: DataFrame, shards: int, strips: DataFrame, n_turns: int) -> DataFrame:
+    """A task per ``shard`` and ``turn`` with the rows of both, from one shuffled copy of each.
+
+    Every partition gets a blank row, which is all that the other side's rows are paired with.
+    """
+
+    def placed(rows: DataFrame, key: str, count: int) -> DataFrame:
+        packed = rows.select(key, F.struct(*rows.drop(key).columns).alias(f"of_{key}"))
+        blanks = rows.sparkSession.range(0, count, 1, 1).selectExpr(f"int(id) AS {key}")
+        return packed.unionByName(blanks, allowMissingColumns=True).repartitionById(count, key)
+
+    by_split = placed(strips, "turn", n_turns).hint("shuffle_replicate_nl")
+    pairs = placed(own, "shard", shards).join(by_split, F.isnull("of_shard") != F.isnull("of_turn"))
+    either = F.coalesce("of_shard", "of_turn").alias("either")
+    return pairs.select("shard", "turn", either).select("shard", "turn", "either.*")
+
+
 def _assemble(
     batches: Iterator[pa.RecordBatch], width: int
 ) -> tuple[dict, Moments | None, Moments | None]:
@@ -75,7 +102,11 @@ def _assemble(
     for batch in batches:
         for row, data in zip(batch.drop_columns("summary").to_pylist(), batch["summary"]):
             side = row["fold"] == ALL_ROWS + row["turn"]
-            strip = Strip.from_bytes(row["n_rows"], data.as_buffer(), row["width"])
+            packed = row["n_rows"], data.as_buffer(), row["width"]
+            if row["part"] != SHARED:
+                sides[side].add(Moments.from_bytes(*packed))
+                continue
+            strip = Strip.from_bytes(*packed)
             strip.copy_into(products[side])
             if row["width"] == width:
                 shared[side] = strip.count, strip.origin.copy(), strip.offset.copy()

@@ -65,8 +65,8 @@ def fits_in_tasks(
     how = {"rows_per_target": options.rows_per_target, "panel_targets": [p.targets for p in panels]}
     solver = SplitSolver(recipes, panels, len(training.terms), targets, options.keep_fold_models)
     layout, (first, *others) = _task_layout(training, recipes, panels, options), panels
-    is_wide = not others and WIDE_PANEL <= len(first.columns) < training.extent.max_rows
-    if folds and is_wide and not options.rows_per_target:
+    if folds and not others and WIDE_PANEL <= len(first.columns) < training.extent.max_rows:
+        layout["rows_per_target"] = options.rows_per_target
         return for_each_wide_split(
             training, first.columns, first.targets, solver, FIT_SCHEMA, folds, **layout
         )

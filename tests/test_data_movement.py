@@ -72,3 +72,19 @@ def assert_only_subjects_with_wide_lines_move(spark, folder, feature_set, n_tabl
 
 def test_subjects_without_a_wide_line_are_not_shuffled(spark, few_lines_dir):
     assert_only_subjects_with_wide_lines_move(spark, few_lines_dir, "wide", n_tables=4)
+
+
+@pytest.mark.parametrize("gaps", ["none", "some rows", "every row"])
+def test_strips_serve_targets_with_rows_of_their_own(tall, gaps, monkeypatch):
+    filled = F.transform("labels", lambda label: F.nanvl(label, F.lit(0.0)))
+    holed = F.transform(filled, lambda label, place: F.when(F.col("id") % 3 != place, label))
+    labels = {"none": filled, "some rows": F.col("labels"), "every row": holed}
+    design = tall.with_column("labels", labels[gaps])
+    routed, route = [], task_fits.for_each_wide_split
+    monkeypatch.setattr(
+        task_fits, "for_each_wide_split", lambda *a, **how: routed.append(1) or route(*a, **how)
+    )
+    in_strips = fit(design, SHORT_LASSO, Folds(3), rows_per_target=True)
+    monkeypatch.setattr(task_fits, "WIDE_PANEL", WIDTH + 1)
+    assert_same_paths(in_strips, fit(design, SHORT_LASSO, Folds(3), rows_per_target=True))
+    assert len(routed) == 1
