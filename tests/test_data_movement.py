@@ -61,11 +61,11 @@ def few_lines_dir(tmp_path_factory):
     return made_up_study.write(tables, tmp_path_factory.mktemp("few_lines"))
 
 
-def assert_only_subjects_with_wide_lines_move(spark, folder, feature_set, n_tables):
+def assert_only_subjects_with_wide_lines_move(spark, folder, feature_set, n_tables, besides=0):
     with Study(spark, folder) as study:
         expected = study.subjects(feature_set).rows
         moved = shuffled_by(spark, lambda: study.staged_subjects(feature_set))
-        assert 0 < moved.n_rows <= 11 * n_tables
+        assert 0 < moved.n_rows <= 11 * n_tables + besides
         staged = study.staged_subjects(feature_set).rows
         assert sorted(staged.collect()) == sorted(expected.collect()) != []
 
@@ -88,3 +88,10 @@ def test_strips_serve_targets_with_rows_of_their_own(tall, gaps, monkeypatch):
     monkeypatch.setattr(task_fits, "WIDE_PANEL", WIDTH + 1)
     assert_same_paths(in_strips, fit(design, SHORT_LASSO, Folds(3), rows_per_target=True))
     assert len(routed) == 1
+
+
+def test_medium_lines_of_subjects_without_a_wide_line_are_not_shuffled(spark, few_lines_dir):
+    with Study(spark, few_lines_dir) as study:
+        current = study.block("pred2_lines").current()
+        to_find_lines = shuffled_by(spark, current.collect).n_rows
+    assert_only_subjects_with_wide_lines_move(spark, few_lines_dir, "cumulative", 5, to_find_lines)
