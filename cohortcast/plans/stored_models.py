@@ -39,8 +39,9 @@ def score_wide_model(
     """Apply a saved sparse model over the wide block; only gaps in listed terms matter."""
     study = Study(spark, data_dir, staged={"pred3_lines": staged_block})
     model = study.stored_model(model_name)
-    dummies = Design.of_indicators(study.demo, model.levels(CATEGORIES), KEY)
-    design = study.widen(dummies.append_numbers(study.pred, BASE_PREDICTORS), "wide")
+    demo, pred = study.narrow(study.demo, "wide"), study.narrow(study.pred, "wide")
+    dummies = Design.of_indicators(demo, model.levels(CATEGORIES), KEY)
+    design = study.widen(dummies.append_numbers(pred, BASE_PREDICTORS), "wide")
     return predict_long(design, model, listed_only=True)
 
 

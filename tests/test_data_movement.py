@@ -95,3 +95,22 @@ def test_medium_lines_of_subjects_without_a_wide_line_are_not_shuffled(spark, fe
         current = study.block("pred2_lines").current()
         to_find_lines = shuffled_by(spark, current.collect).n_rows
     assert_only_subjects_with_wide_lines_move(spark, few_lines_dir, "cumulative", 5, to_find_lines)
+
+
+@pytest.fixture(scope="module")
+def counts(spark):
+    """300 sparse rows of small whole numbers. One is empty, and one has a gap and a fraction."""
+    x = np.random.default_rng(6).integers(1, 20, size=(300, 4_000)).astype(float)
+    x[0], x[1, 5], x[1, 6] = 0.0, np.nan, 1 / 3
+    features = pa.array(list(x), from_pandas=True)
+    rows = spark.createDataFrame(pa.table({"id": np.arange(len(x)), "features": features}))
+    sparse = Design(rows, tuple(f"x{number}" for number in range(x.shape[1]))).as_sparse()
+    return Design(materialize(sparse.rows), sparse.terms, n_sparse=sparse.n_sparse)
+
+
+def test_sparse_rows_cross_a_join_compressed_and_unchanged(spark, counts):
+    base = Design.of_numbers(spark.range(300).selectExpr("id", "1d AS one"), ["one"])
+    joined, found = base.append(counts).rows.select("id", "sparse"), []
+    assert 0 < shuffled_by(spark, lambda: found.append(joined.toArrow())).n_bytes < 300 * 4_000 * 2
+    expected = counts.rows.toArrow().sort_by("id")["sparse"]
+    assert found[0].sort_by("id")["sparse"].equals(expected)
