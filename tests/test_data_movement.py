@@ -114,3 +114,17 @@ def test_sparse_rows_cross_a_join_compressed_and_unchanged(spark, counts):
     assert 0 < shuffled_by(spark, lambda: found.append(joined.toArrow())).n_bytes < 300 * 4_000 * 2
     expected = counts.rows.toArrow().sort_by("id")["sparse"]
     assert found[0].sort_by("id")["sparse"].equals(expected)
+
+
+def labelled(design):
+    rows = design.rows.withColumn("labels", F.array(F.sin("id")))
+    return Design(rows, design.terms, ("y",), design.n_sparse)
+
+
+def test_sparse_rows_are_dealt_to_their_folds_compressed(spark, counts, monkeypatch):
+    design = labelled(counts)
+    undealt = fit(design, SHORT_LASSO, Folds(3))
+    monkeypatch.setattr(moments, "BUFFERED_CELLS", 1)
+    partial, _ = moments.partial_summaries(design, [np.arange(4_000)], Folds(3))
+    assert 0 < shuffled_by(spark, partial.count).n_bytes < 300 * 4_000 * 2
+    assert_same_paths(fit(design, SHORT_LASSO, Folds(3)), undealt)
