@@ -128,3 +128,12 @@ def test_sparse_rows_are_dealt_to_their_folds_compressed(spark, counts, monkeypa
     partial, _ = moments.partial_summaries(design, [np.arange(4_000)], Folds(3))
     assert 0 < shuffled_by(spark, partial.count).n_bytes < 300 * 4_000 * 2
     assert_same_paths(fit(design, SHORT_LASSO, Folds(3)), undealt)
+
+
+def test_wide_rows_of_one_fold_are_dealt_out_by_their_size(tall, monkeypatch):
+    whole_folds = fit(tall, SHORT_LASSO, Folds(3))
+    monkeypatch.setattr(moments, "BUFFERED_CELLS", 1)
+    monkeypatch.setattr(moments, "CELLS_PER_TASK", 200 * WIDTH)
+    partial, n_salts = moments.partial_summaries(tall, [np.arange(WIDTH)], Folds(3))
+    assert n_salts == 3 and partial.agg(F.max("n_rows")).first()[0] <= 200
+    assert_same_paths(fit(tall, SHORT_LASSO, Folds(3)), whole_folds)
