@@ -27,6 +27,7 @@ from cohortcast.operators.recipes import Recipe
 from cohortcast.operators.sampling import ALL_ROWS
 from cohortcast.operators.task_fits import FitOptions
 from cohortcast.operators.tiles import pack, unpack
+from cohortcast.session import input_tasks
 
 # A gradient must pass the penalty by this share to count as a violation rather than as noise.
 SLACK = 1e-9
@@ -101,7 +102,12 @@ class Checker:
 
         shared = spark.sparkContext.broadcast([tuple(run) for run in runs])
         pieces = self._residuals_beside_features(shared, blocks)
-        lanes = math.ceil(self.margins[ALL_ROWS, 0]["n_rows"] / moments.ROWS_PER_TASK)
+        if n_blocks == 1:
+            n_scans = max(spark.sparkContext.defaultParallelism, input_tasks(self.training.rows))
+            lanes = math.ceil(n_scans / moments.rows_per_task(n_cells))
+        else:
+            share = moments.rows_per_task(len(blocks[0]) + n_cells // len(self.columns))
+            lanes = math.ceil(self.margins[ALL_ROWS, 0]["n_rows"] / share)
         while lanes > 1:
             pieces = _by_lane(pieces, n_blocks, lanes).mapInArrow(_pass_on_sums, _PIECE_SCHEMA)
             lanes = math.ceil(lanes / moments.MERGE_FAN_IN)
@@ -113,13 +119,15 @@ class Checker:
     def _residuals_beside_features(self, runs, blocks: list[np.ndarray]) -> DataFrame:
         """Per chunk of rows and block: its features, and the residuals of all the broadcast runs.
 
-        A residual is 0 where its model was not trained on the row.
+        A residual is 0 where its model was not trained on the row. A single block's product fits
+        in the scanning task, which then passes on only its sum and no rows.
         """
         training, columns, folds = self.training, self.columns, self.options.folds
         n_dense, n_terms, n_labels = training.n_dense, len(training.terms), len(training.targets)
         means, rows_per_target = self.margins[ALL_ROWS, 0]["means"], self.options.rows_per_target
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            products = 0.0
             for chunk, features, complete in feature_chunks(batches, columns, n_dense, n_terms):
                 labels = to_matrix(chunk["labels"], n_labels)
                 complete &= rows_per_target or np.isfinite(labels).all(axis=1)
@@ -130,8 +138,13 @@ class Checker:
                     trained = np.isfinite(labels[:, [target]]) & (fold_of_row != split)[:, None]
                     residuals.append(np.where(trained, centred - features[:, used] @ path.T, 0.0))
                 residuals = np.hstack(residuals)
+                if len(blocks) == 1:
+                    products += residuals.T @ features
+                    continue
                 for block, own in enumerate(blocks):
                     yield _piece(block, residuals=residuals, features=features[:, own])
+            if np.ndim(products):
+                yield _piece(0, products=products)
 
         fold = (folds.of(training.key) if folds else F.lit(0)).alias("fold")
         rows = training.labelled().rows.select(fold, "labels", *training.feature_columns)

@@ -10,6 +10,7 @@ from cohortcast.operators.design import Design
 from cohortcast.operators.fitting import fit
 from cohortcast.operators.recipes import DerivedGrid, Recipe
 from cohortcast.operators.sampling import TEN_FOLDS, Folds
+from cohortcast.operators.sparse_fits import working_set_lasso
 from cohortcast.plans.study import Study
 from cohortcast.session import materialize
 from tests.support import made_up_study
@@ -137,3 +138,8 @@ def test_wide_rows_of_one_fold_are_dealt_out_by_their_size(tall, monkeypatch):
     partial, n_salts = moments.partial_summaries(tall, [np.arange(WIDTH)], Folds(3))
     assert n_salts == 3 and partial.agg(F.max("n_rows")).first()[0] <= 200
     assert_same_paths(fit(tall, SHORT_LASSO, Folds(3)), whole_folds)
+
+
+def test_checking_a_few_fits_shuffles_sums_and_no_rows(spark, tall):
+    moved = shuffled_by(spark, lambda: working_set_lasso(tall, share=0.5, first_size=10))
+    assert 0 < moved.n_bytes < N_ROWS * ROW_BYTES / 20
