@@ -143,3 +143,10 @@ def test_wide_rows_of_one_fold_are_dealt_out_by_their_size(tall, monkeypatch):
 def test_checking_a_few_fits_shuffles_sums_and_no_rows(spark, tall):
     moved = shuffled_by(spark, lambda: working_set_lasso(tall, share=0.5, first_size=10))
     assert 0 < moved.n_bytes < N_ROWS * ROW_BYTES / 20
+
+
+def test_a_task_holds_one_fold_of_many_panels_of_sparse_rows(counts):
+    panels = [np.arange(first, first + 2_000) for first in range(18)]
+    partial, _ = moments.partial_summaries(labelled(counts), panels, TEN_FOLDS)
+    by_task = partial.select("fold", F.spark_partition_id().alias("task")).distinct()
+    assert {n_folds for _, n_folds in by_task.groupBy("task").count().collect()} == {1}
