@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cohortcast.numerics.arrays import feature_chunks, list_array
 from cohortcast.operators import moments, task_fits
 from cohortcast.operators.design import Design
 from cohortcast.operators.fitting import fit
@@ -14,7 +15,7 @@ from cohortcast.operators.sparse_fits import working_set_lasso
 from cohortcast.plans.study import Study
 from cohortcast.session import materialize
 from tests.support import made_up_study
-from tests.support.movement import shuffled_by
+from tests.support.movement import peak_bytes, shuffled_by
 from tests.test_fitting import assert_same_paths
 
 N_ROWS, WIDTH = 2_000, 1_500
@@ -150,3 +151,11 @@ def test_a_task_holds_one_fold_of_many_panels_of_sparse_rows(counts):
     partial, _ = moments.partial_summaries(labelled(counts), panels, TEN_FOLDS)
     by_task = partial.select("fold", F.spark_partition_id().alias("task")).distinct()
     assert {n_folds for _, n_folds in by_task.groupBy("task").count().collect()} == {1}
+
+
+def test_laying_a_full_batch_out_takes_less_memory_than_the_batch():
+    x = np.random.default_rng(7).normal(size=(10_000, 300))
+    batch, sums = pa.record_batch({"features": list_array(x, pa.float64())}), []
+    chunks = feature_chunks([batch], np.arange(300), 300, 300)
+    assert peak_bytes(lambda: sums.extend(m.sum(axis=0) for _, m, _ in chunks)) < x.nbytes / 2
+    assert sum(sums) == pytest.approx(x.sum(axis=0))
