@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.numerics.arrays import feature_chunks, list_array
+from cohortcast.numerics.summaries import Moments
 from cohortcast.operators import moments, task_fits
 from cohortcast.operators.design import Design
 from cohortcast.operators.fitting import fit
@@ -159,3 +160,18 @@ def test_laying_a_full_batch_out_takes_less_memory_than_the_batch():
     chunks = feature_chunks([batch], np.arange(300), 300, 300)
     assert peak_bytes(lambda: sums.extend(m.sum(axis=0) for _, m, _ in chunks)) < x.nbytes / 2
     assert sum(sums) == pytest.approx(x.sum(axis=0))
+
+
+def test_summarising_many_targets_takes_less_memory_than_a_batch(spark, monkeypatch):
+    x = np.random.default_rng(8).normal(size=(10_000, 303))
+    x[::50, -1] = np.nan
+    arrays = {"features": x[:, :300], "labels": x[:, 300:]}
+    columns = {name: list_array(matrix, pa.float64()) for name, matrix in arrays.items()}
+    batch = pa.record_batch({"id": np.arange(len(x)), "fold": np.zeros(len(x), int), **columns})
+    rows, found = spark.createDataFrame(pa.table(batch.slice(0, 1))), []
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, task, schema: task)
+    design = Design(rows, tuple(map(str, range(300))), ("a", "b", "c"))
+    task, _ = moments.partial_summaries(design, [np.arange(300)], None, rows_per_target=True)
+    assert peak_bytes(lambda: found.extend(task([batch] * 3))) < x.nbytes
+    n_rows = {row["part"]: summary.count for row, summary in moments.decode(found, Moments)}
+    assert n_rows == {moments.SHARED: 29_400, 0: 600, 1: 600}
