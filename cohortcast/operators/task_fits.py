@@ -177,4 +177,6 @@ def _assess(
     judged = split.held_out or split.train
     bias = residual @ judged.distance_from(split.train)[columns]
     variance = judged.sum_of_squares(columns, residual) / judged.count
-    return residual @ split.train.mean[columns], variance + bias**2
+    # Beside a feature with a huge mean, every further term of a sum of doubles would be rounded.
+    intercepts = residual @ split.train.mean[columns].astype(np.longdouble)
+    return intercepts.astype(float), variance + bias**2
