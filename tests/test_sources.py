@@ -14,7 +14,7 @@ from cohortcast.operators.score_reports import ScoreBook
 from cohortcast.plans import features, ingest, late_scores
 from cohortcast.plans.study import SUBJECT_TABLES
 from cohortcast.session import small_frame
-from cohortcast.sources import sqlite
+from cohortcast.sources import blocks, sqlite
 from cohortcast.sources.blocks import Block
 from cohortcast.sources.catalog import StagingArea
 from cohortcast.sources.csv_results import read_csv, write_csv, write_numbered_csv
@@ -23,7 +23,8 @@ from cohortcast.sources.sqlite import read_database, read_sqlite_table
 from cohortcast.sources.storage import read_json
 from cohortcast.sources.versioned import VersionedTable
 from tests.support import made_up_study
-from tests.support.comparing import assert_same_rows, csv_files, rows_of
+from tests.support.comparing import assert_same_rows, csv_files, plan_of, rows_of
+from tests.support.movement import shuffled_by
 
 
 @pytest.fixture
@@ -111,6 +112,39 @@ def test_an_unknown_width_is_the_most_frequent_one(spark, tmp_path, text, terms,
     assert reported == {"width": len(terms), "n_rejected": text.count("\n") - len(rows)}
 
 
+@pytest.mark.parametrize("most_broadcast", [100, 0])
+def test_a_long_file_is_scanned_without_shuffling_it(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_LINES", most_broadcast)
+    # The broken lines are made up for the test.
+    broken = ["1,x,2", "1,x,2", "2,3", "3,4,5,6", ",7,8", "4", ""]
+    lines = [f"{n % 900},{n % 900},NA" for n in range(1_000)] + broken
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n")
+    rows = []
+
+    def scan():
+        rows.extend(rows_of(ingest.scan_unknown_file(spark, f"{tmp_path}/a.csv", 7, tmp_path).rows))
+
+    assert shuffled_by(spark, scan).n_rows < 50
+    assert sorted(rows) == sorted((n % 900, [n % 900, None]) for n in range(1_000))
+    reported = read_json(spark, f"{tmp_path}/reports/lines_scan.json")
+    assert reported == {"width": 2, "n_rejected": len(broken)}
+
+
+@pytest.mark.parametrize(("most_broadcast", "checks_again"), [(10, False), (9, True)])
+def test_lines_are_checked_again_only_if_many_are_malformed(
+    spark, monkeypatch, most_broadcast, checks_again
+):
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_LINES", most_broadcast)
+    # Every tenth line holds junk that is made up for the test.
+    columns = ["id AS line_no", "id % 7 AS id", "if(id % 10 = 0, 'x', string(id)) AS cells"]
+    block = Block(spark.range(100).selectExpr(*columns), ("a",))
+    for lines, is_junk in [(block.accepted(), False), (block.rejected(), True)]:
+        plan = plan_of(lines)
+        assert "hashpartitioning" not in plan and ("find_in_set" in plan) == checks_again
+        expected = [n for n in range(100) if (n % 10 == 0) == is_junk]
+        assert sorted(row.line_no for row in lines.collect()) == expected
+
+
 def test_features_can_follow_a_sparse_block(spark):
     table = spark.range(1).selectExpr("id", "1d a", "0d b", "3d c", "4d d", "0d e", "NULL f")
     first, last = (Design.of_numbers(table, list(names)).as_sparse() for names in ("bc", "ef"))
