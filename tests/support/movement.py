@@ -1,4 +1,4 @@
-"""How many bytes Spark's tasks move, and how much memory Python code takes."""
+"""How much Spark's tasks read and move, and how much memory Python code takes."""
 
 import tracemalloc
 import uuid
@@ -10,8 +10,7 @@ class Shuffled(NamedTuple):
     n_rows: int
 
 
-def shuffled_by(spark, action):
-    """What the jobs of ``action`` write to shuffles."""
+def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,7 +21,17 @@ def shuffled_by(spark, action):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     numbers = {number for job in jobs for number in job.stageIds}
-    stages = [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+
+
+def rows_read_by(spark, action):
+    """How many rows the jobs of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def shuffled_by(spark, action):
+    """What the jobs of ``action`` write to shuffles."""
+    stages = _stages_of(spark, action)
     n_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     return Shuffled(n_bytes, sum(stage.shuffleWriteRecords() for stage in stages))
 

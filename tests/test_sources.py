@@ -24,7 +24,7 @@ from cohortcast.sources.storage import read_json
 from cohortcast.sources.versioned import VersionedTable
 from tests.support import made_up_study
 from tests.support.comparing import assert_same_rows, csv_files, plan_of, rows_of
-from tests.support.movement import shuffled_by
+from tests.support.movement import rows_read_by, shuffled_by
 
 
 @pytest.fixture
@@ -145,6 +145,59 @@ def test_lines_are_checked_again_only_if_many_are_malformed(
         assert sorted(row.line_no for row in lines.collect()) == expected
 
 
+def test_a_file_of_unknown_width_is_read_only_to_measure_check_and_parse_it(spark, tmp_path):
+    # Every hundredth line holds junk that is made up for the test.
+    lines = [f"{n},{n if n % 100 else 'x'},NA" for n in range(1_000)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    rows = []
+
+    def audit():
+        rows.extend(rows_of(ingest.audit_unknown_files(spark, {"a": f"{tmp_path}/a.csv"})))
+
+    assert len(lines) <= rows_read_by(spark, audit) < 3.1 * len(lines)
+    assert rows == [("a", n, 2, "v106", "v107", 1, n) for n in range(1_000) if n % 100]
+
+
+@pytest.mark.parametrize("most_broadcast", [100, 0])
+def test_a_scan_sets_each_odd_line_aside_as_it_came(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_LINES", most_broadcast)
+    # The broken lines are made up for the test. Some share an id or cells with a good line.
+    good = ["1,2,3", "1,2,3", "2,,NA", "3,4,5"]
+    broken = ["", ",2,3", "1,2,x", "1,2,x", "2", "2,", "3,4,5,6"]
+    (tmp_path / "a.csv").write_text("\n".join(good + broken))
+    scanned = ingest.scan_unknown_file(spark, f"{tmp_path}/a.csv", 7, tmp_path)
+    assert rows_of(scanned.rows) == [(1, [2, 3]), (1, [2, 3]), (2, [None, None]), (3, [4, 5])]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/lines")
+    assert quarantine.schema.simpleString() == (
+        "struct<line_no:bigint,id:bigint,cells:string,n_fields:int,reason:string,bad_position:int>"
+    )
+    assert rows_of(quarantine) == [
+        (None, None, None, 0, "no_id", None),
+        (None, None, "2,3", 2, "no_id", None),
+        (None, 1, "2,x", 2, "bad_number", 2),
+        (None, 1, "2,x", 2, "bad_number", 2),
+        (None, 2, None, 0, "field_count", None),
+        (None, 2, "", 1, "field_count", None),
+        (None, 3, "4,5,6", 3, "field_count", None),
+    ]
+    assert read_json(spark, f"{tmp_path}/reports/lines_scan.json")["n_rejected"] == len(broken)
+    for numbered in (False, True):
+        block = Block.from_csv(spark, f"{tmp_path}/a.csv", scanned.terms, numbered)
+        assert rows_of(block.ids()) == [(1,), (1,), (2,), (3,)]
+        assert block.n_rejected() == len(broken)
+
+
+def test_a_scan_outlives_the_replacement_of_its_quarantine(spark, tmp_path):
+    # The junk is made up for the test.
+    (tmp_path / "a.csv").write_text("1,2\n1,x\n")
+    (tmp_path / "empty.csv").write_text("")
+    first = ingest.scan_unknown_file(spark, f"{tmp_path}/a.csv", 7, tmp_path)
+    empty = ingest.scan_unknown_file(spark, f"{tmp_path}/empty.csv", 7, tmp_path)
+    assert (rows_of(first.rows), rows_of(empty.rows)) == ([(1, [2.0])], [])
+    assert read_json(spark, f"{tmp_path}/reports/lines_scan.json") == {"width": 0, "n_rejected": 0}
+    assert spark.read.parquet(f"{tmp_path}/quarantine/lines").isEmpty()
+
+
 def test_features_can_follow_a_sparse_block(spark):
     table = spark.range(1).selectExpr("id", "1d a", "0d b", "3d c", "4d d", "0d e", "NULL f")
     first, last = (Design.of_numbers(table, list(names)).as_sparse() for names in ("bc", "ef"))
