@@ -231,6 +231,23 @@ def test_wide_file_is_read_whole_and_rejects_are_counted(spark, tmp_path):
     assert rows_of(digests) == [(7, 0, 44_849, 0.0, values[-1], checksum)]
 
 
+def test_a_wide_file_is_read_twice_and_summed_up_where_it_is_parsed(spark, tmp_path):
+    zeros = "0," * 44_848
+    # More lines than are parsed at once. The last three are deliberately corrupted.
+    lines = [f"{n % 7},{n % 50},{zeros}NA" for n in range(100)] + [f"1,{zeros}", f",1,{zeros}1", ""]
+    (tmp_path / "wide.csv").write_text("\n".join(lines) + "\n")
+    plans, rows = [], []
+
+    def audit():
+        digests = ingest.audit_wide_file(spark, f"{tmp_path}/wide.csv")
+        plans.append(plan_of(digests))
+        rows.extend(rows_of(digests))
+
+    assert len(lines) <= rows_read_by(spark, audit) < 2.1 * len(lines)
+    assert plans[0].count("ArrowEvalPython") == 1
+    assert rows == sorted((n % 7, 1, int(n % 50 > 0), n % 50, None, n % 50) for n in range(100))
+
+
 def test_a_study_of_raw_files_equals_its_parquet_form(spark, odd_dir, tmp_path):
     tables = made_up_study.tables()
     with closing(sqlite3.connect(tmp_path / "study.sqlite")) as connection:
