mean_imputation: join the subjects once

Symptom: The job shuffled about six times as many bytes as its tables hold.
Evidence: At 0.06 GB the same three merge joins ran twice, shuffling 176 MB to learn the means and 189 MB to fill the gaps.
Fix: The joined subjects are staged once in shared scratch space, and both steps scan that copy. Nothing new is broadcast or cached, and results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 660 -> 551 s, shuffle 4.91 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.90 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 248 -> 213 MB; at 6 GB of input CPU 2658 -> 2176 s, shuffle 29.48 -> 15.14 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 11.39 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 213 -> 213 MB; with hot keys, at 1 GB of input CPU 663 -> 574 s, shuffle 4.91 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.90 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 248 -> 213 MB.

@@ -98,7 +98,9 @@ def mean_imputation(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The means are saved as the table ``fill_values``, for scoring later subjects the same way.
     """
-    subjects = Study(spark, data_dir).subjects("medium")
+    study = Study(spark, data_dir)
+    # Learning and filling both scan the subjects, so they are parsed and joined only once.
+    subjects = study.stage(study.subjects("medium"))
     fill = MeanFill.learn(subjects.labelled())
     Outputs(spark, output_dir).write_tables(fill_values=fill.to_table(spark))
     filled = fill.apply(subjects.with_column("n_filled", count_gaps(F.col("features"))))

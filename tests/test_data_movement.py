@@ -13,9 +13,12 @@ from cohortcast.operators.fitting import fit
 from cohortcast.operators.recipes import DerivedGrid, Recipe
 from cohortcast.operators.sampling import TEN_FOLDS, Folds
 from cohortcast.operators.sparse_fits import working_set_lasso
+from cohortcast.plans.features import mean_imputation
 from cohortcast.plans.study import Study
-from cohortcast.session import materialize
+from cohortcast.session import materialize, small_frame
+from cohortcast.sources.schemas import SCHEMAS
 from tests.support import made_up_study
+from tests.support.comparing import rows_of
 from tests.support.movement import peak_bytes, shuffled_by
 from tests.test_fitting import assert_same_paths
 
@@ -56,6 +59,33 @@ def test_a_study_joins_its_subjects_once_for_all_stages(spark, odd_dir):
         assert study.staged_subjects(targets=["o2"]).targets == ("o2",)
 
 
+def test_imputation_shuffles_the_features_once(spark, odd_dir):
+    subjects = Study(spark, odd_dir).subjects("medium").rows
+    one_join = shuffled_by(spark, subjects.toArrow).n_bytes
+    moved = shuffled_by(spark, lambda: mean_imputation(spark, odd_dir).toArrow())
+    assert 0 < moved.n_bytes < 1.3 * one_join
+
+
+def test_imputation_keeps_repeated_subjects_and_drops_null_ids(spark, tmp_path):
+    # Subject 1 comes twice, 2 was tested without result, 3 was not tested, and 4 has no good line.
+    # The junk line is made up for the test.
+    lines = [(1, "9"), (1, "2"), (1, "x"), (2, "NA"), (3, ""), (None, "7")]
+    tables = {
+        "demo": [(key, "F", None) for key in (1, 1, 2, 3, 4, None)],
+        "pred": [(key, *[x] * 105) for key, x in {1: 1, 2: 4, 3: None, 4: 50, None: 60}.items()],
+        "outcome": [(key, *[x] * 18) for key, x in {1: 1, 2: None, 4: 1, None: 1}.items()],
+        "pred2_lines": [(n, key, ",".join([x] * 199)) for n, (key, x) in enumerate(lines)]
+        + [(len(lines), 4, None)],
+    }
+    for name, rows in tables.items():
+        small_frame(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = [(1, True, 0, 1.0), (1, True, 0, 1.0), (2, True, 199, 4.0), (3, False, 304, 2.0)]
+    filled = mean_imputation(spark, tmp_path, tmp_path / "out")
+    assert rows_of(filled) == [(*row, [base] * 105 + [2.0] * 199) for *row, base in expected]
+    fill_values = spark.read.parquet(f"{tmp_path}/out/tables/fill_values")
+    assert dict(rows_of(fill_values)) == {f"v{number}": 2.0 for number in range(1, 305)}
+
+
 @pytest.fixture(scope="module")
 def few_lines_dir(tmp_path_factory):
     """The made-up study with only ten lines in its wide file."""
